@@ -34,13 +34,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is evaluated once per row.
+def computed_once(*columns: Column) -> Column:
+    """Costly named columns, to select in such a way that each is evaluated once per row.
 
     Spark copies a projected expression into every later filter term that uses it. It leaves a
     generator's output alone, and a one-element array generates exactly one row.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def with_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

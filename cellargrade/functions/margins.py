@@ -8,7 +8,11 @@ from cellargrade.model import Model
 
 
 def margins(model: Model) -> Column:
-    """One margin per class, from the feature columns that the model names."""
+    """One margin per class, from the feature columns that the model names.
+
+    Use the result twice within one projection. Spark then evaluates it once, in a generated method
+    of its own. Inlined, it makes a stage's method too long for the JVM to compile.
+    """
     sums = []
     for intercept, weights in zip(model.intercepts, model.weights):
         products = [f"{sql.double(w)} * {sql.name(f)}" for w, f in zip(weights, model.features)]
@@ -16,9 +20,9 @@ def margins(model: Model) -> Column:
     return F.expr(f"array({', '.join(sums)})")
 
 
-def best_place(values: str) -> Column:
-    """The place, from 0, of the greatest entry in an array column; the lowest on a tie."""
-    return F.expr(f"array_position({sql.name(values)}, array_max({sql.name(values)})) - 1")
+def best_place(values: Column) -> Column:
+    """The place, from 0, of an array's greatest entry; the lowest on a tie."""
+    return (F.array_position(values, F.array_max(values)) - 1).cast("int")
 
 
 def relative_odds(margin_column: str, top_column: str, n_classes: int) -> list[str]:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Collection, Hashable, Iterable, Iterator,
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,10 @@ ship_with_tasks(__name__)
 # A task sorts this many rows by segment at a time, which also bounds the size of a block.
 ROWS_PER_BUFFER = 100_000
 
+# Packed rows go back to the JVM about 250 MB at a time, which for most partitions means after the
+# input has ended. Bulk traffic in both directions at once can stall a worker's loopback socket.
+BUFFERS_PER_BURST = 25
+
 # The most partial sums that are collected, and the most that one merging task adds up.
 COLLECTED_SUMS = 4096
 MERGE_FAN_IN = 256
@@ -62,12 +67,17 @@ def _buffers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def _blocks_by_segment(table: pa.Table) -> pa.RecordBatch:
+    table = table.sort_by("segment")
+    segments, starts = np.unique(table["segment"].to_numpy(), return_index=True)
+    blocks = np.split(as_block(table.drop_columns("segment")), starts[1:], axis=1)
+    return pa.record_batch({"segment": segments, "block": [block.tobytes() for block in blocks]})
+
+
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _buffers(batches):
-        table = table.sort_by("segment")
-        segments, starts = np.unique(table["segment"].to_numpy(), return_index=True)
-        blocks = np.split(as_block(table.drop_columns("segment")), starts[1:], axis=1)
-        yield pa.record_batch({"segment": segments, "block": [block.tobytes() for block in blocks]})
+    packed = map(_blocks_by_segment, _buffers(batches))
+    while burst := list(islice(packed, BUFFERS_PER_BURST)):
+        yield from burst
 
 
 def _partials(totals: Mapping[int, np.ndarray], source: int) -> pa.RecordBatch:

@@ -7,7 +7,7 @@ one pass can serve many models. The objective is the one described in ``fitting`
 A block is a float matrix with one column per sample: its features, and its label in the last row.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -16,12 +16,15 @@ from cellargrade.frames import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Samples per matrix product, few enough for the intermediates to stay in the processor's cache.
-CHUNK = 1024
+CHUNK = 2048
 
 # A fit stops once a further step promises less improvement of the objective than its tolerance.
 TOLERANCE = 1e-7
 FULL_PRECISION = 1e-20
 
+# Times the gradient's length, this limits an intercept's step to about 30 and vanishes at the end.
+INTERCEPT_DAMPING = 0.03
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -138,7 +141,7 @@ class Search:
     """One model's way to its optimum, over the classes that have rows.
 
     Evaluate ``trial`` on the model's rows and pass the sums to ``advance``, until ``done``. A step
-    is damped in proportion to the gradient, and retried with more damping if it makes things worse.
+    that makes things worse, as outliers can cause, is shortened until it does not.
     """
 
     def __init__(self, moments: Moments, reg_param, max_iter, tolerance=TOLERANCE, start=None):
@@ -146,44 +149,54 @@ class Search:
         self.moments, self.classes = moments, moments.classes
         self.max_iter, self.tolerance = max_iter, tolerance
         self.objective, self.iterations, self.done = np.inf, 0, False
-        self._damping = 0.03
 
         std_dev = moments.std_dev
         self._scale = np.divide(1, std_dev, out=np.zeros_like(std_dev), where=std_dev > 0)
         self._penalty = np.tile([reg_param] * len(std_dev) + [0.0], (len(self.classes), 1))
-        point = np.zeros(self._penalty.shape)
-        if start is None:
-            point[:, -1] = np.log(moments.class_counts[self.classes])
-        else:
+
+        # Without a better start, begin with the model that knows only how common each class is.
+        shares = moments.class_counts[self.classes] / moments.n_rows
+        self._blind, self._entropy = np.zeros(self._penalty.shape), -shares @ np.log(shares)
+        self._blind[:, -1] = np.log(shares)
+        self._point = self._blind
+        if start is not None:
             intercepts, weights = map(np.array, start)
-            point[:, :-1], point[:, -1] = weights * std_dev, intercepts + weights @ moments.mean
-        # Shifting all classes alike changes no probability; centring them costs the least penalty.
-        self._point = point - point.mean(axis=0)
+            point = np.column_stack([weights * std_dev, intercepts + weights @ moments.mean])
+            # Shifting all classes alike changes no probability, and centring costs least penalty.
+            self._point = point - point.mean(axis=0)
         self.trial = Trial(self.classes, moments.mean, self._scale, self._point)
 
     def advance(self, sums: np.ndarray) -> None:
         point = self.trial.point
         loss, gradient, curvature = np.split(sums / self.moments.n_rows, [1, 1 + point.size])
         objective = float(loss[0] + (self._penalty * point**2).sum() / 2)
-        if np.isinf(self.objective) and not np.isfinite(objective):
+        if not np.isfinite(sums).all():
             raise ArithmeticError("Feature values are too large for the objective to be computed")
 
         # The allowance lets the last steps through, whose gain is below the sums' own noise.
-        if objective <= self.objective + 1e-13:
+        if objective <= self.objective * (1 + 1e-13):
             self._point, self.objective = point, objective
-            self._gradient = gradient + (self._penalty * point).ravel()
-            self._hessian = _hessian(curvature, *point.shape) + np.diag(self._penalty.ravel())
-            self._damping /= 3
+            self._aim(gradient + (self._penalty * point).ravel(), curvature)
+            self.done = self._slope / 2 < self.tolerance or self.iterations == self.max_iter
+            self.iterations += not self.done
+        else:
+            # Shorten the step to the lowest point of the parabola through what is known of it.
+            factor = np.clip(self._slope / 2 / (objective - self.objective + self._slope), 0.1, 0.5)
+            self._step, self._slope = self._step * factor, self._slope * factor
+            self.done = self._slope < FULL_PRECISION
+        self.trial = replace(self.trial, point=self._point - self._step)
+
+    def _aim(self, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        if self.objective > 2 * self._entropy:
+            # A start this bad has saturated probabilities, whose curvature is no guide.
+            step = (self._point - self._blind).ravel()
         else:
-            self._damping *= 10
-
-        ridge = self._damping * np.linalg.norm(self._gradient) + 1e-12
-        step = np.linalg.solve(self._hessian + ridge * np.eye(point.size), self._gradient)
-        self.done = self._gradient @ step / 2 < self.tolerance or self.iterations == self.max_iter
-        if not self.done:
-            self.iterations += 1
-            moved = self._point - step.reshape(point.shape)
-            self.trial = Trial(self.classes, self.moments.mean, self._scale, moved)
+            # The penalty keeps the weights' steps finite. Intercepts have none, so they are damped.
+            diagonal = self._penalty + 1e-12
+            diagonal[:, -1] += INTERCEPT_DAMPING * np.linalg.norm(gradient)
+            hessian = _hessian(curvature, *diagonal.shape) + np.diag(diagonal.ravel())
+            step = np.linalg.solve(hessian, gradient)
+        self._step, self._slope = step.reshape(self._point.shape), gradient @ step
 
     @property
     def weights(self) -> np.ndarray:

@@ -14,12 +14,11 @@ from cellargrade.operators.lines import data_lines, file_headers
 
 def _with_numbers(lines: DataFrame, fields: Column, places: Sequence[str], layout: Layout):
     """Add the layout's columns, each from the field at the place that its SQL gives."""
-    numbers = ", ".join(
-        f"try_cast(nullif(get(fields, {place}), '') AS double) AS {sql.name(column)}"
+    numbers = [
+        F.expr(f"try_cast(nullif(get(fields, {place}), '') AS double) AS {sql.name(column)}")
         for place, column in zip(places, layout.columns)
-    )
-    parsed = computed_once(lines.withColumn("fields", fields), "sample", F.expr(f"({numbers})"))
-    return parsed.select(*lines.columns, "sample.*")
+    ]
+    return lines.withColumn("fields", fields).select(*lines.columns, computed_once(*numbers))
 
 
 def parse_by_position(
@@ -36,7 +35,8 @@ def parse_by_position(
 
 def _with_names(headers: DataFrame) -> DataFrame:
     headers = headers.withColumn("delimiter", text.header_delimiter(F.col("header")))
-    return computed_once(headers, "names", text.header_names(F.col("header"), F.col("delimiter")))
+    names = text.header_names(F.col("header"), F.col("delimiter"))
+    return headers.select("*", computed_once(names.alias("names")))
 
 
 def _declared(headers: Sequence[str]) -> Column:

@@ -94,6 +94,7 @@ def permutation_importance(rows: DataFrame, model: Model, row_id: str) -> DataFr
     variants = paired.select("*", variant).selectExpr("feature_no", LABEL, *swapped)
     scores = evaluate(predict(variants, model), ["feature_no"])
 
+    # The window spans the whole result: one row per feature, and one for no shuffling.
     unshuffled = F.col("feature_no") == _UNSHUFFLED
     original = F.max(F.when(unshuffled, F.col("f1"))).over(Window.partitionBy("n_rows"))
     compared = scores.withColumn("original", original).where(~unshuffled)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellargrade.functions import sql
@@ -13,8 +13,7 @@ from cellargrade.model import Model
 
 def predict(rows: DataFrame, model: Model, column: str = "prediction") -> DataFrame:
     """Add the class of largest margin, the lowest on a tie, to rows with finite features."""
-    with_margins = rows.withColumn("_margins", margins(model))
-    return with_margins.withColumn(column, best_place("_margins").cast("double")).drop("_margins")
+    return rows.withColumn(column, best_place(margins(model)).cast("double"))
 
 
 def score(rows: DataFrame, model: Model) -> DataFrame:
@@ -22,21 +21,27 @@ def score(rows: DataFrame, model: Model) -> DataFrame:
 
     The rows' features must be finite. Spark computes only the columns that are later selected.
     """
-    odds = relative_odds("margins", "_top", model.n_classes)
+    per_class, odds = margins(model), relative_odds("margins", "_top", model.n_classes)
     return (
-        rows.withColumn("margins", margins(model))
-        .withColumn("_top", F.array_max("margins"))
+        rows.withColumns({"margins": per_class, "_top": F.array_max(per_class)})
         .withColumn("confidence", F.expr(f"1 / ({' + '.join(odds)})"))
         .withColumns(
             {
                 "probabilities": F.expr(f"array({', '.join(f'{x} * confidence' for x in odds)})"),
-                "prediction": best_place("margins").cast("double"),
+                "prediction": best_place(F.col("margins")).cast("double"),
             }
         )
         .drop("_top")
     )
 
 
+def prediction_log(rows: DataFrame, model: Model, keep: Sequence[str | Column]) -> DataFrame:
+    """For each row with finite features: ``keep``, ``model_id``, ``prediction``, ``confidence``."""
+    model_id = F.lit(model.model_id).cast("bigint").alias("model_id")
+    scored = score(rows.where(all_finite(model.features)), model)
+    return scored.select(*keep, model_id, "prediction", "confidence")
+
+
 def score_or_null(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
     """``keep`` with a prediction and confidence, both null where a feature is not finite."""
     # Without nulls to check for, the generated scoring code stays small enough to be compiled.
@@ -61,7 +66,7 @@ def explain(rows: DataFrame, model: Model, typical: Mapping[str, float]) -> Data
     return (
         predict(rows, model)
         .withColumn("_parts", F.expr(f"array({contributions})"))
-        .withColumn("top_feature", F.get(F.lit(list(typical)), best_place("_parts").cast("int")))
+        .withColumn("top_feature", F.get(F.lit(list(typical)), best_place(F.col("_parts"))))
         .withColumn("contribution", F.array_max("_parts"))
         .drop("_parts")
     )

@@ -61,7 +61,7 @@ def f1_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank all registered models by validation F1, the newer first where nine decimals agree."""
     validation = finite_validation(spark, tables_dir)
-    require_rows({"rows to evaluate": validation.limit(1).count()})
+    require_rows({"rows to evaluate": len(validation.take(1))})
 
     def evaluated(page) -> DataFrame:
         results = evaluate_models(validation, [registry.model_of_row(row) for row in page])

@@ -44,7 +44,7 @@ def reg_param_sweep(spark: SparkSession, tables_dir: str, work_dir: str | None =
     validation = finite_validation(spark, tables_dir)
     with training_set(fittable_training(spark, tables_dir)) as data:
         n_fitted = data.n_rows()
-        require_rows({"rows to fit": n_fitted, "rows to evaluate": validation.limit(1).count()})
+        require_rows({"rows to fit": n_fitted, "rows to evaluate": len(validation.take(1))})
         fits = data.fit({penalty: FitSpec(reg_param=penalty) for penalty in REG_PARAMS})
     models = {penalty: data.model(fit) for penalty, fit in fits.items()}
 

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellargrade.frames import cached
-from cellargrade.layout import WINE
+from cellargrade.layout import DELIMITER, WINE
 from cellargrade.operators import parsing, profiling
 from cellargrade.sources.samples import ArchivedFiles
+from cellargrade.sources.tables import replace_table
 from cellargrade.workspace import job_folder
 
 _ORIGIN = ("file_id", "line_no", "dataset")
 
 
-def csv_scan(spark: SparkSession, tables_dir: str, delimiter: str = ";") -> DataFrame:
+def csv_scan(spark: SparkSession, tables_dir: str, delimiter: str = DELIMITER) -> DataFrame:
     """Read every data line by position into twelve doubles, with its origin and nothing cleaned."""
     return ArchivedFiles(tables_dir, delimiter=delimiter).read(spark).select(*_ORIGIN, *WINE.columns)
 
@@ -71,6 +72,5 @@ def load_with_quarantine(
     with cached(judged) as lines:
         clean = lines.where(~rejected).select(*_ORIGIN, *WINE.columns)
         quarantine = lines.where(rejected).select(*_ORIGIN, "line_text", "field_no", "reason")
-        clean.write.mode("overwrite").parquet(f"{folder}/clean")
-        quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    return spark.read.schema(quarantine.schema).parquet(f"{folder}/quarantine")
+        replace_table(clean, f"{folder}/clean")
+        return replace_table(quarantine, f"{folder}/quarantine")

@@ -1,6 +1,6 @@
-"""The two everyday jobs: train and save a model, and evaluate a saved model on labelled files.
+"""The everyday jobs: train and save a model, then evaluate it on or apply it to delivered files.
 
-They share nothing but the model folder, and print a short report as they go.
+They share nothing but the model folder. Training and evaluation print a short report as they go.
 """
 
 from collections.abc import Mapping
@@ -26,6 +26,7 @@ from cellargrade.operators.metrics import evaluate
 from cellargrade.sources.model_folder import load_model, save_model, save_pipeline
 from cellargrade.sources.registry import current_model
 from cellargrade.sources.samples import ArchivedFiles, SampleSource, as_source
+from cellargrade.sources.tables import replace_table
 from cellargrade.workspace import job_folder
 
 _EMPTY_HINT = "Check the path, the delimiter, and that the files carry every declared column."
@@ -133,6 +134,23 @@ def predict(
     return Evaluation(model.model_id, n_input, n_scored, f1)
 
 
+def score_to_table(
+    spark: SparkSession,
+    model_path: str,
+    samples: str | SampleSource,
+    table_path: str,
+    *,
+    layout: Layout = WINE,
+) -> DataFrame:
+    """Score every line with finite features, labelled or not, and replace a table with the result.
+
+    The table has the source's columns, ``model_id``, ``prediction`` and ``confidence``.
+    """
+    rows = as_source(samples, layout).read(spark)
+    predictions = scoring.prediction_log(rows, load_model(spark, model_path), keep=rows.columns)
+    return replace_table(predictions, table_path)
+
+
 def _train_from_archive(spark: SparkSession, tables_dir: str, model_path: str) -> Training:
     inputs = ArchivedFiles(tables_dir, "training"), ArchivedFiles(tables_dir, "validation")
     return train(spark, *inputs, model_path)

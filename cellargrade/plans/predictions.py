@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 
 from cellargrade.functions.dates import moment, moment_sql
 from cellargrade.functions.validity import if_finite
-from cellargrade.layout import LABEL, WINE
+from cellargrade.layout import LABEL
 from cellargrade.model import Model
 from cellargrade.operators.cleaning import keep_finite
 from cellargrade.operators.fitting import feature_array
 from cellargrade.operators.model_sets import score_by_choice
 from cellargrade.operators.profiling import feature_means
-from cellargrade.operators.scoring import explain, predict, score
+from cellargrade.operators.scoring import explain, predict, prediction_log, score
 from cellargrade.operators.selection import latest_readings, lowest_per_group
 from cellargrade.plans.inputs import finite_validation, scorable
 from cellargrade.sources import registry
 from cellargrade.sources.registry import current_model
 from cellargrade.sources.samples import ArchivedFiles
 from cellargrade.sources.stored import BucketedTable
-from cellargrade.sources.tables import read_table
+from cellargrade.sources.tables import read_table, replace_table
 from cellargrade.workspace import job_folder
 
 REPORT_ROWS = 20
@@ -63,19 +63,11 @@ def score_files_to_table(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Score the scoring files, labelled or not, replacing the table ``<work_dir>/predictions``."""
-    model = current_model(spark, tables_dir)
-    samples = keep_finite(ArchivedFiles(tables_dir, "scoring").read(spark), WINE.features)
-    predictions = score(samples, model).select(
-        "file_id",
-        "line_no",
-        F.lit(model.model_id).cast("bigint").alias("model_id"),
-        if_finite(LABEL).alias(LABEL),
-        "prediction",
-        "confidence",
-    )
-    path = f"{job_folder(spark, 'score-files', work_dir)}/predictions"
-    predictions.write.mode("overwrite").parquet(path)
-    return spark.read.schema(predictions.schema).parquet(path)
+    samples = ArchivedFiles(tables_dir, "scoring").read(spark)
+    keep = ["file_id", "line_no", if_finite(LABEL).alias(LABEL)]
+    log = prediction_log(samples, current_model(spark, tables_dir), keep)
+    predictions = log.select("file_id", "line_no", "model_id", LABEL, "prediction", "confidence")
+    return replace_table(predictions, f"{job_folder(spark, 'score-files', work_dir)}/predictions")
 
 
 def latest_predictions_table(spark: SparkSession, path: str) -> BucketedTable:

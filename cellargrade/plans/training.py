@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellargrade.frames import cached, small_table
+from cellargrade.frames import small_table
 from cellargrade.functions.validity import all_finite, is_class
 from cellargrade.layout import LABEL, WINE
 from cellargrade.model import Model
@@ -22,7 +22,7 @@ from cellargrade.plans import inputs
 from cellargrade.sources.documents import read_document, write_document
 from cellargrade.sources.model_folder import find_model, save_model
 from cellargrade.sources.registry import current_model
-from cellargrade.workspace import job_folder
+from cellargrade.workspace import checkpoint, job_folder
 
 # The lowest grade that the two-class model counts as good.
 GOOD_GRADE = 7
@@ -176,11 +176,11 @@ def retrain_promote_if_better(
         inputs.labelled(spark, tables_dir, "tastings"),
     )
     validation = inputs.finite_validation(spark, tables_dir)
-    with cached(tasted) as tasted:
-        rows = inputs.fittable_training(spark, tables_dir).select(*WINE.columns).union(tasted)
-        n_fitted = rows.count()
-        require_rows({"rows to fit": n_fitted, "rows to evaluate": validation.limit(1).count()})
-        candidate = model_of(fit_pipeline(rows))
+    graded = inputs.fittable_training(spark, tables_dir).select(*WINE.columns)
+    rows = graded.union(checkpoint(tasted))
+    n_fitted = rows.count()
+    require_rows({"rows to fit": n_fitted, "rows to evaluate": len(validation.take(1))})
+    candidate = model_of(fit_pipeline(rows))
 
     old, new = sorted(evaluate_models(validation, [deployed, candidate]).collect())
     if new.f1 > old.f1:

@@ -8,9 +8,32 @@ from pyspark.sql import functions as F
 
 from cellargrade import frames
 from cellargrade.functions.dates import in_utc
+from cellargrade.sources.documents import exists
+from cellargrade.sources.tables import read_table, table_path
 from cellargrade.workspace import checkpoint
 
 
+def archive_files(spark: SparkSession, path: str, dataset: str, tables_dir: str) -> int:
+    """Add the files under ``path`` that the archive does not list yet, and return their number.
+
+    Lines are stored before their files are listed, and readers ignore lines of unlisted files. A
+    rerun after a stop adds only the lines that are still absent.
+    """
+    files, lines = read_deliveries(spark, path, dataset)
+    files_path, lines_path = (table_path(tables_dir, n) for n in ("sample_files", "sample_lines"))
+    if exists(spark, files_path):
+        listed = read_table(spark, tables_dir, "sample_files")
+        files = checkpoint(files.join(listed, "file_id", "left_anti"))
+        lines = frames.with_lookup(lines, files.select("file_id"), "file_id")
+    if exists(spark, lines_path):
+        stored = read_table(spark, tables_dir, "sample_lines").select("file_id", "line_no")
+        unlisted = frames.with_lookup(stored, files.select("file_id"), "file_id")
+        lines = lines.join(unlisted, ["file_id", "line_no"], "left_anti")
+    lines.write.mode("append").parquet(lines_path)
+    files.write.mode("append").parquet(files_path)
+    return files.count()
+
+
 def read_deliveries(spark: SparkSession, path: str, dataset: str) -> tuple[DataFrame, DataFrame]:
     """The files under ``path`` as rows for ``sample_files`` and ``sample_lines``.
 

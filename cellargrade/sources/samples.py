@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cellargrade.frames import computed_once
 from cellargrade.functions import sql, text
 from cellargrade.layout import DELIMITER, WINE, Layout
 from cellargrade.operators.lines import data_lines
@@ -53,7 +54,7 @@ class DelimitedFiles:
             text.number(F.col(sql.name(header))).alias(column)
             for header, column in zip(self.layout.headers, self.layout.columns)
         ]
-        return fields.select(*keep, F.inline(F.array(F.struct(*numbers))))
+        return fields.select(*keep, computed_once(*numbers))
 
 
 @dataclass(frozen=True)

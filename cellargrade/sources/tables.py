@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellargrade.layout import WINE
 
-_MEASUREMENTS = ", ".join(f"{feature} double" for feature in WINE.features)
+MEASUREMENTS = ", ".join(f"{feature} double" for feature in WINE.features)
 _GRADED = (
-    f"sample_id bigint, lab_id bigint, measured_at timestamp_ntz, {_MEASUREMENTS}, quality double"
+    f"sample_id bigint, lab_id bigint, measured_at timestamp_ntz, {MEASUREMENTS}, quality double"
 )
 
 SCHEMAS = {
@@ -23,7 +23,7 @@ SCHEMAS = {
     "validation_samples": _GRADED,
     "incoming_samples": (
         "reading_id bigint, sample_id bigint, lab_id bigint, measured_at timestamp_ntz, "
-        f"received_at timestamp_ntz, {_MEASUREMENTS}"
+        f"received_at timestamp_ntz, {MEASUREMENTS}"
     ),
     "tastings": (
         "tasting_id bigint, sample_id bigint, tasted_at timestamp_ntz, "
@@ -43,3 +43,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` over the table at ``path``, and return what the table then holds.
+
+    Nothing of an earlier or an interrupted write is left, so a job that ends in this can be rerun.
+    """
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

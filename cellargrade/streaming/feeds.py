@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from cellargrade.frames import ship_with_tasks
+from cellargrade.sources.documents import exists
 from cellargrade.sources.tables import SCHEMAS, table_path
 
 ship_with_tasks(__name__)
@@ -38,8 +39,10 @@ def stream_table(
     spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream with its declared schema: the files it has, then those that are added."""
-    # A stream's path must be a folder or a pattern. As a pattern, it may also be a single file.
     path = table_path(tables_dir, name)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No table at {path}")
+    # A stream's path must be a folder or a pattern. As a pattern, it may also be a single file.
     pattern = f"{path[:-1]}[{path[-1]}]"
     return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(pattern)
 

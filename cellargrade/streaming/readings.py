@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellargrade.functions.dates import day_of
 from cellargrade.model import Model
-from cellargrade.operators.cleaning import keep_finite
-from cellargrade.operators.scoring import score, score_or_null
+from cellargrade.operators.scoring import prediction_log, score_or_null
 from cellargrade.sources.registry import current_model
 from cellargrade.sources.stored import SnapshotTable
 from cellargrade.streaming.feeds import first_deliveries, start, stream_table
@@ -26,13 +25,7 @@ def start_scoring(
 
     The state holds one id per reading, which is what recognising a copy at any later time takes.
     """
-    predictions = score(keep_finite(readings, model.features), model).select(
-        "reading_id",
-        "sample_id",
-        F.lit(model.model_id).cast("bigint").alias("model_id"),
-        "prediction",
-        "confidence",
-    )
+    predictions = prediction_log(readings, model, keep=["reading_id", "sample_id"])
     writer = first_deliveries(predictions, "reading_id").writeStream.format("parquet")
     writer = writer.option("path", f"{folder}/predictions")
     return start(readings.sparkSession, writer, folder, interval)

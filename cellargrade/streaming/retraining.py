@@ -8,32 +8,31 @@ the result in. Scoring never waits for a fit, and either query can restart witho
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellargrade.layout import WINE
 from cellargrade.model import Model
 from cellargrade.operators.cleaning import keep_finite, rename_label
 from cellargrade.operators.joint_fit import FitSpec, training_set
-from cellargrade.operators.scoring import score
+from cellargrade.operators.scoring import prediction_log
 from cellargrade.plans.inputs import fittable_training, tasted_samples
 from cellargrade.sources.documents import read_document, write_document
-from cellargrade.sources.model_folder import find_model, load_model, save_model
+from cellargrade.sources.model_folder import load_model, save_model
 from cellargrade.sources.registry import current_model
 from cellargrade.sources.stored import BatchLog
+from cellargrade.sources.tables import MEASUREMENTS
 from cellargrade.streaming.feeds import first_deliveries, start, stream_table
 from cellargrade.streaming.readings import PREDICTIONS
 from cellargrade.workspace import job_folder
 
-_MEASUREMENTS = ", ".join(f"{feature} double" for feature in WINE.features)
-_SCORED = f"{PREDICTIONS}, measured_at timestamp_ntz, {_MEASUREMENTS}"
+_SCORED = f"{PREDICTIONS}, measured_at timestamp_ntz, {MEASUREMENTS}"
 _TASTINGS = "tasting_id bigint, sample_id bigint, tasted_at timestamp_ntz, label double"
 
 
 class LiveModel:
     """The deployed model, the logs of both feeds and the queries' checkpoints, in one folder.
 
-    ``initial`` is deployed if the folder holds no model yet. Refits are numbered on from its id,
+    ``initial`` is deployed when the folder is first used. Refits are numbered on from its id,
     and each is also kept in ``models/<id>``, so any prediction can be traced to its model.
     """
 
@@ -42,11 +41,12 @@ class LiveModel:
         self.deployed_path = f"{folder}/deployed"
         self._scored = BatchLog(spark, f"{folder}/scoring/readings", _SCORED)
         self._tastings = BatchLog(spark, f"{folder}/refitting/tastings", _TASTINGS)
-        if find_model(spark, self.deployed_path) is None:
-            first = replace(initial, model_id=initial.model_id or 0)
-            write_document(spark, f"{folder}/origin.json", {"model_id": first.model_id})
-            self._deploy(first)
-        self._first_id = read_document(spark, f"{folder}/origin.json")["model_id"]
+        origin = read_document(spark, f"{folder}/origin.json")
+        if origin is None:
+            origin = {"model_id": initial.model_id or 0}
+            self._deploy(replace(initial, **origin))
+            write_document(spark, f"{folder}/origin.json", origin)
+        self._first_id = origin["model_id"]
 
     def _deploy(self, model: Model) -> None:
         save_model(self.spark, model, f"{self.folder}/models/{model.model_id}")
@@ -59,8 +59,7 @@ class LiveModel:
     def start_scoring(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
         def score_batch(batch: DataFrame, number: int) -> None:
             model = load_model(self.spark, self.deployed_path)
-            model_id = F.lit(model.model_id).cast("bigint")
-            self._scored.append(score(batch, model).withColumn("model_id", model_id), number)
+            self._scored.append(prediction_log(batch, model, keep=batch.columns), number)
 
         usable = keep_finite(readings, WINE.features).drop("lab_id", "received_at")
         writer = first_deliveries(usable, "reading_id").writeStream.foreachBatch(score_batch)
