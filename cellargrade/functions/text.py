@@ -30,25 +30,19 @@ def is_blank(line: Column) -> Column:
 
 
 def number_fields(line: Column, delimiter: str, limit: int = -1) -> Column:
-    """The line's fields as text that casts to its number, and as '' where there is none.
+    """The line's fields as text that casts to its number, and fails to cast where it has none.
 
-    Most lines hold nothing but digits, points and delimiters, and are split as they stand. The
-    others are first rewritten into that form. ``limit`` spares splitting fields nobody reads.
+    Most lines hold only characters for which Spark's cast follows these rules, and are split as
+    they stand. The others are rewritten first. ``limit`` spares splitting fields nobody reads.
     """
     sep = _escaped(delimiter)
     pad = "[" + " \t".replace(delimiter, "") + "]*+"
     field = rf'{pad}({_NUMBER}){pad}|"[ \t]*+({_NUMBER})[ \t]*+"|{_QUOTED}|[^{sep}]*+'
     tidied = F.regexp_replace(line, rf"\G(?:{field})(?:{sep}|\r?\z)", f"$1$2{sep}")
-    is_plain = line.rlike(rf"\A[0-9.{sep}]*+\r?\z")
+    is_plain = line.rlike(rf"\A[0-9.{sep}eE+ -]*+\r?\z")
     return F.split(F.when(is_plain, line).otherwise(tidied), sep, limit)
 
 
-def number(field: Column) -> Column:
-    """The number in a field that has already been split off and unquoted, or null."""
-    digits = F.regexp_extract(field, rf"\A[ \t]*+({_NUMBER})[ \t]*+\z", 1)
-    return F.nullif(digits, F.lit("")).try_cast("double")
-
-
 def text_fields(line: Column, delimiter: str) -> Column:
     """The line's fields as text, without their enclosing quotes."""
     sep = _escaped(delimiter)

@@ -1,5 +1,6 @@
 """How far each feature's distribution has moved from a base: the population stability index."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,10 @@ N_BINS = 10
 # Added to every bin's count, so that an empty bin still has a share to take the logarithm of.
 SMOOTHING = 0.5
 
-_NO_BIN = -1
+# A row's bins are shuffled as groups of bits in integers. All bits set means no finite value.
+_BIN_BITS = 4
+_WORD_BITS = 64
+_NO_BIN = 2**_BIN_BITS - 1
 
 
 def _bin(feature: str, cuts: Sequence[Cut]) -> str:
@@ -24,7 +28,7 @@ def _bin(feature: str, cuts: Sequence[Cut]) -> str:
     value = sql.name(feature)
     steps = [f"WHEN {value} <= {sql.double(cut.value)} THEN {n}" for n, cut in enumerate(cuts[:-1])]
     binned = f"CASE {' '.join(steps)} ELSE {N_BINS - 1} END" if cuts else _NO_BIN
-    return f"tinyint(if({finite_sql(feature)}, {binned}, {_NO_BIN}))"
+    return f"bigint(if({finite_sql(feature)}, {binned}, {_NO_BIN}))"
 
 
 def _base_shares(cuts: Sequence[Cut]) -> list[float]:
@@ -39,16 +43,21 @@ def population_stability(
     """Per ``period`` and feature: the observed ``n_values``, and their ``psi`` against the base.
 
     Bins are the base's exact deciles. Each feature uses its own finite values. Observed rows that
-    share ``row_id`` are copies and count once; they are reduced to one byte per feature first.
+    share ``row_id`` are copies and count once; they are reduced to their bins before that.
     """
     cuts = exact_cuts(base, features, N_BINS)
-    bins = [F.expr(f"{_bin(f, cuts.get(f, []))} AS bin_{n}") for n, f in enumerate(features)]
-    binned = observed.select(row_id, period.alias("period"), *bins)
+    words, unpacked = defaultdict(list), []
+    for place, feature in enumerate(features):
+        word, shift = divmod(place * _BIN_BITS, _WORD_BITS)
+        words[word].append(f"shiftleft({_bin(feature, cuts.get(feature, []))}, {shift})")
+        unpacked.append(f"{place}, shiftright(bins_{word}, {shift}) & {_NO_BIN}")
+    packed = [F.expr(f"{' | '.join(parts)} AS bins_{word}") for word, parts in words.items()]
+    binned = observed.select(row_id, period.alias("period"), *packed)
     binned = binned.where(F.col("period").isNotNull()).distinct()
 
-    pairs = ", ".join(f"{n}, bin_{n}" for n in range(len(features)))
+    each_feature = F.expr(f"stack({len(features)}, {', '.join(unpacked)}) AS (feature_no, bin)")
     counts = (
-        binned.select("period", F.expr(f"stack({len(features)}, {pairs}) AS (feature_no, bin)"))
+        binned.select("period", each_feature)
         .where(F.col("bin") != _NO_BIN)
         .groupBy("period", "feature_no")
         .agg(

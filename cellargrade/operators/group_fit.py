@@ -45,7 +45,7 @@ def _fit_small(rows: DataFrame, layout: Layout, reg_param: float, max_iter: int)
         search = Search(Moments.of(block, n_classes), reg_param, max_iter)
         while not search.done:
             search.advance(search.trial.sums(block))
-        return pa.Table.from_pylist([dict(zip(schema.names, _result(key[0].as_py(), search)))], schema)
+        return pa.table([[value] for value in _result(key[0].as_py(), search)], schema=schema)
 
     return rows.groupBy("key").applyInArrow(fit_group, _RESULT)
 

@@ -140,8 +140,9 @@ class TrainingSet:
 
     def _evaluate(self, trials: Sequence[tuple[Collection[int], Trial]]) -> dict[int, np.ndarray]:
         def terms(segment, block):
-            wanted = ((i, trial) for i, (segments, trial) in enumerate(trials) if segment in segments)
-            return [(i, trial.sums(block)) for i, trial in wanted]
+            for place, (segments, trial) in enumerate(trials):
+                if segment in segments:
+                    yield place, trial.sums(block)
 
         return self._sum_blocks(terms, len(trials))
 
@@ -175,8 +176,9 @@ class TrainingSet:
         searches = {}
         for key, spec in specs.items():
             if segments[key]:
-                moments = self._pooled(segments[key])
-                start = spec.start and spec.start.in_order(self.features).for_classes(moments.classes)
+                moments, start = self._pooled(segments[key]), None
+                if spec.start:
+                    start = spec.start.in_order(self.features).for_classes(moments.classes)
                 searches[key] = Search(moments, spec.reg_param, max_iter, tolerance, start)
         while unfinished := [key for key, search in searches.items() if not search.done]:
             sums = self._evaluate([(segments[key], searches[key].trial) for key in unfinished])

@@ -95,7 +95,9 @@ def running_f1(counts: DataFrame, day: str) -> DataFrame:
         .withColumn("change", F.col("mass") - F.lag("mass", 1, 0).over(history))
     )
     days = changes.groupBy(day).agg(
-        F.sum("day_rows").alias("n_rows"), F.sum("day_mass").alias("mass"), F.sum("change").alias("change")
+        F.sum("day_rows").alias("n_rows"),
+        F.sum("day_mass").alias("mass"),
+        F.sum("change").alias("change"),
     )
     so_far = Window.orderBy(day)
     running_rows = F.sum("n_rows").over(so_far)

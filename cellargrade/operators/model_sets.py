@@ -94,11 +94,12 @@ def evaluate_models(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
         for model_no, total in enumerate(totals):
             if np.any(total):
                 classes = np.arange(total.shape[1])
-                counts = total[:-1].astype(np.int64)
-                yield pa.record_batch([np.full_like(classes, model_no), classes, *counts, total[-1]], names)
+                keys = np.full_like(classes, model_no), classes
+                yield pa.record_batch([*keys, *total[:-1].astype(np.int64), total[-1]], names)
 
     schema = ", ".join(f"{name} bigint" for name in names[:-1]) + ", loss double"
     tallies = rows.select(*features, LABEL).mapInArrow(tally_partition, schema)
-    counts = tallies.groupBy("model_no", LABEL).agg(*[F.sum(name).alias(name) for name in names[2:]])
+    sums = [F.sum(name).alias(name) for name in (*COUNTS, "loss")]
+    counts = tallies.groupBy("model_no", LABEL).agg(*sums)
     log_loss = (F.sum("loss") / F.sum("n_labelled")).alias("log_loss")
     return summarise(counts, ["model_no"], [log_loss]).drop("baseline_f1")

@@ -79,7 +79,7 @@ class Moments:
 
 @dataclass(frozen=True)
 class Trial:
-    """Parameters to evaluate: a row per class, of weights on standardised features and intercept."""
+    """Parameters to evaluate: per class, weights on standardised features and an intercept."""
 
     classes: list[int]
     mean: np.ndarray

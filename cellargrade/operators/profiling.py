@@ -25,12 +25,6 @@ def feature_name(features: Sequence[str]) -> Column:
     return F.get(F.lit(list(features)), F.col("feature_no")).alias("feature")
 
 
-def every_feature(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Rows keyed by ``feature_no``, with a row of nulls added for each feature that has none."""
-    numbers = small_table(rows.sparkSession, [(n,) for n in range(len(features))], "feature_no int")
-    return numbers.join(rows, "feature_no", "left").withColumn("feature", feature_name(features))
-
-
 def schema_report(samples: DataFrame, datasets: DataFrame, layout: Layout = WINE) -> DataFrame:
     """Per ``dataset`` listed and declared column: its type, and its missing and infinite values."""
     counts = ["count(*) AS n_rows"]
@@ -73,7 +67,7 @@ def file_gate(samples: DataFrame, files: DataFrame, layout: Layout = WINE) -> Da
 
 
 def label_histogram(complete: DataFrame, layout: Layout = WINE) -> DataFrame:
-    """Rows per label, with the empty classes that a fit would carry and the labels it cannot take."""
+    """Rows per label, marking the empty classes that a fit carries and the labels it refuses."""
     valid = is_class(LABEL, layout.n_classes)
     # Checkpointed rather than collected, since nothing limits the number of invalid labels.
     counts = checkpoint(
@@ -110,7 +104,10 @@ def feature_summary(rows: DataFrame, features: Sequence[str] = WINE.features) ->
             F.try_divide(F.covar_samp("value", LABEL), spreads).alias("label_corr"),
         )
     )
-    return every_feature(summary, features).fillna(0, ["n_rows"]).select("feature", *summary.columns[1:])
+    places = [(place,) for place in range(len(features))]
+    listed = small_table(rows.sparkSession, places, "feature_no int")
+    whole = listed.join(summary, "feature_no", "left").fillna(0, ["n_rows"])
+    return whole.select(feature_name(features), *summary.columns[1:])
 
 
 def feature_means(rows: DataFrame, features: Sequence[str] = WINE.features) -> dict[str, float]:

@@ -7,8 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellargrade.functions import sql
-from cellargrade.functions.validity import finite_sql
+from cellargrade.functions.validity import if_finite
 from cellargrade.operators.profiling import feature_name, feature_values
 from cellargrade.workspace import checkpoint
 
@@ -19,27 +18,28 @@ SKETCH_SIZE = 8192
 SKETCHES_PER_MERGE = 1024
 
 
-def estimate_quantiles(rows: DataFrame, features: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def estimate_quantiles(
+    rows: DataFrame, features: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
     """Per feature and ``pct``: the exact ``n_values``, and one of them close to that percentile."""
-    finite = [f"if({finite_sql(f)}, {sql.name(f)}, NULL)" for f in features]
-    sketches = [f"kll_sketch_agg_double({x}, {SKETCH_SIZE}) AS s{n}" for n, x in enumerate(finite)]
+    sketches = [F.kll_sketch_agg_double(if_finite(feature), SKETCH_SIZE) for feature in features]
     mergers = -(-rows.rdd.getNumPartitions() // SKETCHES_PER_MERGE)
     if mergers > 1:
-        rows = rows.groupBy(F.spark_partition_id() % mergers).agg(*map(F.expr, sketches))
-        sketches = [f"kll_merge_agg_double(s{n}, {SKETCH_SIZE}) AS s{n}" for n in range(len(finite))]
+        names = [f"sketch_{place}" for place in range(len(features))]
+        partial = [sketch.alias(name) for sketch, name in zip(sketches, names)]
+        rows = rows.groupBy(F.spark_partition_id() % mergers).agg(*partial)
+        sketches = [F.kll_merge_agg_double(name, SKETCH_SIZE) for name in names]
 
-    each = F.posexplode(F.array(*[f"s{n}" for n in range(len(finite))]))
-    per_feature = rows.selectExpr(*sketches).select(each.alias("feature_no", "sketch"))
-    counted = per_feature.withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
-    ranks = F.lit([pct / 100 for pct in percents])
-    found = F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", ranks))
-    spread = counted.select(
-        feature_name(features),
-        "n_values",
-        found.alias("found"),
-        F.posexplode(F.lit(list(percents))).alias("place", "pct"),
+    n_values = F.kll_sketch_get_n_double("sketch")
+    found = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percents]))
+    return (
+        rows.agg(F.array(*sketches).alias("sketches"))
+        .select(F.posexplode("sketches").alias("feature_no", "sketch"))
+        .withColumns({"n_values": n_values, "found": F.when(n_values > 0, found)})
+        .select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct"))
+        .withColumn("estimate", F.get("found", F.col("place")))
+        .select(feature_name(features), "pct", "n_values", "estimate")
     )
-    return spread.select("feature", "pct", "n_values", F.get("found", F.col("place")).alias("estimate"))
 
 
 class Cut(NamedTuple):
@@ -79,6 +79,6 @@ def exact_cuts(rows: DataFrame, features: Sequence[str], n_parts: int) -> dict[s
     )
     cuts = defaultdict(list)
     for row in sorted(found, key=lambda row: row.through):
-        known = cuts[features[row.feature_no]]
-        known += [Cut(row.value, row.through)] * (row.through * n_parts // row.n_values - len(known))
+        known, n_reached = cuts[features[row.feature_no]], row.through * n_parts // row.n_values
+        known += [Cut(row.value, row.through)] * (n_reached - len(known))
     return dict(cuts)

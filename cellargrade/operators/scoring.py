@@ -45,7 +45,7 @@ def prediction_log(rows: DataFrame, model: Model, keep: Sequence[str | Column])
 def score_or_null(rows: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
     """``keep`` with a prediction and confidence, both null where a feature is not finite."""
     # Without nulls to check for, the generated scoring code stays small enough to be compiled.
-    filled = [F.coalesce(sql.name(feature), F.lit(0.0)).alias(feature) for feature in model.features]
+    filled = [F.coalesce(sql.name(name), F.lit(0.0)).alias(name) for name in model.features]
     flagged = rows.select(*keep, all_finite(model.features).alias("_scorable"), *filled)
     results = [F.when(F.col("_scorable"), F.col(c)).alias(c) for c in ("prediction", "confidence")]
     return score(flagged, model).select(*keep, *results)

@@ -16,7 +16,8 @@ FITTED = f"""{TRAINING},
 fitted AS (SELECT * FROM training WHERE {FINITE_FEATURES} AND list_contains(range(11), label))"""
 SCORABLE_VALIDATION = f"samples AS (SELECT * FROM validation_samples WHERE {FINITE_FEATURES})"
 GRADED_VALIDATION = f"""samples AS (
-  SELECT *, quality AS label FROM validation_samples WHERE {FINITE_FEATURES} AND isfinite(quality))"""
+  SELECT *, quality AS label FROM validation_samples
+  WHERE {FINITE_FEATURES} AND isfinite(quality))"""
 READINGS = f"samples AS (SELECT DISTINCT * FROM incoming_samples WHERE {FINITE_FEATURES})"
 
 NON_BLANK_LINES = r"""non_blank AS (
@@ -49,7 +50,10 @@ samples AS (SELECT * FROM parsed
             WHERE dataset = 'scoring' AND {FINITE_FEATURES} AND isfinite(label))"""
 
 CURRENT_MODEL = "(SELECT * FROM saved_models ORDER BY model_id DESC LIMIT 1)"
-_PRODUCTS = " + ".join(f"weights[k][list_position(feature_names, '{f}')] * {f}" for f in WINE.features)
+_PRODUCTS = " + ".join(
+    f"weights[k][list_position(feature_names, '{feature}')] * {feature}"
+    for feature in WINE.features
+)
 
 
 def scored(source: str = f"samples, {CURRENT_MODEL}", name: str = "scored") -> str:

@@ -54,7 +54,8 @@ def f1_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluate the current model on each scoring file. One without usable rows has a null F1."""
     archive = ArchivedFiles(tables_dir, "scoring")
     predictions = predict(keep_finite(archive.read(spark)), current_model(spark, tables_dir))
-    listed = archive.files(spark).join(metrics.evaluate(predictions, ["file_id"]), "file_id", "left")
+    per_file = metrics.evaluate(predictions, ["file_id"])
+    listed = archive.files(spark).join(per_file, "file_id", "left")
     return listed.select("file_id", "file_name", "n_rows", "f1").fillna(0, ["n_rows"])
 
 

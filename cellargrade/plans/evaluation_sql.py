@@ -1,13 +1,19 @@
 """The expected results of the jobs in ``evaluation``, in DuckDB's SQL."""
 
-from cellargrade.plans.common_sql import GRADED_SCORING_LINES, GRADED_VALIDATION, scored, weighted_f1
+from cellargrade.plans.common_sql import (
+    GRADED_SCORING_LINES,
+    GRADED_VALIDATION,
+    scored,
+    weighted_f1,
+)
 
 _SCORED = f"WITH {GRADED_VALIDATION}, {scored()}"
 
 F1_AND_BASELINE = f"""
 {_SCORED}, {weighted_f1()},
 guessed AS (
-  SELECT label, (SELECT label FROM samples GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS prediction
+  SELECT label,
+         (SELECT label FROM samples GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS prediction
   FROM samples),
 {weighted_f1("guessed", name="baseline")}
 SELECT (SELECT count(*) FROM samples) AS n_rows, coalesce((SELECT f1 FROM metrics), 0) AS f1,
@@ -15,7 +21,8 @@ SELECT (SELECT count(*) FROM samples) AS n_rows, coalesce((SELECT f1 FROM metric
 
 CONFUSION_COUNTS = f"""
 {_SCORED}
-SELECT label, prediction, count(*) AS n_rows, n_rows / sum(n_rows) OVER (PARTITION BY label) AS label_share
+SELECT label, prediction, count(*) AS n_rows,
+       n_rows / sum(n_rows) OVER (PARTITION BY label) AS label_share
 FROM scored GROUP BY label, prediction"""
 
 METRICS_PER_CLASS = f"""
@@ -24,7 +31,8 @@ counted AS (
   SELECT grade, count(*) FILTER (label = grade) AS n_labelled,
          count(*) FILTER (prediction = grade) AS n_predicted,
          count(*) FILTER (label = grade AND prediction = grade) AS n_correct
-  FROM scored, (SELECT label AS grade FROM scored UNION SELECT prediction FROM scored) GROUP BY grade)
+  FROM scored, (SELECT label AS grade FROM scored UNION SELECT prediction FROM scored)
+  GROUP BY grade)
 SELECT grade AS label, n_labelled, n_predicted, n_correct,
        n_correct / greatest(n_predicted, 1) AS class_precision,
        n_correct / greatest(n_labelled, 1) AS class_recall,
@@ -39,7 +47,8 @@ FROM scored GROUP BY 1"""
 
 F1_PER_LAB = f"""
 {_SCORED}, {weighted_f1(key="lab_id")}
-SELECT key AS lab_id, lab_name, n_rows, accuracy, f1 FROM metrics LEFT JOIN labs ON key = labs.lab_id"""
+SELECT key AS lab_id, lab_name, n_rows, accuracy, f1
+FROM metrics LEFT JOIN labs ON key = labs.lab_id"""
 
 F1_PER_FILE = f"""
 WITH {GRADED_SCORING_LINES}, {scored()}, {weighted_f1(key="file_id")}
@@ -49,8 +58,9 @@ FROM sample_files LEFT JOIN metrics ON key = file_id WHERE dataset = 'scoring'""
 MODEL_RANKING = f"""
 WITH {GRADED_VALIDATION}, {scored("samples, saved_models")}, {weighted_f1(key="model_id")},
 losses AS (
-  SELECT model_id, avg(-ln(greatest(1e-15, CASE WHEN list_contains(range(len(intercepts)), label)
-                                                THEN probabilities[label::INT + 1] ELSE 0 END))) AS log_loss
+  SELECT model_id,
+         avg(-ln(greatest(1e-15, CASE WHEN list_contains(range(len(intercepts)), label)
+                                      THEN probabilities[label::INT + 1] ELSE 0 END))) AS log_loss
   FROM scored GROUP BY model_id)
 SELECT model_id, n_rows, accuracy, f1, log_loss,
        row_number() OVER (ORDER BY round(f1, 9) DESC, model_id DESC)::INT AS place

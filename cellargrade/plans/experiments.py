@@ -53,7 +53,7 @@ def reg_param_sweep(spark: SparkSession, tables_dir: str, work_dir: str | None =
     save_model(spark, models[best], f"{job_folder(spark, 'sweep', work_dir)}/model")
     return small_table(
         spark,
-        [(penalty, n_fitted, row.n_rows, row.f1, penalty == best) for penalty, row in results.items()],
+        [(key, n_fitted, row.n_rows, row.f1, key == best) for key, row in results.items()],
         "reg_param double, fitted_rows bigint, scored_rows bigint, f1 double, chosen boolean",
     )
 

@@ -15,7 +15,8 @@ _ORIGIN = ("file_id", "line_no", "dataset")
 
 def csv_scan(spark: SparkSession, tables_dir: str, delimiter: str = DELIMITER) -> DataFrame:
     """Read every data line by position into twelve doubles, with its origin and nothing cleaned."""
-    return ArchivedFiles(tables_dir, delimiter=delimiter).read(spark).select(*_ORIGIN, *WINE.columns)
+    samples = ArchivedFiles(tables_dir, delimiter=delimiter).read(spark)
+    return samples.select(*_ORIGIN, *WINE.columns)
 
 
 def csv_scan_by_header(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ headers AS (
            trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS names
   FROM delimited)"""
 
-SAMPLES_BY_POSITION = f"WITH {PARSED} SELECT file_id, line_no, dataset, {FEATURES}, label FROM parsed"
+SAMPLES_BY_POSITION = f"""
+WITH {PARSED}
+SELECT file_id, line_no, dataset, {FEATURES}, label FROM parsed"""
 
 _BY_NAME = ", ".join(
     number(f"fields[list_position(names, '{header.lower()}')]") + f" AS {column}"
@@ -64,7 +66,8 @@ DATASETS_WITH_ROWS = f"SELECT dataset, bool_or(passed) AS passed FROM ({ROWS_PER
 QUARANTINED_LINES = f"""
 WITH {PARSED},
 rejected AS (
-  SELECT *, list_position(list_transform({_VALUES}, lambda v: coalesce(isnan(v), true)), true) AS at_fault
+  SELECT *, list_position(list_transform({_VALUES}, lambda v: coalesce(isnan(v), true)), true)
+            AS at_fault
   FROM parsed WHERE NOT ({COMPLETE}))
 SELECT file_id, line_no, dataset, line_text, (at_fault - 1)::INT AS field_no,
        CASE WHEN coalesce(trim(fields[at_fault], ' ' || chr(9)), '') = '' THEN 'missing'

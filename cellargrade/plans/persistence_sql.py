@@ -3,8 +3,10 @@
 from cellargrade.plans.common_sql import SCORABLE_VALIDATION, scored
 
 REGISTERED_PARAMETERS = """
-SELECT model_id, (k - 1)::INT AS class_index, feature_names[j] AS feature, (j - 1)::INT AS feature_no,
-       weights[k][j] AS weight, intercepts[k] AS intercept
+SELECT model_id, (k - 1)::INT AS class_index, feature_names[j] AS feature,
+       (j - 1)::INT AS feature_no, weights[k][j] AS weight, intercepts[k] AS intercept
 FROM saved_models, unnest(range(1, len(intercepts) + 1)) classes(k), range(1, 12) features(j)"""
 
-VALIDATION_PREDICTIONS = f"WITH {SCORABLE_VALIDATION}, {scored()} SELECT sample_id, prediction FROM scored"
+VALIDATION_PREDICTIONS = f"""
+WITH {SCORABLE_VALIDATION}, {scored()}
+SELECT sample_id, prediction FROM scored"""

@@ -127,7 +127,8 @@ def backfill_model_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
             rows = rows.where(received >= handovers[place - 1])
         if place < len(handovers):
             rows = rows.where(received < handovers[place])
-        since = [f"WHEN received_at >= {moment_sql(m.saved_at)} THEN {n}" for n, m in enumerate(page)]
+        times = [moment_sql(row.saved_at) for row in page]
+        since = [f"WHEN received_at >= {time} THEN {n}" for n, time in enumerate(times)]
         choice = F.expr(f"CASE {' '.join(reversed(since))} END")
         model_ids = F.lit([row.model_id for row in page]).cast("array<bigint>")
         rows = rows.withColumn("model_id", F.get(model_ids, choice))

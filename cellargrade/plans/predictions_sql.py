@@ -53,7 +53,8 @@ in_force AS (
   SELECT * FROM samples JOIN saved_models ON saved_at <= received_at
   QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY saved_at DESC, model_id DESC) = 1),
 {scored("in_force")}
-SELECT reading_id, model_id, prediction, confidence FROM samples LEFT JOIN scored USING (reading_id)"""
+SELECT reading_id, model_id, prediction, confidence
+FROM samples LEFT JOIN scored USING (reading_id)"""
 
 _PREVIOUS_MODEL = "(SELECT * FROM saved_models ORDER BY model_id DESC LIMIT 1 OFFSET 1)"
 MOVES_BETWEEN_MODELS = f"""
@@ -66,6 +67,7 @@ FROM formerly f JOIN scored s USING (reading_id) GROUP BY f.prediction, s.predic
 LEAST_CONFIDENT_PER_LAB = f"""
 WITH {READINGS}, {scored()}
 SELECT reading_id, lab_id,
-       row_number() OVER (PARTITION BY lab_id ORDER BY round(confidence, 9), reading_id)::INT AS place,
+       row_number() OVER (
+         PARTITION BY lab_id ORDER BY round(confidence, 9), reading_id)::INT AS place,
        prediction, confidence
 FROM scored QUALIFY place <= 20"""

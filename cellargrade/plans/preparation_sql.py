@@ -18,13 +18,15 @@ WITH found AS (
 SELECT * FROM found
 UNION ALL
 SELECT k::DOUBLE, 0, 0, 0, 'empty' FROM range(11) grades(k)
-WHERE k < (SELECT max(label) FROM found WHERE status = 'ok') AND k NOT IN (SELECT label FROM found)"""
+WHERE k < (SELECT max(label) FROM found WHERE status = 'ok')
+  AND k NOT IN (SELECT label FROM found)"""
 
 FEATURE_STATISTICS = f"WITH {FITTED} " + " UNION ALL ".join(
     f"""
 SELECT '{f}' AS feature, count(*) AS n_rows, avg({f}) AS mean_value, stddev_samp({f}) AS std_dev,
        min({f}) AS min_value, max({f}) AS max_value,
-       CASE WHEN min({f}) < max({f}) AND min(label) < max(label) THEN corr({f}, label) END AS label_corr
+       CASE WHEN min({f}) < max({f}) AND min(label) < max(label)
+            THEN corr({f}, label) END AS label_corr
 FROM fitted"""
     for f in WINE.features
 )

@@ -22,7 +22,7 @@ from cellargrade.plans import inputs
 from cellargrade.sources.documents import read_document, write_document
 from cellargrade.sources.model_folder import find_model, save_model
 from cellargrade.sources.registry import current_model
-from cellargrade.workspace import checkpoint, job_folder
+from cellargrade.workspace import job_folder
 
 # The lowest grade that the two-class model counts as good.
 GOOD_GRADE = 7
@@ -177,10 +177,10 @@ def retrain_promote_if_better(
     )
     validation = inputs.finite_validation(spark, tables_dir)
     graded = inputs.fittable_training(spark, tables_dir).select(*WINE.columns)
-    rows = graded.union(checkpoint(tasted))
-    n_fitted = rows.count()
-    require_rows({"rows to fit": n_fitted, "rows to evaluate": len(validation.take(1))})
-    candidate = model_of(fit_pipeline(rows))
+    with training_set(graded.union(tasted)) as data:
+        n_fitted = data.n_rows()
+        require_rows({"rows to fit": n_fitted, "rows to evaluate": len(validation.take(1))})
+        candidate = data.model(data.fit({"all": FitSpec()})["all"])
 
     old, new = sorted(evaluate_models(validation, [deployed, candidate]).collect())
     if new.f1 > old.f1:

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cellargrade.frames import computed_once
-from cellargrade.functions import sql, text
+from cellargrade.functions import sql
 from cellargrade.layout import DELIMITER, WINE, Layout
 from cellargrade.operators.lines import data_lines
 from cellargrade.operators.parsing import parse_by_position
@@ -25,7 +25,8 @@ class DelimitedFiles:
     """A file, folder or glob of delimited files, each starting with a header.
 
     Columns bind by position, whatever the header says. With ``check_header``, a file whose
-    header differs from the layout fails the job instead.
+    header differs from the layout fails the job instead. Spark's CSV reader does the parsing.
+    Unlike the archive's rules, it also takes Java's spellings of a number, such as ``1d``.
     """
 
     path: str
@@ -34,27 +35,20 @@ class DelimitedFiles:
     check_header: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.typed(self.fields(spark.read))
+        return self.load(spark.read)
 
-    def fields(self, reader) -> DataFrame:
-        """The declared fields as text, from a batch or a stream reader."""
-        schema = StructType([StructField(header, StringType()) for header in self.layout.headers])
-        return reader.csv(
+    def load(self, reader: DataFrameReader | DataStreamReader, *extra: Column) -> DataFrame:
+        """The samples from a batch or a stream reader, with any ``extra`` columns about them."""
+        headers = self.layout.headers
+        samples = reader.csv(
             self.path,
-            schema=schema,
+            schema=StructType([StructField(header, DoubleType()) for header in headers]),
             sep=self.delimiter,
             header=True,
-            escape='"',
             enforceSchema=not self.check_header,
         )
-
-    def typed(self, fields: DataFrame, *keep) -> DataFrame:
-        """Fields as doubles. Spark's own conversion would also take ``1d`` or ``0x1p3``."""
-        numbers = [
-            text.number(F.col(sql.name(header))).alias(column)
-            for header, column in zip(self.layout.headers, self.layout.columns)
-        ]
-        return fields.select(*keep, computed_once(*numbers))
+        named = [F.col(sql.name(h)).alias(name) for h, name in zip(headers, self.layout.columns)]
+        return samples.select(*named, *extra)
 
 
 @dataclass(frozen=True)
@@ -69,12 +63,12 @@ class ArchivedFiles:
     delimiter: str = DELIMITER
     layout: Layout = WINE
 
-    def select(self, files: DataFrame) -> DataFrame:
+    def among(self, files: DataFrame) -> DataFrame:
         """The rows of a file listing that belong to this source."""
         return files if self.dataset is None else files.where(F.col("dataset") == self.dataset)
 
     def files(self, spark: SparkSession) -> DataFrame:
-        return self.select(read_table(spark, self.tables_dir, "sample_files"))
+        return self.among(read_table(spark, self.tables_dir, "sample_files"))
 
     def lines(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.tables_dir, "sample_lines")

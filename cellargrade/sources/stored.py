@@ -2,7 +2,8 @@
 
 A small manifest says which folders hold the table. New rows go to folders that it does not name,
 and become visible when it is replaced. It also carries the writer's progress, so that data and
-progress cannot disagree. Each table is expected to have one writer at a time.
+progress cannot disagree. Each table is expected to have one writer at a time. A DataFrame read
+from a table stays valid through the next write, but not through the one after.
 """
 
 from collections.abc import Callable, Iterable
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from cellargrade.frames import cached, small_table
 from cellargrade.sources.documents import read_document, write_document
+from cellargrade.sources.tables import replace_partitions
 
 
 class _Table:
@@ -104,12 +106,6 @@ class BucketedTable(_Table):
             if touched:
                 second = F.col("bucket").isin([bucket for bucket in touched if slots[bucket] == 1])
                 merged = resolve(stored.union(rows)).select(*self.columns, self._bucket)
-                (
-                    merged.hint("rebalance", "bucket")
-                    .withColumn("slot", second.cast("int"))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("bucket", "slot")
-                    .parquet(self.path)
-                )
+                placed = merged.hint("rebalance", "bucket").withColumn("slot", second.cast("int"))
+                replace_partitions(placed, self.path, "bucket", "slot")
         self._commit(slots=slots, progress=progress)

@@ -52,3 +52,9 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write ``rows`` over the partitions that they fall into, and leave all others as they are."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).parquet(path)

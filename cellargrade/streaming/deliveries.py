@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellargrade.functions.dates import day_of, in_utc
+from cellargrade.layout import LABEL
 from cellargrade.model import Model
 from cellargrade.operators.cleaning import keep_finite
 from cellargrade.operators.lines import data_lines
@@ -44,7 +45,7 @@ def _start_evaluating(
 
     def add_batch(batch: DataFrame, number: int) -> None:
         if totals.progress() != number:
-            samples = keep_finite(samples_of(batch), [*model.features, "label"])
+            samples = keep_finite(samples_of(batch), [*model.features, LABEL])
             counts = class_counts(predict(samples, model), [_DAY])
             totals.replace(add_counts(counts.union(totals.read()), [_DAY]), progress=number)
         metrics_table(spark, folder).replace(running_f1(totals.read(), _DAY))
@@ -61,9 +62,9 @@ def start_on_folder(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Evaluate files as they are moved into a landing folder, dated by their last modification."""
-    fields = files.fields(file_stream(spark, files_per_batch))
     day = in_utc("_metadata.file_modification_time").cast("date").alias(_DAY)
-    return _start_evaluating(files.typed(fields, day), lambda rows: rows, model, folder, interval)
+    samples = files.load(file_stream(spark, files_per_batch), day)
+    return _start_evaluating(samples, lambda rows: rows, model, folder, interval)
 
 
 def start_on_archive(
@@ -75,7 +76,7 @@ def start_on_archive(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Evaluate files as they are listed in the archive, which must by then hold their lines."""
-    listed = archive.select(stream_table(spark, archive.tables_dir, "sample_files", files_per_batch))
+    listed = stream_table(spark, archive.tables_dir, "sample_files", files_per_batch)
 
     def samples_of(files: DataFrame) -> DataFrame:
         # The range lets the scan skip stored lines that are all from earlier files.
@@ -83,7 +84,7 @@ def start_on_archive(
         lines = archive.lines(spark).where(F.col("file_id").between(low, high))
         return parse_by_position(data_lines(files, lines), archive.layout, archive.delimiter)
 
-    arrivals = listed.select("file_id", day_of("delivered_at").alias(_DAY))
+    arrivals = archive.among(listed).select("file_id", day_of("delivered_at").alias(_DAY))
     return _start_evaluating(arrivals, samples_of, model, folder, interval)
 
 

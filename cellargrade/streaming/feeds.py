@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from cellargrade.frames import ship_with_tasks
 from cellargrade.sources.documents import exists
 from cellargrade.sources.tables import SCHEMAS, table_path
+from cellargrade.workspace import is_local
 
 ship_with_tasks(__name__)
 
@@ -80,5 +81,10 @@ def start(
 ) -> StreamingQuery:
     """Run a batch every ``interval``, such as "1 minute"; with None, stop at the feed's end."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _settings(spark, _STATE_ON_DISK):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    settings = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every shuffle partition opens a state store, and Spark's 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _settings(spark, settings):
+        return writer.start()

@@ -6,17 +6,22 @@ each batch is joined with the part of that log near it in time. Those are ordina
 in which Spark splits a skewed partition.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellargrade.frames import cached, small_table
 from cellargrade.functions.dates import day_of
 from cellargrade.layout import LABEL
 from cellargrade.model import Model
 from cellargrade.operators.cleaning import keep_finite, rename_label
 from cellargrade.operators.scoring import predict
+from cellargrade.sources.documents import exists
 from cellargrade.sources.registry import current_model
 from cellargrade.sources.stored import BatchLog
+from cellargrade.sources.tables import replace_partitions
 from cellargrade.streaming.feeds import start, stream_table
 from cellargrade.workspace import job_folder
 
@@ -24,7 +29,10 @@ from cellargrade.workspace import job_folder
 MATCH_DAYS = 30
 
 # An event's grade is a reading's prediction or a tasting's label. Its period spans MATCH_DAYS.
-_EVENTS = "is_tasting boolean, id bigint, sample_id bigint, at timestamp_ntz, period int, grade double"
+_EVENTS = (
+    "is_tasting boolean, id bigint, sample_id bigint, at timestamp_ntz, grade double, period int"
+)
+_IDENTITY = ["is_tasting", "id"]
 _PAIRS = "reading_id bigint, tasting_id bigint, sample_id bigint, label double, prediction double"
 
 
@@ -34,11 +42,27 @@ def _events(rows: DataFrame, is_tasting: bool, id_column: str, time: str, grade:
         F.col(id_column).alias("id"),
         "sample_id",
         F.col(time).alias("at"),
-        F.floor(F.unix_date(day_of(time)) / MATCH_DAYS).cast("int").alias("period"),
         F.col(grade).alias("grade"),
+        F.floor(F.unix_date(day_of(time)) / MATCH_DAYS).cast("int").alias("period"),
     )
 
 
+def _write_log(events: DataFrame, path: str, number: int) -> None:
+    """Store a batch's events under their periods. A repeated batch replaces its own folders."""
+    batch = events.hint("rebalance", "period").withColumn("batch", F.lit(number))
+    replace_partitions(batch, path, "period", "batch")
+
+
+def _read_log(spark: SparkSession, path: str, periods: Iterable[int], batches: Column) -> DataFrame:
+    """The logged events of some periods. No other period's files are even listed."""
+    folders = [f"{path}/period={period}" for period in periods]
+    folders = [folder for folder in folders if exists(spark, folder)]
+    if not folders:
+        return small_table(spark, [], _EVENTS)
+    reader = spark.read.schema(f"{_EVENTS}, batch bigint").option("basePath", path)
+    return reader.parquet(*folders).where(batches).drop("batch")
+
+
 def match_events(readings: DataFrame, tastings: DataFrame) -> DataFrame:
     """Pair the readings among one set of events with the tastings among another.
 
@@ -79,20 +103,18 @@ def start_matching(
     events = _events(predictions, False, "reading_id", "measured_at", "prediction").union(
         _events(labels, True, "tasting_id", "tasted_at", LABEL)
     )
-    log, pairs = BatchLog(spark, f"{folder}/events", _EVENTS), pairs_table(spark, folder)
+    log_path, pairs = f"{folder}/events", pairs_table(spark, folder)
 
     def match_batch(batch: DataFrame, number: int) -> None:
-        earlier = log.read(end=number)
-        if number > 0:
-            # A copy has the period of its original, so the same slice of the log finds both.
+        with cached(batch):
             periods = {row.period for row in batch.select("period").distinct().collect()}
-            nearby = sorted({period + step for period in periods for step in (-1, 0, 1)})
-            earlier = earlier.where(F.col("period").isin(nearby))
-        identity = ["is_tasting", "id"]
-        unseen = batch.dropDuplicates(identity).join(earlier, identity, "left_anti")
-        log.append(unseen.sortWithinPartitions("period"), number)
+            nearby = {period + step for period in periods for step in (-1, 0, 1)}
+            earlier = _read_log(spark, log_path, nearby, F.col("batch") < number)
+            # A copy has the period of its original, so that original is among the earlier events.
+            unseen = batch.dropDuplicates(_IDENTITY).join(earlier, _IDENTITY, "left_anti")
+            _write_log(unseen, log_path, number)
 
-        new = log.read(number, number + 1)
+        new = _read_log(spark, log_path, periods, F.col("batch") == number)
         found = match_events(new, earlier.union(new)).union(match_events(earlier, new))
         pairs.append(found, number)
 

@@ -65,8 +65,8 @@ def start_daily_mix(
         .agg(F.count("*").alias("n_readings"), F.avg("confidence").alias("mean_confidence"))
     )
     table = daily_mix_table(readings.sparkSession, folder)
-    writer = mix.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
-    return start(readings.sparkSession, writer, folder, interval)
+    writer = mix.writeStream.foreachBatch(lambda rows, _: table.replace(rows))
+    return start(readings.sparkSession, writer.outputMode("complete"), folder, interval)
 
 
 def stream_daily_prediction_mix(

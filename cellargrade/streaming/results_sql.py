@@ -10,7 +10,8 @@ DAILY_PREDICTION_MIX = f"""
 WITH {READINGS}, {scored()}
 SELECT r.measured_at::DATE AS measured_on, prediction, count(*) AS n_readings,
        avg(confidence) AS mean_confidence
-FROM (SELECT DISTINCT reading_id, measured_at FROM incoming_samples) r LEFT JOIN scored USING (reading_id)
+FROM (SELECT DISTINCT reading_id, measured_at FROM incoming_samples) r
+LEFT JOIN scored USING (reading_id)
 WHERE r.measured_at IS NOT NULL GROUP BY 1, 2"""
 
 READINGS_WITH_TASTINGS = f"""

@@ -39,6 +39,14 @@ def validation_rows(tables):
     return evaluable(table(tables, "validation_samples"))
 
 
+def exactly(values):
+    return pytest.approx(values, rel=1e-6, abs=1e-9)
+
+
+def converged_f1(best: Optimum, rows):
+    return pytest.approx(best.f1(rows), abs=0.01)
+
+
 def close_f1(best: Optimum, rows):
     return pytest.approx(best.f1(rows), abs=0.005 + 10 / len(rows))
 
@@ -102,7 +110,8 @@ def test_the_standard_fit_of_few_labels_and_a_constant_feature(spark, tmp_path,
 
 def test_the_two_class_fit(spark, tables):
     def two_classes(name):
-        return [{**row, "quality": float(row["quality"] >= 7)} for row in fittable(table(tables, name))]
+        rows = fittable(table(tables, name))
+        return [{**row, "quality": float(row["quality"] >= 7)} for row in rows]
 
     rows, held_out = two_classes("training_samples"), two_classes("validation_samples")
     result = training.binary_logreg_fit(spark, tables).first()
@@ -120,7 +129,7 @@ def test_the_converged_fit_is_the_optimum(spark, tables):
     base = best.probabilities(best.mean[None])[0]
     found = {row[:2]: row[2:] for row in training.fit_to_convergence(spark, tables).collect()}
     assert found == {
-        (label, feature): pytest.approx((w, np.exp(w * best.std_dev[j]), base[k]), rel=1e-6, abs=1e-9)
+        (label, feature): exactly((w, np.exp(w * best.std_dev[j]), base[k]))
         for k, label in enumerate(best.classes)
         for j, (feature, w) in enumerate(zip(WINE.features, best.weights[k]))
     }
@@ -199,7 +208,7 @@ def test_the_sweep_saves_its_best_model(spark, tables, tmp_path):
     rows, held_out = fitted_rows(tables), validation_rows(tables)
     results = experiments.reg_param_sweep(spark, tables, str(tmp_path)).collect()
     assert [row[:4] for row in results] == [
-        (penalty, len(rows), len(held_out), pytest.approx(optimum(tables, penalty).f1(held_out), abs=0.01))
+        (penalty, len(rows), len(held_out), converged_f1(optimum(tables, penalty), held_out))
         for penalty in (0.001, 0.01, 0.05, 0.1, 0.5)
     ]
     best = max(results, key=lambda row: (row.f1, row.reg_param))
@@ -213,7 +222,7 @@ def test_cross_validation(spark, tables):
     for result in results:
         own = [row for row in fitted_rows(tables) if row["sample_id"] % 5 == result.fold]
         others = [row for row in fitted_rows(tables) if row["sample_id"] % 5 != result.fold]
-        assert result[1:4] == (len(others), len(own), pytest.approx(Optimum(others).f1(own), abs=0.01))
+        assert result[1:4] == (len(others), len(own), converged_f1(Optimum(others), own))
         assert result.mean_f1 == pytest.approx(np.mean([row.f1 for row in results]))
 
 
@@ -230,16 +239,17 @@ def test_the_backtest_fits_only_on_earlier_quarters(spark, tables):
 
     rows, expected = [row for row in fitted_rows(tables) if row["measured_at"]], []
     for start in sorted(set(map(quarter, rows)))[1:]:
-        own, earlier = [r for r in rows if quarter(r) == start], [r for r in rows if quarter(r) < start]
-        f1 = pytest.approx(Optimum(earlier).f1(own), abs=0.01)
-        expected.append((start, len(earlier), len(own), f1))
-    assert list(map(tuple, experiments.rolling_retrain_backtest(spark, tables).collect())) == expected
+        own = [row for row in rows if quarter(row) == start]
+        earlier = [row for row in rows if quarter(row) < start]
+        expected.append((start, len(earlier), len(own), converged_f1(Optimum(earlier), own)))
+    assert experiments.rolling_retrain_backtest(spark, tables).collect() == expected
 
 
 def test_the_backtest_can_fit_on_a_single_early_row(spark, tmp_path):
     rows = graded(1, measured_at=datetime(1969, 12, 31, 23), quality=6.0)
     rows += graded(4, measured_at=datetime(2025, 4, 1), quality=6.0)
-    result = experiments.rolling_retrain_backtest(spark, write_tables(tmp_path, training_samples=rows))
+    tables = write_tables(tmp_path, training_samples=rows)
+    result = experiments.rolling_retrain_backtest(spark, tables)
     assert result.collect() == [(date(2025, 4, 1), 1, 4, 1.0)]
 
 
@@ -257,7 +267,8 @@ def test_each_lab_gets_its_own_optimum(spark, tmp_path, rows_in_one_task, monkey
     without_model = {None: graded(50, 8), 6: graded(50, 9, quality=6.0), 7: graded(5, quality=None)}
     rows = [{**row, "lab_id": lab} for lab, own in (labs | without_model).items() for row in own]
 
-    results = experiments.fit_per_lab(spark, write_tables(tmp_path, training_samples=rows)).collect()
+    tables = write_tables(tmp_path, training_samples=rows)
+    results = experiments.fit_per_lab(spark, tables).collect()
     assert sorted(row.lab_id for row in results) == sorted(labs)
     for result in results:
         own = labs[result.lab_id]

@@ -34,7 +34,8 @@ def read_with_stock_spark(spark, path):
 def test_the_jobs_agree_with_a_stock_pipeline(spark, files, tmp_path):
     training, validation = (read_with_stock_spark(spark, path) for path in files)
     assembler = VectorAssembler(inputCols=list(WINE.feature_headers), outputCol="features")
-    stock = Pipeline(stages=[assembler, LogisticRegression(maxIter=20, regParam=0.05)]).fit(training)
+    classifier = LogisticRegression(maxIter=20, regParam=0.05)
+    stock = Pipeline(stages=[assembler, classifier]).fit(training)
     evaluator = MulticlassClassificationEvaluator(metricName="f1")
     stock_f1 = pytest.approx(evaluator.evaluate(stock.transform(validation)), abs=1e-12)
 
@@ -70,7 +71,8 @@ def test_a_wrong_delimiter_fails_before_anything_is_saved(spark, files, tmp_path
     save_model(spark, builders.model(), str(tmp_path / "model"))
     with pytest.raises(EmptyInputError):
         jobs.predict(spark, str(tmp_path / "model"), commas)
-    assert jobs.predict(spark, str(tmp_path / "model"), DelimitedFiles(commas, ",")).input_rows == 30
+    with_commas = DelimitedFiles(commas, delimiter=",")
+    assert jobs.predict(spark, str(tmp_path / "model"), with_commas).input_rows == 30
 
 
 def test_prediction_fails_without_a_model(spark, files, tmp_path):

@@ -24,7 +24,8 @@ from tests.builders import INF, NAN
 
 
 @pytest.mark.parametrize(
-    "intercepts, weights", [([], []), ([0, 0], [[1]]), ([0], [[1, 2]]), ([NAN], [[1]]), ([0], [[INF]])]
+    "intercepts, weights",
+    [([], []), ([0, 0], [[1]]), ([0], [[1, 2]]), ([NAN], [[1]]), ([0], [[INF]])],
 )
 def test_a_malformed_model_is_refused(intercepts, weights):
     with pytest.raises(ValueError):

@@ -33,7 +33,7 @@ LINES = {
     '10;"2";3\r': (10.0, 2.0, 3.0),
     "11;1e2;3": (11.0, 100.0, 3.0),
     '12;"a;b";-1': (12.0, None, -1.0),
-    "13;2d;3.5": (13.0, None, 3.5),
+    "13;nan;3.5": (13.0, None, 3.5),
 }
 
 
@@ -48,12 +48,11 @@ def test_lines_and_files_follow_the_same_rules(spark, tmp_path):
     for rows in (from_file, parse(spark, LINES, PAIR)):
         assert rows.dtypes == [("a", "double"), ("b_c_d", "double"), ("label", "double")]
         assert_same_rows(rows.collect(), LINES.values())
-    assert sorted(row.a for row in drop_incomplete(from_file, PAIR.columns).collect()) == [
-        *[1, 5, 7, 8, 10, 11]
-    ]
-    assert sorted(row.a for row in keep_finite(from_file, PAIR.features).collect()) == [
-        *[1, 4, 5, 8, 10, 11]
-    ]
+
+    complete = drop_incomplete(from_file, PAIR.columns).collect()
+    scorable = keep_finite(from_file, PAIR.features).collect()
+    assert sorted(row.a for row in complete) == [1, 5, 7, 8, 10, 11]
+    assert sorted(row.a for row in scorable) == [1, 4, 5, 8, 10, 11]
 
 
 def test_odd_lines_match_a_simple_scanner(spark):
@@ -134,10 +133,11 @@ def test_archiving_again_adds_only_what_is_absent(spark, tmp_path):
 
     assert archive.archive_files(spark, str(landing), "scoring", tables) == 1
     assert archive.archive_files(spark, str(landing), "scoring", tables) == 0
-    assert sorted(row.complete_rows for row in ingest.row_count_gate(spark, tables).collect()) == [5, 7]
+    files = ingest.row_count_gate(spark, tables).collect()
+    assert sorted(row.complete_rows for row in files) == [5, 7]
 
 
-def test_every_data_line_is_clean_or_quarantined_even_after_a_rerun(spark, awkward, small, tmp_path):
+def test_every_data_line_is_clean_or_quarantined_after_a_rerun(spark, awkward, small, tmp_path):
     ingest.load_with_quarantine(spark, small, str(tmp_path))
     quarantine = ingest.load_with_quarantine(spark, awkward, str(tmp_path))
     clean, scanned = spark.read.parquet(f"{tmp_path}/clean"), ingest.csv_scan(spark, awkward)

@@ -159,15 +159,15 @@ def test_a_stream_is_right_after_every_delivery_and_replayed_batch(
     assert_matches_sql(job(spark, tables, str(tmp_path)), expected, tables)
 
 
-@pytest.mark.parametrize("table", ["events", "pairs"])
-def test_matching_survives_a_stop_at_either_table(spark, feeds, tmp_path, stop_at, table):
+def test_matching_survives_a_stop_between_its_two_tables(spark, feeds, tmp_path, stop_at):
     tables, deliver = feeds
     for _ in range(3):
         deliver()
     streams = [stream_table(spark, tables, name, 1) for name in ("incoming_samples", "tastings")]
-    stop_at(table, skip=1)
+    stop_at("pairs", skip=1)
+    query = outcomes.start_matching(*streams, current_model(spark, tables), str(tmp_path))
     with pytest.raises(StreamingQueryException):
-        outcomes.start_matching(*streams, current_model(spark, tables), str(tmp_path)).awaitTermination()
+        query.awaitTermination()
     result = outcomes.stream_match_tastings(spark, tables, str(tmp_path))
     assert_matches_sql(result, results_sql.READINGS_WITH_TASTINGS, tables)
 
@@ -185,6 +185,13 @@ def test_a_file_much_older_than_the_last_is_still_read(spark, feeds, tmp_path):
     assert_matches_sql(result, results_sql.SCORED_READINGS, tables)
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, small, tmp_path):
+    before = spark.conf.getAll
+    readings.stream_score_readings(spark, small, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_a_stream_of_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "tastings")
@@ -197,7 +204,8 @@ def delivered_files():
 
 
 def archive_one(tables, file_id, moment, rows):
-    listing, lines = builders.archived(file_id, ["", "header", *map(builders.line, rows)], delivered=moment)
+    texts = ["", "header", *map(builders.line, rows)]
+    listing, lines = builders.archived(file_id, texts, delivered=moment)
     add_rows(tables, "sample_lines", lines)
     add_rows(tables, "sample_files", [listing])
 
