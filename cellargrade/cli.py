@@ -35,7 +35,7 @@ def _train(args: argparse.Namespace) -> None:
         reg_param=args.reg_param,
         max_iter=args.max_iter,
         overwrite=not args.keep_existing,
-        pipeline_path=args.pipeline,
+        as_pipeline=args.as_pipeline,
     )
 
 
@@ -95,12 +95,12 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--reg-param", type=float, default=REG_PARAM, help="default: %(default)s")
     train.add_argument("--max-iter", type=int, default=MAX_ITER, help="default: %(default)s")
     train.add_argument("--keep-existing", action="store_true", help="fail if a model is there")
-    train.add_argument("--pipeline", metavar="FOLDER", help="also save an MLlib pipeline")
+    train.add_argument("--as-pipeline", action="store_true", help="save in MLlib's format")
 
     purpose = "report a saved model's F1 on labelled files"
     command("predict", _predict, purpose, reads_files=True, model=model, input=files)
 
-    purpose, output = "write a prediction for every scorable line", "the Parquet table to replace"
+    purpose, output = "predict every scorable line", "gets the Parquet table `predictions`"
     command("score", _score, purpose, reads_files=True, model=model, input=files, output=output)
 
     purpose, dataset = "add delivered files to the archive", "training, validation or scoring"

@@ -38,3 +38,9 @@ def require_rows(counts: Mapping[str, int], at_least: int = 1, hint: str = "") -
     short = [f"{what}: {count}" for what, count in counts.items() if count < at_least]
     if short:
         raise EmptyInputError(f"Needed at least {at_least}, but found {'; '.join(short)}. {hint}")
+
+
+def require_any(rows: DataFrame, what: str) -> None:
+    """Fail if there is no row. Reading stops at the first one."""
+    if rows.isEmpty():
+        raise EmptyInputError(f"Found no {what}")

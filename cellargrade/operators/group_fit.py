@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from cellargrade import frames
 from cellargrade.layout import LABEL, WINE, Layout
 from cellargrade.model import MAX_ITER, REG_PARAM
-from cellargrade.operators.joint_fit import FitSpec, as_block, training_set
+from cellargrade.operators.blocks import as_block
+from cellargrade.operators.joint_fit import FitSpec, training_set
 from cellargrade.operators.newton import Moments, Search
 from cellargrade.workspace import checkpoint
 

@@ -23,6 +23,7 @@ from cellargrade.frames import cached, ship_with_tasks
 from cellargrade.functions import sql
 from cellargrade.layout import LABEL, WINE
 from cellargrade.model import MAX_ITER, REG_PARAM, Model
+from cellargrade.operators.blocks import as_arrays, as_block, f1_of_confusion, shifted_margins
 from cellargrade.operators.newton import TOLERANCE, Moments, Search, Trial
 
 ship_with_tasks(__name__)
@@ -51,11 +52,6 @@ class FitSpec:
     start: Model | None = None
 
 
-def as_block(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """Arrow columns as a float matrix with one column per sample."""
-    return np.array([column.to_numpy() for column in batch.columns], dtype=float)
-
-
 def _buffers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting = []
     for batch in batches:
@@ -102,7 +98,7 @@ class TrainingSet:
     """Fittable rows, packed into cached numeric blocks. Get one from ``training_set``."""
 
     def __init__(self, blocks: DataFrame, features: Sequence[str], n_classes: int, n_segments: int):
-        self.features = tuple(features)
+        self.features, self.n_classes = tuple(features), n_classes
         self._blocks = blocks
         self._partitions = blocks.rdd.getNumPartitions()
 
@@ -115,7 +111,7 @@ class TrainingSet:
         self.moments = {segment: unpack(vector) for segment, vector in vectors.items()}
 
     def _sum_blocks(self, terms: Callable, n_keys: int, add=np.add) -> dict[int, np.ndarray]:
-        """One pass: per key, the sum of what ``terms(segment, block)`` gives as (key, vector)."""
+        """One pass: per key, the sum of the float vectors that ``terms(segment, block)`` keys."""
         height = len(self.features) + 1
 
         def sum_partition(batches):
@@ -157,12 +153,25 @@ class TrainingSet:
 
     def objective(self, model: Model, reg_param: float = REG_PARAM) -> float:
         """The objective of any model on all rows."""
-        model, moments = model.in_order(self.features), self._pooled(self.moments)
+        moments, (intercepts, weights) = self._pooled(self.moments), as_arrays(model, self.features)
         unscaled = np.zeros(len(self.features)), np.ones(len(self.features))
-        point = np.column_stack([model.weights, model.intercepts])
-        trial = Trial(list(range(model.n_classes)), *unscaled, point)
+        trial = Trial(list(range(model.n_classes)), *unscaled, np.c_[weights, intercepts])
         loss = self._evaluate([(self._segments(None), trial)])[0][0] / moments.n_rows
-        return float(loss + reg_param / 2 * np.square(point[:, :-1] * moments.std_dev).sum())
+        return float(loss + reg_param / 2 * np.square(weights * moments.std_dev).sum())
+
+    def f1_per_segment(self, models: Mapping[int, Model]) -> dict[int, float]:
+        """For each segment that is given a model, that model's weighted F1 on the segment."""
+        arrays = {segment: as_arrays(model, self.features) for segment, model in models.items()}
+        size = max([self.n_classes, *(model.n_classes for model in models.values())])
+
+        def confusion(segment, block):
+            if segment in arrays:
+                predicted = shifted_margins(block[:-1], *arrays[segment]).argmax(axis=0)
+                cells = block[-1].astype(int) * size + predicted
+                yield segment, np.bincount(cells, minlength=size * size).astype(float)
+
+        counts = self._sum_blocks(confusion, len(models))
+        return {key: float(f1_of_confusion(n.reshape(size, size))) for key, n in counts.items()}
 
     def fit(
         self,

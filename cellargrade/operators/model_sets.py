@@ -1,8 +1,7 @@
 """Applying several models in one pass over the rows.
 
-Written as column arithmetic, a dozen models make a generated method too large for the JVM to
-compile. Here each Arrow batch meets the models' weights as matrices instead. The sums run in the
-same order as in ``scoring``, so both give the same margins.
+Written as column arithmetic, every model adds a hundred terms to the plan and its generated code.
+Here each Arrow batch meets the models' weights as matrices instead.
 """
 
 import math
@@ -17,7 +16,7 @@ from cellargrade.frames import ship_with_tasks
 from cellargrade.functions import sql
 from cellargrade.layout import LABEL
 from cellargrade.model import Model
-from cellargrade.operators.joint_fit import as_block
+from cellargrade.operators.blocks import as_arrays, as_block, shifted_margins
 from cellargrade.operators.metrics import COUNTS, summarise
 
 ship_with_tasks(__name__)
@@ -26,20 +25,10 @@ ship_with_tasks(__name__)
 LEAST_PROBABILITY = 1e-15
 
 
-def _as_arrays(models: Sequence[Model]) -> tuple[list[str], list[tuple[np.ndarray, np.ndarray]]]:
+def _aligned(models: Sequence[Model]) -> tuple[list[str], list[tuple[np.ndarray, np.ndarray]]]:
     """The first model's feature columns, and every model's numbers in that order."""
     features = models[0].features
-    ordered = [model.in_order(features) for model in models]
-    arrays = [(np.array(model.intercepts), np.array(model.weights)) for model in ordered]
-    return [sql.name(feature) for feature in features], arrays
-
-
-def _margins(values: np.ndarray, intercepts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """A row per class and a column per sample, shifted so that each sample's best class has 0."""
-    margins = np.repeat(intercepts[:, None], values.shape[1], axis=1)
-    for feature_weights, feature_values in zip(weights.T, values):
-        margins += feature_weights[:, None] * feature_values
-    return margins - margins.max(axis=0)
+    return [sql.name(f) for f in features], [as_arrays(model, features) for model in models]
 
 
 def score_by_choice(rows: DataFrame, models: Sequence[Model], choice: Column) -> DataFrame:
@@ -47,7 +36,7 @@ def score_by_choice(rows: DataFrame, models: Sequence[Model], choice: Column) ->
 
     The rows' features must be finite. Where ``choice`` is null, so are both results.
     """
-    features, arrays = _as_arrays(models)
+    features, arrays = _aligned(models)
 
     @F.arrow_udf("prediction double, confidence double")
     def scored(places: pa.Array, *columns: pa.Array) -> pa.Array:
@@ -56,7 +45,7 @@ def score_by_choice(rows: DataFrame, models: Sequence[Model], choice: Column) ->
         results = np.zeros((2, len(places)))
         for place in np.unique(places[places >= 0]):
             chosen = places == place
-            margins = _margins(values[:, chosen], *arrays[place])
+            margins = shifted_margins(values[:, chosen], *arrays[place])
             results[:, chosen] = margins.argmax(axis=0), 1 / np.exp(margins).sum(axis=0)
         fields = [pa.array(result, mask=places < 0) for result in results]
         return pa.StructArray.from_arrays(fields, ["prediction", "confidence"])
@@ -69,7 +58,7 @@ def _tally(block: np.ndarray, intercepts: np.ndarray, weights: np.ndarray) -> np
     labels, n_classes = block[-1], len(intercepts)
     known = np.isin(labels, np.arange(n_classes))
     truth = np.where(known, labels, n_classes).astype(int)
-    margins = _margins(block[:-1], intercepts, weights)
+    margins = shifted_margins(block[:-1], intercepts, weights)
     predicted = margins.argmax(axis=0)
 
     own_margin = np.where(known, margins[truth % n_classes, np.arange(len(truth))], -np.inf)
@@ -84,7 +73,7 @@ def evaluate_models(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
 
     The rows' features and labels must be finite. Without rows, the result is empty.
     """
-    features, arrays = _as_arrays(models)
+    features, arrays = _aligned(models)
     names = ["model_no", LABEL, *COUNTS, "loss"]
 
     def tally_partition(batches):

@@ -3,8 +3,6 @@
 With a dozen features, the loss's whole second derivative is a few thousand sums. Gathering it
 brings a fit to its optimum in about six passes over the data, and because everything is a sum,
 one pass can serve many models. The objective is the one described in ``fitting``.
-
-A block is a float matrix with one column per sample: its features, and its label in the last row.
 """
 
 from dataclasses import dataclass, replace

@@ -10,6 +10,7 @@ from cellargrade.functions import sql
 from cellargrade.functions.validity import is_class
 from cellargrade.layout import LABEL
 from cellargrade.model import Model
+from cellargrade.operators.blocks import f1_of_confusion
 from cellargrade.operators.cleaning import require_rows
 from cellargrade.operators.metrics import evaluate
 from cellargrade.operators.profiling import feature_name
@@ -30,13 +31,6 @@ class Interval(NamedTuple):
     f1_high: float
 
 
-def _f1_of_matrices(matrices: np.ndarray) -> np.ndarray:
-    """Weighted F1 of each square confusion matrix, given with labels as rows."""
-    labelled, predicted = matrices.sum(axis=-1), matrices.sum(axis=-2)
-    class_f1 = 2 * matrices.diagonal(axis1=-2, axis2=-1) / np.maximum(labelled + predicted, 1)
-    return (labelled * class_f1).sum(axis=-1) / labelled.sum(axis=-1)
-
-
 def bootstrap_f1(
     predictions: DataFrame, n_classes: int, level: float = 0.95, resamples: int = 20_000
 ) -> Interval:
@@ -58,8 +52,8 @@ def bootstrap_f1(
     draws = np.zeros((resamples, *matrix.shape), dtype=np.int64)
     generator = np.random.default_rng(SEED)
     draws[:, filled] = generator.multinomial(n_rows, matrix[filled] / n_rows, resamples)
-    low, high = np.quantile(_f1_of_matrices(draws), [(1 - level) / 2, (1 + level) / 2])
-    return Interval(n_rows, float(_f1_of_matrices(matrix)), float(low), float(high))
+    low, high = np.quantile(f1_of_confusion(draws), [(1 - level) / 2, (1 + level) / 2])
+    return Interval(n_rows, float(f1_of_confusion(matrix)), float(low), float(high))
 
 
 def with_donor(rows: DataFrame, columns: list[str], row_id: str, n_rows: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellargrade.frames import small_table
 from cellargrade.operators import metrics, resampling
-from cellargrade.operators.cleaning import keep_finite, require_rows
+from cellargrade.operators.cleaning import keep_finite, require_any
 from cellargrade.operators.model_sets import evaluate_models
 from cellargrade.operators.scoring import predict, score
 from cellargrade.plans.inputs import finite_validation
@@ -62,7 +62,7 @@ def f1_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank all registered models by validation F1, the newer first where nine decimals agree."""
     validation = finite_validation(spark, tables_dir)
-    require_rows({"rows to evaluate": len(validation.take(1))})
+    require_any(validation, "rows to evaluate")
 
     def evaluated(page) -> DataFrame:
         results = evaluate_models(validation, [registry.model_of_row(row) for row in page])

@@ -1,20 +1,17 @@
 """Jobs that fit many models. All models of a job share the same few passes over the rows."""
 
-from collections.abc import Mapping
 from datetime import timedelta
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellargrade.frames import small_table
 from cellargrade.functions.dates import EPOCH, quarter_of
-from cellargrade.model import Model
-from cellargrade.operators.cleaning import require_rows
+from cellargrade.operators.cleaning import require_any, require_rows
 from cellargrade.operators.group_fit import fit_per_group
 from cellargrade.operators.joint_fit import FitSpec, training_set
-from cellargrade.operators.metrics import evaluate
-from cellargrade.operators.model_sets import evaluate_models, score_by_choice
+from cellargrade.operators.model_sets import evaluate_models
 from cellargrade.plans.inputs import finite_validation, fittable_training
 from cellargrade.sources.model_folder import save_model
 from cellargrade.workspace import job_folder
@@ -26,25 +23,16 @@ N_FOLDS = 5
 _EXPECTED_QUARTERS = 100
 
 
-def _f1_by_segment(rows: DataFrame, segment: Column, models: Mapping[int, Model]):
-    """For each segment that has a model, that model's weighted F1 on the segment's rows."""
-    if not models:
-        return {}
-    place = F.array_position(F.lit(list(models)), F.col("segment")) - 1
-    held_out = rows.withColumn("segment", segment).where(place >= 0)
-    scored = score_by_choice(held_out, list(models.values()), place)
-    return {row.segment: row.f1 for row in evaluate(scored, ["segment"]).collect()}
-
-
 def reg_param_sweep(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and validate a grid of penalties, and save the best model to ``<work_dir>/model``.
 
     Among equally good models, the most strongly penalised one is chosen.
     """
     validation = finite_validation(spark, tables_dir)
+    require_any(validation, "rows to evaluate")
     with training_set(fittable_training(spark, tables_dir)) as data:
         n_fitted = data.n_rows()
-        require_rows({"rows to fit": n_fitted, "rows to evaluate": len(validation.take(1))})
+        require_rows({"rows to fit": n_fitted})
         fits = data.fit({penalty: FitSpec(reg_param=penalty) for penalty in REG_PARAMS})
     models = {penalty: data.model(fit) for penalty, fit in fits.items()}
 
@@ -65,8 +53,8 @@ def cross_validated_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     others = {k: set(range(N_FOLDS)) - {k} for k in range(N_FOLDS)}
     with training_set(rows, segment=fold, n_segments=N_FOLDS) as data:
         fits = data.fit({k: FitSpec(others[k]) for k in data.moments})
+        f1 = data.f1_per_segment({k: data.model(fit) for k, fit in fits.items()})
 
-    f1 = _f1_by_segment(rows, fold, {k: data.model(fit) for k, fit in fits.items()})
     mean_f1 = fmean(f1.values()) if f1 else None
     return small_table(
         spark,
@@ -82,8 +70,8 @@ def rolling_retrain_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     with training_set(rows, segment=quarter, n_segments=_EXPECTED_QUARTERS) as data:
         quarters = sorted(data.moments)
         fits = data.fit({q: FitSpec(quarters[:place]) for place, q in enumerate(quarters)})
+        f1 = data.f1_per_segment({q: data.model(fit) for q, fit in fits.items()})
 
-    f1 = _f1_by_segment(rows, quarter, {q: data.model(fit) for q, fit in fits.items()})
     results = [
         (EPOCH.date() + timedelta(days=q), fit.moments.n_rows, data.n_rows([q]), f1[q])
         for q, fit in fits.items()

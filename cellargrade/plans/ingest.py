@@ -65,7 +65,7 @@ def load_with_quarantine(
     replaces both.
     """
     folder = job_folder(spark, "load", work_dir)
-    samples = parsing.parse_by_position(ArchivedFiles(tables_dir).data_lines(spark))
+    samples = ArchivedFiles(tables_dir).read(spark)
     rejected = F.col("field_no").isNotNull()
     judged = parsing.with_rejection(samples).withColumn(
         "line_text", F.when(rejected, F.col("line_text"))

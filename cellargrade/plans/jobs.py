@@ -23,9 +23,15 @@ from cellargrade.operators.cleaning import (
 )
 from cellargrade.operators.fitting import feature_array, fit_pipeline, model_of
 from cellargrade.operators.metrics import evaluate
-from cellargrade.sources.model_folder import load_model, save_model, save_pipeline
+from cellargrade.sources.model_folder import (
+    check_destination,
+    holds_pipeline,
+    load_model,
+    save_model,
+    save_pipeline,
+)
 from cellargrade.sources.registry import current_model
-from cellargrade.sources.samples import ArchivedFiles, SampleSource, as_source
+from cellargrade.sources.samples import ArchivedFiles, SampleSource, as_source, read_inputs
 from cellargrade.sources.tables import replace_table
 from cellargrade.workspace import job_folder
 
@@ -57,11 +63,6 @@ def _report_inputs(inputs: Mapping[str, tuple[DataFrame, int]]) -> None:
     require_rows(counts, hint=_EMPTY_HINT)
 
 
-def _complete_rows(spark: SparkSession, location: str | SampleSource, layout: Layout) -> DataFrame:
-    samples = as_source(location, layout).read(spark)
-    return drop_incomplete(samples.select(*layout.columns), layout.columns)
-
-
 def train(
     spark: SparkSession,
     training: str | SampleSource,
@@ -72,23 +73,21 @@ def train(
     reg_param: float = REG_PARAM,
     max_iter: int = MAX_ITER,
     overwrite: bool = True,
-    pipeline_path: str | None = None,
+    as_pipeline: bool = False,
 ) -> Training:
     """Fit on one set of files, measure weighted F1 on another, and save the model to a folder.
 
     Incomplete rows are dropped. If either input is then empty, the job fails before fitting and
     saves nothing. Complete rows that a fit or a prediction cannot take are counted but left out.
-    With ``pipeline_path``, the model is also saved there as an MLlib pipeline.
+    The model is saved as an MLlib pipeline if ``as_pipeline`` is set or the folder holds one.
     """
-    with (
-        cached(_complete_rows(spark, training, layout)) as train_rows,
-        cached(_complete_rows(spark, validation, layout)) as validation_rows,
-    ):
-        both = train_rows.withColumn("trains", F.lit(True)).union(
-            validation_rows.withColumn("trains", F.lit(False))
-        )
-        trains = F.col("trains")
-        n_train, n_validation, n_fitted = both.agg(
+    check_destination(spark, model_path, overwrite)
+    sources = {"training": as_source(training, layout), "validation": as_source(validation, layout)}
+
+    with cached(drop_incomplete(read_inputs(spark, sources, layout), layout.columns)) as rows:
+        trains = F.col("input") == "training"
+        train_rows, validation_rows = (rows.where(part).drop("input") for part in (trains, ~trains))
+        n_train, n_validation, n_fitted = rows.agg(
             F.count_if(trains), F.count_if(~trains), F.count_if(trains & is_fittable(layout))
         ).first()
         _report_inputs(
@@ -105,9 +104,10 @@ def train(
         metrics = evaluate(predictions).first()
 
     print(f"Weighted F1 on {metrics.n_rows} validation rows: {metrics.f1}")
-    save_model(spark, model, model_path, overwrite)
-    if pipeline_path:
-        save_pipeline(pipeline, pipeline_path, layout)
+    if as_pipeline or holds_pipeline(spark, model_path):
+        save_pipeline(spark, pipeline, model_path, layout)
+    else:
+        save_model(spark, model, model_path)
     return Training(n_train, n_validation, n_fitted, metrics.n_rows, model.n_classes, metrics.f1)
 
 
@@ -120,7 +120,8 @@ def predict(
     the folder holds no model. Rows with an infinite value are counted but not scored.
     """
     model = load_model(spark, model_path)
-    rows = _complete_rows(spark, samples, layout)
+    rows = as_source(samples, layout).read(spark).select(*layout.columns)
+    rows = drop_incomplete(rows, layout.columns)
     flagged = rows.withColumn("finite", all_finite(layout.columns))
     # Only three narrow columns are kept, so the files are parsed once for all that follows.
     with cached(scoring.predict(flagged, model).select("finite", LABEL, "prediction")) as outcomes:
@@ -138,17 +139,18 @@ def score_to_table(
     spark: SparkSession,
     model_path: str,
     samples: str | SampleSource,
-    table_path: str,
+    work_dir: str,
     *,
     layout: Layout = WINE,
 ) -> DataFrame:
-    """Score every line with finite features, labelled or not, and replace a table with the result.
+    """Score every line with finite features, labelled or not, into ``<work_dir>/predictions``.
 
-    The table has the source's columns, ``model_id``, ``prediction`` and ``confidence``.
+    The table has the source's columns, ``model_id``, ``prediction`` and ``confidence``. A rerun
+    replaces it.
     """
     rows = as_source(samples, layout).read(spark)
     predictions = scoring.prediction_log(rows, load_model(spark, model_path), keep=rows.columns)
-    return replace_table(predictions, table_path)
+    return replace_table(predictions, f"{work_dir}/predictions")
 
 
 def _train_from_archive(spark: SparkSession, tables_dir: str, model_path: str) -> Training:

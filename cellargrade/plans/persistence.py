@@ -49,8 +49,7 @@ def model_overwrite_reload(
 def model_save(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and save an MLlib pipeline to ``<work_dir>/pipeline``, and list the stored parameters."""
     path = f"{job_folder(spark, 'export', work_dir)}/pipeline"
-    pipeline, _ = standard_fit(spark, tables_dir)
-    save_pipeline(pipeline, path)
+    save_pipeline(spark, standard_fit(spark, tables_dir), path)
     return _parameters(spark, [load_model(spark, path)]).drop("model_id")
 
 

@@ -11,7 +11,7 @@ from cellargrade.frames import small_table
 from cellargrade.functions.validity import all_finite, is_class
 from cellargrade.layout import LABEL, WINE
 from cellargrade.model import Model
-from cellargrade.operators.cleaning import keep_fittable, require_rows
+from cellargrade.operators.cleaning import keep_fittable, require_any, require_rows
 from cellargrade.operators.fitting import fit_pipeline, model_of, objective_history
 from cellargrade.operators.joint_fit import FitSpec, training_set
 from cellargrade.operators.metrics import evaluate
@@ -32,18 +32,17 @@ def _rows_per_class(rows: DataFrame) -> dict[int, int]:
     return {int(label): count for label, count in rows.groupBy(LABEL).count().collect()}
 
 
-def standard_fit(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, dict[int, int]]:
-    """The pipeline fitted to the training samples, and their count per class. Fails with none."""
+def standard_fit(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The pipeline fitted to the training samples. Fails if none is fittable."""
     rows = inputs.fittable_training(spark, tables_dir)
-    counts = _rows_per_class(rows)
-    require_rows({"rows to fit": sum(counts.values())})
-    return fit_pipeline(rows), counts
+    require_any(rows, "rows to fit")
+    return fit_pipeline(rows)
 
 
 def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit with the standard settings, and return each class's rows, intercept and weights."""
-    pipeline, counts = standard_fit(spark, tables_dir)
-    model = model_of(pipeline)
+    model = model_of(standard_fit(spark, tables_dir))
+    counts = _rows_per_class(inputs.fittable_training(spark, tables_dir))
     classes = enumerate(zip(model.intercepts, model.weights))
     return small_table(
         spark,
@@ -54,23 +53,23 @@ def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_loss_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report the objective after each iteration, to show whether the standard limit suffices."""
-    pipeline, counts = standard_fit(spark, tables_dir)
-    n_rows = sum(counts.values())
-    curve = [(i, n_rows, objective) for i, objective in enumerate(objective_history(pipeline))]
+    history = objective_history(standard_fit(spark, tables_dir))
+    n_rows = inputs.fittable_training(spark, tables_dir).count()
+    curve = [(iteration, n_rows, objective) for iteration, objective in enumerate(history)]
     return small_table(spark, curve, "iteration int, fitted_rows bigint, objective double")
 
 
 def pipeline_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the MLlib pipeline, and let it predict the validation samples from their raw columns."""
-    pipeline, _ = standard_fit(spark, tables_dir)
+    pipeline = standard_fit(spark, tables_dir)
     predictions = pipeline.transform(inputs.finite_validation(spark, tables_dir))
     return predictions.select("sample_id", LABEL, "prediction")
 
 
 def fit_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the training samples, and give each validation sample its class probabilities."""
-    pipeline, _ = standard_fit(spark, tables_dir)
-    scored = score(inputs.finite_validation(spark, tables_dir), model_of(pipeline))
+    model = model_of(standard_fit(spark, tables_dir))
+    scored = score(inputs.finite_validation(spark, tables_dir), model)
     return scored.select("sample_id", LABEL, "probabilities", "prediction")
 
 
@@ -176,10 +175,11 @@ def retrain_promote_if_better(
         inputs.labelled(spark, tables_dir, "tastings"),
     )
     validation = inputs.finite_validation(spark, tables_dir)
+    require_any(validation, "rows to evaluate")
     graded = inputs.fittable_training(spark, tables_dir).select(*WINE.columns)
     with training_set(graded.union(tasted)) as data:
         n_fitted = data.n_rows()
-        require_rows({"rows to fit": n_fitted, "rows to evaluate": len(validation.take(1))})
+        require_rows({"rows to fit": n_fitted})
         candidate = data.model(data.fit({"all": FitSpec()})["all"])
 
     old, new = sorted(evaluate_models(validation, [deployed, candidate]).collect())

@@ -27,6 +27,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, path: str) -> set[str]:
+    """The names in a folder of few entries, without hidden ones. Empty if there is no folder."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return {name for entry in entries if not (name := entry.getPath().getName()).startswith(".")}
+
+
 def read_document(spark: SparkSession, path: str) -> dict | None:
     """The document at ``path``, or None if there is none."""
     file_system, location = _locate(spark, path)

@@ -14,30 +14,40 @@ from cellargrade.errors import ModelNotFoundError
 from cellargrade.layout import WINE, Layout
 from cellargrade.model import Model
 from cellargrade.operators.fitting import model_of
-from cellargrade.sources.documents import exists, read_document, write_document
+from cellargrade.sources.documents import names_in, read_document, write_document
 
 MODEL_FILE = "model.json"
+_PIPELINE_PARTS = {"metadata", "stages"}
 
 
-def _holds_pipeline(spark: SparkSession, path: str) -> bool:
-    return exists(spark, f"{path}/metadata") and exists(spark, f"{path}/stages")
+def holds_pipeline(spark: SparkSession, path: str) -> bool:
+    """Whether MLlib has saved a pipeline to the folder, or at least begun to."""
+    return not names_in(spark, path).isdisjoint(_PIPELINE_PARTS)
 
 
-def save_model(spark: SparkSession, model: Model, path: str, overwrite: bool = True) -> None:
+def check_destination(spark: SparkSession, path: str, overwrite: bool = True) -> None:
+    """Fail unless the folder is new, empty or, with ``overwrite``, holds nothing but a model."""
+    replaceable = {MODEL_FILE, *_PIPELINE_PARTS} if overwrite else set()
+    if in_the_way := names_in(spark, path) - replaceable:
+        raise FileExistsError(f"Will not save a model to {path}, which holds {min(in_the_way)}")
+
+
+def save_model(spark: SparkSession, model: Model, path: str) -> None:
     """Save the model with its feature list, replacing the whole of any earlier one."""
-    if _holds_pipeline(spark, path):
+    if holds_pipeline(spark, path):
         raise FileExistsError(f"{path} holds an MLlib pipeline, whose readers would go stale")
-    if not overwrite and exists(spark, f"{path}/{MODEL_FILE}"):
-        raise FileExistsError(f"{path} already holds a model")
     write_document(spark, f"{path}/{MODEL_FILE}", asdict(model))
 
 
-def save_pipeline(pipeline: PipelineModel, path: str, layout: Layout = WINE) -> None:
-    """Save a fitted pipeline for programs that have only MLlib, replacing any earlier one.
+def save_pipeline(
+    spark: SparkSession, pipeline: PipelineModel, path: str, layout: Layout = WINE
+) -> None:
+    """Save a fitted pipeline for programs that have only MLlib, replacing any earlier model.
 
     The saved assembler names its inputs as the files' headers do, which is what such a program
-    gets from reading those files.
+    gets from reading those files. Unlike ``save_model``, this takes more than one step.
     """
+    check_destination(spark, path)
     assembler, classifier = pipeline.stages
     headers = dict(zip(layout.features, layout.feature_headers))
     renamed = assembler.copy().setInputCols([headers[name] for name in assembler.getInputCols()])
@@ -49,7 +59,7 @@ def find_model(spark: SparkSession, path: str) -> Model | None:
     document = read_document(spark, f"{path}/{MODEL_FILE}")
     if document is not None:
         return Model(**document)
-    return model_of(PipelineModel.load(path)) if _holds_pipeline(spark, path) else None
+    return model_of(PipelineModel.load(path)) if holds_pipeline(spark, path) else None
 
 
 def load_model(spark: SparkSession, path: str) -> Model:

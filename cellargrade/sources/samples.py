@@ -1,6 +1,8 @@
 """The places that delivered samples are read from: real files, or the archive of their lines."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -55,7 +57,7 @@ class DelimitedFiles:
 class ArchivedFiles:
     """The files of one dataset, or of all, in the ``sample_files`` and ``sample_lines`` tables.
 
-    Rows also carry their origin: ``file_id``, ``line_no`` and ``dataset``.
+    Rows also carry their origin: ``file_id``, ``line_no``, ``line_text`` and ``dataset``.
     """
 
     tables_dir: str
@@ -73,14 +75,36 @@ class ArchivedFiles:
     def lines(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.tables_dir, "sample_lines")
 
-    def data_lines(self, spark: SparkSession) -> DataFrame:
-        return data_lines(self.files(spark).select("file_id", "dataset"), self.lines(spark))
+    def samples_of(self, files: DataFrame, lines: DataFrame) -> DataFrame:
+        """The parsed data lines of ``files``, with their text and their file's columns."""
+        return parse_by_position(data_lines(files, lines), self.layout, self.delimiter)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        lines = self.data_lines(spark)
-        return parse_by_position(lines, self.layout, self.delimiter).drop("line_text")
+        return self.samples_of(self.files(spark).select("file_id", "dataset"), self.lines(spark))
 
 
 def as_source(location: str | SampleSource, layout: Layout = WINE) -> SampleSource:
     """A plain path means delimited files with the default delimiter."""
     return DelimitedFiles(location, layout=layout) if isinstance(location, str) else location
+
+
+def read_inputs(
+    spark: SparkSession, inputs: Mapping[str, SampleSource], layout: Layout = WINE
+) -> DataFrame:
+    """The layout's columns from several sources, with each source's name in ``input``.
+
+    Different datasets of one archive are read together, so its lines are scanned for all at once.
+    """
+    archived = {s.dataset: s for s in inputs.values() if isinstance(s, ArchivedFiles) and s.dataset}
+    archives = {replace(source, dataset=None) for source in archived.values()}
+    if len(archived) == len(inputs) and len(archives) == 1:
+        (archive,) = archives
+        names = F.create_map(*[F.lit(text) for pair in zip(archived, inputs) for text in pair])
+        files = archive.files(spark).where(F.col("dataset").isin(*archived))
+        files = files.select("file_id", names[F.col("dataset")].alias("input"))
+        return archive.samples_of(files, archive.lines(spark)).select("input", *layout.columns)
+    parts = (
+        source.read(spark).select(F.lit(name).alias("input"), *layout.columns)
+        for name, source in inputs.items()
+    )
+    return reduce(DataFrame.union, parts)

@@ -14,9 +14,7 @@ from cellargrade.functions.dates import day_of, in_utc
 from cellargrade.layout import LABEL
 from cellargrade.model import Model
 from cellargrade.operators.cleaning import keep_finite
-from cellargrade.operators.lines import data_lines
 from cellargrade.operators.metrics import add_counts, class_counts, running_f1
-from cellargrade.operators.parsing import parse_by_position
 from cellargrade.operators.scoring import predict
 from cellargrade.sources.registry import current_model
 from cellargrade.sources.samples import ArchivedFiles, DelimitedFiles
@@ -82,7 +80,7 @@ def start_on_archive(
         # The range lets the scan skip stored lines that are all from earlier files.
         low, high = files.agg(F.min("file_id"), F.max("file_id")).first()
         lines = archive.lines(spark).where(F.col("file_id").between(low, high))
-        return parse_by_position(data_lines(files, lines), archive.layout, archive.delimiter)
+        return archive.samples_of(files, lines)
 
     arrivals = archive.among(listed).select("file_id", day_of("delivered_at").alias(_DAY))
     return _start_evaluating(arrivals, samples_of, model, folder, interval)

@@ -290,6 +290,16 @@ def test_partial_sums_can_be_merged_in_stages(spark, small, monkeypatch):
     assert fit.objective == pytest.approx(optimum(small).objective, abs=1e-6)
 
 
+def test_a_fit_survives_the_loss_of_its_cached_rows(spark, small):
+    def lose_every_cached_block(_):
+        for cached_rows in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached_rows.unpersist(True)
+
+    with training_set(fittable_training(spark, small).repartition(3)) as data:
+        fit = data.fit({"all": FitSpec()}, after_pass=lose_every_cached_block)["all"]
+    assert fit.objective == pytest.approx(optimum(small).objective, abs=1e-6)
+
+
 def tasted_rows(tables):
     def latest(rows, time, row_id):
         ordered = sorted(rows, key=lambda row: (row[time] or datetime.min, row[row_id]))

@@ -14,9 +14,10 @@ from cellargrade.catalog import JOBS
 from cellargrade.cli import main
 from cellargrade.plans import jobs
 from cellargrade.sources.model_folder import load_model, save_model
-from cellargrade.sources.samples import DelimitedFiles
+from cellargrade.sources.samples import ArchivedFiles, DelimitedFiles, read_inputs
 from tests import brute_force, builders
 from tests.builders import measurements, write_file
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -40,15 +41,18 @@ def test_the_jobs_agree_with_a_stock_pipeline(spark, files, tmp_path):
     stock_f1 = pytest.approx(evaluator.evaluate(stock.transform(validation)), abs=1e-12)
 
     exported = str(tmp_path / "exported")
-    result = jobs.train(spark, *files, str(tmp_path / "model"), pipeline_path=exported)
+    result = jobs.train(spark, *files, exported, as_pipeline=True)
     assert result == (400, 150, 400, 150, 9, stock_f1)
-    weights = load_model(spark, str(tmp_path / "model")).weights
+    weights = load_model(spark, exported).weights
     np.testing.assert_allclose(weights, stock.stages[1].coefficientMatrix.toArray(), atol=1e-9)
 
     assert evaluator.evaluate(PipelineModel.load(exported).transform(validation)) == stock_f1
     stock.save(str(tmp_path / "stock"))
     assert jobs.predict(spark, str(tmp_path / "stock"), files[1]).f1 == stock_f1
 
+    jobs.train(spark, *files, str(tmp_path / "stock"), max_iter=2)
+    assert PipelineModel.load(str(tmp_path / "stock")).stages[1].getMaxIter() == 2
+
 
 def test_both_jobs_report_and_give_the_same_f1(spark, files, tmp_path, capsys):
     trained = jobs.train(spark, *files, str(tmp_path / "model"))
@@ -75,6 +79,13 @@ def test_a_wrong_delimiter_fails_before_anything_is_saved(spark, files, tmp_path
     assert jobs.predict(spark, str(tmp_path / "model"), with_commas).input_rows == 30
 
 
+@pytest.mark.parametrize("as_pipeline", [False, True])
+def test_a_folder_with_other_content_is_never_saved_over(spark, files, tmp_path, as_pipeline):
+    with pytest.raises(FileExistsError, match="t.csv"):
+        jobs.train(spark, *files, str(tmp_path), as_pipeline=as_pipeline)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["t.csv", "v.csv"]
+
+
 def test_prediction_fails_without_a_model(spark, files, tmp_path):
     with pytest.raises(ModelNotFoundError):
         jobs.predict(spark, str(tmp_path / "nothing"), files[1])
@@ -121,6 +132,17 @@ def test_training_on_the_archive_comes_close_to_the_exact_fit(spark, tables, req
     assert tuple(other_rows) == ("predictor", "scoring", *expected("scoring"))
 
 
+def test_inputs_from_one_archive_are_read_together(spark, awkward, files):
+    training, scoring = ArchivedFiles(awkward, "training"), ArchivedFiles(awkward, "scoring")
+    for other, n_parses in [(scoring, 1), (training, 2), (DelimitedFiles(files[0]), 1)]:
+        inputs = {"first": training, "second": other}
+        rows = read_inputs(spark, inputs)
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == n_parses
+        for name, source in inputs.items():
+            alone = source.read(spark).select(*WINE.columns).collect()
+            assert_same_rows([row[1:] for row in rows.collect() if row.input == name], alone)
+
+
 def test_the_command_line(spark, files, tmp_path, capsys):
     model, scored, tables = (str(tmp_path / name) for name in ("model", "scored", "tables"))
     assert main(["train", *files, model, "--max-iter", "3", "--check-header"]) == 0
@@ -129,7 +151,7 @@ def test_the_command_line(spark, files, tmp_path, capsys):
     unlabelled = write_file(tmp_path / "new.csv", builders.graded(9, quality=""), delimiter=",")
     for _ in range(2):
         assert main(["score", model, unlabelled, scored, "--delimiter", ","]) == 0
-    assert spark.read.parquet(scored).where("prediction IS NOT NULL").count() == 9
+    assert spark.read.parquet(f"{scored}/predictions").where("prediction >= 0").count() == 9
 
     assert main(["archive", files[0], "training", tables]) == 0
     assert main(["run", "row_count", tables, "--output", str(tmp_path / "counts")]) == 0

@@ -78,7 +78,7 @@ def test_an_empty_registry_has_no_current_model(spark, tmp_path):
 def test_a_binomial_pipeline_loads_and_predicts_as_mllib_does(spark, small, tmp_path):
     rows = fittable_training(spark, small).withColumn("label", F.expr("double(label > 5)"))
     pipeline = fit_pipeline(rows, family="binomial", max_iter=5)
-    save_pipeline(pipeline, str(tmp_path))
+    save_pipeline(spark, pipeline, str(tmp_path))
     ours = predict(rows, load_model(spark, str(tmp_path)), "ours")
     assert pipeline.transform(ours).where("ours != prediction").isEmpty()
 
