@@ -33,7 +33,7 @@ JOBS = {
         preparation.label_histogram,
         preparation.feature_summary,
         training.logreg_fit,
-        training.pipeline_fit,
+        training.fit_and_predict,
         training.fit_and_score,
         training.fit_loss_curve,
         training.binary_logreg_fit,

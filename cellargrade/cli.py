@@ -34,6 +34,7 @@ def _train(args: argparse.Namespace) -> None:
         args.model,
         reg_param=args.reg_param,
         max_iter=args.max_iter,
+        newton=args.newton,
         overwrite=not args.keep_existing,
         as_pipeline=args.as_pipeline,
     )
@@ -95,7 +96,9 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--reg-param", type=float, default=REG_PARAM, help="default: %(default)s")
     train.add_argument("--max-iter", type=int, default=MAX_ITER, help="default: %(default)s")
     train.add_argument("--keep-existing", action="store_true", help="fail if a model is there")
-    train.add_argument("--as-pipeline", action="store_true", help="save in MLlib's format")
+    either = train.add_mutually_exclusive_group()
+    either.add_argument("--as-pipeline", action="store_true", help="save in MLlib's format")
+    either.add_argument("--newton", action="store_true", help="fit in fewer passes than MLlib")
 
     purpose = "report a saved model's F1 on labelled files"
     command("predict", _predict, purpose, reads_files=True, model=model, input=files)

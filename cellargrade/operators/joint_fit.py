@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from cellargrade.frames import cached, ship_with_tasks
 from cellargrade.functions import sql
-from cellargrade.layout import LABEL, WINE
+from cellargrade.layout import LABEL, WINE, Layout
 from cellargrade.model import MAX_ITER, REG_PARAM, Model
 from cellargrade.operators.blocks import as_arrays, as_block, f1_of_confusion, shifted_margins
+from cellargrade.operators.cleaning import require_rows
 from cellargrade.operators.newton import TOLERANCE, Moments, Search, Trial
 
 ship_with_tasks(__name__)
@@ -219,3 +220,13 @@ def training_set(
     columns = rows.select(*map(sql.name, features), LABEL, segment.cast("bigint").alias("segment"))
     with cached(columns.mapInArrow(_pack, _BLOCKS)) as blocks:
         yield TrainingSet(blocks, features, n_classes, n_segments)
+
+
+def fit_newton(
+    rows: DataFrame, layout: Layout = WINE, reg_param: float = REG_PARAM, max_iter: int = MAX_ITER
+) -> tuple[Model, int]:
+    """One model fitted to fittable rows, and their number. Fails without any."""
+    with training_set(rows, layout.features, layout.n_classes) as data:
+        require_rows({"rows to fit": data.n_rows()})
+        fit = data.fit({"all": FitSpec(reg_param=reg_param)}, max_iter)["all"]
+    return data.model(fit), data.n_rows()

@@ -7,6 +7,7 @@ from cellargrade.layout import LABEL, WINE
 from cellargrade.operators.cleaning import keep_finite, keep_fittable, rename_label
 from cellargrade.operators.selection import latest_labels, latest_readings
 from cellargrade.sources.tables import read_table
+from cellargrade.workspace import checkpoint
 
 
 def labelled(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,7 +31,10 @@ def scorable(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def tasted_samples(readings: DataFrame, tastings: DataFrame) -> DataFrame:
-    """New training rows: each sample's latest scorable reading with its latest whole grade."""
+    """New training rows: each sample's latest scorable reading with its latest whole grade.
+
+    The result is checkpointed, so that a fit which loses cached rows need not join the feeds again.
+    """
     measured = readings.select("sample_id", "measured_at", "reading_id", *WINE.features)
     labels = latest_labels(tastings.where(is_class(LABEL, WINE.n_classes)))
-    return latest_readings(measured).join(labels, "sample_id").select(*WINE.columns)
+    return checkpoint(latest_readings(measured).join(labels, "sample_id").select(*WINE.columns))

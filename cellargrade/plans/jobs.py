@@ -22,6 +22,7 @@ from cellargrade.operators.cleaning import (
     require_rows,
 )
 from cellargrade.operators.fitting import feature_array, fit_pipeline, model_of
+from cellargrade.operators.joint_fit import fit_newton
 from cellargrade.operators.metrics import evaluate
 from cellargrade.sources.model_folder import (
     check_destination,
@@ -72,6 +73,7 @@ def train(
     layout: Layout = WINE,
     reg_param: float = REG_PARAM,
     max_iter: int = MAX_ITER,
+    newton: bool = False,
     overwrite: bool = True,
     as_pipeline: bool = False,
 ) -> Training:
@@ -80,8 +82,14 @@ def train(
     Incomplete rows are dropped. If either input is then empty, the job fails before fitting and
     saves nothing. Complete rows that a fit or a prediction cannot take are counted but left out.
     The model is saved as an MLlib pipeline if ``as_pipeline`` is set or the folder holds one.
+
+    MLlib does the fit. With ``newton``, the same objective is minimised in about a quarter of the
+    passes, but the model differs slightly from MLlib's and cannot be saved as a pipeline.
     """
     check_destination(spark, model_path, overwrite)
+    as_pipeline = as_pipeline or holds_pipeline(spark, model_path)
+    if newton and as_pipeline:
+        raise ValueError("Only a model fitted by MLlib can be saved as a pipeline")
     sources = {"training": as_source(training, layout), "validation": as_source(validation, layout)}
 
     with cached(drop_incomplete(read_inputs(spark, sources, layout), layout.columns)) as rows:
@@ -96,15 +104,18 @@ def train(
         require_rows({"training rows with finite features and a whole grade": n_fitted})
 
         fitted = keep_fittable(train_rows, layout)
-        pipeline = fit_pipeline(fitted, layout.features, reg_param=reg_param, max_iter=max_iter)
-        model = model_of(pipeline)
+        if newton:
+            model, _ = fit_newton(fitted, layout, reg_param, max_iter)
+        else:
+            pipeline = fit_pipeline(fitted, layout.features, reg_param=reg_param, max_iter=max_iter)
+            model = model_of(pipeline)
 
         predictions = scoring.predict(keep_finite(validation_rows, layout.columns), model)
         predictions.select(feature_array(layout.features), LABEL, "prediction").show(10, False)
         metrics = evaluate(predictions).first()
 
     print(f"Weighted F1 on {metrics.n_rows} validation rows: {metrics.f1}")
-    if as_pipeline or holds_pipeline(spark, model_path):
+    if as_pipeline:
         save_pipeline(spark, pipeline, model_path, layout)
     else:
         save_model(spark, model, model_path)

@@ -13,7 +13,7 @@ from cellargrade.layout import LABEL, WINE
 from cellargrade.model import Model
 from cellargrade.operators.cleaning import keep_fittable, require_any, require_rows
 from cellargrade.operators.fitting import fit_pipeline, model_of, objective_history
-from cellargrade.operators.joint_fit import FitSpec, training_set
+from cellargrade.operators.joint_fit import FitSpec, fit_newton, training_set
 from cellargrade.operators.metrics import evaluate
 from cellargrade.operators.model_sets import evaluate_models
 from cellargrade.operators.newton import FULL_PRECISION
@@ -59,7 +59,7 @@ def fit_loss_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return small_table(spark, curve, "iteration int, fitted_rows bigint, objective double")
 
 
-def pipeline_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_and_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the MLlib pipeline, and let it predict the validation samples from their raw columns."""
     pipeline = standard_fit(spark, tables_dir)
     predictions = pipeline.transform(inputs.finite_validation(spark, tables_dir))
@@ -170,17 +170,14 @@ def retrain_promote_if_better(
         deployed = current_model(spark, tables_dir)
         save_model(spark, deployed, deployed_path)
 
+    validation = inputs.finite_validation(spark, tables_dir)
+    require_any(validation, "rows to evaluate")
     tasted = inputs.tasted_samples(
         inputs.scorable(spark, tables_dir, "incoming_samples"),
         inputs.labelled(spark, tables_dir, "tastings"),
     )
-    validation = inputs.finite_validation(spark, tables_dir)
-    require_any(validation, "rows to evaluate")
     graded = inputs.fittable_training(spark, tables_dir).select(*WINE.columns)
-    with training_set(graded.union(tasted)) as data:
-        n_fitted = data.n_rows()
-        require_rows({"rows to fit": n_fitted})
-        candidate = data.model(data.fit({"all": FitSpec()})["all"])
+    candidate, n_fitted = fit_newton(graded.union(tasted))
 
     old, new = sorted(evaluate_models(validation, [deployed, candidate]).collect())
     if new.f1 > old.f1:

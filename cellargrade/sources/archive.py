@@ -38,8 +38,8 @@ def read_deliveries(spark: SparkSession, path: str, dataset: str) -> tuple[DataF
     """The files under ``path`` as rows for ``sample_files`` and ``sample_lines``.
 
     A file's id is a hash of its full path, and it counts as delivered when it was last modified.
-    A large file is read in splits by many tasks: a first pass counts the lines of each split,
-    which tells the second where each split's numbering starts. Spark lists no file of zero bytes.
+    A large file is read in splits by many tasks, and the splits' line counts tell where each
+    one's numbering starts. Spark lists no file of zero bytes.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = text.select(
@@ -50,6 +50,8 @@ def read_deliveries(spark: SparkSession, path: str, dataset: str) -> tuple[DataF
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
+    # A second read could split the files differently, should the cluster change size meanwhile.
+    lines = checkpoint(lines)
     splits = checkpoint(
         lines.groupBy("file_id", "split_start", "file_name", "modified_at").agg(
             F.count("*").alias("n_lines"), F.min("row_no").alias("first_row")

@@ -38,6 +38,16 @@ class _Table:
         """What the last write recorded about itself, or None."""
         return self._manifest().get("progress")
 
+    def lacks_batch(self, number: int) -> bool:
+        """For a table whose progress counts batches: False if a stream is repeating its last one.
+
+        Any other number than that or the next means that the stream has another checkpoint.
+        """
+        committed = self.progress() or 0
+        if number not in (committed - 1, committed):
+            raise RuntimeError(f"{self.path} has {committed} batches and cannot take no. {number}")
+        return number == committed
+
 
 class SnapshotTable(_Table):
     """A table that is replaced whole. Writes alternate between two folders."""
@@ -58,22 +68,19 @@ class BatchLog(_Table):
 
     def read(self, start: int = 0, end: int | None = None) -> DataFrame:
         """The rows of the committed batches from ``start`` up to, but not including, ``end``."""
-        committed = self._manifest().get("batches", 0)
+        committed = self.progress() or 0
         end = committed if end is None else min(end, committed)
         return self._read(f"batch={number}" for number in range(start, end))
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add a batch, unless an earlier attempt has already committed it."""
-        committed = self._manifest().get("batches", 0)
-        if number > committed or number < committed - 1:
-            raise RuntimeError(f"{self.path} has {committed} batches and cannot take no. {number}")
         writer = rows.select(*self.columns).write.mode("overwrite")
-        if number < committed:
+        if self.lacks_batch(number):
+            writer.parquet(f"{self.path}/batch={number}")
+            self._commit(progress=number + 1)
+        else:
             # A stream's stateful operators commit their state only when the batch is computed.
             writer.format("noop").save()
-        else:
-            writer.parquet(f"{self.path}/batch={number}")
-            self._commit(batches=number + 1)
 
 
 class BucketedTable(_Table):

@@ -1,7 +1,7 @@
 """Evaluating labelled files as they are delivered, with daily and running F1.
 
 Only class counts per day are carried from batch to batch, so no file is evaluated twice. They are
-stored together with the number of the last batch added, which makes a repeated batch harmless.
+stored together with the number of batches added, which makes a repeated batch harmless.
 """
 
 from collections.abc import Callable
@@ -42,10 +42,10 @@ def _start_evaluating(
     totals = SnapshotTable(spark, f"{folder}/counts", _COUNTS)
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        if totals.progress() != number:
+        if totals.lacks_batch(number):
             samples = keep_finite(samples_of(batch), [*model.features, LABEL])
             counts = class_counts(predict(samples, model), [_DAY])
-            totals.replace(add_counts(counts.union(totals.read()), [_DAY]), progress=number)
+            totals.replace(add_counts(counts.union(totals.read()), [_DAY]), progress=number + 1)
         metrics_table(spark, folder).replace(running_f1(totals.read(), _DAY))
 
     return start(spark, arrivals.writeStream.foreachBatch(add_batch), folder, interval)

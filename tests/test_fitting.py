@@ -81,7 +81,7 @@ def test_scores_of_the_standard_fit_are_near_those_of_the_optimum(spark, medium)
     assert (np.abs(found - expected).max(axis=1) <= 0.01).mean() >= 0.98
     assert [scored[row["sample_id"]].prediction for row in rows] == found.argmax(axis=1).tolist()
 
-    by_mllib = training.pipeline_fit(spark, medium).collect()
+    by_mllib = training.fit_and_predict(spark, medium).collect()
     assert {row.sample_id: row.prediction for row in by_mllib} == {
         key: row.prediction for key, row in scored.items()
     }

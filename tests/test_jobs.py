@@ -66,6 +66,16 @@ def test_both_jobs_report_and_give_the_same_f1(spark, files, tmp_path, capsys):
     assert "input: 150 complete rows" in report and "only showing top 20 rows" in report
 
 
+def test_the_newton_fit_reaches_the_optimum(spark, files, tmp_path):
+    result = jobs.train(spark, *files, str(tmp_path / "model"), newton=True)
+    rows, model = measurements(400, seed=1), load_model(spark, str(tmp_path / "model"))
+    reached = brute_force.objective(rows, model.intercepts, model.weights)
+    assert reached == pytest.approx(brute_force.Optimum(rows).objective, abs=1e-6)
+    assert result.n_classes == 9
+    with pytest.raises(ValueError, match="pipeline"):
+        jobs.train(spark, *files, str(tmp_path / "model"), newton=True, as_pipeline=True)
+
+
 def test_a_wrong_delimiter_fails_before_anything_is_saved(spark, files, tmp_path):
     commas = write_file(tmp_path / "commas.csv", measurements(30), delimiter=",")
     with pytest.raises(EmptyInputError, match="validation: 0.*delimiter"):
