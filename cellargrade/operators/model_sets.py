@@ -6,6 +6,7 @@ Here each Arrow batch meets the models' weights as matrices instead.
 
 import math
 from collections.abc import Sequence
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cellargrade.frames import ship_with_tasks
 from cellargrade.functions import sql
+from cellargrade.functions.dates import moment_sql
 from cellargrade.layout import LABEL
 from cellargrade.model import Model
 from cellargrade.operators.blocks import as_arrays, as_block, shifted_margins
@@ -53,6 +55,29 @@ def score_by_choice(rows: DataFrame, models: Sequence[Model], choice: Column) ->
     return rows.withColumn("_scored", scored(choice, *features)).select(*rows.columns, "_scored.*")
 
 
+def score_in_force(
+    rows: DataFrame, time: str, schedule: Sequence[tuple[datetime, Model]]
+) -> DataFrame:
+    """Add ``model_id``, ``prediction`` and ``confidence`` from the model in force at ``time``.
+
+    ``schedule`` lists when each model took over, in order. Before the first, all three are null.
+    Comparing ``time`` with those moments picks the model, so the rows are joined to nothing.
+    """
+    if not schedule:
+        types = {"model_id": "bigint", "prediction": "double", "confidence": "double"}
+        return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
+    starts, models = zip(*schedule)
+    since = [f"WHEN {sql.name(time)} >= {moment_sql(at)} THEN {n}" for n, at in enumerate(starts)]
+    choice = F.expr(f"CASE {' '.join(reversed(since))} END")
+    return score_by_choice(rows.withColumn("model_id", model_id_at(models, choice)), models, choice)
+
+
+def model_id_at(models: Sequence[Model], place: Column) -> Column:
+    """The id of the model at ``place``."""
+    ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
+    return F.get(ids, place.cast("int"))
+
+
 def _tally(block: np.ndarray, intercepts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per class, and lastly for labels that are no class: the three class counts and log loss."""
     labels, n_classes = block[-1], len(intercepts)

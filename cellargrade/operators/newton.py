@@ -20,6 +20,9 @@ CHUNK = 2048
 TOLERANCE = 1e-7
 FULL_PRECISION = 1e-20
 
+# Changes of the objective below this are lost in the floating-point error of its sums.
+_NOISE = 1e-13
+
 # Times the gradient's length, this limits an intercept's step to about 30 and vanishes at the end.
 INTERCEPT_DAMPING = 0.03
 
@@ -147,6 +150,7 @@ class Search:
         self.moments, self.classes = moments, moments.classes
         self.max_iter, self.tolerance = max_iter, tolerance
         self.objective, self.iterations, self.done = np.inf, 0, False
+        self._slope = np.inf
 
         std_dev = moments.std_dev
         self._scale = np.divide(1, std_dev, out=np.zeros_like(std_dev), where=std_dev > 0)
@@ -171,11 +175,11 @@ class Search:
         if not np.isfinite(sums).all():
             raise ArithmeticError("Feature values are too large for the objective to be computed")
 
-        # The allowance lets the last steps through, whose gain is below the sums' own noise.
-        if objective <= self.objective * (1 + 1e-13):
-            self._point, self.objective = point, objective
-            self._aim(gradient + (self._penalty * point).ravel(), curvature)
-            self.done = self._slope / 2 < self.tolerance or self.iterations == self.max_iter
+        if objective <= self.objective * (1 + _NOISE):
+            self._point, self.objective, promised = point, objective, self._slope
+            self._aim(gradient.reshape(point.shape) + self._penalty * point, curvature)
+            converged = self._slope / 2 < self.tolerance or promised <= self._slope < _NOISE
+            self.done = converged or self.iterations == self.max_iter
             self.iterations += not self.done
         else:
             # Shorten the step to the lowest point of the parabola through what is known of it.
@@ -185,6 +189,9 @@ class Search:
         self.trial = replace(self.trial, point=self._point - self._step)
 
     def _aim(self, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        """Choose the next step. Its slope is about twice the improvement that it promises."""
+        # What all classes' gradients have in common is floating-point error.
+        gradient = (gradient - gradient.mean(axis=0)).ravel()
         if self.objective > 2 * self._entropy:
             # A start this bad has saturated probabilities, whose curvature is no guide.
             step = (self._point - self._blind).ravel()
@@ -199,7 +206,7 @@ class Search:
     @property
     def weights(self) -> np.ndarray:
         """The best weights so far, a row per entry of ``classes``, on the features' own scale."""
-        return self._point[:, :-1] * self._scale + 0.0
+        return np.where(self._scale > 0, self._point[:, :-1] * self._scale, 0.0)
 
     @property
     def intercepts(self) -> np.ndarray:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Which of a sample's readings is later: by the lab's clock, and then by id.
+READING_ORDER = ("measured_at", "reading_id")
+
 
 def latest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in ``order``. A null counts as earliest.
@@ -17,8 +20,8 @@ def latest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
-    """Each sample's most recent measurement, by the lab's clock and then by id."""
-    return latest(readings, "sample_id", ["measured_at", "reading_id"])
+    """Each sample's most recent measurement."""
+    return latest(readings, "sample_id", READING_ORDER)
 
 
 def latest_labels(tastings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellargrade.frames import small_table
 from cellargrade.operators import metrics, resampling
 from cellargrade.operators.cleaning import keep_finite, require_any
-from cellargrade.operators.model_sets import evaluate_models
+from cellargrade.operators.model_sets import evaluate_models, model_id_at
 from cellargrade.operators.scoring import predict, score
 from cellargrade.plans.inputs import finite_validation
 from cellargrade.sources import registry
@@ -65,9 +65,9 @@ def compare_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     require_any(validation, "rows to evaluate")
 
     def evaluated(page) -> DataFrame:
-        results = evaluate_models(validation, [registry.model_of_row(row) for row in page])
-        model_ids = F.lit([row.model_id for row in page]).cast("array<bigint>")
-        model_id = F.get(model_ids, F.col("model_no").cast("int")).alias("model_id")
+        models = [registry.model_of_row(row) for row in page]
+        results = evaluate_models(validation, models)
+        model_id = model_id_at(models, F.col("model_no")).alias("model_id")
         return results.select(model_id, "n_rows", "accuracy", "f1", "log_loss")
 
     no_models = small_table(

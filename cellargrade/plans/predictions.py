@@ -1,21 +1,20 @@
 """Jobs that score samples with models from the registry."""
 
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellargrade.functions.dates import moment, moment_sql
+from cellargrade.functions.dates import moment
 from cellargrade.functions.validity import if_finite
 from cellargrade.layout import LABEL
 from cellargrade.model import Model
-from cellargrade.operators.cleaning import keep_finite
 from cellargrade.operators.fitting import feature_array
-from cellargrade.operators.model_sets import score_by_choice
+from cellargrade.operators.model_sets import score_in_force
 from cellargrade.operators.profiling import feature_means
 from cellargrade.operators.scoring import explain, predict, prediction_log, score
-from cellargrade.operators.selection import latest_readings, lowest_per_group
+from cellargrade.operators.selection import READING_ORDER, latest, lowest_per_group
 from cellargrade.plans.inputs import finite_validation, scorable
 from cellargrade.sources import registry
 from cellargrade.sources.registry import current_model
@@ -75,15 +74,20 @@ def latest_predictions_table(spark: SparkSession, path: str) -> BucketedTable:
     return BucketedTable(
         spark,
         path,
-        "sample_id bigint, measured_at timestamp_ntz, reading_id bigint, prediction double, "
-        "confidence double",
+        "sample_id bigint, measured_at timestamp_ntz, reading_id bigint, model_id bigint, "
+        "prediction double, confidence double",
         bucket=F.expr(f"pmod(sample_id div {IDS_PER_RUN}, {N_BUCKETS})"),
     )
 
 
 def merge_readings(table: BucketedTable, readings: DataFrame, model: Model, progress=None) -> None:
-    """Insert new samples and update superseded ones. Neither order nor repetition matters."""
-    table.merge(score(keep_finite(readings, model.features), model), latest_readings, progress)
+    """Insert new samples and update superseded ones. Neither order nor repetition matters.
+
+    If the same reading is merged under two models, the prediction of the greater model id stays.
+    """
+    scored = prediction_log(readings, model, keep=["sample_id", *READING_ORDER])
+    order = [*READING_ORDER, "model_id"]
+    table.merge(scored, lambda rows: latest(rows, "sample_id", order), progress)
 
 
 def upsert_latest_predictions(
@@ -92,7 +96,7 @@ def upsert_latest_predictions(
     """Keep each sample's latest prediction in ``<work_dir>/latest``, merging readings in batches.
 
     Batches are equal spans of arrival time. A run that stopped goes on with the batch it was in,
-    as long as the feed is unchanged; otherwise all batches are merged again, which does no harm.
+    if feed and model are unchanged. Otherwise all batches are merged again, which does no harm.
     """
     model = current_model(spark, tables_dir)
     readings = read_table(spark, tables_dir, "incoming_samples")
@@ -101,46 +105,35 @@ def upsert_latest_predictions(
     received = F.col("received_at")
     first, last, n_rows = readings.agg(F.min(received), F.max(received), F.count("*")).first()
     if n_rows:
-        feed = [first.isoformat(), last.isoformat(), n_rows, n_batches]
+        feed = [first.isoformat(), last.isoformat(), n_rows, n_batches, model.model_id]
         progress = table.progress()
         done = progress["batches"] if progress and progress["feed"] == feed else 0
         edges = [moment(first + (last - first) * n / n_batches) for n in range(n_batches + 1)]
         for n, (start, end) in list(enumerate(pairwise(edges), 1))[done:]:
             unfinished = {"feed": feed, "batches": n} if n < n_batches else None
             merge_readings(table, readings.where(received.between(start, end)), model, unfinished)
-    return table.read().drop("measured_at")
+    return table.read().drop("measured_at", "model_id")
 
 
 def backfill_model_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score each reading with the model last saved before it arrived, or with none if none was.
-
-    A comparison with the models' saving times picks the model, so readings are joined to nothing.
-    """
+    """Score each reading with the model last saved before it arrived, or with none if none was."""
     readings = scorable(spark, tables_dir, "incoming_samples")
-    received = F.col("received_at")
-    pages = list(registry.pages(registry.read_registry(spark, tables_dir), "saved_at"))
-    handovers = [moment(page[0].saved_at) for page in pages[1:]]
-
-    def scored_by(place: int) -> DataFrame:
-        rows, page = readings, pages[place]
-        if place > 0:
-            rows = rows.where(received >= handovers[place - 1])
-        if place < len(handovers):
-            rows = rows.where(received < handovers[place])
-        times = [moment_sql(row.saved_at) for row in page]
-        since = [f"WHEN received_at >= {time} THEN {n}" for n, time in enumerate(times)]
-        choice = F.expr(f"CASE {' '.join(reversed(since))} END")
-        model_ids = F.lit([row.model_id for row in page]).cast("array<bigint>")
-        rows = rows.withColumn("model_id", F.get(model_ids, choice))
-        return score_by_choice(rows, [registry.model_of_row(row) for row in page], choice)
-
-    if pages:
-        scored = reduce(DataFrame.union, map(scored_by, range(len(pages))))
-    else:
-        unknown = {"model_id": "bigint", "prediction": "double", "confidence": "double"}
-        scored = readings.withColumns({c: F.lit(None).cast(kind) for c, kind in unknown.items()})
-    history = scored.select("reading_id", "model_id", "prediction", "confidence")
-    return history.dropDuplicates(["reading_id"])
+    pages = list(registry.pages(registry.read_registry(spark, tables_dir), "saved_at")) or [[]]
+
+    # Each page of models scores the readings that arrived before the next page's first model.
+    received, parts = F.col("received_at"), []
+    for page, following in zip_longest(pages, pages[1:]):
+        own = readings
+        if following:
+            handover = moment(following[0].saved_at)
+            own = readings.where(received < handover)
+            readings = readings.where(received >= handover)
+        schedule = [(row.saved_at, registry.model_of_row(row)) for row in page]
+        parts.append(score_in_force(own, "received_at", schedule))
+
+    history = reduce(DataFrame.union, parts)
+    columns = ("reading_id", "model_id", "prediction", "confidence")
+    return history.select(*columns).dropDuplicates(["reading_id"])
 
 
 def model_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,6 +139,15 @@ def test_upserts_in_any_order_and_repeated(spark, feeds, tmp_path):
         assert_matches_sql(result, predictions_sql.LATEST_PREDICTIONS, tables)
 
 
+def test_a_rerun_under_a_newer_model_replaces_every_prediction(spark, feeds, tmp_path):
+    tables, deliver = feeds
+    deliver()
+    predictions.upsert_latest_predictions(spark, tables, str(tmp_path), n_batches=1)
+    add_rows(tables, "saved_models", [builders.registered(builders.model(2**34, seed=9))])
+    result = predictions.upsert_latest_predictions(spark, tables, str(tmp_path), n_batches=1)
+    assert_matches_sql(result, predictions_sql.LATEST_PREDICTIONS, tables)
+
+
 @pytest.mark.parametrize(
     "job, expected",
     [
