@@ -30,6 +30,7 @@ def is_fittable(layout: Layout = WINE) -> Column:
 
 
 def keep_fittable(rows: DataFrame, layout: Layout = WINE) -> DataFrame:
+    """Remove rows that would fail a fit, or add classes beyond the grade scale to it."""
     return rows.where(is_fittable(layout))
 
 

@@ -150,6 +150,7 @@ class TrainingSet:
         return reduce(operator.add, (self.moments[segment] for segment in sorted(segments)))
 
     def n_rows(self, segments: Collection[int] | None = None) -> int:
+        """The rows in some segments, or in all."""
         return sum(self.moments[segment].n_rows for segment in self._segments(segments))
 
     def objective(self, model: Model, reg_param: float = REG_PARAM) -> float:

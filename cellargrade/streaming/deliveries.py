@@ -28,6 +28,7 @@ _METRICS = f"{_DAY} date, n_rows bigint, f1 double, running_rows bigint, running
 
 
 def metrics_table(spark: SparkSession, folder: str) -> SnapshotTable:
+    """The table of daily and running F1 that either query keeps in the folder."""
     return SnapshotTable(spark, f"{folder}/metrics", _METRICS)
 
 

@@ -90,6 +90,7 @@ def match_events(readings: DataFrame, tastings: DataFrame) -> DataFrame:
 
 
 def pairs_table(spark: SparkSession, folder: str) -> BatchLog:
+    """The table that ``start_matching`` adds to in the folder."""
     return BatchLog(spark, f"{folder}/pairs", _PAIRS)
 
 

@@ -32,6 +32,7 @@ def start_scoring(
 
 
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """All predictions that ``start_scoring`` has committed to the folder."""
     return spark.read.schema(PREDICTIONS).parquet(f"{folder}/predictions")
 
 
@@ -46,6 +47,7 @@ def stream_score_readings(
 
 
 def daily_mix_table(spark: SparkSession, folder: str) -> SnapshotTable:
+    """The table that ``start_daily_mix`` keeps in the folder."""
     return SnapshotTable(spark, f"{folder}/daily_mix", _DAILY_MIX)
 
 

@@ -57,6 +57,8 @@ class LiveModel:
         return self._scored.read().drop("measured_at", *WINE.features)
 
     def start_scoring(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Score each scorable reading once, with the model deployed when its batch begins."""
+
         def score_batch(batch: DataFrame, number: int) -> None:
             model = load_model(self.spark, self.deployed_path)
             self._scored.append(prediction_log(batch, model, keep=batch.columns), number)

@@ -1,6 +1,7 @@
 """Models as numbers, in folders, and applied to rows."""
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -65,6 +66,25 @@ def test_a_save_that_stops_leaves_the_earlier_model(spark, tmp_path, monkeypatch
     assert os.listdir(tmp_path) == ["model.json"]
 
 
+@pytest.mark.parametrize("publishes_on_close", [False, True], ids=["like HDFS", "like S3"])
+def test_saving_where_a_rename_cannot_replace(spark, tmp_path, monkeypatch, publishes_on_close):
+    locate = documents._locate
+
+    def locate_elsewhere(spark, path):
+        local, location = locate(spark, path)
+        same = ("create", "exists", "getConf", "getUri", "listStatus", "open")
+        file_system = SimpleNamespace(**{method: getattr(local, method) for method in same})
+        file_system.rename = lambda old, new: not local.exists(new) and local.rename(old, new)
+        file_system.hasPathCapability = lambda *_: publishes_on_close
+        return file_system, location
+
+    monkeypatch.setattr(documents, "_locate", locate_elsewhere)
+    for model in (builders.model(1), builders.model(2, n_classes=3)):
+        save_model(spark, model, str(tmp_path))
+        assert load_model(spark, str(tmp_path)) == model
+    assert os.listdir(tmp_path) == ["model.json"]
+
+
 def test_the_folder_ends_with_the_last_registered_model(spark, awkward, tmp_path):
     persistence.model_overwrite_reload(spark, awkward, str(tmp_path))
     assert load_model(spark, f"{tmp_path}/model") == current_model(spark, awkward)
