@@ -26,6 +26,7 @@ from cellargrade.model import MAX_ITER, REG_PARAM, Model
 from cellargrade.operators.blocks import as_arrays, as_block, f1_of_confusion, shifted_margins
 from cellargrade.operators.cleaning import require_rows
 from cellargrade.operators.newton import TOLERANCE, Moments, Search, Trial
+from cellargrade.workspace import preferred_settings
 
 ship_with_tasks(__name__)
 
@@ -40,6 +41,9 @@ BUFFERS_PER_BURST = 25
 COLLECTED_SUMS = 4096
 MERGE_FAN_IN = 256
 
+# Spark would gather blocks into batches of 64 MB, whose copying makes a pass a third slower.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _BLOCKS = "segment bigint, block binary"
 _PARTIALS = "key bigint, source bigint, total binary"
 
@@ -219,7 +223,10 @@ def training_set(
     """
     segment = F.lit(0) if segment is None else segment
     columns = rows.select(*map(sql.name, features), LABEL, segment.cast("bigint").alias("segment"))
-    with cached(columns.mapInArrow(_pack, _BLOCKS)) as blocks:
+    with (
+        preferred_settings(rows.sparkSession, _SMALL_BATCHES),
+        cached(columns.mapInArrow(_pack, _BLOCKS)) as blocks,
+    ):
         yield TrainingSet(blocks, features, n_classes, n_segments)
 
 

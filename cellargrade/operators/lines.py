@@ -37,10 +37,10 @@ def data_lines(
     ``read_header`` gets rows with a file's ``header`` text. It may drop the file, or add
     columns that then accompany each of the file's lines.
 
-    With few enough files, one row per file is broadcast and the lines stay where they are.
-    Otherwise the join is on slices of files, so that no task receives the whole of a large one.
+    With few enough files, one row per file is broadcast, and the join moves no line. Otherwise
+    the join is on slices of files, so that no task receives the whole of a large one.
     """
-    lines = _non_blank(lines)
+    n_splits, lines = lines.rdd.getNumPartitions(), _non_blank(lines)
     few_files = files.count() <= frames.BROADCAST_ROWS
     keys = ["file_id"] if few_files else ["file_id", "slice"]
     if not few_files:
@@ -61,4 +61,9 @@ def data_lines(
     starts = (read_header(starts) if read_header else starts).drop("header")
 
     joined = lines.join(F.broadcast(starts) if few_files else starts, keys)
-    return joined.where(F.col("line_no") > F.col("header_no")).drop("header_no", "slice")
+    data = joined.where(F.col("line_no") > F.col("header_no")).drop("header_no", "slice")
+
+    # Parsing a line costs more than moving it, so a table of very few splits is spread out first.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    idle_cores = few_files and 2 * n_splits <= cores
+    return data.repartition(cores, "file_id", "line_no") if idle_cores else data

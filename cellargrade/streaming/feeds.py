@@ -1,7 +1,6 @@
 """Reading tables as streams, dropping repeated deliveries, and starting queries."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from cellargrade.frames import ship_with_tasks
 from cellargrade.sources.documents import exists
 from cellargrade.sources.tables import SCHEMAS, table_path
-from cellargrade.workspace import is_local
+from cellargrade.workspace import is_local, preferred_settings
 
 ship_with_tasks(__name__)
 
@@ -63,19 +62,6 @@ def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself, for the length of the block."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
-
-
 def start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
 ) -> StreamingQuery:
@@ -86,5 +72,5 @@ def start(
     if is_local(spark):
         # Every shuffle partition opens a state store, and Spark's 200 would swamp one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _settings(spark, settings):
+    with preferred_settings(spark, settings):
         return writer.start()
