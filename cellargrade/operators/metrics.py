@@ -14,6 +14,16 @@ from cellargrade.layout import LABEL
 COUNTS = ("n_labelled", "n_predicted", "n_correct")
 
 
+def _ratio(part: str, whole: str) -> str:
+    return f"coalesce(try_divide(double({part}), {whole}), 0D)"
+
+
+_CLASS_F1 = _ratio("2 * n_correct", "n_labelled + n_predicted")
+
+# A class's F1 times its rows. As decimals, these add up to the same in any order.
+_F1_MASS = f"CAST(n_labelled * {_CLASS_F1} AS decimal(36, 18))"
+
+
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """Rows per pair of label and prediction, and their share of that label's rows."""
     cells = predictions.groupBy(LABEL, "prediction").agg(F.count("*").alias("n_rows"))
@@ -34,27 +44,13 @@ def add_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*by, LABEL).agg(*[F.sum(count).alias(count) for count in COUNTS])
 
 
-def _ratio(part: Column, whole: Column) -> Column:
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-
-
-def _class_f1() -> Column:
-    return _ratio(2 * F.col("n_correct"), F.col("n_labelled") + F.col("n_predicted"))
-
-
-def _f1_mass() -> Column:
-    """A class's F1 times its rows. As decimals, these add up the same in any order."""
-    return (F.col("n_labelled") * _class_f1()).cast("decimal(36, 18)")
-
-
 def class_metrics(counts: DataFrame) -> DataFrame:
     """Add precision, recall and F1 to class counts. A ratio without a divisor is 0."""
-    return counts.withColumns(
-        {
-            "class_precision": _ratio(F.col("n_correct"), F.col("n_predicted")),
-            "class_recall": _ratio(F.col("n_correct"), F.col("n_labelled")),
-            "f1": _class_f1(),
-        }
+    return counts.selectExpr(
+        "*",
+        f"{_ratio('n_correct', 'n_predicted')} AS class_precision",
+        f"{_ratio('n_correct', 'n_labelled')} AS class_recall",
+        f"{_CLASS_F1} AS f1",
     )
 
 
@@ -64,15 +60,15 @@ def summarise(counts: DataFrame, by: Sequence[str] = (), extra: Sequence[Column]
     ``f1`` averages the classes' F1, weighted by their true rows. ``baseline_f1`` is what always
     guessing the commonest label would score. Without rows, all of them are 0.
     """
-    n_rows = F.coalesce(F.sum("n_labelled"), F.lit(0))
-    commonest = F.max("n_labelled").cast("double")
-    return counts.groupBy(*by).agg(
-        n_rows.alias("n_rows"),
-        _ratio(F.sum("n_correct"), n_rows).alias("accuracy"),
-        _ratio(F.sum(_f1_mass()).cast("double"), n_rows).alias("f1"),
-        _ratio(2 * commonest * commonest, (commonest + n_rows) * n_rows).alias("baseline_f1"),
-        *extra,
-    )
+    total, most = "sum(n_labelled)", "double(max(n_labelled))"
+    metrics = {
+        "n_rows": f"coalesce({total}, 0)",
+        "accuracy": _ratio("sum(n_correct)", total),
+        "f1": _ratio(f"sum({_F1_MASS})", total),
+        "baseline_f1": _ratio(f"2 * {most} * {most}", f"({most} + {total}) * {total}"),
+    }
+    columns = [F.expr(f"{formula} AS {name}") for name, formula in metrics.items()]
+    return counts.groupBy(*by).agg(*columns, *extra)
 
 
 def evaluate(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -86,27 +82,23 @@ def running_f1(counts: DataFrame, day: str) -> DataFrame:
     A class's part in the running F1 changes only on days when it has counts, so adding up those
     changes needs no row for every day and class. The last window sees one row per calendar day.
     """
-    history = Window.partitionBy(LABEL).orderBy(day)
-    totals = {count: F.sum(count).over(history) for count in COUNTS}
-    changes = (
-        counts.withColumns({"day_rows": F.col("n_labelled"), "day_mass": _f1_mass()})
-        .withColumns(totals)
-        .withColumn("mass", _f1_mass())
-        .withColumn("change", F.col("mass") - F.lag("mass", 1, 0).over(history))
-    )
-    days = changes.groupBy(day).agg(
-        F.sum("day_rows").alias("n_rows"),
-        F.sum("day_mass").alias("mass"),
-        F.sum("change").alias("change"),
-    )
-    so_far = Window.orderBy(day)
-    running_rows = F.sum("n_rows").over(so_far)
-    return days.select(
-        day,
-        "n_rows",
-        _ratio(F.col("mass").cast("double"), F.col("n_rows")).alias("f1"),
-        running_rows.alias("running_rows"),
-        _ratio(F.sum("change").over(so_far).cast("double"), running_rows).alias("running_f1"),
+    history, so_far = Window.partitionBy(LABEL).orderBy(day), Window.orderBy(day)
+    mass = F.expr(_F1_MASS)
+    return (
+        counts.withColumns({"day_rows": F.col("n_labelled"), "day_mass": mass})
+        .withColumns({count: F.sum(count).over(history) for count in COUNTS})
+        .withColumn("change", mass - F.lag(mass, 1, 0).over(history))
+        .groupBy(day)
+        .agg(*[F.sum(name).alias(name) for name in ("day_rows", "day_mass", "change")])
+        .withColumn("running_rows", F.sum("day_rows").over(so_far))
+        .withColumn("running_mass", F.sum("change").over(so_far))
+        .select(
+            day,
+            F.col("day_rows").alias("n_rows"),
+            F.expr(_ratio("day_mass", "day_rows")).alias("f1"),
+            "running_rows",
+            F.expr(_ratio("running_mass", "running_rows")).alias("running_f1"),
+        )
     )
 
 
