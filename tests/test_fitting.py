@@ -108,6 +108,19 @@ def test_the_standard_fit_of_few_labels_and_a_constant_feature(spark, tmp_path,
     assert objective(rows, intercepts, weights) <= Optimum(rows).objective + 0.003 + 3 / n_rows
 
 
+@pytest.mark.parametrize("grades", [[6.0], [5.0, 5.0, 6.0]], ids=["one row", "equal rows"])
+def test_the_standard_fit_when_no_feature_varies(spark, tmp_path, grades):
+    rows = [{**graded(1)[0], "sample_id": i, "quality": grade} for i, grade in enumerate(grades)]
+    tables = write_tables(tmp_path, training_samples=rows)
+    _, _, intercepts, weights = zip(*training.logreg_fit(spark, tables).collect())
+    assert not np.any(weights)
+    shares = np.exp(intercepts - np.logaddexp.reduce(intercepts))
+    np.testing.assert_allclose(shares, [grades.count(k) / len(grades) for k in range(7)], atol=0.01)
+
+    curve = [row.objective for row in training.fit_loss_curve(spark, tables).collect()]
+    assert curve[-1] == pytest.approx(-np.mean(np.log(shares[np.array(grades, int)])), abs=1e-9)
+
+
 def test_the_two_class_fit(spark, tables):
     def two_classes(name):
         rows = fittable(table(tables, name))
