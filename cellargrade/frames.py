@@ -43,16 +43,21 @@ def computed_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def with_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Join a table of one row per key to ``rows``, in which a single key may be very common.
+def as_lookup(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute a table for joining to rows with very common keys, and tell if it has any row.
 
-    A lookup of checked size is broadcast. A larger one is checkpointed, which puts a plain
-    shuffle on both sides of the join: the shape in which Spark splits skewed partitions.
+    A table of checked size is broadcast. A larger one is checkpointed, which puts a plain shuffle
+    on both sides of a join: the shape in which Spark splits skewed partitions.
     """
-    head = lookup.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), key)
-    return rows.join(checkpoint(lookup), key)
+    head = table.limit(BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > BROADCAST_ROWS:
+        return checkpoint(table), True
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema)), head.num_rows > 0
+
+
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Join a table of one row per key to ``rows``, in which a single key may be very common."""
+    return rows.join(as_lookup(lookup)[0], key)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -2,8 +2,8 @@
 
 Either side may be arbitrarily late, so a stream-to-stream join could never drop state, and would
 keep all rows of a much-retested sample in one task. Instead both feeds are logged to a table, and
-each batch is joined with the part of that log near it in time. Those are ordinary batch joins,
-in which Spark splits a skewed partition.
+each batch is joined with the part of that log near it in time. Those are batch joins, in which
+the rows of such a sample are spread over many tasks.
 """
 
 from collections.abc import Iterable
@@ -18,6 +18,7 @@ from cellargrade.layout import LABEL
 from cellargrade.model import Model
 from cellargrade.operators.cleaning import keep_finite, rename_label
 from cellargrade.operators.scoring import predict
+from cellargrade.operators.tiled_join import Tiling
 from cellargrade.sources.documents import exists
 from cellargrade.sources.registry import current_model
 from cellargrade.sources.stored import BatchLog
@@ -33,6 +34,7 @@ _EVENTS = (
     "is_tasting boolean, id bigint, sample_id bigint, at timestamp_ntz, grade double, period int"
 )
 _IDENTITY = ["is_tasting", "id"]
+_MATCH_KEYS = ["sample_id", "period"]
 _PAIRS = "reading_id bigint, tasting_id bigint, sample_id bigint, label double, prediction double"
 
 
@@ -63,30 +65,39 @@ def _read_log(spark: SparkSession, path: str, periods: Iterable[int], batches: C
     return reader.parquet(*folders).where(batches).drop("batch")
 
 
-def match_events(readings: DataFrame, tastings: DataFrame) -> DataFrame:
-    """Pair the readings among one set of events with the tastings among another.
-
-    A tasting's readings lie in its own period or the one before. Joining on the period as well as
-    the sample compares only rows that are close in time.
-    """
-    measured = readings.where(~F.col("is_tasting")).select(
-        "sample_id",
-        "period",
+def _measured(events: DataFrame) -> DataFrame:
+    return events.where(~F.col("is_tasting")).select(
+        *_MATCH_KEYS,
         F.col("id").alias("reading_id"),
         F.col("at").alias("measured_at"),
         F.col("grade").alias("prediction"),
     )
+
+
+def _tasted(events: DataFrame) -> DataFrame:
+    """Each tasting under both periods in which its readings can lie: its own and the one before."""
     period = F.col("period")
-    tasted = tastings.where("is_tasting").select(
+    return events.where("is_tasting").select(
         "sample_id",
         F.explode(F.array(period, period - 1)).alias("period"),
         F.col("id").alias("tasting_id"),
         F.col("at").alias("tasted_at"),
         F.col("grade").alias(LABEL),
     )
+
+
+def new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of reading and tasting of which at least one is among the ``new`` events.
+
+    Joining on the period as well as the sample compares only rows that are close in time.
+    """
+    known = earlier.union(new)
+    tiling = Tiling(_measured(known), _tasted(known), _MATCH_KEYS)
+    with_new_reading = tiling.join(_measured(new), _tasted(known))
+    with_earlier_reading = tiling.join(_measured(earlier), _tasted(new))
     deadline = F.col("measured_at") + F.expr(f"INTERVAL {MATCH_DAYS} DAYS")
-    pairs = measured.join(tasted, ["sample_id", "period"])
-    return pairs.where(F.col("tasted_at").between(F.col("measured_at"), deadline))
+    in_time = F.col("tasted_at").between(F.col("measured_at"), deadline)
+    return with_new_reading.union(with_earlier_reading).where(in_time)
 
 
 def pairs_table(spark: SparkSession, folder: str) -> BatchLog:
@@ -116,8 +127,7 @@ def start_matching(
             _write_log(unseen, log_path, number)
 
         new = _read_log(spark, log_path, periods, F.col("batch") == number)
-        found = match_events(new, earlier.union(new)).union(match_events(earlier, new))
-        pairs.append(found, number)
+        pairs.append(new_pairs(new, earlier), number)
 
     return start(spark, events.writeStream.foreachBatch(match_batch), folder, interval)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellargrade import WINE, Model
 from cellargrade.frames import small_table
+from cellargrade.operators import tiled_join
 from cellargrade.operators.selection import latest
 from cellargrade.plans import predictions, predictions_sql
 from cellargrade.plans.inputs import fittable_training
@@ -168,7 +169,9 @@ def test_a_stream_is_right_after_every_delivery_and_replayed_batch(
     assert_matches_sql(job(spark, tables, str(tmp_path)), expected, tables)
 
 
-def test_matching_survives_a_stop_between_its_two_tables(spark, feeds, tmp_path, stop_at):
+@pytest.mark.parametrize("rows_per_band", [2000, 2])
+def test_matching_survives_a_stop(spark, feeds, tmp_path, stop_at, monkeypatch, rows_per_band):
+    monkeypatch.setattr(tiled_join, "ROWS_PER_BAND", rows_per_band)
     tables, deliver = feeds
     for _ in range(3):
         deliver()

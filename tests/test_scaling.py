@@ -1,16 +1,17 @@
 """Properties of the plans that decide whether a job still works on a large cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cellargrade import frames, workspace
-from cellargrade.operators import lines
+from cellargrade.operators import lines, tiled_join
 from cellargrade.operators.selection import lowest_per_group
 from cellargrade.plans import evaluation, ingest, monitoring, predictions, preparation
-from cellargrade.streaming import outcomes
+from tests.compare import assert_same_rows
 
 # The JVM does not compile a method of more bytes than this.
 JIT_LIMIT = 8000
@@ -96,17 +97,18 @@ def test_a_large_lookup_is_joined_with_skew_splitting(spark, monkeypatch, settin
     assert "skew=true" in executed_plan(joined) and joined.count() == 30_000
 
 
-def test_a_much_retested_sample_is_matched_with_skew_splitting(spark, settings):
-    settings(SPLIT_SMALL_SKEW)
-    events = spark.range(30_000).selectExpr(
-        "id % 1001 = 0 AS is_tasting",
-        "id",
-        "if(id % 2 = 0, 0, id) AS sample_id",
-        "TIMESTAMP_NTZ '2025-01-01' AS at",
-        "669 AS period",
-        "rand(1) AS grade",
-    )
-    assert "skew=true" in executed_plan(outcomes.match_events(events, events))
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_a_key_common_on_both_sides_is_joined_whole_and_evenly(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(tiled_join, "ROWS_PER_BAND", 10)
+    monkeypatch.setattr(tiled_join, "MAX_BANDS", 15)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    left = spark.range(600).selectExpr("if(id % 3 = 0, 0, nullif(id % 40, 1)) AS key", "id AS a")
+    right = spark.range(300).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS b")
+
+    joined = tiled_join.Tiling(left, right, ["key"]).join(left, right)
+    rows = joined.select("key", "a", "b", F.spark_partition_id().alias("task")).collect()
+    assert_same_rows([row[:3] for row in rows], left.join(right, "key").collect())
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
 
 
 def test_a_top_list_is_cut_before_each_shuffle(spark):
