@@ -16,6 +16,10 @@ from cellargrade.frames import as_lookup
 ROWS_PER_BAND = 2000
 MAX_BANDS = 10_000
 
+# Keys' sizes are estimated from a sample with this many rows per band. A poor estimate can cost
+# time, but changes no result.
+SAMPLED_PER_BAND = 20
+
 _SIDES = ("left", "right")
 
 
@@ -24,15 +28,16 @@ class Tiling:
 
     def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
+        fraction = min(SAMPLED_PER_BAND / ROWS_PER_BAND, 1.0)
 
         def bands(side: str) -> Column:
-            needed = F.ceil(F.count_if(F.col("side") == side) / ROWS_PER_BAND)
+            needed = F.ceil(F.count_if(F.col("side") == side) / (ROWS_PER_BAND * fraction))
             return F.least(F.greatest(needed, F.lit(1)), F.lit(MAX_BANDS)).alias(f"{side}_bands")
 
         both = left.select(*keys, F.lit("left").alias("side")).union(
             right.select(*keys, F.lit("right"))
         )
-        sizes = both.groupBy(*keys).agg(*map(bands, _SIDES))
+        sizes = both.sample(fraction, seed=1).groupBy(*keys).agg(*map(bands, _SIDES))
         self._busy, self._any_busy = as_lookup(sizes.where("left_bands * right_bands > 1"))
 
     def _tiled(self, rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -49,6 +54,8 @@ class Tiling:
             return left.join(right, self.keys)
         tile = [*self.keys, "left_band", "right_band"]
         # A fixed number of partitions keeps Spark from merging tiles that look small going in.
+        # Both sides get it, because either may be the one that Spark chooses to broadcast.
         n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = self._tiled(left, "left", "right").repartition(n_partitions, *tile)
-        return spread.join(self._tiled(right, "right", "left"), tile).drop(*tile[-2:])
+        left = self._tiled(left, "left", "right").repartition(n_partitions, *tile)
+        right = self._tiled(right, "right", "left").repartition(n_partitions, *tile)
+        return left.join(right, tile).drop(*tile[-2:])

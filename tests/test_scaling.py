@@ -100,6 +100,7 @@ def test_a_large_lookup_is_joined_with_skew_splitting(spark, monkeypatch, settin
 @pytest.mark.parametrize("broadcast_rows", [1000, 0])
 def test_a_key_common_on_both_sides_is_joined_whole_and_evenly(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(tiled_join, "ROWS_PER_BAND", 10)
+    monkeypatch.setattr(tiled_join, "SAMPLED_PER_BAND", 5)
     monkeypatch.setattr(tiled_join, "MAX_BANDS", 15)
     monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     left = spark.range(600).selectExpr("if(id % 3 = 0, 0, nullif(id % 40, 1)) AS key", "id AS a")
