@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellargrade.llm.rows import with_fields
@@ -34,7 +34,8 @@ def fit_dictionaries(
 
     The sample is the middle ``sample_chars`` characters of ``sample_docs`` texts per language. It
     is chosen by a hash of the text, so neither ids nor the order of rows matter. Rows without a
-    language or without a letter teach nothing. More than ``max_languages`` languages are an error.
+    language or without a letter teach nothing, and neither do those whose label the rest of the
+    sample contradicts. More than ``max_languages`` languages are an error.
     """
     middle = F.greatest(F.floor((F.length("text") - sample_chars) / 2), F.lit(0)).cast("int") + 1
     excerpt = F.substring("text", middle, sample_chars).alias("text")
@@ -43,13 +44,10 @@ def fit_dictionaries(
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     sample = excerpts.where(F.col("text").rlike(r"\p{L}")).withColumn("rank", rank)
     sample = sample.where(F.col("rank") <= sample_docs).limit(max_languages * sample_docs + 1)
-    drawn = sample.toArrow().sort_by("draw")
-    texts = {}
-    for lang, text in zip(drawn["lang"].to_pylist(), _letters(drawn["text"]), strict=True):
-        texts.setdefault(lang, {})[text] = None
-    if len(texts) > max_languages:
+    drawn = sample.drop("draw").toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
+    if pc.count_distinct(drawn["lang"]).as_py() > max_languages:
         raise ValueError(f"The texts are labelled with more than {max_languages} languages")
-    return {lang: b" ".join(texts[lang]) for lang in sorted(texts)}
+    return _dictionaries(_believable(labelled.sparkSession, drawn))
 
 
 def identify_languages(
@@ -84,6 +82,32 @@ def identify_languages(
     return with_fields(docs, identify("text"))
 
 
+def _dictionaries(sample: pa.Table) -> dict[str, bytes]:
+    texts = {}
+    for lang, text in zip(sample["lang"].to_pylist(), _letters(sample["text"]), strict=True):
+        texts.setdefault(lang, {})[text] = None
+    return {lang: b" ".join(distinct) for lang, distinct in texts.items()}
+
+
+def _believable(spark: SparkSession, sample: pa.Table) -> pa.Table:
+    """The sample without the texts that its other half clearly assigns to another language.
+
+    A dictionary would know a mislabelled text by heart, and claim all its copies. A language that
+    would lose half of its texts is too thinly sampled to be checked, and keeps them all.
+    """
+    if not len(sample):
+        return sample
+    odd = sample["rank"].to_numpy() % 2 == 1
+    rows = spark.createDataFrame(sample)
+    evens = identify_languages(rows.where("rank % 2 = 0"), _dictionaries(sample.filter(odd)))
+    odds = identify_languages(rows.where("rank % 2 = 1"), _dictionaries(sample.filter(~odd)))
+    judged = evens.union(odds)
+    doubts = judged.select("lang", "rank", F.expr("lang_pred != lang AND NOT rejected AS doubted"))
+    doubts = doubts.toArrow().to_pandas().sort_values(["lang", "rank"])
+    checked = doubts.groupby("lang")["doubted"].transform("mean") < 0.5
+    return sample.filter(~(doubts["doubted"] & checked).to_numpy())
+
+
 def _letters(texts: pa.Array) -> list[bytes]:
     """Texts in lower case, with one space for each run of ASCII characters that are no letters."""
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).fill_null(b"").to_pylist()
