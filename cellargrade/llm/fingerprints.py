@@ -129,13 +129,15 @@ def _bits_found(
 ) -> float:
     """The bits of ``chain`` that ``other`` accounts for, taking each filter's best match.
 
-    Overlap counts from three standard deviations above what unrelated filters of these sizes have.
+    What unrelated filters of these sizes share is taken off, and an overlap within four standard
+    deviations of that counts as none.
     """
     density = other_sizes / FILTER_BITS
     found, step = 0.0, max(1, 4096 // len(other))
     for start in range(0, len(chain), step):
         size = sizes[start : start + step, None]
         overlap = np.bitwise_count(chain[start : start + step, None] & other).sum(axis=2)
-        chance = np.minimum(size * density + 3 * np.sqrt(size * density * (1 - density)), size - 1)
-        found += float((size * np.maximum(overlap - chance, 0) / (size - chance)).max(axis=1).sum())
+        chance = size * density
+        real = overlap >= np.minimum(chance + 4 * np.sqrt(chance * (1 - density)), size)
+        found += float((real * (overlap - chance) / (1 - density)).max(axis=1).sum())
     return found
