@@ -48,7 +48,9 @@ def pattern_rules(rules: DataFrame) -> DataFrame:
     pattern = urls.lower_ascii(F.col("pattern"))
     exception, start, body, end = (F.regexp_extract(pattern, parts, n) for n in range(1, 5))
     anchor = F.when(start == "||", r"^[^:/?#]*://(?:[^/?#]*\.)?").when(start == "|", "^")
-    literal = F.replace(_quoted(F.regexp_replace(body, r"\*+", "*")), F.lit(r"\*"), F.lit(".*"))
+    # A search starts anywhere already, and a leading wildcard would make it quadratic.
+    needed = F.when(start == "", F.regexp_replace(body, r"^\*+", "")).otherwise(body)
+    literal = F.replace(_quoted(F.regexp_replace(needed, r"\*+", "*")), F.lit(r"\*"), F.lit(".*"))
     regex = F.concat(
         F.lit("(?s)"),
         anchor.otherwise(""),
