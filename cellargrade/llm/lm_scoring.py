@@ -33,7 +33,9 @@ _BYTES_PER_WORD = 5
 _MODELS = ("target", "background")
 _COUNTED = np.dtype([("bigram", "<i8"), ("target", "<i8"), ("background", "<i8")])
 _USED = np.dtype([("bigram", "<i8"), ("doc_id", "<i8")])
-_LOSSES = "doc_id long, n_tokens long, target double, background double"
+_LOST = np.dtype([(name, "<i8") for name in ("doc_id", "n_tokens", *_MODELS)])
+# Losses are summed as whole units, so that no score depends on the order of its terms.
+_UNITS_PER_BIT = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -74,13 +76,7 @@ def fit_models(
             in_target = chunk["is_target"].to_numpy(zero_copy_only=False)[owners]
             yield exchange.pack(exchange.records(*_sums(bigrams, in_target, np.ones(len(owners)))))
 
-    def total(blocks: pa.Table) -> pa.Table:
-        counted = exchange.unpack(blocks)
-        sums = _sums(*(counted[name] for name in _COUNTED.names))
-        return pa.table([values.astype(np.int64) for values in sums], _COUNTED.names)
-
-    groups = exchange.grouped(texts.mapInArrow(count, BLOCKS))
-    bigrams = stored(groups.applyInArrow(total, "bigram long, target long, background long"))
+    bigrams = stored(_totals(exchange, texts.mapInArrow(count, BLOCKS)))
     per_context = bigrams.groupBy(F.shiftright("bigram", 32)).agg(
         *(F.sum(model) for model in _MODELS), *(F.count_if(F.col(model) > 0) for model in _MODELS)
     )
@@ -106,7 +102,7 @@ def score_documents(
     load_frequent = broadcast(spark, {name: frequent[name].to_numpy() for name in _COUNTED.names})
     load_smoothing = broadcast(spark, _Smoothing(models.token_counts, models.distinct_followers))
     n_records = max(text_bytes(texts) // _BYTES_PER_WORD, models.bigrams.count())
-    uses, counts = (Exchange.sized(spark, record, n_records) for record in (_USED, _COUNTED))
+    uses, counts, by_doc = (Exchange.sized(spark, r, n_records) for r in (_USED, _COUNTED, _LOST))
 
     def score_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, table, smoothing = pd.Index(load_words()), load_frequent(), load_smoothing()
@@ -115,8 +111,8 @@ def score_documents(
             owners, bigrams = _bigrams(chunk["text"], known)
             rows = index.get_indexer(bigrams)
             owners, rows = owners[rows >= 0], rows[rows >= 0]
-            sums = [np.bincount(owners, weights, len(chunk)) for weights in (None, *losses[:, rows])]
-            yield _loss_rows(chunk["doc_id"], *sums)
+            sums = [np.bincount(owners, terms, len(chunk)) for terms in (None, *losses[:, rows])]
+            yield by_doc.pack(by_doc.records(chunk["doc_id"].to_numpy(), *sums))
 
     def send_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, index = pd.Index(load_words()), pd.Index(load_frequent()["bigram"])
@@ -134,13 +130,14 @@ def score_documents(
         rows = pd.Index(table["bigram"]).get_indexer(used["bigram"])
         seen = {model: np.append(table[model], 0)[rows] for model in _MODELS}
         losses = load_smoothing().losses(used["bigram"], seen)
-        return pa.table(_loss_rows(*_sums(used["doc_id"], np.ones(len(used)), *losses)))
+        sums = _sums(used["doc_id"], np.ones(len(used)), *losses)
+        return pa.table(by_doc.pack(by_doc.records(*sums)))
 
     rare = uses.grouped(texts.mapInArrow(send_rare, BLOCKS))
     rare = rare.cogroup(counts.grouped(models.bigrams.mapInArrow(send_counts, BLOCKS)))
-    parts = texts.mapInArrow(score_frequent, _LOSSES).union(rare.applyInArrow(score_rare, _LOSSES))
-    means = [F.try_divide(F.sum(name), F.sum("n_tokens")).alias(f"{name}_loss") for name in _MODELS]
-    losses = parts.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *means)
+    parts = texts.mapInArrow(score_frequent, BLOCKS).union(rare.applyInArrow(score_rare, BLOCKS))
+    means = [F.try_divide(F.col(m) / _UNITS_PER_BIT, "n_tokens").alias(f"{m}_loss") for m in _MODELS]
+    losses = _totals(by_doc, parts).select("doc_id", "n_tokens", *means)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -153,11 +150,11 @@ class _Smoothing:
         self.discounted = np.maximum(distinct_followers, 1)
 
     def losses(self, bigrams: np.ndarray, counts: dict[str, np.ndarray]) -> np.ndarray:
-        """The bits that each bigram's second token costs, under both models."""
+        """The units that each bigram's second token costs, under both models."""
         contexts, tokens = bigrams >> 32, bigrams & 0xFFFFFFFF
         kept = np.maximum(np.stack([counts[model] for model in _MODELS]) - 1, 0)
         shared = self.discounted[:, contexts] * self.unigram[:, tokens]
-        return -np.log2((kept + shared) / self.context_counts[:, contexts])
+        return np.round(np.log2(self.context_counts[:, contexts] / (kept + shared)) * _UNITS_PER_BIT)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,6 +179,13 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     return [distinct, *(np.bincount(groups, column, len(distinct)) for column in values)]
 
 
-def _loss_rows(ids, n_tokens: np.ndarray, *losses: np.ndarray) -> pa.RecordBatch:
-    columns = [ids, n_tokens.astype(np.int64), *(loss.astype(np.float64) for loss in losses)]
-    return pa.record_batch(columns, ["doc_id", "n_tokens", *_MODELS])
+def _totals(exchange: Exchange, blocks: DataFrame) -> DataFrame:
+    """A row for each value of the records' first field, with the sums of the other fields."""
+    names = exchange.record.names
+
+    def total(bucket: pa.Table) -> pa.Table:
+        records = exchange.unpack(bucket)
+        columns = _sums(*(records[name] for name in names))
+        return pa.table([column.astype(np.int64) for column in columns], names)
+
+    return exchange.grouped(blocks).applyInArrow(total, ", ".join(f"{n} long" for n in names))

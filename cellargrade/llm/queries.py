@@ -15,6 +15,7 @@ from cellargrade.llm import (
     url_filter,
 )
 from cellargrade.llm.jaccard_join import JaccardJoin
+from cellargrade.llm.rows import with_match
 from cellargrade.llm.tables import read_table
 
 # Host, path and verdict of the sites that are judged by name.
@@ -97,8 +98,8 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's cross-entropy difference, with those labelled as good as the target."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    flagged = docs.join(good.withColumn("is_good", F.lit(True)), "doc_id", "left")
-    return lm_scoring.score_documents(docs, lm_scoring.fit_models(flagged, F.col("is_good")))
+    flagged, match = with_match(docs, good.withColumn("is_good", F.lit(True)))
+    return lm_scoring.score_documents(docs, lm_scoring.fit_models(flagged, F.col(match).is_good))
 
 
 def pack_by_source_and_text(docs: DataFrame) -> DataFrame:
