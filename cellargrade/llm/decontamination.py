@@ -54,7 +54,7 @@ def find_contamination(
     part_of_item = F.pmod(F.xxhash64("item_id", "text"), n_parts)
 
     def scan(part: int, spans: Column, item_ids: Column) -> Column:
-        index = _Index(items.where(part_of_item == part).toArrow(), window_words)
+        index = WindowIndex(items.where(part_of_item == part).toArrow(), window_words)
         return _scan(broadcast(docs.sparkSession, index), spans, item_ids)
 
     spans, item_ids = F.lit(None).cast(SPANS), F.lit(None).cast("array<string>")
@@ -89,7 +89,7 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     return found.withColumn("text", cut_words(F.col("text"), F.col("hits"), ALPHANUMERIC).text)
 
 
-class _Index:
+class WindowIndex:
     """The windows of some items, sorted by hash, and a table of bits to rule most others out."""
 
     def __init__(self, items: pa.Table, window_words: int):
@@ -126,7 +126,7 @@ class _Index:
         }
 
 
-def _scan(load_index: Callable[[], _Index], earlier_spans: Column, earlier_ids: Column) -> Column:
+def _scan(load_index: Callable[[], WindowIndex], earlier_spans: Column, earlier_ids: Column) -> Column:
     @F.arrow_udf(_HITS)
     def scan(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         index = load_index()
@@ -137,7 +137,7 @@ def _scan(load_index: Callable[[], _Index], earlier_spans: Column, earlier_ids:
     return scan("text", earlier_spans, earlier_ids)
 
 
-def _hits(index: _Index, texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> pa.StructArray:
+def _hits(index: WindowIndex, texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> pa.StructArray:
     """The hits of some texts, merged with the ``spans`` and ``item_ids`` that they had before."""
     words = Words(texts, ALPHANUMERIC, fold_case=True)
     word_hashes = words.hashes()
