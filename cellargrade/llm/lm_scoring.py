@@ -1,11 +1,12 @@
 """Scores documents by cross-entropy difference, after Moore and Lewis (2010).
 
-Two bigram models are matched in vocabulary and smoothing: one learns from the target documents,
+Two bigram models are matched in vocabulary and in size: one learns from the target documents,
 and one from the whole corpus. A document is like the target to the extent that its tokens cost
 fewer bits under the first than under the second.
 
-Both use interpolated absolute discounting with a discount of one. A bigram seen once then weighs
-as little as an unseen one, so a document earns nothing merely by having been counted itself.
+Both use interpolated absolute discounting. The target's discount is one, so that a document earns
+nothing merely by having been counted itself. The background's is as many times larger as its text
+is. That gives it the resolution of a sample of the target's size, though every document counts.
 
 All bigram counts stay in a table. Only the most frequent are broadcast and scored in place, which
 keeps hot keys out of the shuffle that takes every other bigram to its counts.
@@ -38,16 +39,32 @@ _LOST = np.dtype([(name, "<i8") for name in ("doc_id", "n_tokens", *_MODELS)])
 _UNITS_PER_BIT = 1 << 24
 
 
+class Smoothing:
+    """What the models need besides a bigram's own counts. Rows 0 and 1 are target and background."""
+
+    def __init__(self, discounts: list[int], token_counts: np.ndarray, discounted: np.ndarray):
+        self.discounts = np.array(discounts)[:, None]
+        padded = token_counts + self.discounts
+        self.unigram = padded / padded.sum(axis=1, keepdims=True)
+        self.context_counts, self.discounted = np.maximum(token_counts, 1), np.maximum(discounted, 1)
+
+    def losses(self, bigrams: np.ndarray, counts: dict[str, np.ndarray]) -> np.ndarray:
+        """The units that each bigram's second token costs, under both models."""
+        contexts, tokens = bigrams >> 32, bigrams & 0xFFFFFFFF
+        kept = np.maximum(np.stack([counts[model] for model in _MODELS]) - self.discounts, 0)
+        shared = self.discounted[:, contexts] * self.unigram[:, tokens]
+        return np.round(np.log2(self.context_counts[:, contexts] / (kept + shared)) * _UNITS_PER_BIT)
+
+
 @dataclass(frozen=True)
 class LanguageModels:
-    """The target and the background model. In arrays, these are rows 0 and 1.
+    """The target and the background model: sorted word hashes, smoothing, and a table of counts.
 
     A bigram is the token of its context in the high 32 bits, and the next token in the low ones.
     """
 
     vocabulary: np.ndarray
-    token_counts: np.ndarray
-    distinct_followers: np.ndarray
+    smoothing: Smoothing
     bigrams: DataFrame
 
 
@@ -77,13 +94,17 @@ def fit_models(
             yield exchange.pack(exchange.records(*_sums(bigrams, in_target, np.ones(len(owners)))))
 
     bigrams = stored(_totals(exchange, texts.mapInArrow(count, BLOCKS)))
+    in_target, in_all = bigrams.select(*map(F.sum, _MODELS)).first()
+    discounts = [1, round(in_all / in_target) if in_target else 1]
     per_context = bigrams.groupBy(F.shiftright("bigram", 32)).agg(
-        *(F.sum(model) for model in _MODELS), *(F.count_if(F.col(model) > 0) for model in _MODELS)
+        *map(F.sum, _MODELS), *(F.sum(F.least(m, F.lit(d))) for m, d in zip(_MODELS, discounts))
     )
     contexts, *columns = (column.to_numpy() for column in per_context.toArrow().columns)
     statistics = np.zeros((4, _FIRST_WORD + len(vocabulary)))
     statistics[:, contexts] = columns
-    return LanguageModels(vocabulary, statistics[:2], statistics[2:], bigrams.where("background > 1"))
+    # A bigram that the discounts leave nothing of is as good as unseen.
+    telling = bigrams.where(f"target > 1 OR background > {discounts[1]}")
+    return LanguageModels(vocabulary, Smoothing(discounts, *np.split(statistics, 2)), telling)
 
 
 def score_documents(
@@ -100,7 +121,7 @@ def score_documents(
     frequent = most_frequent(models.bigrams, "background", broadcast_bigrams)
     load_words = broadcast(spark, models.vocabulary)
     load_frequent = broadcast(spark, {name: frequent[name].to_numpy() for name in _COUNTED.names})
-    load_smoothing = broadcast(spark, _Smoothing(models.token_counts, models.distinct_followers))
+    load_smoothing = broadcast(spark, models.smoothing)
     n_records = max(text_bytes(texts) // _BYTES_PER_WORD, models.bigrams.count())
     uses, counts, by_doc = (Exchange.sized(spark, r, n_records) for r in (_USED, _COUNTED, _LOST))
 
@@ -141,22 +162,6 @@ def score_documents(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-class _Smoothing:
-    """What both models need besides a bigram's own counts."""
-
-    def __init__(self, token_counts: np.ndarray, distinct_followers: np.ndarray):
-        self.unigram = (token_counts + 1) / (token_counts + 1).sum(axis=1, keepdims=True)
-        self.context_counts = np.maximum(token_counts, 1)
-        self.discounted = np.maximum(distinct_followers, 1)
-
-    def losses(self, bigrams: np.ndarray, counts: dict[str, np.ndarray]) -> np.ndarray:
-        """The units that each bigram's second token costs, under both models."""
-        contexts, tokens = bigrams >> 32, bigrams & 0xFFFFFFFF
-        kept = np.maximum(np.stack([counts[model] for model in _MODELS]) - 1, 0)
-        shared = self.discounted[:, contexts] * self.unigram[:, tokens]
-        return np.round(np.log2(self.context_counts[:, contexts] / (kept + shared)) * _UNITS_PER_BIT)
-
-
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunked(batches):
         hashes = Words(chunk["text"], fold_case=True).hashes().view(np.int64)
