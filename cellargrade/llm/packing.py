@@ -3,7 +3,8 @@
 A sequence, or bin, holds at most one document of each source and of each duplicate cluster, so that
 a model cannot predict one from its twin in the same context. Documents are dealt at random into
 shards of a few thousand, which spreads a hot source or cluster evenly, and each shard is packed
-by best-fit decreasing. Only token counts are shuffled, never text.
+by best-fit decreasing. Its commonest source goes first: those documents need a bin each, which the
+others then fill. Only token counts are shuffled, never text.
 """
 
 import base64
@@ -11,6 +12,7 @@ import bisect
 import math
 import os
 import re
+from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 
 import pyarrow as pa
@@ -100,7 +102,9 @@ def pack_documents(
             for doc_id, size, *labels in members
             for start in range(0, max(size, 1), capacity)
         ]
-        pieces.sort(key=lambda piece: (-piece[3], piece[:2]))
+        sources = Counter(piece[4] for piece in pieces if piece[4] is not None)
+        commonest = max(sorted(sources), key=sources.get, default="")
+        pieces.sort(key=lambda piece: (piece[4] != commonest, -piece[3], piece[:2]))
         places = best_fit([piece[3:] for piece in pieces], capacity)
         rows = [
             (*piece[:4], None if place is None else place * n_shards + number, offset, *piece[4:])
