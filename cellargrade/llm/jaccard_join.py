@@ -1,13 +1,13 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Documents are compared in tiles of similar size. Within a tile, the bit count of two hashed bitmaps
-bounds the overlap from above, and only the pairs that it lets through have their sorted shingle
-arrays intersected (see ``shingles``).
+bounds the overlap from above. Only the documents that this leaves a partner have their text fetched
+and their sorted shingle arrays intersected (see ``shingles``).
 
 Size bands alone would leave quadratically many pairs. So tiles are drawn from neighbourhoods, which
 lose no link either: similar sets share one of their rarest few shingles, and all documents with
-such a shingle join the neighbourhood of the smallest of them. Most documents are in none, and
-their text is compared with nothing. Equal sets enter once, through their smallest id.
+such a shingle join the neighbourhood of the smallest of them. Equal sets enter once, through their
+smallest id.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,28 +18,36 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellargrade.llm.components import connected_components
 from cellargrade.llm.rows import broadcast, most_frequent, one_per_id, stored
-from cellargrade.llm.shingles import Similarity, similar_in_tile
-from cellargrade.llm.words import chunked
+from cellargrade.llm.shingles import Similarity, candidates_in_tile, parity_bitmap, similar_in_tile
+from cellargrade.llm.words import chunked, mix
 
 # The shingles on one side of a tile. Each document counts some more, which bounds their number.
 TILE_SHINGLES = 500_000
 _SHINGLES_PER_ROW = 200
+# Groups with more members than this are spread over several tasks, even if one could hold them.
+_SMALL_GROUP = 100
 # So many common shingles are moved to the end of the order. That affects speed only.
 _COMMON_SHINGLES = 1 << 19
 
 _GROUP = ["leader", "band"]
-_TILE = [*_GROUP, "row", "column"]
+_SCREENED = (
+    "tile long, doc_id long, label long, probe boolean, target boolean, n_shingles long, "
+    "bitmap binary"
+)
+_LINK = pa.struct({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
 _PROFILE = pa.schema(
     {
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
         "band": pa.int64(),
         "digest": pa.binary(),
+        "bitmap": pa.binary(),
         "prefix": pa.list_(pa.int64()),
     }
 )
@@ -67,6 +75,7 @@ class JaccardJoin:
         self._tile_shingles = tile_shingles
         self._texts = one_per_id(docs).select(F.col("doc_id").cast("long"), "text")
         profiles = stored(_profiles(self._texts, self._rule))
+        self._bitmaps = profiles.select("doc_id", "n_shingles", "bitmap")
         firsts = profiles.groupBy("digest").agg(F.min("doc_id").alias("first"))
         with_first = profiles.join(stored(firsts), "digest")
         representative = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
@@ -82,15 +91,12 @@ class JaccardJoin:
 
         def compare(tile: pa.Table) -> pa.Table:
             ids = tile["doc_id"].to_numpy()
-            links = [(*sorted(ids[[i, j]]), value) for i, j, value in similar_in_tile(rule, tile, ids)]
-            kind = pa.struct({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
-            return pa.Table.from_struct_array(pa.array(links, kind))
+            links = [(*sorted(ids[pair]), value) for *pair, value in similar_in_tile(rule, tile, ids)]
+            return pa.Table.from_struct_array(pa.array(links, _LINK))
 
         tiles = self._crossed(self._seats.withColumn("label", F.col("doc_id")), F.col("home"))
-        links = self._with_texts(tiles).applyInArrow(
-            compare, "doc_id long, other_id long, jaccard double"
-        )
-        return links.distinct()
+        schema = "doc_id long, other_id long, jaccard double"
+        return self._screened(tiles).applyInArrow(compare, schema).distinct()
 
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest linked id.
@@ -151,7 +157,9 @@ class JaccardJoin:
         return stored(seats.join(groups, _GROUP))
 
     def _block_count(self) -> Column:
-        return F.least(F.ceil(F.sum("weight") / self._tile_shingles), F.count("*")).cast("int")
+        n = F.count("*")
+        for_memory = F.least(F.sum("weight") / self._tile_shingles, n)
+        return F.ceil(F.greatest(for_memory, F.least(n / _SMALL_GROUP, F.sqrt(n) / 2))).cast("int")
 
     def _crossed(self, seats: DataFrame, is_probe: Column) -> DataFrame:
         """Tiles in which each block of a group's probes meets each block of the whole group."""
@@ -166,8 +174,29 @@ class JaccardJoin:
         probes = side(seats.where(is_probe), _block("rows"), F.explode(_all_blocks("columns")), True)
         return probes.union(side(seats, F.explode(_all_blocks("rows")), _block("columns"), False))
 
-    def _with_texts(self, tiles: DataFrame):
-        return tiles.join(self._texts, "doc_id").groupBy(*_TILE)
+    def _screened(self, tiles: DataFrame) -> GroupedData:
+        """Tiles cut into the parts that their bitmaps connect, with texts. Equal parts come once.
+
+        Both joins shuffle at any size, since the side that Spark might broadcast grows with the
+        corpus, and would leave all copies of a text to the task that reads it.
+        """
+        rule = self._rule
+
+        def screen(tile: pa.Table) -> pa.Table:
+            parts = np.arange(len(tile))
+            for probe, others in candidates_in_tile(rule, tile, tile["label"].to_numpy()):
+                if (parts[others] != parts[probe]).any():
+                    parts[np.isin(parts, parts[others])] = parts[probe]
+            ids, probes, targets = (tile[name].to_numpy() for name in ("doc_id", "probe", "target"))
+            names = np.zeros(len(tile), np.uint64)
+            np.add.at(names, parts, mix(mix(ids) ^ (2 * probes + targets).astype(np.uint64)))
+            named = tile.drop_columns(place).add_column(0, "tile", [names[parts].view(np.int64)])
+            return named.filter(np.bincount(parts)[parts] > 1)
+
+        place = [*_GROUP, "row", "column"]
+        signed = tiles.hint("merge").join(self._bitmaps, "doc_id")
+        parts = stored(signed.groupBy(*place).applyInArrow(screen, _SCREENED).distinct())
+        return parts.hint("merge").join(self._texts, "doc_id").groupBy("tile")
 
     def _spanning_links(self, tiles: DataFrame) -> DataFrame:
         """Links between labels that connect whatever is connected within a tile."""
@@ -181,7 +210,7 @@ class JaccardJoin:
                 labels[labels == high] = low
             return pa.table({"high": before[before != labels], "low": labels[before != labels]})
 
-        return self._with_texts(tiles).applyInArrow(connect, "high long, low long")
+        return self._screened(tiles).applyInArrow(connect, "high long, low long")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -201,7 +230,7 @@ def _all_blocks(count: str) -> Column:
 
 
 def _profiles(texts: DataFrame, rule: Similarity) -> DataFrame:
-    """Each set's size, band, digest and rarest shingles."""
+    """Each set's size, band, digest, bitmap and rarest shingles."""
     repeats = texts.select("text").mapInArrow(partial(_repeats, rule), "shingle long, n long")
     counts = stored(repeats.groupBy("shingle").agg(F.sum("n").alias("n")))
     common = most_frequent(counts, "n", _COMMON_SHINGLES)
@@ -219,11 +248,11 @@ def _profiles(texts: DataFrame, rule: Similarity) -> DataFrame:
                 for own, frequency in zip(sets, np.split(frequencies, np.cumsum(sizes)), strict=False)
             ]
             digests = [xxhash.xxh3_128_digest(own.tobytes()) for own in sets]
-            bands = [rule.band(size) for size in sizes]
-            yield pa.record_batch([chunk["doc_id"], sizes, bands, digests, prefixes], _PROFILE)
+            bands, bitmaps = list(map(rule.band, sizes)), list(map(parity_bitmap, sets))
+            columns = [chunk["doc_id"], sizes, bands, digests, bitmaps, prefixes]
+            yield pa.record_batch(columns, _PROFILE)
 
-    schema = "doc_id long, n_shingles long, band long, digest binary, prefix array<long>"
-    return texts.mapInArrow(profile, schema)
+    return texts.mapInArrow(profile, from_arrow_schema(_PROFILE))
 
 
 def _repeats(rule: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Sets of word shingles as sorted arrays, and exact comparison of a tile of such sets."""
+"""Sets of word shingles as sorted arrays, their bitmaps, and the comparison of a tile of them."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from cellargrade.llm.words import Words, chunks, mix, window_hashes
+from cellargrade.llm.words import Words, chunks, window_hashes
 
 _BITS_PER_SHINGLE = 2
 
@@ -63,39 +63,52 @@ class Similarity:
                     yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
 
 
-def parity_bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of 64-bit words per set, in which every shingle flips one bit.
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """A signature in which every shingle flips one bit. Its width is a power of two.
 
-    Shared shingles flip the same bits, so two rows differ in no more bits than the sets differ in
-    shingles.
+    Shared shingles flip the same bits, so two bitmaps differ in no more bits than their sets differ
+    in shingles. That still holds when the wider is folded to the width of the narrower.
     """
-    width = 64 * (_BITS_PER_SHINGLE * max(map(len, sets)) // 64 + 1)
-    rows = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
-    bits = rows * width + (mix(np.concatenate(sets)) % width).astype(np.int64)
-    flipped = np.bincount(bits, minlength=len(sets) * width).astype(np.uint8) & 1
-    return np.packbits(flipped).view(np.uint64).reshape(len(sets), -1)
+    width = max(64, 1 << (_BITS_PER_SHINGLE * len(shingles)).bit_length())
+    flips = np.bincount((shingles % width).astype(np.int64), minlength=width)
+    return np.packbits(flips & 1).tobytes()
 
 
-def similar_in_tile(
+def folded(bitmaps: list[bytes]) -> np.ndarray:
+    """A row of 64-bit words for each bitmap, all as wide as the narrowest."""
+    n_words = min(map(len, bitmaps)) // 8
+    parts = (np.frombuffer(bitmap, np.uint64).reshape(-1, n_words) for bitmap in bitmaps)
+    return np.stack([np.bitwise_xor.reduce(part) for part in parts])
+
+
+def candidates_in_tile(
     rule: Similarity, tile: pa.Table, labels: np.ndarray
-) -> Iterator[tuple[int, int, float]]:
-    """The row numbers and similarity of each ``probe`` row and the similar ``target`` rows.
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each ``probe`` row with the ``target`` rows that size and bitmap cannot rule out.
 
     Rows of equal ``labels`` are not compared. The caller may merge labels between results.
     """
-    sets = list(rule.sets(tile["text"]))
-    sizes = np.array([len(own) for own in sets])
-    bitmaps = parity_bitmaps(sets)
+    sizes, bitmaps = tile["n_shingles"].to_numpy(), folded(tile["bitmap"].to_pylist())
     waiting = tile["target"].to_numpy().copy()
     for probe in np.flatnonzero(tile["probe"].to_numpy()):
         waiting[probe] = False
-        own, size = sets[probe], sizes[probe]
         others = np.flatnonzero(waiting & (labels != labels[probe]))
-        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
-        at_most = (size + sizes[others] - np.maximum(differing, abs(size - sizes[others]))) // 2
-        for other in others[rule.reached(at_most, size, sizes[others])]:
+        if len(others):
+            size, other_sizes = sizes[probe], sizes[others]
+            bits = np.bitwise_count(bitmaps[others] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
+            at_most = (size + other_sizes - np.maximum(bits, abs(size - other_sizes))) // 2
+            yield probe, others[rule.reached(at_most, size, other_sizes)]
+
+
+def similar_in_tile(
+    rule: Similarity, tile: pa.Table, labels: np.ndarray
+) -> Iterator[tuple[int, int, float]]:
+    """The candidates whose texts really are similar, as two row numbers and their similarity."""
+    sets = list(rule.sets(tile["text"]))
+    for probe, others in candidates_in_tile(rule, tile, labels):
+        for other in others:
             if labels[other] != labels[probe]:
-                found = own.take(own.searchsorted(sets[other]), mode="clip")
-                shared = np.count_nonzero(found == sets[other])
-                if rule.reached(shared, size, sizes[other]):
-                    yield probe, other, shared / (size + sizes[other] - shared)
+                one, two = sets[probe], sets[other]
+                shared = np.count_nonzero(one.take(one.searchsorted(two), mode="clip") == two)
+                if rule.reached(shared, len(one), len(two)):
+                    yield probe, other, shared / (len(one) + len(two) - shared)
