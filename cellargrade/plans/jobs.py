@@ -73,6 +73,7 @@ def train(
     layout: Layout = WINE,
     reg_param: float = REG_PARAM,
     max_iter: int = MAX_ITER,
+    multinomial: bool = False,
     newton: bool = False,
     overwrite: bool = True,
     as_pipeline: bool = False,
@@ -82,6 +83,7 @@ def train(
     Incomplete rows are dropped. If either input is then empty, the job fails before fitting and
     saves nothing. Complete rows that a fit or a prediction cannot take are counted but left out.
     The model is saved as an MLlib pipeline if ``as_pipeline`` is set or the folder holds one.
+    Labels up to 1 give a binomial model, with one weight per feature, unless ``multinomial`` is set.
 
     MLlib does the fit. With ``newton``, the same objective is minimised in about a quarter of the
     passes, but the model differs slightly from MLlib's and cannot be saved as a pipeline.
@@ -95,8 +97,9 @@ def train(
     with cached(drop_incomplete(read_inputs(spark, sources, layout), layout.columns)) as rows:
         trains = F.col("input") == "training"
         train_rows, validation_rows = (rows.where(part).drop("input") for part in (trains, ~trains))
-        n_train, n_validation, n_fitted = rows.agg(
-            F.count_if(trains), F.count_if(~trains), F.count_if(trains & is_fittable(layout))
+        fitted_label = F.when(trains & is_fittable(layout), F.col(LABEL))
+        n_train, n_validation, n_fitted, top_label = rows.agg(
+            F.count_if(trains), F.count_if(~trains), F.count(fitted_label), F.max(fitted_label)
         ).first()
         _report_inputs(
             {"training": (train_rows, n_train), "validation": (validation_rows, n_validation)}
@@ -104,10 +107,14 @@ def train(
         require_rows({"training rows with finite features and a whole grade": n_fitted})
 
         fitted = keep_fittable(train_rows, layout)
+        binomial = top_label <= 1 and not multinomial
         if newton:
-            model, _ = fit_newton(fitted, layout, reg_param, max_iter)
+            # Two classes share the binomial weights half and half, which halves their penalty.
+            model, _ = fit_newton(fitted, layout, reg_param * (2 if binomial else 1), max_iter)
         else:
-            pipeline = fit_pipeline(fitted, layout.features, reg_param=reg_param, max_iter=max_iter)
+            family = "binomial" if binomial else "multinomial"
+            settings = {"reg_param": reg_param, "max_iter": max_iter, "family": family}
+            pipeline = fit_pipeline(fitted, layout.features, **settings)
             model = model_of(pipeline)
 
         predictions = scoring.predict(keep_finite(validation_rows, layout.columns), model)
@@ -164,9 +171,11 @@ def score_to_table(
     return replace_table(predictions, f"{work_dir}/predictions")
 
 
-def _train_from_archive(spark: SparkSession, tables_dir: str, model_path: str) -> Training:
+def _train_from_archive(
+    spark: SparkSession, tables_dir: str, model_path: str, multinomial: bool = False
+) -> Training:
     inputs = ArchivedFiles(tables_dir, "training"), ArchivedFiles(tables_dir, "validation")
-    return train(spark, *inputs, model_path)
+    return train(spark, *inputs, model_path, multinomial=multinomial)
 
 
 def train_validate_save(
@@ -199,7 +208,8 @@ def train_then_predict(
 ) -> DataFrame:
     """Run both jobs in turn, to show that the reloaded model evaluates as the trained one did."""
     model_path = f"{job_folder(spark, 'train-then-predict', work_dir)}/model"
-    runs = {("trainer", "validation"): _train_from_archive(spark, tables_dir, model_path)}
+    trained = _train_from_archive(spark, tables_dir, model_path, multinomial=True)
+    runs = {("trainer", "validation"): trained}
     for dataset in ("validation", "scoring"):
         runs["predictor", dataset] = predict(spark, model_path, ArchivedFiles(tables_dir, dataset))
     require_rows({f"finite rows in {name}": run.scored_rows for (_, name), run in runs.items()})

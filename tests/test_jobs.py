@@ -76,6 +76,27 @@ def test_the_newton_fit_reaches_the_optimum(spark, files, tmp_path):
         jobs.train(spark, *files, str(tmp_path / "model"), newton=True, as_pipeline=True)
 
 
+@pytest.mark.parametrize("newton", [False, True])
+def test_labels_up_to_one_give_the_binomial_model(spark, tmp_path, newton):
+    rows = [{**row, "quality": float(row["quality"] > 5)} for row in measurements(400, seed=1)]
+    path = write_file(tmp_path / "t.csv", rows)
+    assembler = VectorAssembler(inputCols=list(WINE.feature_headers), outputCol="features")
+    stock = LogisticRegression(regParam=0.05, tol=1e-10).fit(
+        assembler.transform(read_with_stock_spark(spark, path))
+    )
+    assert jobs.train(spark, path, path, str(tmp_path / "model"), newton=newton).n_classes == 2
+    low, high = np.array(load_model(spark, str(tmp_path / "model")).weights)
+    np.testing.assert_allclose(
+        (high - low) * builders.SPREADS, stock.coefficients.toArray() * builders.SPREADS, atol=2e-3
+    )
+
+
+@pytest.mark.parametrize("label", [0, 1, 4])
+def test_a_single_label_is_always_predicted(spark, tmp_path, label):
+    path = write_file(tmp_path / "t.csv", builders.graded(20, quality=label))
+    assert jobs.train(spark, path, path, str(tmp_path / "model"))[-2:] == (label + 1, 1.0)
+
+
 def test_a_wrong_delimiter_fails_before_anything_is_saved(spark, files, tmp_path):
     commas = write_file(tmp_path / "commas.csv", measurements(30), delimiter=",")
     with pytest.raises(EmptyInputError, match="validation: 0.*delimiter"):
