@@ -27,6 +27,7 @@ JOBS = {
         ingest.nonempty_gate,
         ingest.row_count_gate,
         ingest.load_with_quarantine,
+        ingest.export_sample_files,
         preparation.label_rename,
         preparation.drop_incomplete,
         preparation.assemble_features,

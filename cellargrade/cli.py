@@ -13,7 +13,7 @@ from cellargrade.errors import EmptyInputError
 from cellargrade.layout import DELIMITER
 from cellargrade.model import MAX_ITER, REG_PARAM
 from cellargrade.plans import jobs
-from cellargrade.sources.archive import archive_files
+from cellargrade.sources.archive import archive_files, archive_landing
 from cellargrade.sources.samples import DelimitedFiles
 
 
@@ -52,6 +52,10 @@ def _archive(args: argparse.Namespace) -> None:
     print(f"Archived {archive_files(_session(), args.input, args.dataset, args.tables)} new files")
 
 
+def _archive_drops(args: argparse.Namespace) -> None:
+    print(f"Archived {archive_landing(_session(), args.landing, args.tables)} new files")
+
+
 def _run(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     options = {"work_dir": args.work_dir} if "work_dir" in inspect.signature(job).parameters else {}
@@ -109,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     purpose, dataset = "add delivered files to the archive", "training, validation or scoring"
     command("archive", _archive, purpose, input=files, dataset=dataset, tables=tables)
 
+    purpose, landing = "add noted files to the archive", "a folder of drops of notes and files"
+    command("archive-drops", _archive_drops, purpose, landing=landing, tables=tables)
+
     run = command("run", _run, "run a named job on the tables")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that `list` prints")
     run.add_argument("tables", help=tables)

@@ -1,12 +1,14 @@
-"""Reading the delivered files, and accounting for every line that cleaning removes."""
+"""Reading and writing delimited files, and accounting for every line that cleaning removes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellargrade.frames import cached
-from cellargrade.layout import DELIMITER, WINE
+from cellargrade.layout import DELIMITER, LABEL, WINE
 from cellargrade.operators import parsing, profiling
-from cellargrade.sources.samples import ArchivedFiles
+from cellargrade.plans.inputs import labelled
+from cellargrade.sources.export import current_export, export_datasets
+from cellargrade.sources.samples import ArchivedFiles, read_inputs
 from cellargrade.sources.tables import replace_table
 from cellargrade.workspace import job_folder
 
@@ -75,3 +77,17 @@ def load_with_quarantine(
         quarantine = lines.where(rejected).select(*_ORIGIN, "line_text", "field_no", "reason")
         replace_table(clean, f"{folder}/clean")
         return replace_table(quarantine, f"{folder}/quarantine")
+
+
+def export_sample_files(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Write the graded sample tables as delimited files, and return what those files hold.
+
+    Nothing is cleaned or rounded. ``current_export`` finds the files in ``work_dir``.
+    """
+    folder = job_folder(spark, "export", work_dir)
+    names = ("training", "validation")
+    export_datasets(spark, {n: labelled(spark, tables_dir, f"{n}_samples") for n in names}, folder)
+    written = read_inputs(spark, current_export(spark, folder))
+    return written.withColumnsRenamed({"input": "dataset", LABEL: "quality"})

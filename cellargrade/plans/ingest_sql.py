@@ -73,3 +73,8 @@ SELECT file_id, line_no, dataset, line_text, (at_fault - 1)::INT AS field_no,
        CASE WHEN coalesce(trim(fields[at_fault], ' ' || chr(9)), '') = '' THEN 'missing'
             WHEN isnan({_VALUES}[at_fault]) THEN 'nan' ELSE 'unreadable' END AS reason
 FROM rejected"""
+
+GRADED_SAMPLES_BY_DATASET = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, {', '.join(WINE.features)}, quality FROM {name}_samples"
+    for name in ("training", "validation")
+)

@@ -1,77 +1,164 @@
 """Taking delivered files into the archive, where every line has a file and a number.
 
-Reports that name a line, such as the quarantine, work on the archive's two tables.
+Reports that name a line, such as the quarantine, work on the archive's two tables. Only a line feed
+ends a line, and nothing else of a file is changed: not its carriage returns, nor a byte order mark.
+
+Lines are stored before their files are listed, and readers ignore lines of unlisted files. A rerun
+after a stop adds only the lines and files that are still absent.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellargrade import frames
 from cellargrade.functions.dates import in_utc
-from cellargrade.sources.documents import exists
-from cellargrade.sources.tables import read_table, table_path
+from cellargrade.sources.documents import exists, names_in
+from cellargrade.sources.tables import SCHEMAS, read_table, table_path
 from cellargrade.workspace import checkpoint
 
+# A file up to this size is read whole and numbered in place. A larger one is read by many tasks.
+WHOLE_FILE_BYTES = 16 << 20
+
+_BYTE_ORDER_MARK = "﻿"
+
 
 def archive_files(spark: SparkSession, path: str, dataset: str, tables_dir: str) -> int:
-    """Add the files under ``path`` that the archive does not list yet, and return their number.
+    """Add the files under ``path`` that the archive does not list yet, and return their number."""
+    return _store(*read_deliveries(spark, path, dataset), tables_dir)
+
+
+def archive_landing(spark: SparkSession, landing: str, tables_dir: str) -> int:
+    """Add the new files of every drop in a landing folder, and return their number.
 
-    Lines are stored before their files are listed, and readers ignore lines of unlisted files. A
-    rerun after a stop adds only the lines that are still absent.
+    A drop is a folder with the Parquet table ``notes``, which has the columns of ``sample_files``,
+    and with each noted file as ``files/<file_id>.csv``. So a file keeps its sender's id and name,
+    whatever that name is, and may be empty. An id that is noted again is archived once. A noted
+    file that has not arrived is left for a later run. A drop without new files is not read.
     """
-    files, lines = read_deliveries(spark, path, dataset)
-    files_path, lines_path = (table_path(tables_dir, n) for n in ("sample_files", "sample_lines"))
-    if exists(spark, files_path):
-        listed = read_table(spark, tables_dir, "sample_files")
-        files = checkpoint(files.join(listed, "file_id", "left_anti"))
-        lines = frames.with_lookup(lines, files.select("file_id"), "file_id")
-    if exists(spark, lines_path):
-        stored = read_table(spark, tables_dir, "sample_lines").select("file_id", "line_no")
-        unlisted = frames.with_lookup(stored, files.select("file_id"), "file_id")
-        lines = lines.join(unlisted, ["file_id", "line_no"], "left_anti")
-    lines.write.mode("append").parquet(lines_path)
-    files.write.mode("append").parquet(files_path)
-    return files.count()
+    n_files = 0
+    for name in sorted(names_in(spark, landing)):
+        notes, folder = f"{landing}/{name}/notes", f"{landing}/{name}/files"
+        if exists(spark, notes) and exists(spark, folder):
+            paths = spark.read.format("binaryFile").load(folder).inputFiles()
+            arrived = frames.small_table(spark, zip(paths), "path string")
+            arrived = arrived.select(_id_in_name(F.col("path")).alias("file_id"))
+            files = spark.read.schema(SCHEMAS["sample_files"]).parquet(notes)
+            files = files.dropDuplicates(["file_id"]).join(arrived, "file_id", "left_semi")
+            if not _unlisted(files, tables_dir).isEmpty():
+                lines = read_lines(spark, folder, _id_in_name(F.col("_metadata.file_name")))
+                n_files += _store(files, lines, tables_dir)
+    return n_files
+
+
+def archived_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archived line beside its file's columns. An empty file has one row, without a line."""
+    files, lines = (
+        read_table(spark, tables_dir, name)
+        if exists(spark, table_path(tables_dir, name))
+        else frames.small_table(spark, [], SCHEMAS[name])
+        for name in ("sample_files", "sample_lines")
+    )
+    files = files.drop("delivered_at")
+    filled = frames.with_lookup(lines, files, "file_id").select(*files.columns, *lines.columns[1:])
+    empty = files.join(lines.select("file_id").distinct(), "file_id", "left_anti")
+    return filled.unionByName(empty, allowMissingColumns=True)
 
 
 def read_deliveries(spark: SparkSession, path: str, dataset: str) -> tuple[DataFrame, DataFrame]:
     """The files under ``path`` as rows for ``sample_files`` and ``sample_lines``.
 
     A file's id is a hash of its full path, and it counts as delivered when it was last modified.
-    A large file is read in splits by many tasks, and the splits' line counts tell where each
-    one's numbering starts. Spark lists no file of zero bytes.
+    Spark lists no file of zero bytes, and none whose name starts with an underscore or a dot.
     """
+    file_id = F.xxhash64("_metadata.file_path")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    files = _whole_files(spark, path).select(
+        file_id.alias("file_id"),
+        F.lit(dataset).alias("dataset"),
+        name.alias("file_name"),
+        F.lit(None).cast("bigint").alias("lab_id"),
+        in_utc("modificationTime").alias("delivered_at"),
+    )
+    return files, read_lines(spark, path, file_id)
+
+
+def read_lines(spark: SparkSession, path: str, file_id: Column) -> DataFrame:
+    """The numbered lines of the files under ``path``. ``file_id`` is made from ``_metadata``."""
+    files = _whole_files(spark, path)
+    text = F.col("content").cast("string")
+    unended = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
+    lines = files.where(F.col("length").between(1, WHOLE_FILE_BYTES)).select(
+        file_id.alias("file_id"), F.posexplode(F.split(unended, "\n")).alias("index", "line_text")
+    )
+    line_no = (F.col("index") + 1).cast("bigint").alias("line_no")
+    lines = lines.select("file_id", line_no, "line_text")
+    if files.where(F.col("length") > WHOLE_FILE_BYTES).select("length").isEmpty():
+        return lines
+    return lines.union(_lines_of_large_files(spark, path, file_id))
+
+
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+
+
+def _id_in_name(path: Column) -> Column:
+    return F.regexp_extract(path, r"(?:^|/)(-?\d+)\.csv$", 1).try_cast("bigint")
+
+
+def _lines_of_large_files(spark: SparkSession, path: str, file_id: Column) -> DataFrame:
+    """Lines read in splits, whose line counts tell where each one's numbering starts."""
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = text.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+    lines = text.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).select(
+        file_id.alias("file_id"),
+        F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_no"),
         F.col("value").alias("line_text"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
     )
     # A second read could split the files differently, should the cluster change size meanwhile.
     lines = checkpoint(lines)
     splits = checkpoint(
-        lines.groupBy("file_id", "split_start", "file_name", "modified_at").agg(
-            F.count("*").alias("n_lines"), F.min("row_no").alias("first_row")
+        lines.groupBy("file_id", "split_start", "size").agg(
+            F.count("*").alias("n_lines"),
+            F.min("row_no").alias("first_row"),
+            F.sum(F.octet_length("line_text") + 1).alias("n_bytes"),
         )
     )
 
-    through = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split_start"))
+    in_file = Window.partitionBy("file_id")
+    through = F.sum("n_lines").over(in_file.orderBy("split_start"))
     shift = through - F.col("n_lines") - F.col("first_row") + 1
-    shifts = splits.select("file_id", "split_start", shift.alias("shift"))
+    # The line reader skips a byte order mark, which then shows as bytes that no line accounts for.
+    marked = F.col("size") > F.sum("n_bytes").over(in_file)
+    shifts = splits.select("file_id", "split_start", shift.alias("shift"), marked.alias("marked"))
     if splits.count() <= frames.BROADCAST_ROWS:
         shifts = F.broadcast(shifts)
-    numbered = lines.join(shifts, ["file_id", "split_start"]).select(
-        "file_id", (F.col("row_no") + F.col("shift")).alias("line_no"), "line_text"
+    line_no = F.col("row_no") + F.col("shift")
+    mark = F.when(F.col("marked") & (line_no == 1), _BYTE_ORDER_MARK).otherwise("")
+    return lines.join(shifts, ["file_id", "split_start"]).select(
+        "file_id", line_no.alias("line_no"), F.concat(mark, "line_text").alias("line_text")
     )
 
-    files = splits.where(F.col("split_start") == 0).select(
-        "file_id",
-        F.lit(dataset).alias("dataset"),
-        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.lit(None).cast("bigint").alias("lab_id"),
-        in_utc("modified_at").alias("delivered_at"),
-    )
-    return files, numbered
+
+def _unlisted(files: DataFrame, tables_dir: str) -> DataFrame:
+    spark = files.sparkSession
+    if not exists(spark, table_path(tables_dir, "sample_files")):
+        return files
+    return files.join(read_table(spark, tables_dir, "sample_files"), "file_id", "left_anti")
+
+
+def _store(files: DataFrame, lines: DataFrame, tables_dir: str) -> int:
+    """Add the unlisted ones of ``files`` with their lines, and return their number."""
+    spark = files.sparkSession
+    files_path, lines_path = (table_path(tables_dir, n) for n in ("sample_files", "sample_lines"))
+    files = checkpoint(_unlisted(files, tables_dir))
+    new_ids, _ = frames.as_lookup(files.select("file_id"))
+    lines = lines.join(new_ids, "file_id")
+    if exists(spark, lines_path):
+        stored = read_table(spark, tables_dir, "sample_lines").select("file_id", "line_no")
+        left_by_a_stop = stored.join(new_ids, "file_id")
+        if not left_by_a_stop.isEmpty():
+            lines = lines.join(left_by_a_stop, ["file_id", "line_no"], "left_anti")
+    lines.write.mode("append").parquet(lines_path)
+    files.write.mode("append").parquet(files_path)
+    return files.count()

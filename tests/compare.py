@@ -5,8 +5,6 @@ from pathlib import Path
 
 import duckdb
 
-from cellargrade.sources.tables import SCHEMAS, table_path
-
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -20,11 +18,9 @@ _SPARK_TYPES = {
 
 def connect(tables_dir):
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(str(tables_dir), name))
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(tables_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

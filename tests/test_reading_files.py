@@ -6,17 +6,20 @@ from datetime import datetime, timezone
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cellargrade import WINE, Layout
 from cellargrade.frames import small_table
 from cellargrade.operators.cleaning import drop_incomplete, keep_finite
 from cellargrade.operators.parsing import parse_by_position
-from cellargrade.plans import ingest
-from cellargrade.sources import archive
+from cellargrade.plans import ingest, ingest_sql, jobs
+from cellargrade.plans.inputs import labelled
+from cellargrade.sources import archive, export
 from cellargrade.sources.samples import ArchivedFiles, DelimitedFiles
+from cellargrade.sources.tables import SCHEMAS, read_table
 from tests import awkward_tables, brute_force, builders
 from tests.builders import INF, NAN
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 PAIR = Layout(("a", "b.c d"), "y", max_grade=5)
 
@@ -102,7 +105,10 @@ def test_real_files_read_like_their_archived_lines(spark, medium, tmp_path):
     assert_same_rows(DelimitedFiles(str(tmp_path)).read(spark).collect(), archived.collect())
 
 
-def test_the_archive_numbers_the_lines_of_a_file_read_in_many_splits(spark, tmp_path, settings):
+def test_the_archive_numbers_the_lines_of_a_file_read_in_many_splits(
+    spark, tmp_path, settings, monkeypatch
+):
+    monkeypatch.setattr(archive, "WHOLE_FILE_BYTES", 100)
     settings({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
     contents = {
         "big cuvée+1%.csv": [f"line {n}\r" if n % 5 else "" for n in range(900)] + ["x" * 3000],
@@ -137,6 +143,86 @@ def test_archiving_again_adds_only_what_is_absent(spark, tmp_path):
     assert sorted(row.complete_rows for row in files) == [5, 7]
 
 
+# Contents that are deliberately odd, and the lines that the archive makes of them.
+CONTENTS = {
+    "": [],
+    "\n": [""],
+    "\ufeff": ["\ufeff"],
+    "\ufeffhead\r\n1;2\r\n": ["\ufeffhead\r", "1;2\r"],
+    "\ufeff\nno line feed at the end": ["\ufeff", "no line feed at the end"],
+    'a\rb\f"c\nd"\x85é\u2028\n\n \n': ['a\rb\f"c', 'd"\x85é\u2028', "", " "],
+    "same\nsame": ["same", "same"],
+}
+
+
+def land(spark, drop, contents):
+    """A drop that notes each file twice. A content of None has not arrived."""
+    (drop / "files").mkdir(parents=True, exist_ok=True)
+    notes = [(n, "scoring", "_a [1].csv", n or None, builders.day(n)) for n in contents] * 2
+    small_table(spark, notes, SCHEMAS["sample_files"]).write.parquet(f"{drop}/notes", "append")
+    for file_id, content in contents.items():
+        if content is not None:
+            (drop / "files" / f"{file_id}.csv").write_bytes(content.encode())
+
+
+@pytest.mark.parametrize("whole_file_bytes", [3, 1000])
+def test_drops_are_archived_unchanged_and_once(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(archive, "WHOLE_FILE_BYTES", whole_file_bytes)
+    landing, tables = tmp_path / "landing", str(tmp_path / "tables")
+    contents = dict(enumerate(CONTENTS, -2))
+    assert archive.archive_landing(spark, str(landing), tables) == 0
+    assert archive.archived_lines(spark, tables).isEmpty()
+
+    land(spark, landing / "first", {-2: contents[-2], 1: contents[1], 2: None})
+    assert archive.archive_landing(spark, str(landing), tables) == 2
+    # A run stops after storing one line of a file that it has not listed yet.
+    builders.add_rows(tables, "sample_lines", [{"file_id": 4, "line_no": 2, "line_text": "same"}])
+    land(spark, landing / "second", contents)
+    assert archive.archive_landing(spark, str(landing), tables) == len(contents) - 2
+    assert archive.archive_landing(spark, str(landing), tables) == 0
+
+    expected = [
+        (n, "scoring", "_a [1].csv", n or None, *line)
+        for n, content in contents.items()
+        for line in list(enumerate(CONTENTS[content], 1)) or [(None, None)]
+    ]
+    assert_same_rows(archive.archived_lines(spark, tables).collect(), expected)
+    listed = read_table(spark, tables, "sample_files").select("file_id", "delivered_at")
+    assert_same_rows(listed.collect(), [(n, builders.day(n)) for n in contents])
+
+
+def test_exported_values_read_back_bit_for_bit_under_both_readers(spark, tmp_path):
+    values = [None, NAN, INF, -INF, -0.0, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, 1e23, 1e-5]
+    rows = [(value,) * len(WINE.columns) for value in values] * 2
+    schema = ", ".join(f"{column} double" for column in WINE.columns)
+    export.write_delimited(small_table(spark, rows, schema), str(tmp_path / "out"))
+
+    files = [path.read_text().splitlines() for path in (tmp_path / "out").glob("*.csv")]
+    assert {lines[0] for lines in files} == {builders.HEADER}
+    by_archive_rules = parse(spark, [line for lines in files for line in lines[1:]])
+    for read in (DelimitedFiles(str(tmp_path / "out")).read(spark), by_archive_rules):
+        assert sorted(repr(tuple(row)) for row in read.collect()) == sorted(map(repr, rows))
+
+
+def test_an_export_replaces_the_last_whole_or_not_at_all(spark, small, awkward, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        export.current_export(spark, str(tmp_path))
+    ingest.export_sample_files(spark, small, str(tmp_path))
+    before = export.current_export(spark, str(tmp_path))
+
+    builders.add_rows(tmp_path / "half", "training_samples", builders.graded(3))
+    rows = labelled(spark, str(tmp_path / "half"), "training_samples")
+    failing = rows.withColumn("label", F.raise_error("stopped").cast("double"))
+    with pytest.raises(Exception, match="stopped"):
+        export.export_datasets(spark, {"training": rows, "validation": failing}, str(tmp_path))
+    assert export.current_export(spark, str(tmp_path)) == before
+
+    again = ingest.export_sample_files(spark, awkward, str(tmp_path))
+    assert_matches_sql(again, ingest_sql.GRADED_SAMPLES_BY_DATASET, awkward)
+    files = export.current_export(spark, str(tmp_path))
+    assert jobs.train(spark, *files.values(), str(tmp_path / "model")).fitted_rows > 0
+
+
 def test_every_data_line_is_clean_or_quarantined_after_a_rerun(spark, awkward, small, tmp_path):
     ingest.load_with_quarantine(spark, small, str(tmp_path))
     quarantine = ingest.load_with_quarantine(spark, awkward, str(tmp_path))
