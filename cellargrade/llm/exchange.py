@@ -14,6 +14,7 @@ from cellargrade.llm.words import mix
 
 BLOCKS = "bucket long, block binary"
 RECORDS_PER_BUCKET = 1 << 20
+FEWEST_PER_BUCKET = 1 << 16
 FAN_OUT = 2048
 
 
@@ -32,9 +33,10 @@ class Exchange:
 
     @classmethod
     def sized(cls, spark: SparkSession, record: np.dtype, n_records: int) -> "Exchange":
-        """An exchange whose buckets fit a task's memory, and are enough to fill the cluster."""
+        """An exchange whose buckets fit a task's memory, and fill the cluster if that pays."""
         needed = math.ceil(n_records / RECORDS_PER_BUCKET)
-        return cls(record, max(needed, min(2 * shuffle_partitions(spark), FAN_OUT)))
+        useful = min(2 * shuffle_partitions(spark), FAN_OUT, n_records // FEWEST_PER_BUCKET)
+        return cls(record, max(needed, useful, 1))
 
     def records(self, *fields: np.ndarray) -> np.ndarray:
         records = np.empty(len(fields[0]), self.record)
