@@ -72,10 +72,13 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def with_match(rows: DataFrame, found: DataFrame, key: str = "doc_id") -> tuple[DataFrame, str]:
-    """Join each row's match in ``found`` to it as one struct, and tell that column's name."""
+    """Join each row's match in ``found`` to it as one struct, and tell that column's name.
+
+    Findings grow with the corpus and can be many times their stored size, so none is broadcast.
+    """
     name = temporary_name()
     matches = found.select(key, F.struct(*found.drop(key).columns).alias(name))
-    return rows.join(matches, key, "left"), name
+    return rows.join(matches.hint("merge"), key, "left"), name
 
 
 def text_bytes(docs: DataFrame) -> int:

@@ -113,7 +113,9 @@ class _Search:
             spans = merge_spans(owners, places["start"], places["start"] + reach, len(ids))
             return pa.table({"doc_id": ids, "spans": spans})
 
-        texts = self.texts if self.candidates is None else self.texts.join(self.candidates, "doc_id")
+        texts = self.texts
+        if self.candidates is not None:
+            texts = texts.join(self.candidates.hint("merge"), "doc_id")
         windows = texts.mapInArrow(partial(_windows, by_window, length, key_bits), BLOCKS)
         places = by_window.grouped(windows).applyInArrow(find, BLOCKS)
         return by_doc.grouped(places).applyInArrow(merge, f"doc_id long, spans {SPANS}")
