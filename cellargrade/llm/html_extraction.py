@@ -10,6 +10,7 @@ spread over many tasks.
 """
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +93,9 @@ def _shared_with_nearest(pages: DataFrame) -> DataFrame:
         return pa.array(outlines, _OUTLINE)
 
     @F.arrow_udf("closeness int, own array<int>, other array<int>")
-    def difference(keys: pa.Array, ones: pa.Array, next_keys: pa.Array, others: pa.Array) -> pa.Array:
+    def difference(
+        keys: pa.Array, ones: pa.Array, next_keys: pa.Array, others: pa.Array
+    ) -> pa.Array:
         pairs = zip(keys.to_pylist(), next_keys.to_pylist(), strict=True)
         sides = zip(pairs, _outlines(ones), _outlines(others), strict=True)
         return pa.array([_difference(*side) for side in sides], _DIFFERENCE)
@@ -113,7 +116,7 @@ def _shared_with_nearest(pages: DataFrame) -> DataFrame:
     return both_ways.groupBy("page_id").agg(nearest).select("page_id", "nearest.*")
 
 
-def _each(htmls: pa.Array):
+def _each(htmls: pa.Array) -> Iterator[str | None]:
     return (html for rows in chunks(htmls) for html in htmls[rows].to_pylist())
 
 
@@ -125,11 +128,11 @@ def _outlines(outlines: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _difference(keys: tuple[bytes, bytes], one: tuple, other: tuple) -> tuple:
-    """How close two pages' paths are and which lines of each are shared, or nulls for copies."""
+    """How close two pages' paths are and which lines of each are shared, or else nulls."""
     pairs = common_subsequence(one[0], other[0])
     own, others = [i for i, _ in pairs], [j for _, j in pairs]
-    smaller = min(one[1].sum(), other[1].sum())
-    if one[1][own].sum() >= (1 - MIN_OWN_SHARE) * max(one[1].sum(), other[1].sum()) or not smaller:
+    smaller, larger = sorted([one[1].sum(), other[1].sum()])
+    if not smaller or one[1][own].sum() >= (1 - MIN_OWN_SHARE) * larger:
         return None, None, None
     return len(os.path.commonprefix([key.rpartition(b"\0")[0] for key in keys])), own, others
 

@@ -23,7 +23,13 @@ _BLOCKS = (
     )
 )
 # Elements whose end tag may be left out, under the start tags that end them.
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+}
 _IN_HEAD = frozenset("title base link meta style script noscript template".split())
 
 # Roles, and words in classes and ids, by which sites mark what is not their content.
@@ -38,8 +44,10 @@ _FURNITURE_WORDS = frozenset(
     "disqus".split()
 )
 # A name such as "has-sidebar" describes the layout around the content, not the element.
-_LAYOUT_WORDS = frozenset("has with no without tag category".split())
+_LAYOUT_WORDS = frozenset("has with no without open closed enabled tag category".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# How sure it is that an element is furniture: by its name alone, or by its tag or role.
+_LIKELY, _CERTAIN = 1, 2
 
 
 class Kind(IntEnum):
@@ -61,7 +69,7 @@ class _Scope(NamedTuple):
 
     tag: str = ""
     unshown: bool = False
-    furniture: int = 0  # 1 by the element's name alone, 2 by its tag or role
+    furniture: int = 0
     depth: int = 0
     prose: bool = False
     link: bool = False
@@ -137,28 +145,33 @@ class _LineParser(HTMLParser):
 def _enter(outer: _Scope, tag: str, attrs: dict[str, str | None]) -> _Scope:
     role = attrs.get("role")
     region = 2 if tag == "article" else int(tag == "main" or role == "main")
-    article_header = tag == "header" and outer.depth == 2
-    if role in _FURNITURE_ROLES or (tag in _FURNITURE_TAGS and not article_header):
-        own = 1 if tag == "form" else 2
+    names = set() if tag in ("html", "body", "main") else _furniture_words(attrs)
+    # An article's own header holds its headline, beside a byline and the like.
+    article_header = outer.depth == 2 and (tag == "header" or names == {"header"})
+    if article_header:
+        own = 0
+    elif role in _FURNITURE_ROLES or (tag in _FURNITURE_TAGS and tag != "form"):
+        own = _CERTAIN
     else:
-        own = int(tag not in ("html", "body", "main", "header") and _named_as_furniture(attrs))
+        own = _LIKELY if names or tag == "form" else 0
     # A form or a layout box around the main region does not make furniture of it.
-    inherited = 0 if region == 1 and outer.furniture == 1 else outer.furniture
+    inherited = 0 if region == 1 and outer.furniture == _LIKELY else outer.furniture
     style = (attrs.get("style") or "").replace(" ", "").lower()
     return _Scope(
-        tag,
-        outer.unshown or tag in _UNSHOWN or "hidden" in attrs or "display:none" in style,
-        max(own, inherited),
-        max(outer.depth, region),
-        tag in _HEADINGS if outer.article_header and tag in _BLOCKS else outer.prose or tag in _PROSE,
-        outer.link or tag == "a",
-        outer.article_header or article_header,
+        tag=tag,
+        unshown=outer.unshown or tag in _UNSHOWN or "hidden" in attrs or "display:none" in style,
+        furniture=max(own, inherited),
+        depth=max(outer.depth, region),
+        prose=outer.prose or tag in (_HEADINGS if outer.article_header else _PROSE),
+        link=outer.link or tag == "a",
+        article_header=outer.article_header or (article_header and tag not in _HEADINGS),
     )
 
 
-def _named_as_furniture(attrs: dict[str, str | None]) -> bool:
+def _furniture_words(attrs: dict[str, str | None]) -> set[str]:
+    found = set()
     for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS:
-            return True
-    return False
+        if not words & _LAYOUT_WORDS:
+            found |= words & _FURNITURE_WORDS
+    return found

@@ -27,6 +27,9 @@ MARKED = {
     '<footer>tags</footer><div id="userComments"><article><p>first!</article></div></article>': (
         "Title\none\ntwo"
     ),
+    '<article class="comments-open"><div class="post-header"><h2>Title</h2>today</div>text': (
+        "Title\ntext"
+    ),
     "<div>" * 20_000 + "deep": "deep",
     "<article>" + "<p>line" * 30_000: "\n".join(["line"] * 30_000),
 }
@@ -46,13 +49,14 @@ def templated(section, *paragraphs):
 def test_the_alignment_is_a_longest_common_subsequence(one, other):
     table = np.zeros((len(one) + 1, len(other) + 1), int)
     for i, j in np.ndindex(len(one), len(other)):
-        table[i + 1, j + 1] = max(table[i, j] + (one[i] == other[j]), table[i, j + 1], table[i + 1, j])
+        matched = table[i, j] + (one[i] == other[j])
+        table[i + 1, j + 1] = max(matched, table[i, j + 1], table[i + 1, j])
     pairs = common_subsequence(np.array(one), np.array(other))
     assert len(pairs) == table[-1, -1] and all(one[i] == other[j] for i, j in pairs)
     assert all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:], strict=False))
 
 
-@given(st.lists(st.sampled_from([*"<>/![]-&#;?\"'= x9\x00", "<p", "<script>", "CDATA", "&#xD800;"])))
+@given(st.lists(st.sampled_from([*"<>/![]-&#;?\"'= x9\0", "<p", "<script>", "CDATA", "&#xD800;"])))
 def test_any_text_parses(pieces):
     assert all(line.text.encode() for line in page_lines("".join(pieces)))
 
@@ -67,9 +71,7 @@ def test_a_page_without_partner_is_judged_by_its_markup(spark):
 @pytest.mark.parametrize("use_markup", [True, False])
 def test_an_unmarked_template_goes_by_differencing_with_the_nearest_page(spark, use_markup):
     articles = {n: [corpus.prose(n, 30), corpus.prose(-n, 20)] for n in range(1, 400)}
-    rows = [
-        (n, f"http://Big.test/{n % 7}/{n}?q=1", templated(n % 7, *own)) for n, own in articles.items()
-    ]
+    rows = [(n, f"http://A.test/{n % 7}/{n}?q", templated(n % 7, *articles[n])) for n in articles]
     rows.append((0, "http://other.test/1/1", templated(1, "Alone")))
     found = corpus.by_id(extract_main_text(pages(spark, rows), use_markup), "page_id")
     assert found.pop(0).text == "Welcome to the site\nSection 1\nAlone\nAll rights reserved"
