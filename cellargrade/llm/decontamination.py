@@ -126,7 +126,9 @@ class WindowIndex:
         }
 
 
-def _scan(load_index: Callable[[], WindowIndex], earlier_spans: Column, earlier_ids: Column) -> Column:
+def _scan(
+    load_index: Callable[[], WindowIndex], earlier_spans: Column, earlier_ids: Column
+) -> Column:
     @F.arrow_udf(_HITS)
     def scan(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         index = load_index()
@@ -137,7 +139,7 @@ def _scan(load_index: Callable[[], WindowIndex], earlier_spans: Column, earlier_
     return scan("text", earlier_spans, earlier_ids)
 
 
-def _hits(index: WindowIndex, texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> pa.StructArray:
+def _hits(index: WindowIndex, texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> pa.Array:
     """The hits of some texts, merged with the ``spans`` and ``item_ids`` that they had before."""
     words = Words(texts, ALPHANUMERIC, fold_case=True)
     word_hashes = words.hashes()

@@ -110,7 +110,8 @@ def _digests(texts: pa.Array) -> list[bytes]:
         chain_ends.append(chain_ends[-1] - (-len(distinct) // FEATURES_PER_FILTER))
     shifts = np.arange(BITS_PER_FEATURE, dtype=np.uint64) * (FILTER_BITS.bit_length() - 1)
     bits = np.zeros((chain_ends[-1], FILTER_BITS), bool)
-    bits[np.concatenate(filters), (np.array(hashes, np.uint64) >> shifts[:, None]) % FILTER_BITS] = 1
+    places = (np.array(hashes, np.uint64) >> shifts[:, None]) % FILTER_BITS
+    bits[np.concatenate(filters), places] = True
     packed = np.packbits(bits, axis=1)
     return [packed[a:b].tobytes() for a, b in zip(chain_ends, chain_ends[1:], strict=False)]
 

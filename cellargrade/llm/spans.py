@@ -13,7 +13,7 @@ SPANS = "array<struct<start: int, end: int>>"
 def merge_spans(
     owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_texts: int
 ) -> pa.ListArray:
-    """For each of ``n_texts`` texts, its spans in order, with those that overlap or touch merged."""
+    """For each of ``n_texts`` texts, its spans in order, merged where they overlap or touch."""
     base = owners.astype(np.int64) << 32
     starts, ends = np.sort(base + starts), np.sort(base + ends)
     gaps = starts[1:] > ends[:-1]

@@ -40,7 +40,8 @@ def test_chunks_hold_every_row_once(texts, size):
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 30), st.integers(1, 6)), max_size=12))
 def test_merged_spans_cover_the_same_positions_and_never_touch(given_spans):
     owners, starts, sizes = np.array(given_spans, np.int64).reshape(-1, 3).T
-    for owner, merged in enumerate(spans.merge_spans(owners, starts, starts + sizes, 3).to_pylist()):
+    per_text = spans.merge_spans(owners, starts, starts + sizes, 3).to_pylist()
+    for owner, merged in enumerate(per_text):
         expected = {p for o, a, n in given_spans if o == owner for p in range(a, a + n)}
         assert [p for span in merged for p in range(*span.values())] == sorted(expected)
         assert all(a["end"] < b["start"] for a, b in zip(merged, merged[1:], strict=False))
@@ -58,8 +59,9 @@ def test_an_exchange_groups_equal_keys_in_one_shuffle_or_several(spark, fan_out)
             yield packed
 
     def total(blocks):
-        records = pa.table({name: exchange.unpack(blocks)[name].copy() for name in ("key", "value")})
-        return records.group_by("key").aggregate([("value", "sum")])
+        records = exchange.unpack(blocks)
+        table = pa.table({name: records[name].copy() for name in ("key", "value")})
+        return table.group_by("key").aggregate([("value", "sum")])
 
     groups = exchange.grouped(spark.range(5000, numPartitions=3).mapInArrow(pack, BLOCKS))
     found = groups.applyInArrow(total, "key long, value_sum long").collect()

@@ -62,8 +62,9 @@ def test_links_and_components_are_those_of_all_pairs(spark, texts, n, threshold,
         (doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sorted(sets)
     ]
     assert dict(join.members.select("doc_id", "representative").collect()) == first
-    between_firsts = [(a, b, float(s)) for (a, b), s in links.items() if (first[a], first[b]) == (a, b)]
-    assert sorted(join.pairs().collect()) == between_firsts
+    assert sorted(join.pairs().collect()) == [
+        (a, b, float(score)) for (a, b), score in links.items() if (first[a], first[b]) == (a, b)
+    ]
 
 
 @given(st.sets(st.integers(0, 300), min_size=1), st.sets(st.integers(0, 300), min_size=1))

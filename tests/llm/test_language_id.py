@@ -1,5 +1,3 @@
-import random
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,14 +5,7 @@ from cellargrade.llm import queries
 from cellargrade.llm.language_id import fit_dictionaries, identify_languages
 from cellargrade.llm.tables import read_table
 from tests.llm import corpus
-
-# Syllables of three languages that are made up for the test.
-SYLLABLES = {"aa": "ka lo mi tu ren sa", "bb": "zhe ür ost py vä gh", "cc": "qu ix ed wo yb cef"}
-
-
-def speak(lang, seed, n_words=150):
-    draw, syllables = random.Random(f"{lang}{seed}"), SYLLABLES[lang].split()
-    return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(n_words))
+from tests.llm.corpus import SYLLABLES, speak
 
 
 def labelled(spark, rows):

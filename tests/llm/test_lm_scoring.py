@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ def test_losses_are_those_of_plain_models_whatever_is_broadcast(spark, broadcast
     docs = corpus.documents(spark, texts)
     models = fit_models(docs, F.when(F.col("doc_id") < len(target), True))
     scored = texts | {-1: "w1 unseen w2 " * 200_000}
-    found = corpus.by_id(score_documents(corpus.documents(spark, scored), models, broadcast_bigrams))
+    found = score_documents(corpus.documents(spark, scored), models, broadcast_bigrams)
+    found = corpus.by_id(found)
 
     in_target = Counter(word for text in target for word in words_of(text))
     vocabulary = {word for word, count in in_target.items() if count > 1}
@@ -57,7 +59,7 @@ def test_losses_are_those_of_plain_models_whatever_is_broadcast(spark, broadcast
     for doc_id, text in scored.items():
         row, pairs = found[doc_id], bigrams_of(text, vocabulary)
         if pairs:
-            losses = [-sum(math.log2(model(*pair)) for pair in pairs) / len(pairs) for model in plain]
+            losses = [-fmean(math.log2(model(*pair)) for pair in pairs) for model in plain]
             assert row[1:] == pytest.approx((len(pairs), *losses, losses[0] - losses[1]), abs=1e-7)
         else:
             assert row[1:] == (0, None, None, None)

@@ -19,7 +19,7 @@ from cellargrade.llm.jaccard_join import JaccardJoin
 from cellargrade.llm.tables import SCHEMAS
 from tests.llm import corpus
 
-PASSAGE = "\n".join(corpus.prose(n, 12) for n in range(4))
+PASSAGE = "\n".join(corpus.speak("aa", n, 12) for n in range(4))
 ROWS = [
     *((n, text, "en", None, None) for n, text in enumerate(corpus.ODD_TEXTS)),
     (20, PASSAGE, None, "a", 1),
