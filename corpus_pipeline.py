@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated three-line windows, update ``n_chars``, and drop documents that lose all lines."""
+    """Cut repeated three-line windows, update ``n_chars``, and drop documents left empty."""
     row = temporary_name()
     wrapped = one_per_id(docs).select(F.struct("*").alias(row), "doc_id", "text")
     cut = line_dedup.remove_repeated_lines(wrapped).where("n_removed = 0 OR n_removed < n_lines")
