@@ -83,7 +83,7 @@ def train(
     Incomplete rows are dropped. If either input is then empty, the job fails before fitting and
     saves nothing. Complete rows that a fit or a prediction cannot take are counted but left out.
     The model is saved as an MLlib pipeline if ``as_pipeline`` is set or the folder holds one.
-    Labels up to 1 give a binomial model, with one weight per feature, unless ``multinomial`` is set.
+    Labels up to 1 give a binomial model, unless ``multinomial`` is set.
 
     MLlib does the fit. With ``newton``, the same objective is minimised in about a quarter of the
     passes, but the model differs slightly from MLlib's and cannot be saved as a pipeline.
