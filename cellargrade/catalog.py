@@ -1,6 +1,7 @@
 """The jobs that can be run by name over a folder of tables."""
 
 from cellargrade.plans import (
+    audits,
     evaluation,
     experiments,
     ingest,
@@ -66,6 +67,9 @@ JOBS = {
         evaluation.compare_saved_models,
         evaluation.f1_bootstrap_interval,
         evaluation.permutation_importance,
+        audits.f1_without_repeats,
+        audits.taster_agreement,
+        audits.retest_stability,
         monitoring.feature_quantiles_approx,
         monitoring.feature_drift,
         monitoring.late_label_f1,
