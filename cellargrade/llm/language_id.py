@@ -1,7 +1,8 @@
 """Tells a text's language by which language's sample text helps most to compress it.
 
 Each language has a zstandard dictionary of raw sample text. A text is compressed once with each,
-and the smallest result wins. Nothing is shuffled but the sample.
+and the smallest result wins. Nothing is shuffled but the sample. A task holds a few megabytes per
+language.
 """
 
 from collections.abc import Iterator, Mapping
@@ -22,7 +23,9 @@ MIN_MARGIN = 0.02
 _PIECE_BYTES = 4096
 # Added to a short text, which would otherwise be stored as it is under every dictionary.
 _PADDING = b" " * 64
-_LEVEL = 5
+# A shorter match costs more than the letters that it stands for.
+_MIN_MATCH = 5
+_LEVEL = 7
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
@@ -120,7 +123,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         _LEVEL,
         source_size=_PIECE_BYTES,
         dict_size=len(content),
-        min_match=4,
+        min_match=_MIN_MATCH,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )
