@@ -13,19 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellargrade.llm.rows import (
-    broadcast,
-    stored,
-    temporary_name,
-    text_bytes,
-    with_fields,
-    with_match,
-)
+from cellargrade.llm.rows import broadcast, stored, temporary_name, with_fields, with_match
 from cellargrade.llm.spans import SPANS, cut_words, flat_spans, merge_spans
 from cellargrade.llm.words import ALPHANUMERIC, Words, chunks, window_hashes
 
 WINDOW_WORDS = 10
-# The most benchmark text in one broadcast, on average. Its index is about ten times as large.
+# The most benchmark text in one broadcast, besides its longest item. The index is ten times that.
 BROADCAST_BYTES = 8 << 20
 
 _HITS = f"n_words long, n_hit long, hits {SPANS}, item_ids array<string>"
@@ -49,12 +42,11 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
-    n_parts = max(1, math.ceil(text_bytes(items) / broadcast_bytes))
-    part_of_item = F.pmod(F.xxhash64("item_id", "text"), n_parts)
+    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
+    n_parts = _count_parts(items, broadcast_bytes)
 
     def scan(part: int, spans: Column, item_ids: Column) -> Column:
-        index = WindowIndex(items.where(part_of_item == part).toArrow(), window_words)
+        index = WindowIndex(items.where(_part_of_item(n_parts) == part).toArrow(), window_words)
         return _scan(broadcast(docs.sparkSession, index), spans, item_ids)
 
     spans, item_ids = F.lit(None).cast(SPANS), F.lit(None).cast("array<string>")
@@ -89,6 +81,21 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     return found.withColumn("text", cut_words(F.col("text"), F.col("hits"), ALPHANUMERIC).text)
 
 
+def _part_of_item(n_parts: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+
+
+def _count_parts(items: DataFrame, broadcast_bytes: int) -> int:
+    """A number of parts of which none is measured to be too large."""
+    size, n_parts = F.octet_length(F.concat_ws(" ", "item_id", "text")), 1
+    while True:
+        parts = items.groupBy(_part_of_item(n_parts)).agg((F.sum(size) - F.max(size)).alias("size"))
+        largest = parts.select(F.max("size")).first()[0] or 0
+        if largest <= broadcast_bytes:
+            return n_parts
+        n_parts = math.ceil(n_parts * largest / broadcast_bytes)
+
+
 class WindowIndex:
     """The windows of some items, sorted by hash, and a table of bits to rule most others out."""
 

@@ -58,7 +58,7 @@ def inputs(spark):
     return corpus.documents(spark, TEXTS), spark.createDataFrame(ITEMS, "item_id long, text string")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 150])
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 70])
 def test_hits_and_cuts_are_those_of_brute_force_in_one_part_or_many(inputs, broadcast_bytes):
     found = decontamination.cut_contamination(*inputs, broadcast_bytes=broadcast_bytes)
     found = corpus.by_id(found)
