@@ -7,7 +7,7 @@ step is a minimum per node and a join, so no task ever holds a node's neighbours
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellargrade.llm.rows import stored
+from cellargrade.llm.rows import stored, with_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = stored(edges.where("high > low").distinct())
     while not _only_stars(edges):
-        edges = _small_star(_large_star(edges))
+        edges = stored(_small_star(_large_star(edges)))
     return edges.toDF("doc_id", "component_id")
 
 
@@ -30,18 +30,18 @@ def _only_stars(edges: DataFrame) -> bool:
     return degrees.where("upper = 1 AND n > 1").select(F.count("*")).first()[0] == 0
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return stored(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest")))
+def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
+    return edges.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("smallest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to its smallest neighbour, if that is smaller than it."""
-    joined = edges.join(_smallest_neighbours(edges), F.col("low") == F.col("node"), "left")
-    return stored(joined.select("high", F.coalesce("smallest", "low").alias("low")).distinct())
+    joined = with_totals(edges, _smallest_neighbours(edges, "low"), "low", "left")
+    return joined.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges), F.col("high") == F.col("node"))
+    joined = with_totals(edges, _smallest_neighbours(edges, "high"), "high")
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return stored(joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct())
+    return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellargrade.llm.components import connected_components
-from cellargrade.llm.rows import broadcast, most_frequent, one_per_id, stored
+from cellargrade.llm.rows import broadcast, most_frequent, one_per_id, stored, with_totals
 from cellargrade.llm.shingles import Similarity, candidates_in_tile, parity_bitmap, similar_in_tile
 from cellargrade.llm.words import chunked, mix
 
@@ -77,21 +77,22 @@ class JaccardJoin:
         profiles = stored(_profiles(self._texts, self._rule))
         self._bitmaps = profiles.select("doc_id", "n_shingles", "bitmap")
         firsts = profiles.groupBy("digest").agg(F.min("doc_id").alias("first"))
-        with_first = profiles.join(stored(firsts), "digest")
+        with_first = with_totals(profiles, firsts, "digest")
         representative = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
         self.members = stored(
             with_first.select("doc_id", "n_shingles", representative.alias("representative"))
         )
         distinct = self.members.where("doc_id = representative").select("doc_id")
-        self._seats = self._seat(profiles.join(distinct, "doc_id", "left_semi"))
+        self._seats = self._seat(profiles.join(distinct.hint("merge"), "doc_id", "left_semi"))
 
     def pairs(self) -> DataFrame:
-        """Every link between representatives: ``doc_id``, a greater ``other_id`` and ``jaccard``."""
+        """All links between representatives: ``doc_id``, greater ``other_id``, ``jaccard``."""
         rule = self._rule
 
         def compare(tile: pa.Table) -> pa.Table:
             ids = tile["doc_id"].to_numpy()
-            links = [(*sorted(ids[pair]), value) for *pair, value in similar_in_tile(rule, tile, ids)]
+            found = similar_in_tile(rule, tile, ids)
+            links = [(*sorted(ids[pair]), jaccard) for *pair, jaccard in found]
             return pa.Table.from_struct_array(pa.array(links, _LINK))
 
         tiles = self._crossed(self._seats.withColumn("label", F.col("doc_id")), F.col("home"))
@@ -121,11 +122,13 @@ class JaccardJoin:
         large = seats.where("columns > 1")
         if not large.isEmpty():
             label = F.coalesce("component_id", "doc_id")
-            large = stored(large.join(found, "doc_id", "left").withColumn("label", label))
+            large = large.join(found, "doc_id", "left").withColumn("label", label)
             sizes = large.groupBy(*_GROUP, "label").count()
             main = sizes.groupBy(*_GROUP).agg(F.max(F.struct("count", "label")).label.alias("main"))
-            tiles = self._crossed(large.join(stored(main), _GROUP), F.expr("label != main"))
-            found = connected_components(self._spanning_links(tiles).union(found))
+            large, is_stray = stored(with_totals(large, main, _GROUP)), F.expr("label != main")
+            if not large.where(is_stray).isEmpty():
+                links = self._spanning_links(self._crossed(large, is_stray))
+                found = connected_components(links.union(found))
 
         joined = self.members.join(found.toDF("representative", "root"), "representative", "left")
         component = F.coalesce("root", "representative").alias("component_id")
@@ -138,23 +141,19 @@ class JaccardJoin:
         """
         prefixes = profiles.select("doc_id", "n_shingles", "band", F.explode("prefix").alias("key"))
         ends = prefixes.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-        leaders = stored(ends.where("n > 1").drop("n"))
-        neighbours = prefixes.join(leaders, "key").drop("key").distinct()
-        seats = stored(
-            neighbours.selectExpr(
-                "leader",
-                "doc_id",
-                f"n_shingles + {_SHINGLES_PER_ROW} AS weight",
-                "stack(2, band, true, band + 1, false) AS (band, home)",
-            )
+        neighbours = with_totals(prefixes, ends.where("n > 1"), "key").drop("key", "n").distinct()
+        seats = stored(neighbours).selectExpr(
+            "leader",
+            "doc_id",
+            f"n_shingles + {_SHINGLES_PER_ROW} AS weight",
+            "stack(2, band, true, band + 1, false) AS (band, home)",
         )
         groups = seats.groupBy(*_GROUP).agg(
             F.count("*").alias("n"),
             F.min(F.when(F.col("home"), F.col("doc_id"))).alias("anchor"),
             self._block_count().alias("columns"),
         )
-        groups = stored(groups.where("n > 1 AND anchor IS NOT NULL").drop("n"))
-        return stored(seats.join(groups, _GROUP))
+        return stored(with_totals(seats, groups.where("n > 1 AND anchor IS NOT NULL"), _GROUP))
 
     def _block_count(self) -> Column:
         n = F.count("*")
@@ -164,15 +163,16 @@ class JaccardJoin:
     def _crossed(self, seats: DataFrame, is_probe: Column) -> DataFrame:
         """Tiles in which each block of a group's probes meets each block of the whole group."""
         rows = seats.where(is_probe).groupBy(*_GROUP).agg(self._block_count().alias("rows"))
-        seats = stored(seats.join(stored(rows), _GROUP))
+        seats = with_totals(seats, rows, _GROUP)
 
         def side(members: DataFrame, row: Column, column: Column, probe: bool) -> DataFrame:
             place = [row.alias("row"), column.alias("column")]
             roles = [F.lit(probe).alias("probe"), F.lit(not probe).alias("target")]
             return members.select(*_GROUP, *place, "doc_id", "label", *roles)
 
-        probes = side(seats.where(is_probe), _block("rows"), F.explode(_all_blocks("columns")), True)
-        return probes.union(side(seats, F.explode(_all_blocks("rows")), _block("columns"), False))
+        each_row, each_column = F.explode(_all_blocks("rows")), F.explode(_all_blocks("columns"))
+        probes = side(seats.where(is_probe), _block("rows"), each_column, probe=True)
+        return probes.union(side(seats, each_row, _block("columns"), probe=False))
 
     def _screened(self, tiles: DataFrame) -> GroupedData:
         """Tiles cut into the parts that their bitmaps connect, with texts. Equal parts come once.
@@ -195,7 +195,7 @@ class JaccardJoin:
 
         place = [*_GROUP, "row", "column"]
         signed = tiles.hint("merge").join(self._bitmaps, "doc_id")
-        parts = stored(signed.groupBy(*place).applyInArrow(screen, _SCREENED).distinct())
+        parts = signed.groupBy(*place).applyInArrow(screen, _SCREENED).distinct()
         return parts.hint("merge").join(self._texts, "doc_id").groupBy("tile")
 
     def _spanning_links(self, tiles: DataFrame) -> DataFrame:
@@ -213,7 +213,9 @@ class JaccardJoin:
         return self._screened(tiles).applyInArrow(connect, "high long, low long")
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def keep_one_per_group(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their group of near copies, unchanged."""
     docs = one_per_id(docs)
     groups = JaccardJoin(docs, shingle_words, threshold).components()
@@ -234,7 +236,7 @@ def _profiles(texts: DataFrame, rule: Similarity) -> DataFrame:
     repeats = texts.select("text").mapInArrow(partial(_repeats, rule), "shingle long, n long")
     counts = stored(repeats.groupBy("shingle").agg(F.sum("n").alias("n")))
     common = most_frequent(counts, "n", _COMMON_SHINGLES)
-    load_common = broadcast(texts.sparkSession, (common["shingle"].to_numpy(), common["n"].to_numpy()))
+    load_common = broadcast(texts.sparkSession, [column.to_numpy() for column in common.columns])
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, counts = load_common()
@@ -242,10 +244,11 @@ def _profiles(texts: DataFrame, rule: Similarity) -> DataFrame:
         for chunk in chunked(batches):
             sets = [own.view(np.int64) for own in rule.sets(chunk["text"])]
             sizes = [len(own) for own in sets]
-            frequencies = counts[index.get_indexer(np.concatenate(sets))]
+            rows = index.get_indexer(np.concatenate(sets))
+            frequencies = np.split(counts[rows], np.cumsum(sizes))
             prefixes = [
                 own[np.argsort(frequency, kind="stable")[: rule.prefix_length(len(own))]]
-                for own, frequency in zip(sets, np.split(frequencies, np.cumsum(sizes)), strict=False)
+                for own, frequency in zip(sets, frequencies, strict=False)
             ]
             digests = [xxhash.xxh3_128_digest(own.tobytes()) for own in sets]
             bands, bitmaps = list(map(rule.band, sizes)), list(map(parity_bitmap, sets))
@@ -258,5 +261,6 @@ def _profiles(texts: DataFrame, rule: Similarity) -> DataFrame:
 def _repeats(rule: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles that several documents of a chunk have, as every common one somewhere does."""
     for chunk in chunked(batches):
-        shingles, counts = np.unique(np.concatenate([*rule.sets(chunk["text"])]), return_counts=True)
-        yield pa.record_batch({"shingle": shingles[counts > 1].view(np.int64), "n": counts[counts > 1]})
+        every = np.concatenate(list(rule.sets(chunk["text"]))).view(np.int64)
+        shingles, counts = np.unique(every, return_counts=True)
+        yield pa.record_batch({"shingle": shingles[counts > 1], "n": counts[counts > 1]})

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from cellargrade.workspace import job_folder, preferred_settings
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers hold a batch several times over, and keep that memory afterwards.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _RANGES_PER_PARTITION = 16
 
 T = TypeVar("T")
@@ -22,16 +26,26 @@ T = TypeVar("T")
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a new table in the shared folder, and continue from that table.
 
-    The table outlives any executor, so the shuffle files behind it are freed at once. It also puts
-    a plain scan under a later join: the shape in which Spark splits skewed partitions.
+    The table outlives any executor, so the shuffle files behind it are freed at once.
     """
     spark = rows.sparkSession
     path = job_folder(spark, "llm")
-    with preferred_settings(spark, _FREE_SHUFFLE_FILES):
-        rows.write.option("compression", "zstd").parquet(path)
+    with preferred_settings(spark, _WHILE_STORING):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_totals(
+    rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate by ``key`` to rows in which one key may be very common.
+
+    Spark splits a skewed partition only if both sides come straight from the join's own shuffle.
+    So the aggregate's partitioning is given up first.
+    """
+    return rows.join(totals.hint("rebalance"), key, how)
+
+
 def broadcast(spark: SparkSession, value: T) -> Callable[[], T]:
     """Send a value of bounded size to each executor once, with its class. Tasks call the result."""
     pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
