@@ -120,10 +120,11 @@ def with_next(rows: DataFrame, key: str) -> DataFrame:
     Keys are distinct longs or binaries. Randomly chosen keys cut the order into ranges, and each
     range also gets the row that follows it, so one shuffle does it and no task sees all rows.
     """
-    keys = rows.select(key)
-    n_ranges = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    chosen = keys.orderBy(F.xxhash64(key)).limit(n_ranges).union(keys.select(F.min(key))).dropna()
-    cuts = rows.sparkSession.sparkContext.broadcast(sorted({row[0] for row in chosen.collect()}))
+    spark, keys = rows.sparkSession, rows.select(key)
+    n_rows, smallest = keys.select(F.count("*"), F.min(key)).first()
+    rows_per_range = n_rows // (_RANGES_PER_PARTITION * shuffle_partitions(spark)) + 1
+    chosen = keys.where(F.pmod(F.xxhash64(key), F.lit(rows_per_range)) == 0).collect()
+    cuts = spark.sparkContext.broadcast(sorted({smallest, *(row[0] for row in chosen)}))
 
     @F.arrow_udf("array<struct<range: int, borrowed: boolean>>")
     def places(values: pa.Array) -> pa.Array:
