@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellargrade.frames import small_table
 from cellargrade.llm import (
     decontamination,
     html_extraction,
@@ -115,8 +114,10 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which site rule or pattern."""
-    sites = small_table(spark, SITE_RULES, "host string, path string, verdict string")
-    patterns = small_table(spark, zip(URL_PATTERNS), "pattern string")
+    one_row = spark.range(1, numPartitions=1)
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in SITE_RULES))
+    sites = one_row.select(F.inline(listed).alias("host", "path", "verdict"))
+    patterns = one_row.select(F.explode(F.lit(URL_PATTERNS)).alias("pattern"))
     rules = url_filter.site_rules(sites).union(url_filter.pattern_rules(patterns))
     judged = url_filter.judge_urls(read_table(spark, tables_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")

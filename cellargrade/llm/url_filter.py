@@ -8,9 +8,11 @@ run. The cost of a URL therefore hardly grows with the number of rules.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellargrade import frames
 from cellargrade.llm import urls
-from cellargrade.llm.rows import one_per_id, stored
+from cellargrade.llm.rows import one_per_id, stored, with_totals
+
+# A larger index is joined by a shuffle, in which Spark splits the partitions of common tokens.
+BROADCAST_BYTES = 32 << 20
 
 # The token that every URL has. It files the rules in which no token is certain to be whole.
 _ANY = ""
@@ -42,7 +44,7 @@ def pattern_rules(rules: DataFrame) -> DataFrame:
     A pattern blocks the URLs that contain it, whatever the case of A to Z. ``*`` is any text and
     ``^`` is a separator or the end. ``|`` ties a pattern to the start or the end of the URL, and
     ``||`` to the start of a label of the host. A leading ``@@`` makes an exception, which beats
-    every blocking pattern. Null and empty patterns, and comments that start with ``!``, fit nothing.
+    every blocking pattern. Null and empty patterns fit nothing, nor do comments after a ``!``.
     """
     parts = r"(?s)^(@@)?(\|{0,2})(.*?)(\|?)\z"
     pattern = urls.lower_ascii(F.col("pattern"))
@@ -101,18 +103,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _index(rules: DataFrame, by_token: DataFrame) -> DataFrame:
     """Each rule under its rarest token: by the URLs that have it, and then by the rules."""
-    options = stored(
-        rules.withColumn("allows", F.coalesce("allows", F.lit(False)))
-        .select(*_RANK, "regex", F.explode(F.array_union("tokens", F.array(F.lit(_ANY)))))
-        .withColumnRenamed("col", "token")
-    )
-    in_rules = stored(options.groupBy("token").agg(F.count("*").alias("n_rules")))
-    wanted = frames.with_lookup(by_token.select("token"), in_rules.select("token"), "token")
-    in_urls = wanted.groupBy("token").agg(F.count("*").alias("n_urls"))
-    usage = stored(in_rules.join(in_urls, "token", "left").fillna(0))
-    rarity = F.struct(F.col("token") == _ANY, "n_urls", "n_rules", "token")
-    filed = options.join(usage, "token").groupBy(*_RANK, "regex").agg(F.min(rarity).token.alias("token"))
-    return frames.as_lookup(filed)[0]
+    tokens = F.explode(F.array_union("tokens", F.array(F.lit(_ANY)))).alias("token")
+    options = stored(rules.fillna({"allows": False}).select(*_RANK, "regex", tokens))
+    in_rules = options.groupBy("token").agg(F.count("*").alias("n_rules"))
+    in_urls = by_token.groupBy("token").agg(F.count("*").alias("n_urls"))
+    usage = in_rules.join(in_urls, "token", "left").fillna(0)
+    rarest = F.min(F.struct(F.col("token") == _ANY, "n_urls", "n_rules", "token")).token
+    filed = with_totals(options, usage, "token").groupBy(*_RANK, "regex").agg(rarest.alias("token"))
+    filed = stored(filed)
+    size = filed.select(F.sum(F.octet_length(F.concat("rule", "regex", "token")) + 64)).first()[0]
+    return F.broadcast(filed) if (size or 0) <= BROADCAST_BYTES else filed.hint("merge")
 
 
 def _quoted(literal: Column) -> Column:

@@ -3,8 +3,7 @@ import re
 
 import pytest
 
-from cellargrade import frames
-from cellargrade.llm import queries
+from cellargrade.llm import queries, url_filter
 from cellargrade.llm.url_filter import judge_urls, pattern_rules, site_rules
 from tests.llm import corpus
 
@@ -42,7 +41,7 @@ def plain_pattern(pattern):
 
 def plain_verdict(url):
     """Every rule tried on the URL."""
-    _, found, rest = (url or "").partition("://")
+    _, _, rest = (url or "").partition("://")
     host, slash, path = re.split("[?#]", rest)[0].partition("/")
     host, path = corpus.lower_ascii(host), slash + path
     sites = [(corpus.lower_ascii(h), p or "", verdict) for h, p, verdict in SITES if h]
@@ -54,7 +53,8 @@ def plain_verdict(url):
     if fitting:
         return host, path, max(fitting)[2], None, max(fitting)[3]
     usable = [p for p in PATTERNS if p and p.strip("|") and not p.startswith("!")]
-    fitting = [(p[:2] == "@@", p) for p in usable if plain_pattern(p).search(corpus.lower_ascii(url))]
+    lowered = corpus.lower_ascii(url)
+    fitting = [(p[:2] == "@@", p) for p in usable if plain_pattern(p).search(lowered)]
     allows, pattern = max(fitting, default=(True, None))
     return host, path, None, pattern, "allow" if allows else "block"
 
@@ -66,16 +66,16 @@ def rules(spark):
     return site_rules(sites).union(pattern_rules(patterns))
 
 
-@pytest.mark.parametrize("broadcast_rows", [1000, 2])
-def test_the_index_loses_no_rule(spark, rules, broadcast_rows, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_the_index_loses_no_rule(spark, rules, broadcast_bytes, monkeypatch):
+    monkeypatch.setattr(url_filter, "BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(1)
     parts = [
         ["http://", "HTTPS://", "ftp://"],
         ["", "www.", "ads.", "bads.", "x.ADS.", "notexample."],
         ["example.net", "example.com", "example.org", "a.test", "c.test", "a.b"],
-        ["", "/", "/en/", "/EN/", "/de/1", "/fr/", "/fr", "/Docs", "/doc", "/banner/a/b.gif", "/ok"],
-        ["", "?ref=1", "#track", "/backtrack/", "/tracks", "/pixel", "?/en/"],
+        ["", "/", "/en/", "/EN/", "/de/1", "/fr/", "/fr", "/Docs", "/doc", "/banner/a/b.gif"],
+        ["", "?ref=1", "#track", "/backtrack/", "/tracks", "/pixel", "?/en/", "/ok"],
     ]
     urls = URLS + ["".join(map(draw.choice, parts)) for _ in range(1500)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
