@@ -1,7 +1,7 @@
 """Grouping very many small records, such as one per word, by shuffling them in blocks."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +17,8 @@ RECORDS_PER_BUCKET = 1 << 20
 FEWEST_PER_BUCKET = 1 << 16
 FAN_OUT = 2048
 
+Combiner = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Exchange:
@@ -29,14 +31,14 @@ class Exchange:
 
     record: np.dtype
     buckets: int
-    fan_out: int = FAN_OUT
+    fan_out: int
 
     @classmethod
     def sized(cls, spark: SparkSession, record: np.dtype, n_records: int) -> "Exchange":
         """An exchange whose buckets fit a task's memory, and fill the cluster if that pays."""
         needed = math.ceil(n_records / RECORDS_PER_BUCKET)
         useful = min(2 * shuffle_partitions(spark), FAN_OUT, n_records // FEWEST_PER_BUCKET)
-        return cls(record, max(needed, useful, 1))
+        return cls(record, max(needed, useful, 1), FAN_OUT)
 
     def records(self, *fields: np.ndarray) -> np.ndarray:
         records = np.empty(len(fields[0]), self.record)
@@ -57,17 +59,22 @@ class Exchange:
 
     def unpack(self, blocks: pa.Table | pa.RecordBatch) -> np.ndarray:
         width = self.record.itemsize
-        planes = [np.frombuffer(b, np.uint8).reshape(width, -1) for b in blocks["block"].to_pylist()]
+        raw = blocks["block"].to_pylist()
+        planes = [np.frombuffer(block, np.uint8).reshape(width, -1) for block in raw]
         as_bytes = np.empty((sum(plane.shape[1] for plane in planes), width), np.uint8)
         if planes:
             np.concatenate([plane.T for plane in planes], out=as_bytes)
         return as_bytes.reshape(-1).view(self.record)
 
-    def grouped(self, blocks: DataFrame) -> GroupedData:
-        """Packed blocks, with one group per bucket."""
+    def grouped(self, blocks: DataFrame, combine: Combiner = np.asarray) -> GroupedData:
+        """Packed blocks, with one group per bucket.
+
+        Between shuffles, ``combine`` may reduce a batch's records of equal key. Blocks are sorted
+        there, so that a repeated task sees the same batches.
+        """
         for stride in self._strides()[1:]:
-            spread = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket")
-            blocks = spread.mapInArrow(partial(self._repack, stride), BLOCKS)
+            spread = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket", "block")
+            blocks = spread.mapInArrow(partial(self._repack, stride, combine), BLOCKS)
         return blocks.groupBy("bucket")
 
     def _strides(self) -> list[int]:
@@ -76,6 +83,8 @@ class Exchange:
             strides.insert(0, strides[0] * self.fan_out)
         return strides
 
-    def _repack(self, stride: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _repack(
+        self, stride: int, combine: Combiner, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield self.pack(self.unpack(batch), stride)
+            yield self.pack(combine(self.unpack(batch)), stride)

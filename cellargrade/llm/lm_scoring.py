@@ -31,6 +31,7 @@ BROADCAST_BIGRAMS = 1 << 19
 # The tokens that are no words. One boundary token ends each text and is the context of its start.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 _BYTES_PER_WORD = 5
+_SLICES_PER_BUCKET = 8
 _MODELS = ("target", "background")
 _COUNTED = np.dtype([("bigram", "<i8"), ("target", "<i8"), ("background", "<i8")])
 _USED = np.dtype([("bigram", "<i8"), ("doc_id", "<i8")])
@@ -40,20 +41,22 @@ _UNITS_PER_BIT = 1 << 24
 
 
 class Smoothing:
-    """What the models need besides a bigram's own counts. Rows 0 and 1 are target and background."""
+    """What the models need besides a bigram's own counts. Row 0 is the target's."""
 
     def __init__(self, discounts: list[int], token_counts: np.ndarray, discounted: np.ndarray):
         self.discounts = np.array(discounts)[:, None]
         padded = token_counts + self.discounts
         self.unigram = padded / padded.sum(axis=1, keepdims=True)
-        self.context_counts, self.discounted = np.maximum(token_counts, 1), np.maximum(discounted, 1)
+        self.context_counts = np.maximum(token_counts, 1)
+        self.discounted = np.maximum(discounted, 1)
 
     def losses(self, bigrams: np.ndarray, counts: dict[str, np.ndarray]) -> np.ndarray:
         """The units that each bigram's second token costs, under both models."""
         contexts, tokens = bigrams >> 32, bigrams & 0xFFFFFFFF
         kept = np.maximum(np.stack([counts[model] for model in _MODELS]) - self.discounts, 0)
         shared = self.discounted[:, contexts] * self.unigram[:, tokens]
-        return np.round(np.log2(self.context_counts[:, contexts] / (kept + shared)) * _UNITS_PER_BIT)
+        bits = np.log2(self.context_counts[:, contexts] / (kept + shared))
+        return np.round(bits * _UNITS_PER_BIT)
 
 
 @dataclass(frozen=True)
@@ -147,17 +150,20 @@ def score_documents(
             yield counts.pack(counts.records(*(column.to_numpy() for column in batch.columns)))
 
     def score_rare(use_blocks: pa.Table, count_blocks: pa.Table) -> pa.Table:
-        used, table = uses.unpack(use_blocks), counts.unpack(count_blocks)
-        rows = pd.Index(table["bigram"]).get_indexer(used["bigram"])
-        seen = {model: np.append(table[model], 0)[rows] for model in _MODELS}
-        losses = load_smoothing().losses(used["bigram"], seen)
-        sums = _sums(used["doc_id"], np.ones(len(used)), *losses)
-        return pa.table(by_doc.pack(by_doc.records(*sums)))
+        table, smoothing, sums = counts.unpack(count_blocks), load_smoothing(), []
+        index = pd.Index(table["bigram"])
+        for used in np.array_split(uses.unpack(use_blocks), _SLICES_PER_BUCKET):
+            rows = index.get_indexer(used["bigram"])
+            seen = {model: np.append(table[model], 0)[rows] for model in _MODELS}
+            losses = smoothing.losses(used["bigram"], seen)
+            sums.append(by_doc.records(*_sums(used["doc_id"], np.ones(len(used)), *losses)))
+        return pa.table(by_doc.pack(np.concatenate(sums)))
 
     rare = uses.grouped(texts.mapInArrow(send_rare, BLOCKS))
     rare = rare.cogroup(counts.grouped(models.bigrams.mapInArrow(send_counts, BLOCKS)))
     parts = texts.mapInArrow(score_frequent, BLOCKS).union(rare.applyInArrow(score_rare, BLOCKS))
-    means = [F.try_divide(F.col(m) / _UNITS_PER_BIT, "n_tokens").alias(f"{m}_loss") for m in _MODELS]
+    divisor = F.col("n_tokens") * _UNITS_PER_BIT
+    means = [F.try_divide(model, divisor).alias(f"{model}_loss") for model in _MODELS]
     losses = _totals(by_doc, parts).select("doc_id", "n_tokens", *means)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
@@ -188,9 +194,11 @@ def _totals(exchange: Exchange, blocks: DataFrame) -> DataFrame:
     """A row for each value of the records' first field, with the sums of the other fields."""
     names = exchange.record.names
 
+    def add(records: np.ndarray) -> np.ndarray:
+        return exchange.records(*_sums(*(records[name] for name in names)))
+
     def total(bucket: pa.Table) -> pa.Table:
-        records = exchange.unpack(bucket)
-        columns = _sums(*(records[name] for name in names))
-        return pa.table([column.astype(np.int64) for column in columns], names)
+        sums = add(exchange.unpack(bucket))
+        return pa.table({name: sums[name] for name in names})
 
-    return exchange.grouped(blocks).applyInArrow(total, ", ".join(f"{n} long" for n in names))
+    return exchange.grouped(blocks, add).applyInArrow(total, ", ".join(f"{n} long" for n in names))

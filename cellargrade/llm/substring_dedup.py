@@ -57,9 +57,9 @@ def find_repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
         lengths.insert(0, math.ceil(lengths[0] / 2))
     search = _Search(docs)
     for length, longer in zip(lengths, lengths[1:], strict=False):
-        if not search.keep_candidates(search.repeats(length, decide=False), longer - length):
+        if not search.keep_candidates(search.repeats(length), longer - length):
             return search.candidates
-    return stored(search.repeats(min_words, decide=True, reach=min_words))
+    return stored(search.repeats(min_words, decide=True))
 
 
 def longest_repeats(docs: DataFrame, shortest: int = 5) -> DataFrame:
@@ -71,7 +71,7 @@ def longest_repeats(docs: DataFrame, shortest: int = 5) -> DataFrame:
     """
     search, length, levels = _Search(one_per_id(docs)), shortest, []
     while True:
-        repeats = stored(search.repeats(length, decide=False, key_bits=64))
+        repeats = stored(search.repeats(length, exact=True))
         levels.append(repeats.select("doc_id", F.lit(length).alias("words")))
         if not search.keep_candidates(repeats, length):
             break
@@ -88,36 +88,37 @@ class _Search:
         self.candidates = None
         self.n_windows = text_bytes(docs) // _BYTES_PER_WORD
 
-    def repeats(
-        self, length: int, decide: bool, reach: int = 1, key_bits: int | None = None
-    ) -> DataFrame:
-        """Spans of the candidates whose window repeats, each start counted ``reach`` words long.
+    def repeats(self, length: int, decide: bool = False, exact: bool = False) -> DataFrame:
+        """Spans of the candidate starts whose window repeats, and of a few more unless ``exact``.
 
-        With ``decide``, the earliest occurrence of each window is not among them.
+        With ``decide``, they are instead the words that the later occurrences cover.
         """
         spark = self.texts.sparkSession
         by_window = Exchange.sized(spark, _DECIDED if decide else _SCREENED, self.n_windows)
         by_doc = Exchange.sized(spark, np.dtype(_PLACE), self.n_windows)
-        key_bits = 64 if decide else key_bits or min(64, 8 * (self.n_windows.bit_length() // 8 + 2))
+        key_bytes = 8 if decide or exact else min(8, self.n_windows.bit_length() // 8 + 2)
+        mask = np.uint64((1 << 8 * key_bytes) - 1)
 
         def find(blocks: pa.Table) -> pa.Table:
-            windows = by_window.unpack(blocks)
-            later, followed = _occurrences(windows)
-            repeated = windows["settled"] | later | (followed & (not decide))
-            places = by_doc.records(windows["doc_id"][repeated], windows["start"][repeated])
-            return pa.table(by_doc.pack(places.take(np.argsort(places["doc_id"], kind="stable"))))
+            windows = _settle(by_window.unpack(blocks), mask)
+            found = windows["settled"]
+            places = by_doc.records(windows["doc_id"][found], windows["start"][found])
+            return pa.table(by_doc.pack(places))
 
         def merge(blocks: pa.Table) -> pa.Table:
             places = by_doc.unpack(blocks)
             ids, owners = np.unique(places["doc_id"], return_inverse=True)
-            spans = merge_spans(owners, places["start"], places["start"] + reach, len(ids))
+            ends = places["start"] + (length if decide else 1)
+            spans = merge_spans(owners, places["start"], ends, len(ids))
             return pa.table({"doc_id": ids, "spans": spans})
 
         texts = self.texts
         if self.candidates is not None:
             texts = texts.join(self.candidates.hint("merge"), "doc_id")
-        windows = texts.mapInArrow(partial(_windows, by_window, length, key_bits), BLOCKS)
-        places = by_window.grouped(windows).applyInArrow(find, BLOCKS)
+        # A window's bucket depends on its chunk, so a repeated task must cut the same chunks.
+        texts = texts.sortWithinPartitions("doc_id")
+        windows = texts.mapInArrow(partial(_windows, by_window, length, mask), BLOCKS)
+        places = by_window.grouped(windows, partial(_settle, mask=mask)).applyInArrow(find, BLOCKS)
         return by_doc.grouped(places).applyInArrow(merge, f"doc_id long, spans {SPANS}")
 
     def keep_candidates(self, repeats: DataFrame, growth: int) -> bool:
@@ -133,11 +134,10 @@ class _Search:
 
 
 def _windows(
-    exchange: Exchange, length: int, key_bits: int, batches: Iterable[pa.RecordBatch]
+    exchange: Exchange, length: int, mask: np.uint64, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Hash the candidate windows, and settle those that repeat within their chunk."""
     decide = exchange.record == _DECIDED
-    mask = np.uint64((1 << key_bits) - 1)
     for chunk in chunked(batches):
         words = Words(chunk["text"])
         if "spans" in chunk.column_names:
@@ -149,26 +149,33 @@ def _windows(
         keys = [window_hashes(words.hashes(seed), length)[at] & mask for seed in range(1 + decide)]
         ids = chunk["doc_id"].to_numpy()[owners]
         windows = exchange.records(*keys, ids, at - words.first[owners], False)
-        later, followed = _occurrences(windows)
-        windows["settled"] = later | (followed & (not decide))
-        # A settled later occurrence only passes through, in a bucket that its document decides.
-        windows["key"][later] = mix(ids[later]) & mask
-        yield exchange.pack(windows)
+        yield exchange.pack(_settle(windows, mask))
 
 
-def _occurrences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows follow an equal one, and which are followed by an equal one.
+def _settle(windows: np.ndarray, mask: np.uint64) -> np.ndarray:
+    """Mark the windows that these records alone show to be findings.
 
-    The short hashes of screening leave the order of occurrences open.
+    Of equal windows only the earliest keeps its key. The others merely pass through a bucket, which
+    their document decides.
     """
+    later, followed = _occurrences(windows)
+    windows["settled"] |= later if windows.dtype == _DECIDED else later | followed
+    windows["key"][later] = mix(windows["doc_id"][later]) & mask
+    return windows
+
+
+def _occurrences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows follow an equal one, and which are followed by an equal one."""
+    keys = windows.dtype.names[: windows.dtype.names.index("doc_id")]
     order = np.argsort(windows["key"])
     same = np.diff(windows["key"][order]) == 0
-    if "check" in windows.dtype.names:
-        tied = windows.take(order := np.union1d(order[1:][same], order[:-1][same]))
-        by_place = np.lexsort([tied[field] for field in ("start", "doc_id", "check", "key")])
-        order, tied = order[by_place], tied.take(by_place)
-        same = (np.diff(tied["key"]) == 0) & (np.diff(tied["check"]) == 0)
+    is_tied = np.zeros(len(windows), bool)
+    is_tied[order[1:][same]] = is_tied[order[:-1][same]] = True
+    rows = np.flatnonzero(is_tied)
+    tied = windows.take(rows)
+    by_place = np.lexsort([tied[field] for field in ("start", "doc_id", *keys[::-1])])
+    rows, tied = rows[by_place], tied.take(by_place)
+    same = np.all([np.diff(tied[key]) == 0 for key in keys], axis=0)
     later, followed = np.zeros((2, len(windows)), bool)
-    later[order[1:][same]] = True
-    followed[order[:-1][same]] = True
+    later[rows[1:][same]] = followed[rows[:-1][same]] = True
     return later, followed

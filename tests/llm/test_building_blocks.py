@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -16,7 +16,6 @@ TEXTS = st.lists(st.none() | st.text("ab É\t\n\x00", max_size=90), min_size=1,
 
 
 @given(TEXTS, st.integers(1, 7))
-@settings(deadline=None)
 def test_windows_hash_alike_exactly_when_their_words_are_equal(texts, length):
     found = words.Words(pa.array(texts, pa.string()))
     split = [spaced_words(text) for text in texts]
@@ -87,3 +86,25 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     found = connected_components(spark.createDataFrame(links + links, "a long, b long"))
     expected = [(n, 1) for n in range(2, 10)] + [(n, 100) for n in range(101, 124)]
     assert sorted(found.collect()) == expected
+
+
+def test_a_hot_key_is_split_when_totals_are_joined_back(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        }
+    )
+    table = spark.range(30_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = rows.with_totals(table, table.groupBy("key").count(), "key")
+    assert sum(row["count"] == 10_000 for row in joined.collect()) == 10_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_stored_table_lies_in_the_shared_folder_and_leaves_settings_alone(spark):
+    before = dict(spark.conf.getAll)
+    table = rows.stored(spark.range(100).groupBy(F.col("id") % 7).count().toDF("key", "n"))
+    assert table.count() == 7 and dict(spark.conf.getAll) == before
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in table.inputFiles())

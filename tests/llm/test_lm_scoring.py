@@ -40,8 +40,10 @@ def plain_model(texts, vocabulary, discount):
     return probability
 
 
-@pytest.mark.parametrize("broadcast_bigrams", [0, 60, 10**6])
-def test_losses_are_those_of_plain_models_whatever_is_broadcast(spark, broadcast_bigrams):
+@pytest.mark.parametrize(("broadcast_bigrams", "huge"), [(0, False), (60, True), (10**6, False)])
+def test_losses_are_those_of_plain_models(spark, broadcast_bigrams, huge, request):
+    if huge:
+        request.getfixturevalue("two_shuffles")
     target = [corpus.prose(n, 80, vocabulary=25) for n in range(12)] + [None, "W1 w1", "ha ha"]
     others = [corpus.prose(n, 60, vocabulary=60) for n in range(20, 35)] + corpus.ODD_TEXTS * 2
     texts = dict(enumerate(target + others))

@@ -40,8 +40,10 @@ def passages():
     return corpus.numbered(texts)
 
 
-@pytest.mark.parametrize("min_words", [3, 20, 50])
-def test_passages_go_as_by_brute_force(spark, passages, min_words):
+@pytest.mark.parametrize(("min_words", "huge"), [(3, False), (20, False), (20, True), (50, False)])
+def test_passages_go_as_by_brute_force(spark, passages, min_words, huge, request):
+    if huge:
+        request.getfixturevalue("two_shuffles")
     found = corpus.by_id(remove_repeated_passages(corpus.documents(spark, passages), min_words))
     split = {doc_id: corpus.spaced_words(text) for doc_id, text in passages.items()}
     for doc_id, kept in kept_items(split, min_words).items():
