@@ -137,5 +137,7 @@ def with_next(rows: DataFrame, key: str) -> DataFrame:
 
     placed = rows.select("*", F.inline(places(key)))
     in_order = Window.partitionBy("range").orderBy("borrowed", key)
-    paired = placed.withColumn("next", F.lead(F.struct(*rows.columns)).over(in_order))
+    # The struct is made afterwards. Made before, it would be shuffled beside its own fields.
+    following = [F.lead(name).over(in_order).alias(name) for name in rows.columns]
+    paired = placed.withColumn("next", F.struct(*following))
     return paired.where(~F.col("borrowed")).drop("range", "borrowed")
