@@ -28,12 +28,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated three-line windows, update ``n_chars``, and drop documents left empty."""
     row = temporary_name()
-    wrapped = one_per_id(docs).select(F.struct("*").alias(row), "doc_id", "text")
-    cut = line_dedup.remove_repeated_lines(wrapped).where("n_removed = 0 OR n_removed < n_lines")
-    updated = F.col(row).withField("text", F.col("text"))
-    updated = updated.withField("n_chars", F.length("text").cast("long"))
-    kept = F.when(F.col("n_removed") > 0, updated).otherwise(F.col(row))
-    return cut.select(kept.alias(row)).select(f"{row}.*")
+    others = F.struct("*").dropFields("text").alias(row)
+    cut = line_dedup.remove_repeated_lines(one_per_id(docs).select(others, "doc_id", "text"))
+    untouched = F.col("n_removed") == 0
+    columns = {name: F.col(row)[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(untouched, columns["n_chars"]).otherwise(F.length("text"))
+    kept = cut.where(untouched | (F.col("n_removed") < F.col("n_lines")))
+    return kept.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
