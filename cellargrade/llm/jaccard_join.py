@@ -220,7 +220,7 @@ def keep_one_per_group(
     docs = one_per_id(docs)
     groups = JaccardJoin(docs, shingle_words, threshold).components()
     copies = stored(groups.where("doc_id != component_id").select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs["*"])
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs["*"])
 
 
 def _block(count: str) -> Column:
