@@ -38,8 +38,7 @@ def fingerprint(text: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def digest(texts: pa.Array) -> pa.Array:
-        parts = chunks(texts, _CACHED_BYTES)
-        return pa.array([one for rows in parts for one in _digests(texts[rows])], pa.binary())
+        return _all_digests(texts)
 
     return digest(text)
 
@@ -52,17 +51,41 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
     @F.arrow_udf("double")
     def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(ones.to_pylist(), others.to_pylist(), strict=True)
-        return pa.array([_likeness(a or b"", b or b"") for a, b in pairs], pa.float64())
+        return _all_likenesses(ones, others)
 
     return compare(one, other)
 
 
+def match(text: Column | str, known: Column | str) -> Column:
+    """A text's ``fingerprint`` and its ``likeness`` to a known digest, such as its last version's.
+
+    This takes one Python worker per task, where nesting the two functions would take two.
+    """
+
+    @F.arrow_udf("fingerprint binary, likeness double")
+    def digest_and_compare(texts: pa.Array, others: pa.Array) -> pa.Array:
+        digests = _all_digests(texts)
+        fields = [digests, _all_likenesses(digests, others)]
+        return pa.StructArray.from_arrays(fields, ["fingerprint", "likeness"])
+
+    return digest_and_compare(text, known)
+
+
 def with_fingerprints(docs: DataFrame) -> DataFrame:
     """Add the ``fingerprint`` of its ``text`` to every row."""
     return docs.withColumn("fingerprint", fingerprint("text"))
 
 
+def _all_digests(texts: pa.Array) -> pa.Array:
+    parts = chunks(texts, _CACHED_BYTES)
+    return pa.array([digest for rows in parts for digest in _digests(texts[rows])], pa.binary())
+
+
+def _all_likenesses(ones: pa.Array, others: pa.Array) -> pa.Array:
+    pairs = zip(ones.to_pylist(), others.to_pylist(), strict=True)
+    return pa.array([_likeness(one or b"", other or b"") for one, other in pairs], pa.float64())
+
+
 def _entropies(data: np.ndarray) -> np.ndarray:
     """The entropy of the window at each position. It is kept up to date as bytes come and go."""
     padded = np.concatenate([np.zeros(WINDOW, np.uint8), data, np.zeros(WINDOW, np.uint8)])

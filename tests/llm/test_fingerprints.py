@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from cellargrade.llm import fingerprints
-from cellargrade.llm.fingerprints import fingerprint, likeness, with_fingerprints
+from cellargrade.llm.fingerprints import fingerprint, likeness, match, with_fingerprints
 from tests.llm import corpus
 
 
@@ -43,8 +43,8 @@ def test_digests_equal_the_plain_method_whatever_lies_beside_a_text(spark):
 def scores(spark, pairs):
     numbered = [(n, *pair) for n, pair in enumerate(pairs)]
     rows = spark.createDataFrame(numbered, "n int, a string, b string")
-    digests = rows.select("n", fingerprint("a").alias("a"), fingerprint("b").alias("b"))
-    both_ways = sorted(digests.select("n", likeness("a", "b"), likeness("b", "a")).collect())
+    one, other = fingerprint("a"), fingerprint("b")
+    both_ways = sorted(rows.select("n", likeness(one, other), match("b", one).likeness).collect())
     assert all(row[1] == pytest.approx(row[2]) for row in both_ways)
     return [row[1] for row in both_ways]
 
