@@ -19,7 +19,7 @@ from cellargrade.workspace import checkpoint
 # A file up to this size is read whole and numbered in place. A larger one is read by many tasks.
 WHOLE_FILE_BYTES = 16 << 20
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def archive_files(spark: SparkSession, path: str, dataset: str, tables_dir: str) -> int:
