@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cellargrade import frames
 from cellargrade.llm.components import connected_components
 from cellargrade.llm.rows import broadcast, most_frequent, one_per_id, stored, with_totals
 from cellargrade.llm.shingles import Similarity, candidates_in_tile, parity_bitmap, similar_in_tile
@@ -97,7 +98,7 @@ class JaccardJoin:
 
         tiles = self._crossed(self._seats.withColumn("label", F.col("doc_id")), F.col("home"))
         schema = "doc_id long, other_id long, jaccard double"
-        return self._screened(tiles).applyInArrow(compare, schema).distinct()
+        return self._screened(tiles, self._texts).applyInArrow(compare, schema).distinct()
 
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest linked id.
@@ -117,7 +118,7 @@ class JaccardJoin:
             F.col("home").alias("probe"),
             F.lit(True).alias("target"),
         )
-        found = connected_components(self._spanning_links(diagonal))
+        found = connected_components(self._spanning_links(diagonal, self._texts))
 
         large = seats.where("columns > 1")
         if not large.isEmpty():
@@ -127,7 +128,9 @@ class JaccardJoin:
             main = sizes.groupBy(*_GROUP).agg(F.max(F.struct("count", "label")).label.alias("main"))
             large, is_stray = stored(with_totals(large, main, _GROUP)), F.expr("label != main")
             if not large.where(is_stray).isEmpty():
-                links = self._spanning_links(self._crossed(large, is_stray))
+                # Few documents are in large groups, so the others' texts stay out of the shuffle.
+                texts = frames.with_lookup(self._texts, large.select("doc_id").distinct(), "doc_id")
+                links = self._spanning_links(self._crossed(large, is_stray), texts)
                 found = connected_components(links.union(found))
 
         joined = self.members.join(found.toDF("representative", "root"), "representative", "left")
@@ -174,7 +177,7 @@ class JaccardJoin:
         probes = side(seats.where(is_probe), _block("rows"), each_column, probe=True)
         return probes.union(side(seats, each_row, _block("columns"), probe=False))
 
-    def _screened(self, tiles: DataFrame) -> GroupedData:
+    def _screened(self, tiles: DataFrame, texts: DataFrame) -> GroupedData:
         """Tiles cut into the parts that their bitmaps connect, with texts. Equal parts come once.
 
         Both joins shuffle at any size, since the side that Spark might broadcast grows with the
@@ -196,9 +199,9 @@ class JaccardJoin:
         place = [*_GROUP, "row", "column"]
         signed = tiles.hint("merge").join(self._bitmaps, "doc_id")
         parts = signed.groupBy(*place).applyInArrow(screen, _SCREENED).distinct()
-        return parts.hint("merge").join(self._texts, "doc_id").groupBy("tile")
+        return parts.hint("merge").join(texts, "doc_id").groupBy("tile")
 
-    def _spanning_links(self, tiles: DataFrame) -> DataFrame:
+    def _spanning_links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """Links between labels that connect whatever is connected within a tile."""
         rule = self._rule
 
@@ -210,7 +213,7 @@ class JaccardJoin:
                 labels[labels == high] = low
             return pa.table({"high": before[before != labels], "low": labels[before != labels]})
 
-        return self._screened(tiles).applyInArrow(connect, "high long, low long")
+        return self._screened(tiles, texts).applyInArrow(connect, "high long, low long")
 
 
 def keep_one_per_group(
