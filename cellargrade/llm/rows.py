@@ -135,7 +135,8 @@ def with_next(rows: DataFrame, key: str) -> DataFrame:
             found.append([(own, False), *lent])
         return pa.array(found, pa.list_(pa.struct({"range": pa.int32(), "borrowed": pa.bool_()})))
 
-    placed = rows.select("*", F.inline(places(key)))
+    # As a plain column, the places share a Python worker with any other that ``rows`` computes.
+    placed = rows.withColumn("places", places(key)).select(*rows.columns, F.inline_outer("places"))
     in_order = Window.partitionBy("range").orderBy("borrowed", key)
     # The struct is made afterwards. Made before, it would be shuffled beside its own fields.
     following = [F.lead(name).over(in_order).alias(name) for name in rows.columns]
