@@ -1,8 +1,8 @@
 """Tells a text's language by which language's sample text helps most to compress it.
 
 Each language has a zstandard dictionary of raw sample text. A text is compressed once with each,
-and the smallest result wins. Nothing is shuffled but the sample. A task holds a few megabytes per
-language.
+and the smallest result wins. Nothing is shuffled but the sample and the hashes that choose it. A
+task holds a few megabytes per language.
 """
 
 from collections.abc import Iterator, Mapping
@@ -36,18 +36,21 @@ def fit_dictionaries(
     """A dictionary for each ``lang``, from a bounded sample of the labelled texts.
 
     The sample is the middle ``sample_chars`` characters of ``sample_docs`` texts per language. It
-    is chosen by a hash of the text, so neither ids nor the order of rows matter. Rows without a
-    language or without a letter teach nothing, and neither do those whose label the rest of the
-    sample contradicts. More than ``max_languages`` languages are an error.
+    is chosen by a hash of the text, so neither ids nor the order of rows matter, and copies count
+    once. Rows without a language or without a letter teach nothing, and neither do those whose
+    label the rest of the sample contradicts. More than ``max_languages`` languages are an error.
     """
     middle = F.greatest(F.floor((F.length("text") - sample_chars) / 2), F.lit(0)).cast("int") + 1
-    excerpt = F.substring("text", middle, sample_chars).alias("text")
+    excerpt = F.substring("text", middle, sample_chars)
     draw = F.xxhash64("text").alias("draw")
-    excerpts = labelled.where(F.col("lang").isNotNull()).select("lang", draw, excerpt)
+    texts = labelled.where(F.col("lang").isNotNull()).select("lang", draw, "text")
+    # Only hashes are ranked. A second scan fetches the few texts that were chosen.
+    draws = texts.where(excerpt.rlike(r"\p{L}")).select("lang", "draw").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = excerpts.where(F.col("text").rlike(r"\p{L}")).withColumn("rank", rank)
-    sample = sample.where(F.col("rank") <= sample_docs).limit(max_languages * sample_docs + 1)
-    drawn = sample.drop("draw").toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
+    chosen = draws.withColumn("rank", rank).where(F.col("rank") <= sample_docs)
+    chosen = F.broadcast(chosen.limit(max_languages * sample_docs + 1))
+    sample = texts.join(chosen, ["lang", "draw"]).select("lang", excerpt.alias("text"), "rank")
+    drawn = sample.distinct().toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
     if pc.count_distinct(drawn["lang"]).as_py() > max_languages:
         raise ValueError(f"The texts are labelled with more than {max_languages} languages")
     return _dictionaries(_believable(labelled.sparkSession, drawn))

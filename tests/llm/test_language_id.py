@@ -59,6 +59,19 @@ def test_the_sample_is_bounded_and_ignores_the_order_of_rows(spark):
         fit_dictionaries(labelled(spark, rows), sample_docs=4, max_languages=2)
 
 
+def test_copies_take_one_place_in_the_sample(spark):
+    rows = [(lang, speak(lang, n)) for lang in ("aa", "bb") for n in range(20)]
+    once = fit_dictionaries(labelled(spark, rows), sample_docs=8)
+    assert fit_dictionaries(labelled(spark, rows * 10), sample_docs=8) == once
+
+
+def test_copies_of_a_mislabelled_text_do_not_vouch_for_each_other(spark):
+    rows = [(lang, speak(lang, n)) for lang in ("aa", "bb") for n in range(30)]
+    wrong = speak("aa", "wrong")
+    fitted = fit_dictionaries(labelled(spark, rows + [("bb", wrong)] * 4))
+    assert identify_languages(corpus.documents(spark, {1: wrong}), fitted).first().lang_pred == "aa"
+
+
 def test_held_out_documents_get_their_language(spark, medium):
     predicted = queries.language_predictions(spark, medium).where("held_out")
     judged = predicted.join(read_table(spark, medium, "documents"), "doc_id")
