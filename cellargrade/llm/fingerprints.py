@@ -21,6 +21,9 @@ MIN_POPULARITY = 8
 FILTER_BITS = 2048
 FEATURES_PER_FILTER = 128
 BITS_PER_FEATURE = 5
+# A text of fewer bytes has so few windows that one edit can touch them all. It gets small ones too.
+SHORT_TEXT = 4 * WINDOW
+SMALL_WINDOW = 4
 
 # Entropy is counted in steps of 1/1024 bit per byte. Prose has about 3.5 bits in a window. Under
 # 1.5 a window is mostly padding or a ruler, which unrelated texts share, so it ranks last.
@@ -33,7 +36,8 @@ _NO_WINDOW = 1 << 14
 def fingerprint(text: Column | str) -> Column:
     """The binary digest of a whole text: 256 bytes for every 128 features, or about 3.5 KB of text.
 
-    A text shorter than a window is one feature. A null or empty text has an empty digest.
+    A text under 128 bytes also has features of 4 bytes, and one shorter than those is a single
+    feature. A null or empty text has an empty digest.
     """
 
     @F.arrow_udf("binary")
@@ -118,6 +122,18 @@ def _features(data: bytes, offsets: np.ndarray) -> np.ndarray:
     return winners[winners >> 32 < _NO_WINDOW] & 0xFFFFFFFF
 
 
+def _small_features(text: bytes) -> list[bytes]:
+    """A short text's small windows, thinned by hash from all at one window's length to none.
+
+    So texts of similar length choose alike, on whichever side of ``SHORT_TEXT`` they lie.
+    """
+    if len(text) >= SHORT_TEXT:
+        return []
+    cutoff = ((SHORT_TEXT - len(text)) << 32) // (SHORT_TEXT - WINDOW)
+    windows = (text[at : at + SMALL_WINDOW] for at in range(len(text) - SMALL_WINDOW + 1))
+    return [window for window in windows if xxhash.xxh32_intdigest(window) < cutoff]
+
+
 def _digests(texts: pa.Array) -> list[bytes]:
     data, offsets = joined(texts)
     positions = _features(data, offsets)
@@ -127,7 +143,7 @@ def _digests(texts: pa.Array) -> list[bytes]:
     for text in range(len(texts)):
         features = [data[at : at + WINDOW] for at in positions[firsts[text] : firsts[text + 1]]]
         whole = data[offsets[text] : offsets[text + 1] - 1]
-        distinct = dict.fromkeys(features or [whole] * bool(whole))
+        distinct = dict.fromkeys(features + _small_features(whole) or [whole] * bool(whole))
         hashes += map(xxhash.xxh3_64_intdigest, distinct)
         filters.append(chain_ends[-1] + np.arange(len(distinct)) // FEATURES_PER_FILTER)
         chain_ends.append(chain_ends[-1] - (-len(distinct) // FEATURES_PER_FILTER))

@@ -21,6 +21,9 @@ def plain_digest(text):
     spans = (range(max(0, end - 32), min(end, len(ranks))) for end in range(1, len(ranks) + 32))
     wins = Counter(min(span, key=ranks.__getitem__) for span in spans if span)
     features = [data[start : start + 32] for start, count in sorted(wins.items()) if count >= 8]
+    small = [data[start : start + 4] for start in range(len(data) - 3)]
+    share = (128 - len(data)) / 96
+    features += [window for window in small if xxhash.xxh32_intdigest(window) / 2**32 < share]
     features = list(dict.fromkeys(features or ([data] if data else [])))
     bits = np.zeros((math.ceil(len(features) / 128), 2048), bool)
     for number, feature in enumerate(features):
@@ -32,8 +35,9 @@ def plain_digest(text):
 def test_digests_equal_the_plain_method_whatever_lies_beside_a_text(spark):
     draw = random.Random(1)
     noise = "".join(chr(draw.randrange(1, 2000)) for _ in range(600))
-    sized = [corpus.prose(n, 40)[:n] for n in (1, 31, 32, 33, 40, 63, 64, 65, 200)]
-    texts = [*corpus.ODD_TEXTS, *sized, noise, corpus.prose(1, 2500), "\x00" * 90]
+    sized = [corpus.prose(n, 40)[:n] for n in (1, 4, 31, 32, 33, 40, 63, 64, 65, 127, 128)]
+    longer = [corpus.prose(200, 40)[:200], corpus.prose(1, 2500)]
+    texts = [*corpus.ODD_TEXTS, *sized, noise, *longer, "\x00" * 90]
     texts = corpus.numbered(texts * 2)
     for partitions in (1, 5):
         found = corpus.by_id(with_fingerprints(corpus.documents(spark, texts, partitions)))
@@ -65,6 +69,20 @@ def test_empty_and_tiny_texts(spark):
     assert scores(spark, pairs) == pytest.approx([1, 0, 1, 0, 0], abs=0.01)
 
 
+def test_short_texts_stay_like_their_edits_and_unlike_others(spark):
+    texts = [corpus.speak("aa", n, 60)[:n] for n in range(8, 200)]
+    others = [corpus.speak("bb", n, 60)[:n] for n in range(8, 200)]
+    pairs = list(zip(texts, others, strict=True))
+    edits = [(one, one[: len(one) * 3 // 4] + other[: len(one) // 4]) for one, other in pairs]
+    assert min(scores(spark, edits)) > 0.2
+    assert max(scores(spark, pairs)) < 0.1
+
+
+def test_likeness_has_no_step_at_any_length(spark):
+    text = corpus.speak("aa", 1, 60)
+    assert min(scores(spark, [(text[:n], text[: n + 1]) for n in range(8, 200)])) > 0.6
+
+
 def test_a_digest_is_a_small_share_of_its_text(spark):
     text = corpus.prose(1, 20_000)
     digest = with_fingerprints(corpus.documents(spark, {1: text})).first().fingerprint
