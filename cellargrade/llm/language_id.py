@@ -26,6 +26,8 @@ _PADDING = b" " * 64
 # A shorter match costs more than the letters that it stands for.
 _MIN_MATCH = 5
 _LEVEL = 7
+# Candidates for the sample are dealt into slots, so many that few of the chosen would share one.
+_SLOTS_PER_TEXT = 8
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
@@ -44,8 +46,10 @@ def fit_dictionaries(
     excerpt = F.substring("text", middle, sample_chars)
     draw = F.xxhash64("text").alias("draw")
     texts = labelled.where(F.col("lang").isNotNull()).select("lang", draw, "text")
-    # Only hashes are ranked. A second scan fetches the few texts that were chosen.
-    draws = texts.where(excerpt.rlike(r"\p{L}")).select("lang", "draw").distinct()
+    # Only each slot's smallest hash is ranked. A second scan fetches the texts that were chosen.
+    slot = F.pmod("draw", F.lit(_SLOTS_PER_TEXT * sample_docs))
+    slots = texts.where(excerpt.rlike(r"\p{L}")).groupBy("lang", slot)
+    draws = slots.agg(F.min("draw").alias("draw")).select("lang", "draw")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = draws.withColumn("rank", rank).where(F.col("rank") <= sample_docs)
     chosen = F.broadcast(chosen.limit(max_languages * sample_docs + 1))
