@@ -15,6 +15,7 @@ from cellargrade.model import MAX_ITER, REG_PARAM
 from cellargrade.plans import jobs
 from cellargrade.sources.archive import archive_files, archive_landing
 from cellargrade.sources.samples import DelimitedFiles
+from cellargrade.sources.stored import current_folder
 
 
 def _session() -> SparkSession:
@@ -46,6 +47,7 @@ def _predict(args: argparse.Namespace) -> None:
 
 def _score(args: argparse.Namespace) -> None:
     jobs.score_to_table(_session(), args.model, _files(args, args.input), args.output)
+    print(f"Predictions are in {current_folder(_session(), f'{args.output}/predictions')}")
 
 
 def _archive(args: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ from cellargrade.operators import parsing, profiling
 from cellargrade.plans.inputs import labelled
 from cellargrade.sources.export import current_export, export_datasets
 from cellargrade.sources.samples import ArchivedFiles, read_inputs
-from cellargrade.sources.tables import replace_table
+from cellargrade.sources.stored import replace_table
 from cellargrade.workspace import job_folder
 
 _ORIGIN = ("file_id", "line_no", "dataset")

@@ -33,7 +33,7 @@ from cellargrade.sources.model_folder import (
 )
 from cellargrade.sources.registry import current_model
 from cellargrade.sources.samples import ArchivedFiles, SampleSource, as_source, read_inputs
-from cellargrade.sources.tables import replace_table
+from cellargrade.sources.stored import replace_table
 from cellargrade.workspace import job_folder
 
 _EMPTY_HINT = "Check the path, the delimiter, and that the files carry every declared column."

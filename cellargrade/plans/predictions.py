@@ -19,8 +19,8 @@ from cellargrade.plans.inputs import finite_validation, scorable
 from cellargrade.sources import registry
 from cellargrade.sources.registry import current_model
 from cellargrade.sources.samples import ArchivedFiles
-from cellargrade.sources.stored import BucketedTable
-from cellargrade.sources.tables import read_table, replace_table
+from cellargrade.sources.stored import BucketedTable, replace_table
+from cellargrade.sources.tables import read_table
 from cellargrade.workspace import job_folder
 
 REPORT_ROWS = 20

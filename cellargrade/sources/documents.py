@@ -6,6 +6,7 @@ document is expected to have one writer at a time.
 """
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -13,9 +14,13 @@ from pyspark.sql import SparkSession
 _PUBLISHES_ON_CLOSE = "fs.capability.outputstream.abortable"
 
 
+def _settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system = location.getFileSystem(_settings(spark))
     if file_system.getUri().getScheme() == "file":
         # The checksummed local file system keeps a second file, which cannot be swapped with it.
         file_system = file_system.getRawFileSystem()
@@ -34,6 +39,33 @@ def names_in(spark: SparkSession, path: str) -> set[str]:
     return {name for entry in entries if not (name := entry.getPath().getName()).startswith(".")}
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or a small folder within one file system."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, _settings(spark)
+    source, target = hadoop.Path(source), hadoop.Path(target)
+    file_system = source.getFileSystem(conf)
+    hadoop.FileUtil.copy(file_system, source, file_system, target, False, True, conf)
+
+
+class OwnFolders:
+    """Names new folders under ``parent``, and can remove those folders, but no others."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark, self._parent, self._prefix = spark, parent, prefix
+        self._names: set[str] = set()
+
+    def new(self) -> str:
+        name = f"{self._prefix}-{uuid.uuid4().hex}"
+        self._names.add(name)
+        return name
+
+    def keep_only(self, *names: str | None) -> None:
+        for name in self._names.difference(names):
+            file_system, location = _locate(self._spark, f"{self._parent}/{name}")
+            file_system.delete(location, True)
+            self._names.remove(name)
+
+
 def read_document(spark: SparkSession, path: str) -> dict | None:
     """The document at ``path``, or None if there is none."""
     file_system, location = _locate(spark, path)

@@ -14,7 +14,7 @@ from cellargrade.errors import ModelNotFoundError
 from cellargrade.layout import WINE, Layout
 from cellargrade.model import Model
 from cellargrade.operators.fitting import model_of
-from cellargrade.sources.documents import names_in, read_document, write_document
+from cellargrade.sources.documents import OwnFolders, copy, names_in, read_document, write_document
 
 MODEL_FILE = "model.json"
 _PIPELINE_PARTS = {"metadata", "stages"}
@@ -45,13 +45,31 @@ def save_pipeline(
     """Save a fitted pipeline for programs that have only MLlib, replacing any earlier model.
 
     The saved assembler names its inputs as the files' headers do, which is what such a program
-    gets from reading those files. Unlike ``save_model``, this takes more than one step.
+    gets from reading those files. Nothing is removed: the new stages go beside any earlier ones,
+    and then the pipeline's metadata names them. Unlike ``save_model``, that is not atomic.
     """
     check_destination(spark, path)
     assembler, classifier = pipeline.stages
     headers = dict(zip(layout.features, layout.feature_headers))
     renamed = assembler.copy().setInputCols([headers[name] for name in assembler.getInputCols()])
-    PipelineModel([renamed, classifier]).write().overwrite().save(path)
+    drafts = OwnFolders(spark, path, ".draft")
+    draft = f"{path}/{drafts.new()}"
+    try:
+        PipelineModel([renamed, classifier]).save(draft)
+        for stage in names_in(spark, f"{draft}/stages") - names_in(spark, f"{path}/stages"):
+            copy(spark, f"{draft}/stages/{stage}", f"{path}/stages/{stage}")
+        new = _metadata_file(spark, draft)
+        current = _metadata_file(spark, path) or new
+        copy(spark, f"{draft}/metadata/{new}", f"{path}/metadata/{current}")
+    finally:
+        drafts.keep_only()
+    if MODEL_FILE in names_in(spark, path):
+        write_document(spark, f"{path}/{MODEL_FILE}", asdict(model_of(pipeline)))
+
+
+def _metadata_file(spark: SparkSession, path: str) -> str | None:
+    parts = (name for name in names_in(spark, f"{path}/metadata") if name.startswith("part-"))
+    return max(parts, default=None)
 
 
 def find_model(spark: SparkSession, path: str) -> Model | None:

@@ -4,6 +4,9 @@ A small manifest says which folders hold the table. New rows go to folders that
 and become visible when it is replaced. It also carries the writer's progress, so that data and
 progress cannot disagree. Each table is expected to have one writer at a time. A DataFrame read
 from a table stays valid through the next write, but not through the one after.
+
+Nothing is written over. A table object removes the superseded folders that it wrote itself. Those
+of earlier runs stay, and can be expired once the manifest no longer names them.
 """
 
 from collections.abc import Callable, Iterable
@@ -13,20 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellargrade.frames import cached, small_table
-from cellargrade.sources.documents import read_document, write_document
-from cellargrade.sources.tables import replace_partitions
+from cellargrade.sources.documents import OwnFolders, exists, read_document, write_document
+
+_MANIFEST = "_manifest.json"
 
 
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
         self.columns = StructType.fromDDL(schema).names
+        self._versions = OwnFolders(spark, path, "version")
 
     def _manifest(self) -> dict:
-        return read_document(self.spark, f"{self.path}/_manifest.json") or {}
+        return read_document(self.spark, f"{self.path}/{_MANIFEST}") or {}
 
     def _commit(self, **manifest) -> None:
-        write_document(self.spark, f"{self.path}/_manifest.json", manifest)
+        write_document(self.spark, f"{self.path}/{_MANIFEST}", manifest)
+
+    def _write_version(self, rows: DataFrame, *partition_columns: str) -> str:
+        version = self._versions.new()
+        rows.write.partitionBy(*partition_columns).parquet(f"{self.path}/{version}")
+        return version
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -50,17 +60,36 @@ class _Table:
 
 
 class SnapshotTable(_Table):
-    """A table that is replaced whole. Writes alternate between two folders."""
+    """A table that is replaced whole."""
 
     def read(self) -> DataFrame:
-        slot = self._manifest().get("slot")
-        return self._read([] if slot is None else [f"slot={slot}"])
+        version = self._manifest().get("version")
+        return self._read([version] if version else [])
 
     def replace(self, rows: DataFrame, progress=None) -> None:
         """``rows`` may be computed from the table's present content."""
-        slot = 1 - self._manifest().get("slot", 1)
-        rows.select(*self.columns).write.mode("overwrite").parquet(f"{self.path}/slot={slot}")
-        self._commit(slot=slot, progress=progress)
+        previous = self._manifest().get("version")
+        version = self._write_version(rows.select(*self.columns))
+        self._commit(version=version, progress=progress)
+        self._versions.keep_only(previous, version)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the content of the snapshot at ``path``, and return what it then holds.
+
+    No earlier or interrupted write shows in it, so a job that ends in this can be rerun.
+    """
+    table = SnapshotTable(rows.sparkSession, path, rows.schema.toDDL())
+    table.replace(rows)
+    return table.read()
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The plain Parquet folder with the rows of the snapshot at ``path``. Fails if it has none."""
+    manifest = read_document(spark, f"{path}/{_MANIFEST}")
+    if manifest is None:
+        raise FileNotFoundError(f"No finished table in {path}")
+    return f"{path}/{manifest['version']}"
 
 
 class BatchLog(_Table):
@@ -70,49 +99,87 @@ class BatchLog(_Table):
         """The rows of the committed batches from ``start`` up to, but not including, ``end``."""
         committed = self.progress() or 0
         end = committed if end is None else min(end, committed)
-        return self._read(f"batch={number}" for number in range(start, end))
+        retried = self._manifest().get("retried", {})
+        return self._read(retried.get(str(n), f"batch={n}") for n in range(start, end))
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add a batch, unless an earlier attempt has already committed it."""
-        writer = rows.select(*self.columns).write.mode("overwrite")
-        if self.lacks_batch(number):
-            writer.parquet(f"{self.path}/batch={number}")
-            self._commit(progress=number + 1)
-        else:
+        rows = rows.select(*self.columns)
+        if not self.lacks_batch(number):
             # A stream's stateful operators commit their state only when the batch is computed.
-            writer.format("noop").save()
+            rows.write.format("noop").mode("append").save()
+            return
+        folder, retried = f"{self.path}/batch={number}", self._manifest().get("retried", {})
+        if exists(self.spark, folder):
+            retried[str(number)] = self._write_version(rows)
+        else:
+            rows.write.parquet(folder)
+        self._commit(progress=number + 1, retried=retried)
+
+
+class PartitionedLog(_Table):
+    """Numbered batches, filed under a column's values so that a reader lists only those it needs.
+
+    Each write is numbered too, and the manifest names the ones that were begun but not finished.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+        super().__init__(spark, path, schema)
+        self._column = column
+
+    def read(self, values: Iterable[int], batches: Column) -> DataFrame:
+        """The rows with these values, of the batches whose number ``batch`` meets a condition."""
+        folders = [f"{self.path}/{self._column}={value}" for value in values]
+        folders = [folder for folder in folders if exists(self.spark, folder)]
+        if not folders:
+            return self._read([])
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint, attempt bigint")
+        finished = ~F.col("attempt").isin(self._manifest().get("unfinished", []))
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        return rows.where(batches & finished).select(*self.columns)
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Add a batch, unless an earlier attempt has already committed it."""
+        if not self.lacks_batch(number):
+            return
+        unfinished = self._manifest().get("unfinished", [])
+        attempt = number + len(unfinished)
+        self._commit(progress=number, unfinished=[*unfinished, attempt])
+        place = {"batch": F.lit(number), "attempt": F.lit(attempt)}
+        placed = rows.select(*self.columns).hint("rebalance", self._column).withColumns(place)
+        placed.write.mode("append").partitionBy(self._column, *place).parquet(self.path)
+        self._commit(progress=number + 1, unfinished=unfinished)
 
 
 class BucketedTable(_Table):
     """A keyed table in buckets. A merge rewrites only the buckets that its rows fall into.
 
-    Each bucket alternates between two folders. ``bucket`` must be an integer expression of the
-    key with a bounded number of values, and must stay the same for the life of the table.
+    ``bucket`` must be an integer expression of the key with a bounded number of values, and must
+    stay the same for the life of the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, bucket: Column):
         super().__init__(spark, path, schema)
         self._bucket = bucket.cast("int").alias("bucket")
 
-    def _slots(self) -> dict[int, int]:
-        return {int(bucket): slot for bucket, slot in self._manifest().get("slots", {}).items()}
+    def _current(self) -> dict[int, str]:
+        return {int(b): version for b, version in self._manifest().get("versions", {}).items()}
 
-    def _read_slots(self, slots: dict[int, int]) -> DataFrame:
-        return self._read(f"bucket={bucket}/slot={slot}" for bucket, slot in slots.items())
+    def _read_buckets(self, versions: dict[int, str]) -> DataFrame:
+        return self._read(f"{version}/bucket={bucket}" for bucket, version in versions.items())
 
     def read(self) -> DataFrame:
-        return self._read_slots(self._slots())
+        return self._read_buckets(self._current())
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], progress=None):
         """Merge ``rows`` in. ``resolve`` gets old and new rows together, and keeps one per key."""
-        slots = self._slots()
+        previous, rewritten = self._current(), {}
         with cached(rows.select(*self.columns)) as rows:
             touched = [row.bucket for row in rows.select(self._bucket).distinct().collect()]
-            stored = self._read_slots({b: slots[b] for b in touched if b in slots})
-            slots |= {bucket: 1 - slots.get(bucket, 1) for bucket in touched}
             if touched:
-                second = F.col("bucket").isin([bucket for bucket in touched if slots[bucket] == 1])
+                stored = self._read_buckets({b: previous[b] for b in touched if b in previous})
                 merged = resolve(stored.union(rows)).select(*self.columns, self._bucket)
-                placed = merged.hint("rebalance", "bucket").withColumn("slot", second.cast("int"))
-                replace_partitions(placed, self.path, "bucket", "slot")
-        self._commit(slots=slots, progress=progress)
+                version = self._write_version(merged.hint("rebalance", "bucket"), "bucket")
+                rewritten = dict.fromkeys(touched, version)
+        self._commit(versions=previous | rewritten, progress=progress)
+        self._versions.keep_only(*previous.values(), *rewritten.values())

@@ -44,18 +44,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table by name. Declaring its schema also spares the job that would infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-
-
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` over the table at ``path``, and return what the table then holds.
-
-    Nothing of an earlier or an interrupted write is left, so a job that ends in this can be rerun.
-    """
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Write ``rows`` over the partitions that they fall into, and leave all others as they are."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).parquet(path)

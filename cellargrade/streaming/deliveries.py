@@ -41,13 +41,14 @@ def _start_evaluating(
 ) -> StreamingQuery:
     spark = arrivals.sparkSession
     totals = SnapshotTable(spark, f"{folder}/counts", _COUNTS)
+    metrics = metrics_table(spark, folder)
 
     def add_batch(batch: DataFrame, number: int) -> None:
         if totals.lacks_batch(number):
             samples = keep_finite(samples_of(batch), [*model.features, LABEL])
             counts = class_counts(predict(samples, model), [_DAY])
             totals.replace(add_counts(counts.union(totals.read()), [_DAY]), progress=number + 1)
-        metrics_table(spark, folder).replace(running_f1(totals.read(), _DAY))
+        metrics.replace(running_f1(totals.read(), _DAY))
 
     return start(spark, arrivals.writeStream.foreachBatch(add_batch), folder, interval)
 

@@ -6,23 +6,19 @@ each batch is joined with the part of that log near it in time. Those are batch
 the rows of such a sample are spread over many tasks.
 """
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellargrade.frames import cached, small_table
+from cellargrade.frames import cached
 from cellargrade.functions.dates import day_of
 from cellargrade.layout import LABEL
 from cellargrade.model import Model
 from cellargrade.operators.cleaning import keep_finite, rename_label
 from cellargrade.operators.scoring import predict
 from cellargrade.operators.tiled_join import Tiling
-from cellargrade.sources.documents import exists
 from cellargrade.sources.registry import current_model
-from cellargrade.sources.stored import BatchLog
-from cellargrade.sources.tables import replace_partitions
+from cellargrade.sources.stored import BatchLog, PartitionedLog
 from cellargrade.streaming.feeds import start, stream_table
 from cellargrade.workspace import job_folder
 
@@ -49,22 +45,6 @@ def _events(rows: DataFrame, is_tasting: bool, id_column: str, time: str, grade:
     )
 
 
-def _write_log(events: DataFrame, path: str, number: int) -> None:
-    """Store a batch's events under their periods. A repeated batch replaces its own folders."""
-    batch = events.hint("rebalance", "period").withColumn("batch", F.lit(number))
-    replace_partitions(batch, path, "period", "batch")
-
-
-def _read_log(spark: SparkSession, path: str, periods: Iterable[int], batches: Column) -> DataFrame:
-    """The logged events of some periods. No other period's files are even listed."""
-    folders = [f"{path}/period={period}" for period in periods]
-    folders = [folder for folder in folders if exists(spark, folder)]
-    if not folders:
-        return small_table(spark, [], _EVENTS)
-    reader = spark.read.schema(f"{_EVENTS}, batch bigint").option("basePath", path)
-    return reader.parquet(*folders).where(batches).drop("batch")
-
-
 def _measured(events: DataFrame) -> DataFrame:
     return events.where(~F.col("is_tasting")).select(
         *_MATCH_KEYS,
@@ -115,18 +95,19 @@ def start_matching(
     events = _events(predictions, False, "reading_id", "measured_at", "prediction").union(
         _events(labels, True, "tasting_id", "tasted_at", LABEL)
     )
-    log_path, pairs = f"{folder}/events", pairs_table(spark, folder)
+    log = PartitionedLog(spark, f"{folder}/events", _EVENTS, "period")
+    pairs = pairs_table(spark, folder)
 
     def match_batch(batch: DataFrame, number: int) -> None:
         with cached(batch):
             periods = {row.period for row in batch.select("period").distinct().collect()}
             nearby = {period + step for period in periods for step in (-1, 0, 1)}
-            earlier = _read_log(spark, log_path, nearby, F.col("batch") < number)
+            earlier = log.read(nearby, F.col("batch") < number)
             # A copy has the period of its original, so that original is among the earlier events.
             unseen = batch.dropDuplicates(_IDENTITY).join(earlier, _IDENTITY, "left_anti")
-            _write_log(unseen, log_path, number)
+            log.append(unseen, number)
 
-        new = _read_log(spark, log_path, periods, F.col("batch") == number)
+        new = log.read(periods, F.col("batch") == number)
         pairs.append(new_pairs(new, earlier), number)
 
     return start(spark, events.writeStream.foreachBatch(match_batch), folder, interval)

@@ -15,6 +15,7 @@ from cellargrade.cli import main
 from cellargrade.plans import jobs
 from cellargrade.sources.model_folder import load_model, save_model
 from cellargrade.sources.samples import ArchivedFiles, DelimitedFiles, read_inputs
+from cellargrade.sources.stored import current_folder
 from tests import brute_force, builders
 from tests.builders import measurements, write_file
 from tests.compare import assert_same_rows
@@ -54,6 +55,15 @@ def test_the_jobs_agree_with_a_stock_pipeline(spark, files, tmp_path):
     assert PipelineModel.load(str(tmp_path / "stock")).stages[1].getMaxIter() == 2
 
 
+def test_a_pipeline_replaces_a_plain_model_for_both_kinds_of_reader(spark, files, tmp_path):
+    path = str(tmp_path / "model")
+    jobs.train(spark, *files, path, max_iter=1)
+    jobs.train(spark, *files, path, max_iter=4, as_pipeline=True)
+    stock = PipelineModel.load(path).stages[1].coefficientMatrix.toArray()
+    np.testing.assert_allclose(load_model(spark, path).weights, stock)
+    assert not list((tmp_path / "model").glob(".draft*"))
+
+
 def test_both_jobs_report_and_give_the_same_f1(spark, files, tmp_path, capsys):
     trained = jobs.train(spark, *files, str(tmp_path / "model"))
     report = capsys.readouterr().out
@@ -182,7 +192,8 @@ def test_the_command_line(spark, files, tmp_path, capsys):
     unlabelled = write_file(tmp_path / "new.csv", builders.graded(9, quality=""), delimiter=",")
     for _ in range(2):
         assert main(["score", model, unlabelled, scored, "--delimiter", ","]) == 0
-    assert spark.read.parquet(f"{scored}/predictions").where("prediction >= 0").count() == 9
+    predictions = spark.read.parquet(current_folder(spark, f"{scored}/predictions"))
+    assert predictions.where("prediction >= 0").count() == 9
 
     assert main(["archive", files[0], "training", tables]) == 0
     assert main(["run", "row_count", tables, "--output", str(tmp_path / "counts")]) == 0

@@ -17,6 +17,7 @@ from cellargrade.plans.inputs import labelled
 from cellargrade.sources import archive, export
 from cellargrade.sources.samples import ArchivedFiles, DelimitedFiles
 from cellargrade.sources.tables import SCHEMAS, read_table
+from cellargrade.sources.stored import current_folder
 from tests import awkward_tables, brute_force, builders
 from tests.builders import INF, NAN
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -226,7 +227,8 @@ def test_an_export_replaces_the_last_whole_or_not_at_all(spark, small, awkward,
 def test_every_data_line_is_clean_or_quarantined_after_a_rerun(spark, awkward, small, tmp_path):
     ingest.load_with_quarantine(spark, small, str(tmp_path))
     quarantine = ingest.load_with_quarantine(spark, awkward, str(tmp_path))
-    clean, scanned = spark.read.parquet(f"{tmp_path}/clean"), ingest.csv_scan(spark, awkward)
+    clean = spark.read.parquet(current_folder(spark, f"{tmp_path}/clean"))
+    scanned = ingest.csv_scan(spark, awkward)
 
     assert_same_rows(clean.collect(), drop_incomplete(scanned).collect())
     origins = [rows.select("file_id", "line_no").collect() for rows in (clean, quarantine, scanned)]

@@ -18,7 +18,7 @@ from cellargrade.sources import stored
 from cellargrade.sources.model_folder import load_model
 from cellargrade.sources.registry import current_model
 from cellargrade.sources.samples import DelimitedFiles
-from cellargrade.sources.stored import BatchLog, BucketedTable, SnapshotTable
+from cellargrade.sources.stored import BatchLog, BucketedTable, PartitionedLog, SnapshotTable
 from cellargrade.streaming import deliveries, outcomes, readings, results_sql, retraining
 from cellargrade.streaming.feeds import stream_table
 from tests import awkward_tables, brute_force, builders
@@ -97,6 +97,31 @@ def test_a_snapshot_changes_only_when_committed(spark, tmp_path, stop_at):
     assert table.read().count() == 12
 
 
+def test_a_snapshot_removes_only_folders_that_it_wrote_itself(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    SnapshotTable(spark, str(tmp_path), "id bigint").replace(spark.range(1))
+    found = set(tmp_path.rglob("*"))
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    for size in range(2, 6):
+        table.replace(spark.range(size))
+    assert table.read().count() == 5
+    assert found <= set(tmp_path.rglob("*")) and len(list(tmp_path.glob("version-*"))) == 3
+
+
+def test_a_partitioned_log_hides_unfinished_writes(spark, tmp_path, stop_at):
+    log = PartitionedLog(spark, str(tmp_path / "events"), "id bigint, part int", "part")
+    rows = spark.range(6).withColumn("part", F.expr("int(id % 3)"))
+    for number in range(2):
+        stop_at("events", skip=1)
+        with pytest.raises(Stopped):
+            log.append(rows, number)
+        assert log.read([0, 1, 2], F.lit(True)).count() == 6 * number
+        for _ in range(2):
+            log.append(rows, number)
+    assert sorted(log.read([1, 7], F.col("batch") == 1).collect()) == [(1, 1), (4, 1)]
+    assert log.read([0, 1, 2], F.lit(True)).count() == 12
+
+
 def test_a_log_takes_each_batch_once_and_in_order(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
     for number, size in [(0, 1), (1, 10), (1, 99), (2, 100)]:
