@@ -10,9 +10,12 @@ is. That gives it the resolution of a sample of the target's size, though every
 
 All bigram counts stay in a table. Only the most frequent are broadcast and scored in place, which
 keeps hot keys out of the shuffle that takes every other bigram to its counts.
+
+So it is with the vocabulary, of which only the frequent head is broadcast. If that leaves a tail,
+bigrams with a word outside the head are joined to the tables. Neither limit changes a score.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,14 +28,18 @@ from cellargrade.llm.exchange import BLOCKS, Exchange
 from cellargrade.llm.rows import broadcast, most_frequent, one_per_id, stored, text_bytes
 from cellargrade.llm.words import Words, chunked
 
-MAX_VOCABULARY = 1 << 20
+BROADCAST_WORDS = 1 << 20
 BROADCAST_BIGRAMS = 1 << 19
 
 # The tokens that are no words. One boundary token ends each text and is the context of its start.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
+# Words of the head are numbered. Any other word's token is its hash, made negative by this bit.
+_TAIL_BIT = -(1 << 63)
 _BYTES_PER_WORD = 5
 _SLICES_PER_BUCKET = 8
 _MODELS = ("target", "background")
+_SIDES = ("context", "token")
+_STATISTICS = (*_MODELS, *(f"{model}_discounted" for model in _MODELS))
 _COUNTED = np.dtype([("bigram", "<i8"), ("target", "<i8"), ("background", "<i8")])
 _USED = np.dtype([("bigram", "<i8"), ("doc_id", "<i8")])
 _LOST = np.dtype([(name, "<i8") for name in ("doc_id", "n_tokens", *_MODELS)])
@@ -41,73 +48,114 @@ _UNITS_PER_BIT = 1 << 24
 
 
 class Smoothing:
-    """What the models need besides a bigram's own counts. Row 0 is the target's."""
+    """What the models need besides a bigram's own counts. Row 0 is the target's.
+
+    ``statistics`` has a row for each of ``_STATISTICS``, and a column for each numbered token.
+    """
 
-    def __init__(self, discounts: list[int], token_counts: np.ndarray, discounted: np.ndarray):
+    def __init__(
+        self, discounts: list[int], sizes: list[int], n_words: int, statistics: np.ndarray
+    ):
         self.discounts = np.array(discounts)[:, None]
-        padded = token_counts + self.discounts
-        self.unigram = padded / padded.sum(axis=1, keepdims=True)
-        self.context_counts = np.maximum(token_counts, 1)
-        self.discounted = np.maximum(discounted, 1)
+        self.padded_sizes = np.array(sizes)[:, None] + self.discounts * (_FIRST_WORD + n_words)
+        self.statistics = statistics
 
     def losses(self, bigrams: np.ndarray, counts: dict[str, np.ndarray]) -> np.ndarray:
         """The units that each bigram's second token costs, under both models."""
-        contexts, tokens = bigrams >> 32, bigrams & 0xFFFFFFFF
+        contexts = self.statistics.take(bigrams >> 32, axis=1)
+        tokens = self.statistics[:2].take(bigrams & 0xFFFFFFFF, axis=1)
+        return self._losses(contexts, tokens, counts)
+
+    def tail_losses(self, pairs: dict[str, np.ndarray]) -> np.ndarray:
+        """The same for pairs that bring their counts, and the statistics of their tail words."""
+        sides = []
+        for side in _SIDES:
+            brought = np.stack([pairs[f"{side}_{name}"] for name in _STATISTICS])
+            numbered = self.statistics.take(np.maximum(pairs[side], 0), axis=1)
+            sides.append(np.where(pairs[side] < 0, brought, numbered))
+        return self._losses(*sides, pairs)
+
+    def _losses(
+        self, contexts: np.ndarray, tokens: np.ndarray, counts: dict[str, np.ndarray]
+    ) -> np.ndarray:
+        context_counts, discounted = np.split(np.maximum(contexts, 1), 2)
         kept = np.maximum(np.stack([counts[model] for model in _MODELS]) - self.discounts, 0)
-        shared = self.discounted[:, contexts] * self.unigram[:, tokens]
-        bits = np.log2(self.context_counts[:, contexts] / (kept + shared))
-        return np.round(bits * _UNITS_PER_BIT)
+        shared = discounted * ((tokens[:2] + self.discounts) / self.padded_sizes)
+        return np.round(np.log2(context_counts / (kept + shared)) * _UNITS_PER_BIT)
+
+
+@dataclass(frozen=True)
+class Tail:
+    """The statistics of the words outside the head, and the counts of the pairs that have one.
+
+    Pairs are a ``context`` and a ``token``. Those with the unknown token are among them.
+    """
+
+    words: DataFrame
+    pairs: DataFrame
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The target and the background model: sorted word hashes, smoothing, and a table of counts.
+    """The target and the background model: sorted word hashes, smoothing, and tables of counts.
 
     A bigram is the token of its context in the high 32 bits, and the next token in the low ones.
+    There is no ``tail`` if ``head`` is the whole vocabulary.
     """
 
-    vocabulary: np.ndarray
+    head: np.ndarray
     smoothing: Smoothing
     bigrams: DataFrame
+    tail: Tail | None
 
 
 def fit_models(
-    docs: DataFrame, is_target: Column, max_vocabulary: int = MAX_VOCABULARY
+    docs: DataFrame, is_target: Column, broadcast_words: int = BROADCAST_WORDS
 ) -> LanguageModels:
     """Count the bigrams of all rows of ``docs``, and of those for which ``is_target`` holds.
 
-    Words are separated by ASCII white space, with A to Z lowered. The vocabulary has the words that
-    the target uses twice or more, up to the ``max_vocabulary`` most frequent, and all others are
-    one unknown token. A text that is null or has no word counts for nothing, and a null flag is
-    false. A model without any text gives all tokens the same probability.
+    Words are separated by ASCII white space, with A to Z lowered. The vocabulary has every word
+    that the target uses twice or more, and all others are one unknown token. A text that is null or
+    has no word counts for nothing, and a null flag is false. A model without any text gives all
+    tokens the same probability.
     """
     spark = docs.sparkSession
     texts = docs.select("text", F.coalesce(is_target, F.lit(False)).alias("is_target"))
     words = texts.where("is_target").mapInArrow(_count_words, "word long, n long")
-    counts = stored(words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
-    vocabulary = np.sort(most_frequent(counts, "n", max_vocabulary)["word"].to_numpy())
-    load_vocabulary = broadcast(spark, vocabulary)
+    vocabulary = stored(words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    head = np.sort(most_frequent(vocabulary, "n", broadcast_words)["word"].to_numpy())
+    load_head, n_words = broadcast(spark, head), vocabulary.count()
+    has_tail = n_words > len(head)
     exchange = Exchange.sized(spark, _COUNTED, text_bytes(docs) // _BYTES_PER_WORD)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(load_vocabulary())
+        known = pd.Index(load_head())
         for chunk in chunked(batches):
-            owners, bigrams = _bigrams(chunk["text"], known)
+            owners, bigrams = _bigrams(chunk["text"], known, has_tail)
             in_target = chunk["is_target"].to_numpy(zero_copy_only=False)[owners]
             yield exchange.pack(exchange.records(*_sums(bigrams, in_target, np.ones(len(owners)))))
 
     bigrams = stored(_totals(exchange, texts.mapInArrow(count, BLOCKS)))
-    in_target, in_all = bigrams.select(*map(F.sum, _MODELS)).first()
+    counts = bigrams.select(F.shiftright("bigram", 32).alias("context"), *_MODELS)
+    if has_tail:
+        pairs = stored(_count_tail_pairs(texts, load_head, vocabulary))
+        counts = counts.union(pairs.drop("token"))
+    in_target, in_all = sizes = [size or 0 for size in counts.select(*map(F.sum, _MODELS)).first()]
     discounts = [1, round(in_all / in_target) if in_target else 1]
-    per_context = bigrams.groupBy(F.shiftright("bigram", 32)).agg(
-        *map(F.sum, _MODELS), *(F.sum(F.least(m, F.lit(d))) for m, d in zip(_MODELS, discounts))
+    terms = [*_MODELS, *(F.least(m, F.lit(d)) for m, d in zip(_MODELS, discounts))]
+    per_context = counts.groupBy(F.col("context").alias("word")).agg(
+        *(F.sum(term).alias(name) for term, name in zip(terms, _STATISTICS, strict=True))
     )
-    contexts, *columns = (column.to_numpy() for column in per_context.toArrow().columns)
-    statistics = np.zeros((4, _FIRST_WORD + len(vocabulary)))
-    statistics[:, contexts] = columns
     # A bigram that the discounts leave nothing of is as good as unseen.
-    telling = bigrams.where(f"target > 1 OR background > {discounts[1]}")
-    return LanguageModels(vocabulary, Smoothing(discounts, *np.split(statistics, 2)), telling)
+    telling, tail = f"target > 1 OR background > {discounts[1]}", None
+    if has_tail:
+        per_context = stored(per_context)
+        tail = Tail(per_context.where("word < 0"), pairs.where(telling))
+    contexts, *columns = (c.to_numpy() for c in per_context.where("word >= 0").toArrow().columns)
+    statistics = np.zeros((len(_STATISTICS), _FIRST_WORD + len(head)))
+    statistics[:, contexts] = columns
+    smoothing = Smoothing(discounts, sizes, n_words, statistics)
+    return LanguageModels(head, smoothing, bigrams.where(telling), tail)
 
 
 def score_documents(
@@ -122,26 +170,26 @@ def score_documents(
     spark = docs.sparkSession
     texts = one_per_id(docs).select(F.col("doc_id").cast("long"), "text")
     frequent = most_frequent(models.bigrams, "background", broadcast_bigrams)
-    load_words = broadcast(spark, models.vocabulary)
+    load_head, has_tail = broadcast(spark, models.head), models.tail is not None
     load_frequent = broadcast(spark, {name: frequent[name].to_numpy() for name in _COUNTED.names})
     load_smoothing = broadcast(spark, models.smoothing)
     n_records = max(text_bytes(texts) // _BYTES_PER_WORD, models.bigrams.count())
     uses, counts, by_doc = (Exchange.sized(spark, r, n_records) for r in (_USED, _COUNTED, _LOST))
 
     def score_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table, smoothing = pd.Index(load_words()), load_frequent(), load_smoothing()
+        known, table, smoothing = pd.Index(load_head()), load_frequent(), load_smoothing()
         index, losses = pd.Index(table["bigram"]), smoothing.losses(table["bigram"], table)
         for chunk in chunked(batches):
-            owners, bigrams = _bigrams(chunk["text"], known)
+            owners, bigrams = _bigrams(chunk["text"], known, has_tail)
             rows = index.get_indexer(bigrams)
             owners, rows = owners[rows >= 0], rows[rows >= 0]
             sums = [np.bincount(owners, terms, len(chunk)) for terms in (None, *losses[:, rows])]
             yield by_doc.pack(by_doc.records(chunk["doc_id"].to_numpy(), *sums))
 
     def send_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, index = pd.Index(load_words()), pd.Index(load_frequent()["bigram"])
+        known, index = pd.Index(load_head()), pd.Index(load_frequent()["bigram"])
         for chunk in chunked(batches):
-            owners, bigrams = _bigrams(chunk["text"], known)
+            owners, bigrams = _bigrams(chunk["text"], known, has_tail)
             rare = index.get_indexer(bigrams) < 0
             yield uses.pack(uses.records(bigrams[rare], chunk["doc_id"].to_numpy()[owners[rare]]))
 
@@ -159,9 +207,19 @@ def score_documents(
             sums.append(by_doc.records(*_sums(used["doc_id"], np.ones(len(used)), *losses)))
         return pa.table(by_doc.pack(np.concatenate(sums)))
 
+    def score_tail(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        smoothing = load_smoothing()
+        for batch in batches:
+            pairs = {name: batch[name].to_numpy() for name in batch.schema.names}
+            sums = _sums(pairs["doc_id"], np.ones(len(batch)), *smoothing.tail_losses(pairs))
+            yield by_doc.pack(by_doc.records(*sums))
+
     rare = uses.grouped(texts.mapInArrow(send_rare, BLOCKS))
     rare = rare.cogroup(counts.grouped(models.bigrams.mapInArrow(send_counts, BLOCKS)))
     parts = texts.mapInArrow(score_frequent, BLOCKS).union(rare.applyInArrow(score_rare, BLOCKS))
+    if has_tail:
+        pairs = _with_tail_counts(_tail_pairs(texts, load_head), models.tail)
+        parts = parts.union(pairs.mapInArrow(score_tail, BLOCKS))
     divisor = F.col("n_tokens") * _UNITS_PER_BIT
     means = [F.try_divide(model, divisor).alias(f"{model}_loss") for model in _MODELS]
     losses = _totals(by_doc, parts).select("doc_id", "n_tokens", *means)
@@ -174,14 +232,65 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "n"])
 
 
-def _bigrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Every bigram of some texts, and the text that it is in."""
+def _pairs(texts: pa.Array, head: pd.Index, has_tail: bool) -> list[np.ndarray]:
+    """For every bigram of some texts: the text that it is in, its context and its token."""
     words = Words(texts, fold_case=True)
-    tokens = vocabulary.get_indexer(words.hashes().view(np.int64)) + _FIRST_WORD
-    tokens[tokens < _FIRST_WORD] = _UNKNOWN
+    hashes = words.hashes().view(np.int64)
+    tokens = head.get_indexer(hashes) + _FIRST_WORD
+    outside = tokens < _FIRST_WORD
+    tokens[outside] = hashes[outside] | _TAIL_BIT if has_tail else _UNKNOWN
     filled = np.flatnonzero(words.counts)
     tokens = np.insert(tokens, words.first[filled + 1], _BOUNDARY)
-    return np.repeat(filled, words.counts[filled] + 1), (np.roll(tokens, 1) << 32) | tokens
+    return [np.repeat(filled, words.counts[filled] + 1), np.roll(tokens, 1), tokens]
+
+
+def _bigrams(texts: pa.Array, head: pd.Index, has_tail: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Every bigram of two numbered tokens in some texts, and the text that it is in."""
+    owners, contexts, tokens = _pairs(texts, head, has_tail)
+    numbered = (contexts | tokens) >= 0 if has_tail else slice(None)
+    return owners[numbered], (contexts[numbered] << 32) | tokens[numbered]
+
+
+def _tail_pairs(texts: DataFrame, load_head: Callable[[], np.ndarray]) -> DataFrame:
+    """A row for each use of a pair with a word outside the head, with its text's other columns."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pd.Index(load_head())
+        for chunk in chunked(batches):
+            owners, contexts, tokens = _pairs(chunk["text"], known, has_tail=True)
+            outside = (contexts | tokens) < 0
+            others = chunk.drop_columns("text").take(owners[outside])
+            columns = [*others.columns, contexts[outside], tokens[outside]]
+            yield pa.record_batch(columns, [*others.schema.names, *_SIDES])
+
+    sides = {side: F.lit(None).cast("long") for side in _SIDES}
+    return texts.mapInArrow(find, texts.drop("text").withColumns(sides).schema)
+
+
+def _resolved(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Join ``words`` to both sides of each pair. A hash that it lacks becomes the unknown token."""
+    for side in _SIDES:
+        word = F.col(f"{side}_word")
+        named = words.toDF(*(f"{side}_{name}" for name in words.columns))
+        pairs = pairs.join(named.hint("merge"), F.col(side) == word, "left")
+        token = F.when(F.col(side) >= 0, F.col(side)).otherwise(F.coalesce(word, F.lit(_UNKNOWN)))
+        pairs = pairs.withColumn(side, token).drop(word)
+    return pairs
+
+
+def _count_tail_pairs(
+    texts: DataFrame, load_head: Callable[[], np.ndarray], vocabulary: DataFrame
+) -> DataFrame:
+    """Both models' counts of each pair with a word outside the head."""
+    words = vocabulary.select(F.col("word").bitwiseOR(_TAIL_BIT).alias("word"))
+    pairs = _resolved(_tail_pairs(texts, load_head), words)
+    counts = F.count_if("is_target").alias("target"), F.count("*").alias("background")
+    return pairs.groupBy(*_SIDES).agg(*counts)
+
+
+def _with_tail_counts(pairs: DataFrame, tail: Tail) -> DataFrame:
+    """Add each pair's counts and its tail words' statistics, with zeros where there are none."""
+    return _resolved(pairs, tail.words).join(tail.pairs.hint("merge"), [*_SIDES], "left").fillna(0)
 
 
 def _sums(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:

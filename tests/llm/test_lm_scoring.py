@@ -67,6 +67,19 @@ def test_losses_are_those_of_plain_models(spark, broadcast_bigrams, huge, reques
             assert row[1:] == (0, None, None, None)
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 10])
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, broadcast_words):
+    target = [corpus.prose(n, 80, vocabulary=300) + " the end" * n for n in range(12)]
+    others = [corpus.prose(n, 60, vocabulary=600) for n in range(20, 35)] + corpus.ODD_TEXTS
+    texts = dict(enumerate(target + others))
+    docs, is_target = corpus.documents(spark, texts), F.col("doc_id") < len(target)
+    scored = corpus.documents(spark, texts | {-1: "w1 unseen words w2 the end"})
+    whole = corpus.by_id(score_documents(scored, fit_models(docs, is_target)))
+    models = fit_models(docs, is_target, broadcast_words)
+    assert corpus.by_id(score_documents(scored, models)) == whole
+    assert len(models.head) <= broadcast_words
+
+
 def test_without_target_every_token_costs_one_bit(spark):
     docs = corpus.documents(spark, {1: "a b c", 2: "d"})
     found = score_documents(docs, fit_models(docs, F.lit(False)))
