@@ -10,17 +10,17 @@ spread over many tasks.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellargrade.llm import urls
 from cellargrade.llm.html_lines import Kind, Line, page_lines
-from cellargrade.llm.rows import one_per_id, stored, with_fields, with_match, with_next
+from cellargrade.llm.rows import one_per_id, stored, with_fields, with_match, with_next, with_run
 from cellargrade.llm.words import chunks
 
 # Two pages are copies, and tell nothing about a template, if neither has this share to itself.
@@ -37,9 +37,10 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     """Replace ``html`` by ``text``, its main text with one line per block.
 
     Also adds ``partner_id``, the page compared with, ``n_lines`` and ``n_shared``. The partner is
-    the neighbour in the host's order of paths that has the longer common prefix and is no copy, and
-    on a tie the one of greater id. A page without host or partner is judged by its markup alone. A
-    null or empty ``html`` gives an empty text. Without ``use_markup``, only shared lines go.
+    the nearest page before or after in the host's order of paths that has text and is no copy: the
+    one with the longer common prefix, and on a tie the one of greater id. A run of copies looks for
+    its partner as one page. A page without host or partner is judged by its markup alone. A null or
+    empty ``html`` gives an empty text. Without ``use_markup``, only shared lines go.
     """
     pages = one_per_id(pages, "page_id", "html")
 
@@ -105,15 +106,61 @@ def _shared_with_nearest(pages: DataFrame) -> DataFrame:
     outlines = pages.where(host != "").select(
         "page_id", host.alias("host"), key, outline("html").alias("lines")
     )
+    outlines = stored(outlines).where(F.size("lines") > 0)
     pairs = with_next(outlines, "key").where("host = next.host AND key < next.key")
     compared = with_fields(pairs, difference("key", "lines", "next.key", "next.lines"))
-    both_ways = compared.where("closeness IS NOT NULL").selectExpr(
+    following = F.col("next.page_id").alias("next_id")
+    links = stored(compared.select("page_id", following, "closeness", "own", "other"))
+    found = links.where("closeness IS NOT NULL").selectExpr(
+        "stack(2, page_id, next_id, own, next_id, page_id, other) AS (page_id, partner_id, shared)",
         "closeness",
-        "stack(2, page_id, next.page_id, own, next.page_id, page_id, other)"
-        " AS (page_id, partner_id, shared)",
     )
+    copies = links.where("closeness IS NULL")
+    if not copies.isEmpty():
+        members = copies.select(F.explode(F.array("page_id", "next_id")).alias("page_id"))
+        found = found.join(members.hint("merge"), "page_id", "left_anti")
+        found = found.unionByName(_shared_beyond_runs(outlines, links, difference))
     nearest = F.max(F.struct("closeness", "partner_id", "shared")).alias("nearest")
-    return both_ways.groupBy("page_id").agg(nearest).select("page_id", "nearest.*")
+    return found.groupBy("page_id").agg(nearest).select("page_id", "nearest.*")
+
+
+def _shared_beyond_runs(
+    outlines: DataFrame, links: DataFrame, difference: Callable[..., Column]
+) -> DataFrame:
+    """What each page in a run of copies shares with the nearest different page on either side.
+
+    Closeness counts from the run's ``edge``, so that its members agree on the side. Each is aligned
+    by itself, as near copies number their lines differently. Likeness is not transitive, so the
+    page beyond the run can be a copy of a member, which then goes on to the run after that.
+    """
+    is_copy = F.col("next_id").isNotNull() & F.col("closeness").isNull()
+    linked = outlines.join(links.hint("merge"), "page_id", "left")
+    order = stored(linked.select("page_id", "key", "next_id", is_copy.alias("is_copy")))
+    runs = stored(with_run(order, "key", ~F.col("is_copy")))
+    nexts = runs.selectExpr("page_id AS next_id", "key AS next_key", "run AS next_run")
+    borders = runs.where("NOT is_copy").join(nexts.hint("merge"), "next_id")
+    borders = stored(
+        borders.selectExpr(
+            "stack(2, run, true, key, next_id, next_run, next_run, false, next_key, page_id, run)"
+            " AS (run, forward, edge, partner_id, beyond)"
+        )
+    )
+    members = runs.where("is_copy").selectExpr("explode(array(page_id, next_id)) AS page_id", "run")
+    trying = members.distinct().join(borders.hint("merge"), "run")
+    own = outlines.select("page_id", "lines")
+    others = outlines.selectExpr("page_id AS partner_id", "key", "lines AS other_lines")
+    found = None
+    while True:
+        pairs = trying.join(others.hint("merge"), "partner_id").join(own.hint("merge"), "page_id")
+        compared = with_fields(pairs, difference("edge", "lines", "key", "other_lines"))
+        tried = stored(compared.drop("run", "key", "lines", "other_lines", "other"))
+        shared = tried.selectExpr("page_id", "partner_id", "own AS shared", "closeness")
+        found = shared if found is None else found.union(shared)
+        missed = tried.where("closeness IS NULL")
+        if missed.isEmpty():
+            return found.where("closeness IS NOT NULL")
+        onward = missed.selectExpr("page_id", "forward", "edge", "beyond AS run")
+        trying = onward.join(borders.drop("edge").hint("merge"), ["run", "forward"])
 
 
 def _each(htmls: pa.Array) -> Iterator[str | None]:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,11 +120,7 @@ def with_next(rows: DataFrame, key: str) -> DataFrame:
     Keys are distinct longs or binaries. Randomly chosen keys cut the order into ranges, and each
     range also gets the row that follows it, so one shuffle does it and no task sees all rows.
     """
-    spark, keys = rows.sparkSession, rows.select(key)
-    n_rows, smallest = keys.select(F.count("*"), F.min(key)).first()
-    rows_per_range = n_rows // (_RANGES_PER_PARTITION * shuffle_partitions(spark)) + 1
-    chosen = keys.where(F.pmod(F.xxhash64(key), F.lit(rows_per_range)) == 0).collect()
-    cuts = spark.sparkContext.broadcast(sorted({smallest, *(row[0] for row in chosen)}))
+    cuts = _cuts(rows, key)
 
     @F.arrow_udf("array<struct<range: int, borrowed: boolean>>")
     def places(values: pa.Array) -> pa.Array:
@@ -142,3 +138,39 @@ def with_next(rows: DataFrame, key: str) -> DataFrame:
     following = [F.lead(name).over(in_order).alias(name) for name in rows.columns]
     paired = placed.withColumn("next", F.struct(*following))
     return paired.where(~F.col("borrowed")).drop("range", "borrowed")
+
+
+def with_run(rows: DataFrame, key: str, is_last: Column) -> DataFrame:
+    """Add ``run``: the least ``key`` from the row's own on for which ``is_last`` holds, or null.
+
+    Keys are as for ``with_next``. A run of any length is spread over the ranges that it crosses.
+    """
+    cuts, last = _cuts(rows, key), F.when(is_last, F.col(key))
+
+    @F.arrow_udf("int")
+    def place(values: pa.Array) -> pa.Array:
+        found = [bisect.bisect_right(cuts.value, value) for value in values.to_pylist()]
+        return pa.array(found, pa.int32())
+
+    placed = rows.withColumn("range", place(key))
+    firsts = sorted(placed.where(is_last).groupBy("range").agg(F.min(key)).collect())
+    ends = rows.sparkSession.sparkContext.broadcast([row[1] for row in firsts])
+
+    @F.arrow_udf(rows.schema[key].dataType)
+    def later_end(values: pa.Array) -> pa.Array:
+        found = [*ends.value, None]
+        places = (bisect.bisect_left(ends.value, value) for value in values.to_pylist())
+        return pa.array([found[n] for n in places], values.type)
+
+    backwards = Window.partitionBy("range").orderBy(F.desc(key))
+    within = placed.withColumn("run", F.min(last).over(backwards))
+    return within.withColumn("run", F.coalesce("run", later_end(key))).drop("range")
+
+
+def _cuts(rows: DataFrame, key: str) -> Broadcast:
+    """The smallest key and some chosen at random, in order: the first of each range."""
+    spark, keys = rows.sparkSession, rows.select(key)
+    n_rows, smallest = keys.select(F.count("*"), F.min(key)).first()
+    rows_per_range = n_rows // (_RANGES_PER_PARTITION * shuffle_partitions(spark)) + 1
+    chosen = keys.where(F.pmod(F.xxhash64(key), F.lit(rows_per_range)) == 0).collect()
+    return spark.sparkContext.broadcast(sorted({smallest, *(row[0] for row in chosen)}))

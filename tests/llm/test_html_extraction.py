@@ -93,6 +93,25 @@ def test_copies_and_quoted_paragraphs_keep_their_text(spark):
     assert found == [one, one, other, other, f"{one}\n{quote}", f"{other}\n{quote}"]
 
 
+def test_a_run_of_copies_is_compared_with_the_nearest_different_page(spark):
+    one, other = corpus.prose(1, 200), corpus.prose(2, 200)
+    menu = [corpus.prose(n, 40) for n in range(10, 20)]
+    copies = {n: templated(1, one) for n in range(100, 400)}
+    copies |= {200: "<div>New</div>" + templated(1, one), 399: ""}
+    rows = [(n, f"http://a.test/{n}", page) for n, page in copies.items()]
+    rows.append((400, "http://a.test/400", templated(1, other)))
+    articles = {1: other, 2: "Short one", 3: "Short two", 4: "Short three"}
+    rows += [(n, f"http://b.test/{n}", templated(1, *menu, text)) for n, text in articles.items()]
+    # Page 7 is a copy of page 5 but not of page 6, so page 5 has to look beyond it.
+    a, b, c = "a" * 60, "b" * 60, "c" * 70
+    drifting = {5: ["x" * 800, a], 6: ["x" * 800, a, c], 7: ["x" * 800, b], 8: [other]}
+    rows += [(n, f"http://c.test/{n}", templated(1, *lines)) for n, lines in drifting.items()]
+    found = corpus.by_id(extract_main_text(pages(spark, rows)), "page_id")
+    expected = dict.fromkeys(copies, one) | {200: f"New\n{one}", 399: "", 400: other} | articles
+    assert {n: found[n].text for n in expected} == expected
+    assert [found[n].partner_id for n in (5, 6, 100, 250)] == [8, 7, 400, 400]
+
+
 def test_the_example_pages_give_exactly_their_articles(spark, medium):
     found = corpus.by_id(queries.page_texts(spark, medium), "page_id")
     for page in read_table(spark, medium, "pages").collect():
