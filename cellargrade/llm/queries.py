@@ -14,7 +14,7 @@ from cellargrade.llm import (
     url_filter,
 )
 from cellargrade.llm.jaccard_join import JaccardJoin
-from cellargrade.llm.rows import with_match
+from cellargrade.llm.rows import one_per_id, stored, with_match
 from cellargrade.llm.tables import read_table
 
 # Host, path and verdict of the sites that are judged by name.
@@ -107,9 +107,21 @@ def pack_by_source_and_text(docs: DataFrame) -> DataFrame:
     return packing.pack_documents(docs, n_tokens, F.col("source"), F.xxhash64("text"))
 
 
+def pack_by_source_and_likeness(docs: DataFrame) -> DataFrame:
+    """The same, but near copies stay apart too: 80% or more similar sets of 5-word shingles."""
+    docs = one_per_id(docs)
+    groups = JaccardJoin(docs, shingle_words=5, threshold=0.8).components()
+    n_tokens = packing.token_count(docs.sparkSession, "text").alias("n_tokens")
+    sized = docs.select("doc_id", "source", n_tokens, F.xxhash64("text").alias("digest"))
+    grouped = stored(sized.join(groups.hint("merge"), "doc_id"))
+    # White space alone has tokens but no shingles, so such texts conflict by being equal.
+    cluster = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("digest"))
+    return packing.pack_documents(grouped, F.col("n_tokens"), F.col("source"), cluster)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_by_source_and_text(read_table(spark, tables_dir, "documents"))
+    return pack_by_source_and_likeness(read_table(spark, tables_dir, "documents"))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

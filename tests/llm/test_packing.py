@@ -8,7 +8,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cellargrade.llm import packing
+from cellargrade.llm import packing, queries
+from cellargrade.llm.tables import SCHEMAS
+from cellargrade.sources.tables import table_path
 from tests.llm import corpus
 
 LABELS = st.none() | st.integers(0, 4)
@@ -59,6 +61,17 @@ def test_every_token_is_placed_once_and_conflicts_stay_apart(spark):
     assert sum(filter(None, sizes)) / (100 * len(bins)) > 0.85
 
 
+def test_near_copies_from_different_sources_share_no_sequence(spark, tmp_path):
+    text = corpus.prose(1, 150)
+    texts = [text, corpus.edited(text, 1, 1), text.upper(), "\n\n", "\n\n", corpus.prose(2, 50)]
+    rows = [(n, text, "en", f"source {n}", len(text)) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, SCHEMAS["documents"]).coalesce(1)
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    found = corpus.by_id(queries.packed_sequences(spark, str(tmp_path)))
+    bins = [found[n].bin_id for n in range(len(texts))]
+    assert len(set(bins[:3])) == 3 and bins[3] != bins[4] and bins[5] in bins[:3]
+
+
 def test_token_counts_are_the_tokenizers_own_for_whole_texts(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
