@@ -49,6 +49,7 @@ JOBS = {
         persistence.model_save,
         persistence.model_load,
         persistence.model_overwrite_reload,
+        persistence.model_rollback,
         predictions.batch_score,
         predictions.prediction_project,
         predictions.prediction_sample,

@@ -13,6 +13,7 @@ from cellargrade.errors import EmptyInputError
 from cellargrade.layout import DELIMITER
 from cellargrade.model import MAX_ITER, REG_PARAM
 from cellargrade.plans import jobs
+from cellargrade.sources import model_folder, pipeline_folder
 from cellargrade.sources.archive import archive_files, archive_landing
 from cellargrade.sources.samples import DelimitedFiles
 from cellargrade.sources.stored import current_folder
@@ -50,6 +51,22 @@ def _score(args: argparse.Namespace) -> None:
     print(f"Predictions are in {current_folder(_session(), f'{args.output}/predictions')}")
 
 
+def _export(args: argparse.Namespace) -> None:
+    model = model_folder.load_model(_session(), args.model)
+    model_folder.export_model(_session(), model, args.pipeline)
+
+
+def _saves(args: argparse.Namespace) -> None:
+    for place, save in enumerate(pipeline_folder.saves(_session(), args.pipeline)):
+        state = "earlier" if place else "current"
+        print(state, save.saved_at.isoformat(timespec="seconds"), *save.stage_folders)
+
+
+def _roll_back(args: argparse.Namespace) -> None:
+    model_folder.roll_back(_session(), args.pipeline)
+    _saves(args)
+
+
 def _archive(args: argparse.Namespace) -> None:
     print(f"Archived {archive_files(_session(), args.input, args.dataset, args.tables)} new files")
 
@@ -102,9 +119,8 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--reg-param", type=float, default=REG_PARAM, help="default: %(default)s")
     train.add_argument("--max-iter", type=int, default=MAX_ITER, help="default: %(default)s")
     train.add_argument("--keep-existing", action="store_true", help="fail if a model is there")
-    either = train.add_mutually_exclusive_group()
-    either.add_argument("--as-pipeline", action="store_true", help="save in MLlib's format")
-    either.add_argument("--newton", action="store_true", help="fit in fewer passes than MLlib")
+    train.add_argument("--as-pipeline", action="store_true", help="save in MLlib's format")
+    train.add_argument("--newton", action="store_true", help="fit in fewer passes than MLlib")
 
     purpose = "report a saved model's F1 on labelled files"
     command("predict", _predict, purpose, reads_files=True, model=model, input=files)
@@ -112,6 +128,11 @@ def _parser() -> argparse.ArgumentParser:
     purpose, output = "predict every scorable line", "gets the Parquet table `predictions`"
     command("score", _score, purpose, reads_files=True, model=model, input=files, output=output)
 
+    purpose, pipeline = "save a model for programs that have only MLlib", "the pipeline's folder"
+    command("export", _export, purpose, model=model, pipeline=pipeline)
+    command("saves", _saves, "list a pipeline's saves, newest first", pipeline=pipeline)
+    command("roll-back", _roll_back, "undo the last save of a pipeline", pipeline=pipeline)
+
     purpose, dataset = "add delivered files to the archive", "training, validation or scoring"
     command("archive", _archive, purpose, input=files, dataset=dataset, tables=tables)
 

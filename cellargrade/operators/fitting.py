@@ -5,11 +5,13 @@ its feature's sample standard deviation. Intercepts carry no penalty.
 """
 
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,3 +77,22 @@ def model_of(pipeline: PipelineModel) -> Model:
         only_class = intercepts.index(max(intercepts))
         return Model.of_classes(features, [only_class], [0.0], [weights[only_class]], n_classes)
     return Model(features, intercepts, weights)
+
+
+def pipeline_of(model: Model) -> PipelineModel:
+    """The MLlib pipeline that predicts as ``model`` does, wherever that was fitted."""
+    by_class = [weight for weights in model.weights for weight in weights]
+    weights = DenseMatrix(model.n_classes, len(model.features), by_class, isTransposed=True)
+    name, is_multinomial = f"LogisticRegression_{uuid.uuid4().hex[:12]}", True
+    # PySpark can only fit or load such a model, so the JVM class is given the numbers.
+    classifier = LogisticRegressionModel._create_from_java_class(
+        "org.apache.spark.ml.classification.LogisticRegressionModel",
+        name,
+        weights,
+        DenseVector(model.intercepts),
+        model.n_classes,
+        is_multinomial,
+    )
+    features = list(model.features)
+    assembler = VectorAssembler(inputCols=features, outputCol=classifier.getFeaturesCol())
+    return PipelineModel([assembler, classifier])

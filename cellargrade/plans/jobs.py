@@ -21,7 +21,7 @@ from cellargrade.operators.cleaning import (
     keep_fittable,
     require_rows,
 )
-from cellargrade.operators.fitting import feature_array, fit_pipeline, model_of
+from cellargrade.operators.fitting import feature_array, fit_pipeline, model_of, pipeline_of
 from cellargrade.operators.joint_fit import fit_newton
 from cellargrade.operators.metrics import evaluate
 from cellargrade.sources.model_folder import (
@@ -86,12 +86,10 @@ def train(
     Labels up to 1 give a binomial model, unless ``multinomial`` is set.
 
     MLlib does the fit. With ``newton``, the same objective is minimised in about a quarter of the
-    passes, but the model differs slightly from MLlib's and cannot be saved as a pipeline.
+    passes, but the model differs slightly from MLlib's.
     """
     check_destination(spark, model_path, overwrite)
     as_pipeline = as_pipeline or holds_pipeline(spark, model_path)
-    if newton and as_pipeline:
-        raise ValueError("Only a model fitted by MLlib can be saved as a pipeline")
     sources = {"training": as_source(training, layout), "validation": as_source(validation, layout)}
 
     with cached(drop_incomplete(read_inputs(spark, sources, layout), layout.columns)) as rows:
@@ -123,7 +121,7 @@ def train(
 
     print(f"Weighted F1 on {metrics.n_rows} validation rows: {metrics.f1}")
     if as_pipeline:
-        save_pipeline(spark, pipeline, model_path, layout)
+        save_pipeline(spark, pipeline_of(model) if newton else pipeline, model_path, layout)
     else:
         save_model(spark, model, model_path)
     return Training(n_train, n_validation, n_fitted, metrics.n_rows, model.n_classes, metrics.f1)

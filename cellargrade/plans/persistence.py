@@ -3,15 +3,24 @@
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellargrade.frames import small_table
+from cellargrade.layout import WINE
 from cellargrade.model import Model
 from cellargrade.operators.scoring import predict
 from cellargrade.plans.inputs import scorable
 from cellargrade.plans.training import standard_fit
-from cellargrade.sources import registry
-from cellargrade.sources.model_folder import load_model, save_model, save_pipeline
+from cellargrade.sources import pipeline_folder, registry
+from cellargrade.sources.model_folder import (
+    export_model,
+    load_model,
+    roll_back,
+    save_model,
+    save_pipeline,
+)
 from cellargrade.workspace import job_folder
 
 
@@ -59,3 +68,28 @@ def model_load(spark: SparkSession, tables_dir: str, work_dir: str | None = None
     save_model(spark, registry.current_model(spark, tables_dir), path)
     samples = scorable(spark, tables_dir, "validation_samples")
     return predict(samples, load_model(spark, path)).select("sample_id", "prediction")
+
+
+def model_rollback(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rehearse a release and its rollback, as a program that has only MLlib sees them.
+
+    The previous model is exported to ``<work_dir>/pipeline``, the current one over it, and then
+    that save is undone. Every scorable validation sample is predicted by what MLlib loads after the
+    release, and after the rollback. A registry of one model releases it over itself.
+    """
+    path = f"{job_folder(spark, 'rollback', work_dir)}/pipeline"
+    current = registry.current_model(spark, tables_dir)
+    previous = registry.newest_models(spark, tables_dir, 2)[-1]
+
+    def predicted(samples: DataFrame, state: str) -> DataFrame:
+        model_id = F.lit(pipeline_folder.saves(spark, path)[0].model_id).cast("bigint")
+        scored = PipelineModel.load(path).transform(samples)
+        added = {f"{state}_model_id": model_id, f"{state}_prediction": F.col("prediction")}
+        return scored.withColumns(added).select(*samples.columns, *added)
+
+    samples = scorable(spark, tables_dir, "validation_samples").select("sample_id", *WINE.features)
+    export_model(spark, previous, path)
+    export_model(spark, current, path)
+    released = predicted(samples.toDF("sample_id", *WINE.feature_headers), "released")
+    roll_back(spark, path)
+    return predicted(released, "restored").drop(*WINE.feature_headers)

@@ -10,3 +10,11 @@ FROM saved_models, unnest(range(1, len(intercepts) + 1)) classes(k), range(1, 12
 VALIDATION_PREDICTIONS = f"""
 WITH {SCORABLE_VALIDATION}, {scored()}
 SELECT sample_id, prediction FROM scored"""
+
+_OLDER_OF_NEWEST_TWO = """(SELECT * FROM (SELECT * FROM saved_models ORDER BY model_id DESC LIMIT 2)
+                           ORDER BY model_id LIMIT 1)"""
+PREDICTIONS_AROUND_A_ROLLBACK = f"""
+WITH {SCORABLE_VALIDATION}, {scored()}, {scored(f"samples, {_OLDER_OF_NEWEST_TWO}", "restored")}
+SELECT sample_id, s.model_id AS released_model_id, s.prediction AS released_prediction,
+       r.model_id AS restored_model_id, r.prediction AS restored_prediction
+FROM scored s JOIN restored r USING (sample_id)"""

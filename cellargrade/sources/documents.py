@@ -39,14 +39,6 @@ def names_in(spark: SparkSession, path: str) -> set[str]:
     return {name for entry in entries if not (name := entry.getPath().getName()).startswith(".")}
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file or a small folder within one file system."""
-    hadoop, conf = spark._jvm.org.apache.hadoop.fs, _settings(spark)
-    source, target = hadoop.Path(source), hadoop.Path(target)
-    file_system = source.getFileSystem(conf)
-    hadoop.FileUtil.copy(file_system, source, file_system, target, False, True, conf)
-
-
 class OwnFolders:
     """Names new folders under ``parent``, and can remove those folders, but no others."""
 
@@ -87,6 +79,9 @@ def write_document(spark: SparkSession, path: str, document: dict) -> None:
         return
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(location.getParent(), f".{location.getName()}.draft")
+    if file_system.exists(_checksum_of(spark, location)):
+        _replace_with_checksum(spark, draft, location, content)
+        return
     _write(file_system, draft, content)
     if not file_system.rename(draft, location):
         # HDFS replaces an existing file only through this call.
@@ -96,6 +91,21 @@ def write_document(spark: SparkSession, path: str, document: dict) -> None:
         context.rename(draft, location, options)
 
 
+def _checksum_of(spark: SparkSession, location):
+    return spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f".{location.getName()}.crc")
+
+
+def _replace_with_checksum(spark: SparkSession, draft, location, content: bytes) -> None:
+    """Replace a local file that Spark wrote. Meanwhile its checksum is empty, and so ignored."""
+    checked = location.getFileSystem(_settings(spark))
+    file_system, checksum = checked.getRawFileSystem(), _checksum_of(spark, location)
+    _write(checked, draft, content)
+    _write(file_system, checksum, b"")
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not replace {location}")
+    file_system.rename(_checksum_of(spark, draft), checksum)
+
+
 def _write(file_system, location, content: bytes) -> None:
     stream = file_system.create(location, True)
     try:

@@ -2,10 +2,11 @@
 
 The folder holds one file, ``model.json``, which each save replaces in a single step. A scoring
 job can therefore load it at any moment, even while a training job is saving or after one died.
-Folders written by MLlib's ``PipelineModel.save`` load too, and ``save_pipeline`` writes them.
+Folders written by MLlib's ``PipelineModel.save`` load too. ``save_pipeline`` and ``export_model``
+write those, with the same guarantee, and ``roll_back`` undoes either.
 """
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
@@ -13,8 +14,9 @@ from pyspark.sql import SparkSession
 from cellargrade.errors import ModelNotFoundError
 from cellargrade.layout import WINE, Layout
 from cellargrade.model import Model
-from cellargrade.operators.fitting import model_of
-from cellargrade.sources.documents import OwnFolders, copy, names_in, read_document, write_document
+from cellargrade.operators.fitting import model_of, pipeline_of
+from cellargrade.sources import pipeline_folder
+from cellargrade.sources.documents import names_in, read_document, write_document
 
 MODEL_FILE = "model.json"
 _PIPELINE_PARTS = {"metadata", "stages"}
@@ -40,44 +42,54 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
 
 
 def save_pipeline(
-    spark: SparkSession, pipeline: PipelineModel, path: str, layout: Layout = WINE
+    spark: SparkSession,
+    pipeline: PipelineModel,
+    path: str,
+    layout: Layout = WINE,
+    model_id: int | None = None,
 ) -> None:
     """Save a fitted pipeline for programs that have only MLlib, replacing any earlier model.
 
     The saved assembler names its inputs as the files' headers do, which is what such a program
-    gets from reading those files. Nothing is removed: the new stages go beside any earlier ones,
-    and then the pipeline's metadata names them. Unlike ``save_model``, that is not atomic.
+    gets from reading those files. A pipeline that could not be loaded here again is refused before
+    anything is written.
     """
     check_destination(spark, path)
+    model = replace(model_of(pipeline), model_id=model_id)
     assembler, classifier = pipeline.stages
     headers = dict(zip(layout.features, layout.feature_headers))
-    renamed = assembler.copy().setInputCols([headers[name] for name in assembler.getInputCols()])
-    drafts = OwnFolders(spark, path, ".draft")
-    draft = f"{path}/{drafts.new()}"
-    try:
-        PipelineModel([renamed, classifier]).save(draft)
-        for stage in names_in(spark, f"{draft}/stages") - names_in(spark, f"{path}/stages"):
-            copy(spark, f"{draft}/stages/{stage}", f"{path}/stages/{stage}")
-        new = _metadata_file(spark, draft)
-        current = _metadata_file(spark, path) or new
-        copy(spark, f"{draft}/metadata/{new}", f"{path}/metadata/{current}")
-    finally:
-        drafts.keep_only()
-    if MODEL_FILE in names_in(spark, path):
-        write_document(spark, f"{path}/{MODEL_FILE}", asdict(model_of(pipeline)))
+    inputs = [headers.get(name, name) for name in assembler.getInputCols()]
+    renamed = PipelineModel([assembler.copy().setInputCols(inputs), classifier])
+    pipeline_folder.publish(spark, renamed, path, model_id)
+    _refresh_plain_copy(spark, model, path)
+
 
+def export_model(spark: SparkSession, model: Model, path: str, layout: Layout = WINE) -> None:
+    """Save any model, such as a registered one, as an MLlib pipeline."""
+    save_pipeline(spark, pipeline_of(model), path, layout, model.model_id)
 
-def _metadata_file(spark: SparkSession, path: str) -> str | None:
-    parts = (name for name in names_in(spark, f"{path}/metadata") if name.startswith("part-"))
-    return max(parts, default=None)
+
+def roll_back(spark: SparkSession, path: str) -> Model:
+    """Undo the last save of a pipeline, and return the model that now loads from the folder."""
+    pipeline_folder.withdraw(spark, path)
+    model = load_model(spark, path)
+    _refresh_plain_copy(spark, model, path)
+    return model
+
+
+def _refresh_plain_copy(spark: SparkSession, model: Model, path: str) -> None:
+    """Keep up a ``model.json`` from before the first pipeline, for those who read it directly."""
+    if MODEL_FILE in names_in(spark, path):
+        write_document(spark, f"{path}/{MODEL_FILE}", asdict(model))
 
 
 def find_model(spark: SparkSession, path: str) -> Model | None:
-    """The model in the folder, or None if it holds none."""
+    """The model in the folder, or None if it holds none. It is the one that MLlib loads, if any."""
+    if found := pipeline_folder.load(spark, path):
+        pipeline, model_id = found
+        return replace(model_of(pipeline), model_id=model_id)
     document = read_document(spark, f"{path}/{MODEL_FILE}")
-    if document is not None:
-        return Model(**document)
-    return model_of(PipelineModel.load(path)) if holds_pipeline(spark, path) else None
+    return None if document is None else Model(**document)
 
 
 def load_model(spark: SparkSession, path: str) -> Model:

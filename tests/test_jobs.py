@@ -82,8 +82,12 @@ def test_the_newton_fit_reaches_the_optimum(spark, files, tmp_path):
     reached = brute_force.objective(rows, model.intercepts, model.weights)
     assert reached == pytest.approx(brute_force.Optimum(rows).objective, abs=1e-6)
     assert result.n_classes == 9
-    with pytest.raises(ValueError, match="pipeline"):
-        jobs.train(spark, *files, str(tmp_path / "model"), newton=True, as_pipeline=True)
+
+    jobs.train(spark, *files, str(tmp_path / "model"), newton=True, as_pipeline=True)
+    scored = PipelineModel.load(str(tmp_path / "model")).transform(
+        read_with_stock_spark(spark, files[1])
+    )
+    assert MulticlassClassificationEvaluator().evaluate(scored) == pytest.approx(result.f1)
 
 
 @pytest.mark.parametrize("newton", [False, True])
