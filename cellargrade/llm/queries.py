@@ -4,17 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellargrade.llm import (
+    byte_bpe,
     decontamination,
+    fill_in_middle,
+    fingerprints,
     html_extraction,
     language_id,
     line_dedup,
     lm_scoring,
+    manifest,
     packing,
     substring_dedup,
     url_filter,
 )
 from cellargrade.llm.jaccard_join import JaccardJoin
-from cellargrade.llm.rows import one_per_id, stored, with_match
+from cellargrade.llm.rows import one_per_id, stored, with_match, with_next
 from cellargrade.llm.tables import read_table
 
 # Host, path and verdict of the sites that are judged by name.
@@ -48,6 +52,9 @@ URL_PATTERNS = [
     "/banners/*.gif|",
     ".exe|",
 ]
+MULTILINGUAL_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# The columns that a document's leaf in the manifest vouches for, in the order of its digest.
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def substring_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,6 +108,40 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lm_scoring.score_documents(docs, lm_scoring.fit_models(flagged, F.col(match).is_good))
 
 
+def fingerprinted_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's ``text`` and ``fingerprint``, beside those of the ``next`` by id.
+
+    The first document follows the last, and a null text is empty.
+    """
+    docs = one_per_id(read_table(spark, tables_dir, "documents"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return with_next(fingerprints.with_fingerprints(texts), "doc_id")
+
+
+def likeness_report(neighbours: DataFrame) -> DataFrame:
+    """How like each document is to its ``edited`` text, with the next document as a yardstick.
+
+    The rows are ``fingerprinted_neighbours`` with that one more column.
+    """
+    compared = neighbours.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        fingerprints.match("edited", "fingerprint").alias("match"),
+        fingerprints.likeness("fingerprint", "next.fingerprint").alias("near_next"),
+    )
+    return compared.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.hex("fingerprint").alias("fingerprint"),
+        F.hex("match.fingerprint").alias("edited_fingerprint"),
+        F.col("match.likeness").alias("near_edited"),
+        "near_next",
+    )
+
+
 def pack_by_source_and_text(docs: DataFrame) -> DataFrame:
     """Bins of 2,048 BPE tokens, in none of which a source or a text comes twice."""
     n_tokens = packing.token_count(docs.sparkSession, "text")
@@ -147,3 +188,54 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.replace("text", F.lit("\n"), F.lit(" ")).alias("text")
     n_chars = F.length("text").cast("long").alias("n_chars")
     return pages.select("page_id", "url", text, n_chars, "partner_id", "n_shared")
+
+
+def infilling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fill-in-middle form, with digests of its output and of the text restored."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return fill_in_middle.rearrange(docs).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("text", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def token_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
+    vocabulary = byte_bpe.Vocabulary.read(MULTILINGUAL_RANK_FILE)
+    return byte_bpe.encode(read_table(spark, tables_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.as_uint32("ids"), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def corpus_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's Merkle proof, under one subroot per language."""
+    docs = read_table(spark, tables_dir, "documents")
+    return manifest.build_manifest(docs, MANIFEST_FIELDS, group="lang")
+
+
+def verification_report(docs: DataFrame) -> DataFrame:
+    """The manifest of ``docs``, and whether each row's proof holds for its ``presented`` copy.
+
+    That column is a struct of ``MANIFEST_FIELDS``: the row as a mirror or a later stage has it.
+    """
+    copy = manifest.leaf_digest(*(F.col("presented")[name] for name in MANIFEST_FIELDS))
+    docs = docs.withColumn("presented", copy)
+    entries = manifest.build_manifest(docs, MANIFEST_FIELDS, group="lang", keep=["presented"])
+    siblings = F.transform("proof", lambda step: F.concat(step.before, step.after))
+    report = entries.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        manifest.folded_root("presented", "proof").alias("folded_root"),
+    )
+    return report.withColumn("verified", F.col("folded_root") == F.col("root"))

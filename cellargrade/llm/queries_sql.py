@@ -70,3 +70,29 @@ WITH RECURSIVE sets AS (
 SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id
 FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
 """
+
+_UNITS = r"regexp_extract_all(text, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+')"
+INFILLING_FORMS = f"""
+WITH drawn AS (
+    SELECT doc_id, text, {_UNITS} AS units, len(units) AS n,
+        [('0x' || sha256('42:' || doc_id)[i:i + 7])::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        CASE WHEN text = '' OR regexp_matches(text, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+            WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, coalesce(array_to_string(units[1:a], ''), '') AS p,
+        coalesce(array_to_string(units[a + 1:b], ''), '') AS m,
+        coalesce(array_to_string(units[b + 1:], ''), '') AS s
+    FROM cut
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(p)) AS prefix_chars,
+    if(form = 'plain', NULL, length(m)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', p, '<S>', s, '<M>', m)
+        WHEN 'spm' THEN concat('<S>', s, '<P>', p, '<M>', m) ELSE text END) AS output_sha256,
+    sha256(text) AS restored_sha256
+FROM parts
+"""

@@ -11,6 +11,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellargrade.sources.documents import OwnFolders
 from cellargrade.workspace import job_folder, preferred_settings
 
 _WHILE_STORING = {
@@ -28,8 +29,35 @@ def stored(rows: DataFrame) -> DataFrame:
 
     The table outlives any executor, so the shuffle files behind it are freed at once.
     """
+    return _written(rows, job_folder(rows.sparkSession, "llm"))
+
+
+class Scratch:
+    """Stored tables that are needed only for a while. A ``with`` block removes them at its end."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = job_folder(spark, "llm")
+        self._folders = OwnFolders(spark, self._parent, "table")
+
+    def stored(self, rows: DataFrame) -> DataFrame:
+        return _written(rows, f"{self._parent}/{self._folders.new()}")
+
+    def superseding(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, and then remove all earlier tables."""
+        name = self._folders.new()
+        table = _written(rows, f"{self._parent}/{name}")
+        self._folders.keep_only(name)
+        return table
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folders.keep_only()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = job_folder(spark, "llm")
     with preferred_settings(spark, _WHILE_STORING):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -3,6 +3,10 @@
 import random
 import re
 
+import tiktoken
+
+from cellargrade.llm.pieces import SPLIT_PATTERN
+
 ODD_TEXTS = [
     None,
     "",
@@ -42,6 +46,10 @@ def lower_ascii(text):
     return (text or "").encode().lower().decode()
 
 
+def tokenizer(ranks):
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def numbered(texts, seed=0):
     """Texts under ids in no particular order, some negative and some beyond 32 bits."""
     ids = random.Random(seed).sample(range(-len(texts), 2 * len(texts) + 1), len(texts))
