@@ -7,7 +7,7 @@ step is a minimum per node and a join, so no task ever holds a node's neighbours
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellargrade.llm.rows import stored, with_totals
+from cellargrade.llm.rows import Scratch, with_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = stored(edges.where("high > low").distinct())
+    scratch = Scratch(links.sparkSession)
+    edges = scratch.stored(edges.where("high > low").distinct())
     while not _only_stars(edges):
-        edges = stored(_small_star(_large_star(edges)))
+        edges = scratch.superseding(_small_star(_large_star(edges)))
     return edges.toDF("doc_id", "component_id")
 
 

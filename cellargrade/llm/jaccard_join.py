@@ -10,23 +10,39 @@ such a shingle join the neighbourhood of the smallest of them. Equal sets enter
 smallest id.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from cellargrade import frames
 from cellargrade.llm.components import connected_components
-from cellargrade.llm.rows import broadcast, most_frequent, one_per_id, stored, with_totals
-from cellargrade.llm.shingles import Similarity, candidates_in_tile, parity_bitmap, similar_in_tile
-from cellargrade.llm.words import chunked, mix
+from cellargrade.llm.neighbourhoods import neighbourhoods
+from cellargrade.llm.rows import (
+    broadcast,
+    map_groups,
+    most_frequent,
+    one_per_id,
+    possibly_among,
+    stored,
+    with_totals,
+)
+from cellargrade.llm.shingles import (
+    Similarity,
+    any_candidates,
+    candidates_in_tile,
+    parity_bitmap,
+    similar_in_tile,
+)
+from cellargrade.llm.words import Measure, chunked, mix
 
 # The shingles on one side of a tile. Each document counts some more, which bounds their number.
 TILE_SHINGLES = 500_000
@@ -35,6 +51,8 @@ _SHINGLES_PER_ROW = 200
 _SMALL_GROUP = 100
 # So many common shingles are moved to the end of the order. That affects speed only.
 _COMMON_SHINGLES = 1 << 19
+# Most tiles are a few strangers with one shingle in common. Up to this size, that is tried first.
+_TINY_TILE = 24
 
 _GROUP = ["leader", "band"]
 _SCREENED = (
@@ -62,7 +80,8 @@ class JaccardJoin:
     with nothing. A pair exactly at the threshold links.
 
     ``members`` has a row per document: ``doc_id``, ``n_shingles``, and ``representative``, the
-    smallest id with the same non-empty set.
+    smallest id with the same non-empty set. Like ``components``, it also has the named columns
+    ``keep`` and the ``measures`` of the text, which are taken in the pass that finds the shingles.
     """
 
     def __init__(
@@ -71,34 +90,37 @@ class JaccardJoin:
         shingle_words: int = 5,
         threshold: float = 0.8,
         tile_shingles: int = TILE_SHINGLES,
+        keep: Sequence[Column | str] = (),
+        measures: Mapping[str, Measure] | None = None,
     ):
         self._rule = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
         self._tile_shingles = tile_shingles
-        self._texts = one_per_id(docs).select(F.col("doc_id").cast("long"), "text")
-        profiles = stored(_profiles(self._texts, self._rule))
+        texts = one_per_id(docs).select(F.col("doc_id").cast("long"), "text", *keep)
+        profiles = stored(_profiles(texts, self._rule, measures or {}))
+        self._texts = texts.select("doc_id", "text")
         self._bitmaps = profiles.select("doc_id", "n_shingles", "bitmap")
+        self._extras = profiles.columns[len(_PROFILE) :]
         firsts = profiles.groupBy("digest").agg(F.min("doc_id").alias("first"))
+        representative = F.expr("if(n_shingles > 0, first, doc_id) AS representative")
         with_first = with_totals(profiles, firsts, "digest")
-        representative = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
         self.members = stored(
-            with_first.select("doc_id", "n_shingles", representative.alias("representative"))
+            with_first.select("doc_id", "n_shingles", representative, *self._extras)
         )
-        distinct = self.members.where("doc_id = representative").select("doc_id")
-        self._seats = self._seat(profiles.join(distinct.hint("merge"), "doc_id", "left_semi"))
+        self._seats = self._seat(profiles)
 
     def pairs(self) -> DataFrame:
         """All links between representatives: ``doc_id``, greater ``other_id``, ``jaccard``."""
         rule = self._rule
 
-        def compare(tile: pa.Table) -> pa.Table:
+        def compare(tile: pa.Table, sets: list[np.ndarray]) -> pa.Table:
             ids = tile["doc_id"].to_numpy()
-            found = similar_in_tile(rule, tile, ids)
+            found = similar_in_tile(rule, tile, sets, ids)
             links = [(*sorted(ids[pair]), jaccard) for *pair, jaccard in found]
             return pa.Table.from_struct_array(pa.array(links, _LINK))
 
         tiles = self._crossed(self._seats.withColumn("label", F.col("doc_id")), F.col("home"))
         schema = "doc_id long, other_id long, jaccard double"
-        return self._screened(tiles, self._texts).applyInArrow(compare, schema).distinct()
+        return self._intersected(tiles, compare, schema).distinct()
 
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest linked id.
@@ -118,7 +140,7 @@ class JaccardJoin:
             F.col("home").alias("probe"),
             F.lit(True).alias("target"),
         )
-        found = connected_components(self._spanning_links(diagonal, self._texts))
+        found = connected_components(self._spanning_links(diagonal))
 
         large = seats.where("columns > 1")
         if not large.isEmpty():
@@ -128,24 +150,25 @@ class JaccardJoin:
             main = sizes.groupBy(*_GROUP).agg(F.max(F.struct("count", "label")).label.alias("main"))
             large, is_stray = stored(with_totals(large, main, _GROUP)), F.expr("label != main")
             if not large.where(is_stray).isEmpty():
-                # Few documents are in large groups, so the others' texts stay out of the shuffle.
-                texts = frames.with_lookup(self._texts, large.select("doc_id").distinct(), "doc_id")
-                links = self._spanning_links(self._crossed(large, is_stray), texts)
+                links = self._spanning_links(self._crossed(large, is_stray))
                 found = connected_components(links.union(found))
 
         joined = self.members.join(found.toDF("representative", "root"), "representative", "left")
         component = F.coalesce("root", "representative").alias("component_id")
-        return joined.select("doc_id", "n_shingles", component)
+        return joined.select("doc_id", "n_shingles", component, *self._extras)
 
     def _seat(self, profiles: DataFrame) -> DataFrame:
         """A row for each document in each size band of each neighbourhood where it has company.
 
         A document is at ``home`` in its own band, and also visits the next.
         """
-        prefixes = profiles.select("doc_id", "n_shingles", "band", F.explode("prefix").alias("key"))
-        ends = prefixes.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-        neighbours = with_totals(prefixes, ends.where("n > 1"), "key").drop("key", "n").distinct()
-        seats = stored(neighbours).selectExpr(
+        distinct = self.members.where("doc_id = representative")
+        n_sets, n_shingles = distinct.select(F.count("*"), F.sum("n_shingles")).first()
+        prefixes = profiles.join(distinct.hint("merge"), "doc_id", "left_semi")
+        n_keys = n_sets + self._rule.prefix_length(n_shingles or 0)
+        neighbours = neighbourhoods(prefixes.select("doc_id", "prefix"), n_keys)
+        sizes = profiles.select("doc_id", "n_shingles", "band")
+        seats = stored(neighbours.join(sizes.hint("merge"), "doc_id")).selectExpr(
             "leader",
             "doc_id",
             f"n_shingles + {_SHINGLES_PER_ROW} AS weight",
@@ -177,12 +200,8 @@ class JaccardJoin:
         probes = side(seats.where(is_probe), _block("rows"), each_column, probe=True)
         return probes.union(side(seats, each_row, _block("columns"), probe=False))
 
-    def _screened(self, tiles: DataFrame, texts: DataFrame) -> GroupedData:
-        """Tiles cut into the parts that their bitmaps connect, with texts. Equal parts come once.
-
-        Both joins shuffle at any size, since the side that Spark might broadcast grows with the
-        corpus, and would leave all copies of a text to the task that reads it.
-        """
+    def _screened(self, tiles: DataFrame) -> DataFrame:
+        """Tiles cut into the parts that their bitmaps connect. Equal parts come once."""
         rule = self._rule
 
         def screen(tile: pa.Table) -> pa.Table:
@@ -196,24 +215,48 @@ class JaccardJoin:
             named = tile.drop_columns(place).add_column(0, "tile", [names[parts].view(np.int64)])
             return named.filter(np.bincount(parts)[parts] > 1)
 
+        def screen_each(table: pa.Table, tiles: list[slice]) -> Iterator[pa.Table]:
+            sizes, bitmaps = table["n_shingles"].to_pylist(), table["bitmap"].to_pylist()
+            for rows in tiles:
+                is_tiny = rows.stop - rows.start <= _TINY_TILE
+                if not is_tiny or any_candidates(rule, sizes[rows], bitmaps[rows]):
+                    yield screen(table[rows])
+
         place = [*_GROUP, "row", "column"]
         signed = tiles.hint("merge").join(self._bitmaps, "doc_id")
-        parts = signed.groupBy(*place).applyInArrow(screen, _SCREENED).distinct()
-        return parts.hint("merge").join(texts, "doc_id").groupBy("tile")
+        return stored(map_groups(signed, place, screen_each, _SCREENED).distinct())
+
+    def _intersected(
+        self, tiles: DataFrame, work: Callable[[pa.Table, list[np.ndarray]], pa.Table], schema: str
+    ) -> DataFrame:
+        """What ``work`` makes of each screened part of a tile, given its members' shingle sets.
+
+        The join shuffles at any size, since the side that Spark might broadcast grows with the
+        corpus, and would leave all copies of a text to the task that reads it.
+        """
+        rule, parts = self._rule, self._screened(tiles)
+
+        def each_part(table: pa.Table, groups: list[slice]) -> Iterator[pa.Table]:
+            sets = rule.sets(table["text"])
+            for rows in groups:
+                yield work(table[rows], list(islice(sets, rows.stop - rows.start)))
+
+        with_texts = parts.hint("merge").join(possibly_among(self._texts, parts), "doc_id")
+        return map_groups(with_texts, ["tile"], each_part, schema)
 
-    def _spanning_links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
+    def _spanning_links(self, tiles: DataFrame) -> DataFrame:
         """Links between labels that connect whatever is connected within a tile."""
         rule = self._rule
 
-        def connect(tile: pa.Table) -> pa.Table:
+        def connect(tile: pa.Table, sets: list[np.ndarray]) -> pa.Table:
             before = tile["label"].to_numpy()
             labels = before.copy()
-            for one, other, _ in similar_in_tile(rule, tile, labels):
+            for one, other, _ in similar_in_tile(rule, tile, sets, labels):
                 low, high = sorted(labels[[one, other]])
                 labels[labels == high] = low
             return pa.table({"high": before[before != labels], "low": labels[before != labels]})
 
-        return self._screened(tiles, texts).applyInArrow(connect, "high long, low long")
+        return self._intersected(tiles, connect, "high long, low long")
 
 
 def keep_one_per_group(
@@ -234,8 +277,8 @@ def _all_blocks(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _profiles(texts: DataFrame, rule: Similarity) -> DataFrame:
-    """Each set's size, band, digest, bitmap and rarest shingles."""
+def _profiles(texts: DataFrame, rule: Similarity, measures: Mapping[str, Measure]) -> DataFrame:
+    """Each set's size, band, digest, bitmap and rarest shingles, and then the extra columns."""
     repeats = texts.select("text").mapInArrow(partial(_repeats, rule), "shingle long, n long")
     counts = stored(repeats.groupBy("shingle").agg(F.sum("n").alias("n")))
     common = most_frequent(counts, "n", _COMMON_SHINGLES)
@@ -244,6 +287,7 @@ def _profiles(texts: DataFrame, rule: Similarity) -> DataFrame:
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, counts = load_common()
         index, counts = pd.Index(shingles), np.append(counts, 0)
+        started = [start() for start in measures.values()]
         for chunk in chunked(batches):
             sets = [own.view(np.int64) for own in rule.sets(chunk["text"])]
             sizes = [len(own) for own in sets]
@@ -256,9 +300,13 @@ def _profiles(texts: DataFrame, rule: Similarity) -> DataFrame:
             digests = [xxhash.xxh3_128_digest(own.tobytes()) for own in sets]
             bands, bitmaps = list(map(rule.band, sizes)), list(map(parity_bitmap, sets))
             columns = [chunk["doc_id"], sizes, bands, digests, bitmaps, prefixes]
-            yield pa.record_batch(columns, _PROFILE)
+            columns += [measure(chunk["text"]) for measure in started]
+            others = chunk.drop_columns(["doc_id", "text"])
+            yield pa.record_batch(columns + others.columns, pa.schema([*measured, *others.schema]))
 
-    return texts.mapInArrow(profile, from_arrow_schema(_PROFILE))
+    measured = pa.schema([*_PROFILE, *((name, pa.int64()) for name in measures)])
+    schema = StructType([*from_arrow_schema(measured), *texts.drop("doc_id", "text").schema])
+    return texts.mapInArrow(profile, schema)
 
 
 def _repeats(rule: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,14 +3,16 @@
 import bisect
 import pickle
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellargrade.frames import BROADCAST_ROWS
 from cellargrade.sources.documents import OwnFolders
 from cellargrade.workspace import job_folder, preferred_settings
 
@@ -20,6 +22,8 @@ _WHILE_STORING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 _RANGES_PER_PARTITION = 16
+# Keys in a 64-bit word of a Bloom filter: where there is room, and the most that are worth it.
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
 
 T = TypeVar("T")
 
@@ -123,6 +127,53 @@ def with_match(rows: DataFrame, found: DataFrame, key: str = "doc_id") -> tuple[
     return rows.join(matches.hint("merge"), key, "left"), name
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Thin out wide ``rows`` before they are shuffled for a join to the stored table ``wanted``.
+
+    A Bloom filter of bounded size lets through every row whose ``key`` is wanted, and a few more.
+    If there are too many keys for it, all rows pass.
+    """
+    n_keys = wanted.count()
+    if n_keys > _MOST_KEYS_PER_WORD * BROADCAST_ROWS:
+        return rows
+    n_words = min(n_keys // _KEYS_PER_WORD + 1, BROADCAST_ROWS)
+    word = F.expr(f"pmod(xxhash64(bigint({key})), {n_words})")
+    mask = F.expr(" | ".join(f"shiftleft(1L, hash(bigint({key}), {n}))" for n in range(3)))
+    number, bits = temporary_name(), temporary_name()
+    words = wanted.groupBy(word.alias(number)).agg(F.bit_or(mask).alias(bits))
+    passes = (F.col(number) == word) & ((F.bitwise_not(bits)).bitwiseAND(mask) == 0)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def map_groups(
+    rows: DataFrame,
+    keys: list[str],
+    work: Callable[[pa.Table, list[slice]], Iterable[pa.Table]],
+    schema: str,
+) -> DataFrame:
+    """Give ``work`` many whole groups at a time, with the rows of each. Keys are whole numbers.
+
+    For tiny groups, that is much cheaper than a call from Spark for each.
+    """
+
+    def results(table: pa.Table, edges: list[int]) -> list[pa.RecordBatch]:
+        found = list(work(table, list(map(slice, edges, edges[1:]))))
+        return pa.concat_tables(found).combine_chunks().to_batches() if found else []
+
+    def regroup(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            table = pa.Table.from_batches([*unfinished, batch]).combine_chunks()
+            values = np.stack([table[key].to_numpy() for key in keys])
+            edges = [0, *(np.flatnonzero(np.diff(values).any(axis=0)) + 1).tolist()]
+            yield from results(table, edges)
+            unfinished = table[edges[-1] :].to_batches()
+        if unfinished:
+            yield from results(pa.Table.from_batches(unfinished), [0, sum(map(len, unfinished))])
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(regroup, schema)
+
+
 def text_bytes(docs: DataFrame) -> int:
     return docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
 

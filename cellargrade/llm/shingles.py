@@ -1,5 +1,6 @@
 """Sets of word shingles as sorted arrays, their bitmaps, and the comparison of a tile of them."""
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -81,6 +82,20 @@ def folded(bitmaps: list[bytes]) -> np.ndarray:
     return np.stack([np.bitwise_xor.reduce(part) for part in parts])
 
 
+def any_candidates(rule: Similarity, sizes: list[int], bitmaps: list[bytes]) -> bool:
+    """Whether the bitmaps of a few sets leave any pair. For so few, integers beat arrays."""
+    width, signatures = 8 * min(map(len, bitmaps)), []
+    for size, bitmap in zip(sizes, bitmaps, strict=True):
+        bits, half = int.from_bytes(bitmap, "little"), 4 * len(bitmap)
+        while half >= width:
+            bits, half = (bits >> half) ^ (bits & ((1 << half) - 1)), half // 2
+        signatures.append((size, bits))
+    return any(
+        rule.reached((size + other_size - (bits ^ other).bit_count()) // 2, size, other_size)
+        for (size, bits), (other_size, other) in itertools.combinations(signatures, 2)
+    )
+
+
 def candidates_in_tile(
     rule: Similarity, tile: pa.Table, labels: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
@@ -101,10 +116,9 @@ def candidates_in_tile(
 
 
 def similar_in_tile(
-    rule: Similarity, tile: pa.Table, labels: np.ndarray
+    rule: Similarity, tile: pa.Table, sets: list[np.ndarray], labels: np.ndarray
 ) -> Iterator[tuple[int, int, float]]:
-    """The candidates whose texts really are similar, as two row numbers and their similarity."""
-    sets = list(rule.sets(tile["text"]))
+    """The candidates whose sets really are similar, as two row numbers and their similarity."""
     for probe, others in candidates_in_tile(rule, tile, labels):
         for other in others:
             if labels[other] != labels[probe]:

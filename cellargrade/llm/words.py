@@ -1,6 +1,6 @@
 """Words of Arrow string columns, found and hashed a few megabytes at a time."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -10,12 +10,17 @@ import xxhash
 
 CHUNK_BYTES = 1 << 21
 
+# A task calls this once, and then the result on each chunk of texts, for a whole number per text.
+Measure = Callable[[], Callable[[pa.Array], np.ndarray]]
+
 # Byte tables that say what belongs to a word. Every byte of a non-ASCII character does.
 NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
+# The masks that keep the first 0 to 8 bytes of a 64-bit word.
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD = 32
 
 
@@ -106,7 +111,7 @@ class Words:
         unfinished = np.arange(len(lengths))
         for offset in range(0, _LONG_WORD, 8):
             left = lengths[unfinished] - offset
-            piece = eights[self.starts[unfinished] + offset] & _LOW_BYTES[np.minimum(left, 8)]
+            piece = eights[self.starts[unfinished] + offset] & LOW_BYTES[np.minimum(left, 8)]
             hashes[unfinished] = mix(hashes[unfinished] ^ piece)
             unfinished = unfinished[left > 8]
         for word in unfinished:

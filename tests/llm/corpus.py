@@ -1,7 +1,9 @@
 """Small corpora for the tests. All texts are made up, some of them deliberately garbled."""
 
+import itertools
 import random
 import re
+from fractions import Fraction
 
 import tiktoken
 
@@ -46,6 +48,26 @@ def lower_ascii(text):
     return (text or "").encode().lower().decode()
 
 
+def shingles(text, n):
+    words = spaced_words(lower_ascii(text))
+    return frozenset(tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, bool(words))))
+
+
+def all_links(sets, threshold):
+    pairs = itertools.combinations(sorted(doc_id for doc_id in sets if sets[doc_id]), 2)
+    scores = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
+    return {pair: score for pair, score in scores.items() if score >= Fraction(str(threshold))}
+
+
+def near_copy_groups(rows):
+    """The smallest id of each id's group, from all pairs of (id, text). An id may have several."""
+    group = {doc_id: doc_id for doc_id, _ in rows}
+    for pair in all_links({n: shingles(text, 5) for n, (_, text) in enumerate(rows)}, 0.8):
+        low, high = sorted(group[rows[n][0]] for n in pair)
+        group = {doc_id: low if own == high else own for doc_id, own in group.items()}
+    return group
+
+
 def tokenizer(ranks):
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 

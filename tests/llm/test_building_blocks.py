@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cellargrade.llm import rows, spans, words
 from cellargrade.llm.components import connected_components
 from cellargrade.llm.exchange import BLOCKS, Exchange
+from cellargrade.llm.neighbourhoods import neighbourhoods
+from cellargrade.sources.documents import exists
 from tests.llm.corpus import spaced_words
 
 TEXTS = st.lists(st.none() | st.text("ab É\t\n\x00", max_size=90), min_size=1, max_size=6)
@@ -108,3 +110,41 @@ def test_a_stored_table_lies_in_the_shared_folder_and_leaves_settings_alone(spar
     table = rows.stored(spark.range(100).groupBy(F.col("id") % 7).count().toDF("key", "n"))
     assert table.count() == 7 and dict(spark.conf.getAll) == before
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in table.inputFiles())
+
+
+def test_scratch_tables_go_when_they_are_superseded_or_their_block_ends(spark):
+    with rows.Scratch(spark) as scratch:
+        first = scratch.stored(spark.range(5))
+        second = scratch.superseding(first.where("id > 1"))
+        files = [table.inputFiles()[0] for table in (first, second, rows.stored(second))]
+        assert [exists(spark, file) for file in files] == [False, True, True]
+    assert [exists(spark, file) for file in files] == [False, False, True]
+
+
+@pytest.mark.parametrize(("most_words", "most_rows"), [(10**6, 500), (20, 4000), (1, 20_000)])
+def test_thinning_keeps_every_wanted_row(spark, monkeypatch, most_words, most_rows):
+    monkeypatch.setattr(rows, "BROADCAST_ROWS", most_words)
+    table = spark.range(-10_000, 10_000).toDF("doc_id")
+    wanted = table.where("doc_id % 80 = 0").selectExpr("int(doc_id)")
+    passed = {row.doc_id for row in rows.possibly_among(table, wanted).collect()}
+    assert passed >= set(range(-10_000, 10_000, 80)) and len(passed) <= most_rows
+
+
+def test_groups_stay_whole_across_batches(spark, settings):
+    def sizes(table, groups):
+        for group in groups:
+            yield table[group].group_by(["a", "b"]).aggregate([("id", "count")])
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    table = spark.range(400).selectExpr("id", "if(id < 200, 0, id % 31) AS a", "id % 2 AS b")
+    found = rows.map_groups(table, ["a", "b"], sizes, "a long, b long, id_count long")
+    assert sorted(found.collect()) == sorted(table.groupBy("a", "b").count().collect())
+
+
+def test_all_holders_of_a_shared_key_join_its_smallest_holder(spark):
+    draw = random.Random(3)
+    held = {n: draw.sample(range(-900, 900), n % 5) + [7777] * (n % 3 == 1) for n in range(-9, 400)}
+    holders = [[n for n in held if key in held[n]] for key in [7777, *range(-900, 900)]]
+    table = spark.createDataFrame(held.items(), "doc_id long, keys array<long>").repartition(5)
+    expected = {(min(group), n) for group in holders if len(group) > 1 for n in group}
+    assert sorted(neighbourhoods(table, 10**6).collect()) == sorted(expected)

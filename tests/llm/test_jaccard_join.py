@@ -1,4 +1,3 @@
-import itertools
 from fractions import Fraction
 
 import numpy as np
@@ -8,20 +7,10 @@ from hypothesis import strategies as st
 
 from cellargrade.llm import queries, queries_sql
 from cellargrade.llm.jaccard_join import JaccardJoin
-from cellargrade.llm.shingles import Similarity, folded, parity_bitmap
+from cellargrade.llm.shingles import Similarity, any_candidates, folded, parity_bitmap
 from tests.compare import assert_matches_sql
 from tests.llm import corpus
-
-
-def shingles(text, n):
-    words = corpus.spaced_words(corpus.lower_ascii(text))
-    return frozenset(tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, bool(words))))
-
-
-def all_links(sets, threshold):
-    pairs = itertools.combinations(sorted(doc_id for doc_id in sets if sets[doc_id]), 2)
-    scores = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
-    return {pair: score for pair, score in scores.items() if score >= Fraction(str(threshold))}
+from tests.llm.corpus import all_links, shingles
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +62,13 @@ def test_bitmaps_never_differ_more_than_their_sets(one, other):
     assert np.bitwise_count(bitmaps[0] ^ bitmaps[1]).sum() <= len(one ^ other)
 
 
+@given(st.sets(st.integers(0, 10**6), min_size=1), st.sets(st.integers(0, 10**6)))
+def test_the_quick_look_at_a_tiny_tile_loses_no_link(one, more):
+    sets = [np.array(sorted(own), np.uint64) for own in (one, one | more)]
+    rule = Similarity(3, Fraction(len(one), len(one | more)))
+    assert any_candidates(rule, list(map(len, sets)), list(map(parity_bitmap, sets)))
+
+
 @given(st.integers(1, 10**6), st.integers(1, 100))
 def test_sizes_that_can_link_lie_in_neighbouring_bands(size, percent):
     rule = Similarity(3, Fraction(percent, 100))
