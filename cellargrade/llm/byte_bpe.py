@@ -20,16 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellargrade.llm.pieces import Memo, character_kinds, flat_bytes, read_ranks, split
+from cellargrade.llm.pieces import character_kinds, flat_bytes, read_ranks, split
 from cellargrade.llm.rows import broadcast
 from cellargrade.llm.words import chunks
 
 MAX_IDS = 1 << 20
 MEMO_PAIRS = 1 << 19
+MEMO_PIECE_BYTES = 1 << 26
 
 # Stands before a piece's first token, and for the prefix that a single byte does not have.
 _NO_TOKEN = -1
 _IDS_PER_STEP = 1 << 19
+# What Python takes for a remembered piece, beside its bytes and ids.
+_BYTES_PER_ENTRY = 130
 
 
 class Vocabulary:
@@ -57,8 +60,8 @@ class Vocabulary:
                     self.irregular.add(token)
 
     @classmethod
-    def read(cls, file: str, folder: str | None = None) -> "Vocabulary":
-        return cls(read_ranks(file, folder))
+    def read(cls, rank_file: str) -> "Vocabulary":
+        return cls(read_ranks(rank_file))
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether BPE makes these two tokens of their bytes: no merge across them comes in time.
@@ -95,10 +98,11 @@ class Vocabulary:
 
 
 class Encoder:
-    """Finds the tokens of one piece after another."""
+    """Finds the tokens of one piece after another, and remembers pieces and pairs."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary, self._compatible = vocabulary, {}
+        self._packed, self._packed_bytes = {}, 0
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         self._sizes = [0] * (max(vocabulary.spellings) + 1)
         self._next_shorter = [_NO_TOKEN] * len(self._sizes)
@@ -116,6 +120,14 @@ class Encoder:
             self._next_shorter[token] = usable.get(prefix, _NO_TOKEN)
         self._automaton.make_automaton()
 
+    def lists(self, pieces: pa.Array, first: np.ndarray) -> pa.ListArray:
+        """The ids of each text, from the result of ``pieces.split``."""
+        coded = pieces.dictionary_encode()
+        distinct, known = coded.dictionary.to_numpy(zero_copy_only=False), self._packed.get
+        packed = pa.array([known(piece) or self._pack(piece) for piece in distinct], pieces.type)
+        data, offsets = flat_bytes(packed.take(coded.indices))
+        return pa.ListArray.from_arrays((offsets[first] // 4).astype(np.int32), data.view(np.int32))
+
     def tokens(self, piece: bytes) -> list[int]:
         spelling, sizes, next_shorter = piece.decode("latin-1"), self._sizes, self._next_shorter
         if spelling in self._vocabulary.ranks:
@@ -139,6 +151,14 @@ class Encoder:
                 token = next_shorter[token]
         return found[1:]
 
+    def _pack(self, piece: bytes) -> bytes:
+        if self._packed_bytes >= MEMO_PIECE_BYTES:
+            self._packed.clear()
+            self._packed_bytes = 0
+        packed = self._packed[piece] = array("i", self.tokens(piece)).tobytes()
+        self._packed_bytes += _BYTES_PER_ENTRY + len(piece) + len(packed)
+        return packed
+
     def _judge(self, left: int, right: int) -> bool:
         if len(self._compatible) >= MEMO_PAIRS:
             self._compatible.clear()
@@ -159,14 +179,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary, kinds = load()
         encoder = Encoder(vocabulary)
-        memo = Memo(lambda piece: array("i", encoder.tokens(piece)).tobytes())
         for texts in batches:
-            for rows in chunks(texts):
-                cut = split(texts[rows], kinds)
-                per_piece = pa.array(memo.of(cut), pa.large_binary()).take(cut.order)
-                data, offsets = flat_bytes(per_piece)
-                starts = (offsets[cut.first] // 4).astype(np.int32)
-                yield pa.ListArray.from_arrays(starts, data.view(np.int32))
+            yield from (encoder.lists(*split(texts[rows], kinds)) for rows in chunks(texts))
 
     return docs.withColumn("ids", token_ids("text"))
 

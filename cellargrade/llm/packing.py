@@ -7,30 +7,20 @@ by best-fit decreasing. Its commonest source goes first: those documents need a
 others then fill. Only token counts are shuffled, never text.
 """
 
-import base64
 import bisect
 import math
-import os
-import re
 from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 
 import pyarrow as pa
-import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellargrade.llm.rows import broadcast, one_per_id
-from cellargrade.llm.words import chunks
+from cellargrade.llm.rows import one_per_id
 
 SEQUENCE_TOKENS = 2048
 DOCS_PER_SHARD = 4096
-RANK_FILE = "byte_bpe_50k.tiktoken"
-# How byte-level BPE vocabularies cut a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SEGMENT_CHARS = 1 << 14
-_TO_LAST_WORD_END = re.compile(r".*\S(?= )", re.DOTALL)
 _PLACEMENT = {
     "doc_id": pa.int64(),
     "piece": pa.int32(),
@@ -43,29 +33,6 @@ _PLACEMENT = {
 }
 
 
-def token_count(spark: SparkSession, text: Column | str, rank_file: str | None = None) -> Column:
-    """The number of BPE tokens in a whole text, which is 0 for null.
-
-    ``rank_file`` is a tiktoken vocabulary, by default ``RANK_FILE`` in the folder that the
-    environment variable ``TOKENIZER_DIR`` names. It is read here and broadcast. A run of over
-    16,384 characters without a space is tokenised in parts of that length.
-    """
-    with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    load_ranks = broadcast(spark, ranks)
-
-    @F.arrow_udf("long")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tiktoken.Encoding(
-            "packing", pat_str=SPLIT_PATTERN, mergeable_ranks=load_ranks(), special_tokens={}
-        ).encode_ordinary
-        for texts in batches:
-            each = (text or "" for rows in chunks(texts) for text in texts[rows].to_pylist())
-            yield pa.array([sum(map(len, map(encode, _segments(one)))) for one in each], pa.int64())
-
-    return count(text)
-
-
 def pack_documents(
     docs: DataFrame,
     n_tokens: Column,
@@ -73,6 +40,7 @@ def pack_documents(
     cluster: Column,
     capacity: int = SEQUENCE_TOKENS,
     docs_per_shard: int = DOCS_PER_SHARD,
+    unique_ids: bool = False,
 ) -> DataFrame:
     """Place every token of every document in a bin of ``capacity`` tokens.
 
@@ -80,11 +48,12 @@ def pack_documents(
     document, ``bin_id`` and ``bin_offset``, and ``source`` and ``cluster`` as strings. Only a
     document longer than a bin is cut, into full bins and a rest. One without tokens gets a row with
     a null bin. A null source or cluster conflicts with nothing. Ties go to the smaller ``doc_id``
-    and the older bin, so the result does not depend on the order of rows.
+    and the older bin, so the result does not depend on the order of rows. ``unique_ids`` promises
+    that no id is null or repeated, which saves looking.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    docs = one_per_id(docs)
+    docs = docs if unique_ids else one_per_id(docs)
     n_shards = max(1, math.ceil(docs.count() / docs_per_shard))
     sized = docs.select(
         F.pmod(F.xxhash64(F.col("doc_id").cast("long")), n_shards).alias("shard"),

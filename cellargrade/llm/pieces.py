@@ -1,14 +1,12 @@
 """The pieces into which byte-level BPE cuts a text before it merges, for whole Arrow columns.
 
-No token reaches from one piece into the next, and most pieces are common words. So a column is cut
-with array operations, and each distinct piece is worked on once per task.
+No token reaches from one piece into the next. A column is cut with array operations, and the pieces
+share its bytes.
 """
 
 import base64
 import os
-from collections.abc import Callable
 from functools import cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +19,12 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 # A vocabulary is broadcast, so its file may be no larger.
 MAX_RANK_FILE_BYTES = 1 << 24
-MEMO_BYTES = 1 << 26
-# What Python takes for a dictionary entry, and at most for each byte of a piece and its ids.
-_BYTES_PER_ENTRY, _BYTES_PER_BYTE = 110, 5
 
 
-def read_ranks(file: str, folder: str | None = None) -> dict[bytes, int]:
+def read_ranks(file: str) -> dict[bytes, int]:
     """The tokens of a tiktoken rank file. A bare name is looked up in ``TOKENIZER_DIR``."""
     if not os.path.dirname(file):
-        file = os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
+        file = os.path.join(os.environ["TOKENIZER_DIR"], file)
     if os.path.getsize(file) > MAX_RANK_FILE_BYTES:
         raise ValueError(f"{file} is too large for a vocabulary")
     with open(file, "rb") as lines:
@@ -56,22 +51,16 @@ def character_kinds() -> np.ndarray:
     return kinds
 
 
-class Pieces(NamedTuple):
-    """Text ``i`` consists of ``distinct[n]`` for each ``n`` in ``order[first[i]:first[i + 1]]``."""
+def split(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The matches of ``SPLIT_PATTERN`` in whole texts, found in linear time. Null has none.
 
-    distinct: list[bytes]
-    order: np.ndarray
-    first: np.ndarray
-
-
-def split(texts: pa.Array, kinds: np.ndarray) -> Pieces:
-    """The matches of ``SPLIT_PATTERN`` in whole texts, in linear time. Null has none."""
+    Also returns the number of each text's first piece, and then the number of all pieces.
+    """
     data, offsets = flat_bytes(texts)
     edges = np.flatnonzero(_piece_edges(data, offsets, kinds))
     buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-    coded = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
-    order, first = coded.indices.to_numpy(), np.searchsorted(edges, offsets)
-    return Pieces(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), order, first)
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    return pieces, np.searchsorted(edges, offsets)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,27 +71,11 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-class Memo(dict):
-    """What ``compute`` gave for each piece. It starts afresh when it outgrows ``MEMO_BYTES``."""
-
-    def __init__(self, compute: Callable[[bytes], bytes | int]):
-        self._compute, self._room = compute, MEMO_BYTES
-
-    def __missing__(self, piece: bytes) -> bytes | int:
-        if self._room < 0:
-            self.clear()
-            self._room = MEMO_BYTES
-        self._room -= _BYTES_PER_ENTRY + _BYTES_PER_BYTE * len(piece)
-        result = self[piece] = self._compute(piece)
-        return result
-
-    def of(self, pieces: Pieces) -> list[bytes | int]:
-        return list(map(self.__getitem__, pieces.distinct))
-
-
 def _byte_kinds(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """The kind of the character that each byte of UTF-8 belongs to. A stray byte is no letter."""
-    found, leads = kinds.take(np.minimum(data, 0x7F)), np.flatnonzero(data >= 0xC0)
+    of_ascii = kinds[:0x80].tobytes() + bytes([_OTHER]) * 0x80
+    found = np.frombuffer(bytearray(data).translate(of_ascii), np.uint8)
+    leads = np.flatnonzero(data >= 0xC0)
     widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
     for width in (2, 3, 4):
         starts = leads[widths == width]

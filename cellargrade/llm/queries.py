@@ -20,6 +20,7 @@ from cellargrade.llm import (
 from cellargrade.llm.jaccard_join import JaccardJoin
 from cellargrade.llm.rows import one_per_id, stored, with_match, with_next
 from cellargrade.llm.tables import read_table
+from cellargrade.llm.token_counts import token_count, token_measure
 
 # Host, path and verdict of the sites that are judged by name.
 SITE_RULES = [
@@ -144,20 +145,23 @@ def likeness_report(neighbours: DataFrame) -> DataFrame:
 
 def pack_by_source_and_text(docs: DataFrame) -> DataFrame:
     """Bins of 2,048 BPE tokens, in none of which a source or a text comes twice."""
-    n_tokens = packing.token_count(docs.sparkSession, "text")
+    n_tokens = token_count(docs.sparkSession, "text")
     return packing.pack_documents(docs, n_tokens, F.col("source"), F.xxhash64("text"))
 
 
 def pack_by_source_and_likeness(docs: DataFrame) -> DataFrame:
-    """The same, but near copies stay apart too: 80% or more similar sets of 5-word shingles."""
-    docs = one_per_id(docs)
-    groups = JaccardJoin(docs, shingle_words=5, threshold=0.8).components()
-    n_tokens = packing.token_count(docs.sparkSession, "text").alias("n_tokens")
-    sized = docs.select("doc_id", "source", n_tokens, F.xxhash64("text").alias("digest"))
-    grouped = stored(sized.join(groups.hint("merge"), "doc_id"))
+    """The same, but near copies stay apart too: 80% or more similar sets of 5-word shingles.
+
+    Tokens are counted in the pass that finds the shingles. A null or empty text gets one row with a
+    null bin, a long one fills several bins, and a null source conflicts with nothing. Rows without
+    an id are left out, rows that share one count once, and an empty table gives no rows.
+    """
+    keep = ["source", F.xxhash64("text").alias("text_hash")]
+    measures = {"n_tokens": token_measure(docs.sparkSession)}
+    groups = stored(JaccardJoin(docs, 5, 0.8, keep=keep, measures=measures).components())
     # White space alone has tokens but no shingles, so such texts conflict by being equal.
-    cluster = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("digest"))
-    return packing.pack_documents(grouped, F.col("n_tokens"), F.col("source"), cluster)
+    cluster = F.expr("if(n_shingles > 0, component_id, text_hash)")
+    return packing.pack_documents(groups, groups.n_tokens, groups.source, cluster, unique_ids=True)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,9 +30,10 @@ def vocabulary(ranks):
 @settings(max_examples=600)
 @given(st.lists(st.none() | GARBLED, min_size=1, max_size=5))
 def test_pieces_are_the_matches_of_the_pattern(texts):
-    cut = pieces.split(pa.array(["skipped", *texts], pa.string())[1:], pieces.character_kinds())
-    for text, start, end in zip(texts, cut.first, cut.first[1:], strict=False):
-        found = [cut.distinct[n].decode() for n in cut.order[start:end]]
+    column = pa.array(["skipped", *texts], pa.string())[1:]
+    cut, first = pieces.split(column, pieces.character_kinds())
+    for text, start, end in zip(texts, first, first[1:], strict=False):
+        found = [piece.decode() for piece in cut[start:end].to_pylist()]
         assert found == regex.findall(pieces.SPLIT_PATTERN, text or "")
 
 
@@ -54,7 +55,7 @@ def test_any_vocabulary_gives_the_tokens_of_plain_merging(in_order):
 
 
 def test_ids_are_the_tokenizers_own_and_decode_to_the_text(spark, ranks, vocabulary, monkeypatch):
-    monkeypatch.setattr(pieces, "MEMO_BYTES", 100_000)
+    monkeypatch.setattr(byte_bpe, "MEMO_PIECE_BYTES", 100_000)
     monkeypatch.setattr(byte_bpe, "MEMO_PAIRS", 1000)
     draw = random.Random(2)
     garbled = ["".join(draw.choices(BITS, k=40)) for _ in range(300)]

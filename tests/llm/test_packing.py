@@ -1,38 +1,58 @@
-import base64
-import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-import tiktoken
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cellargrade.llm import packing, queries
-from cellargrade.llm.tables import SCHEMAS
+from cellargrade.llm import packing, queries, token_counts
+from cellargrade.llm.pieces import character_kinds, read_ranks
+from cellargrade.llm.tables import SCHEMAS, read_table
 from cellargrade.sources.tables import table_path
 from tests.llm import corpus
 
 LABELS = st.none() | st.integers(0, 4)
 
 
-@given(st.lists(st.tuples(st.integers(1, 12), LABELS, LABELS), max_size=40))
-def test_each_item_goes_to_the_tightest_bin_without_conflict(items):
+def by_trying_every_bin(items, capacity):
     bins = []
-    for item, place in zip(items, packing.best_fit(items, 12), strict=True):
+    for item in items:
         fitting = [
             (-sum(other[0] for other in members), number)
             for number, members in enumerate(bins)
-            if sum(other[0] for other in members) + item[0] <= 12
+            if sum(other[0] for other in members) + item[0] <= capacity
             and not any(item[k] is not None and item[k] == o[k] for o in members for k in (1, 2))
         ]
         minus_load, number = min(fitting, default=(0, len(bins)))
-        assert place == (number, -minus_load)
+        yield number, -minus_load
         if number == len(bins):
             bins.append([])
         bins[number].append(item)
 
 
+@given(st.lists(st.tuples(st.integers(1, 12), LABELS, LABELS), max_size=40))
+def test_each_item_goes_to_the_tightest_bin_without_conflict(items):
+    assert list(packing.best_fit(items, 12)) == list(by_trying_every_bin(items, 12))
+
+
+def test_the_query_equals_plain_counting_grouping_and_packing(spark, small):
+    docs = read_table(spark, small, "documents").collect()
+    cluster = corpus.near_copy_groups([(doc.doc_id, doc.text) for doc in docs])
+    encode = corpus.tokenizer(read_ranks(token_counts.RANK_FILE)).encode_ordinary
+    pieces = [
+        (doc.doc_id, n, start, min(2048, size - start), doc.source, str(cluster[doc.doc_id]))
+        for doc, size in ((doc, len(encode(doc.text))) for doc in docs)
+        for n, start in enumerate(range(0, size, 2048))
+    ]
+    commonest = Counter(sorted(piece[4] for piece in pieces)).most_common(1)[0][0]
+    pieces.sort(key=lambda piece: (piece[4] != commonest, -piece[3], piece[:2]))
+    places = by_trying_every_bin([piece[3:] for piece in pieces], 2048)
+    expected = [(*p[:4], *place, *p[4:]) for p, place in zip(pieces, places, strict=True)]
+    assert sorted(queries.packed_sequences(spark, small).collect()) == sorted(expected)
+
+
 def test_every_token_is_placed_once_and_conflicts_stay_apart(spark):
     draw = random.Random(1)
     sizes = [None, 0, 100, 200, 1234, *(draw.randint(1, 70) for _ in range(900))]
@@ -73,14 +93,23 @@ def test_near_copies_from_different_sources_share_no_sequence(spark, tmp_path):
 
 
 def test_token_counts_are_the_tokenizers_own_for_whole_texts(spark):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANK_FILE), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding(
-        "test", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
-    long = corpus.prose(1, 30_000).replace("1 ", "'s  \n ")
-    texts = dict(enumerate([*corpus.ODD_TEXTS, "<|endoftext|>", long]))
+    encoding, words = corpus.tokenizer(read_ranks(token_counts.RANK_FILE)), corpus.prose(1, 30_000)
+    ideographs = "".join(random.Random(1).choices("語文字本日中国。", k=50_000))
+    unspaced = [corpus.speak("bb", 1, 30_000).replace(" ", gap) for gap in ("\n", "")]
+    long = [words.replace("1 ", "'s  \n "), ideographs, *unspaced]
+    texts = dict(enumerate([*corpus.ODD_TEXTS, "<|endoftext|>", *long]))
     docs = corpus.documents(spark, texts | {-1: " " * 2_000_000})
-    found = dict(docs.select("doc_id", packing.token_count(spark, "text")).collect())
+    found = dict(docs.select("doc_id", token_counts.token_count(spark, "text")).collect())
     assert found.pop(-1) == 2_000_000
     assert found == {n: len(encoding.encode_ordinary(text or "")) for n, text in texts.items()}
+
+
+@pytest.mark.parametrize("slots", [4, 1 << 12])
+def test_counts_stay_exact_when_pieces_compete_for_slots(monkeypatch, slots):
+    monkeypatch.setattr(token_counts, "SLOTS", slots)
+    ranks, draw = read_ranks(token_counts.RANK_FILE), random.Random(slots)
+    count, plain = token_counts.TokenCounter(ranks, character_kinds()), corpus.tokenizer(ranks)
+    bits = [*"aé語 \n\x00.'s7", "international", "ization", "\x00" * 7]
+    for size in range(200):
+        texts = ["".join(draw.choices(bits, k=size % 40)) for _ in range(5)]
+        assert count(pa.array(texts)).tolist() == [len(plain.encode_ordinary(t)) for t in texts]
