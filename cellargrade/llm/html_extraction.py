@@ -4,62 +4,79 @@ Pages that lie next to each other on a site share its template. Their lines are
 common subsequence, and the shared ones are deleted, which needs no knowledge of the site's markup.
 
 Differencing cannot see what changes from page to page, such as adverts and comments, and it cannot
-tell a template from a paragraph that two articles quote. So where a page's markup does say what a
-line is, that corrects the result. Pairing shuffles only line hashes, and a host of any size is
-spread over many tasks.
+tell a template from a paragraph that two articles quote. There ``html_regions`` corrects it.
+
+Each page is parsed once, into an outline without text. Pairing and all decisions work on outlines,
+and a host of any size is spread over many tasks. The HTML is shuffled once, to cut the lines out.
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cellargrade.llm import urls
-from cellargrade.llm.html_lines import Kind, Line, page_lines
-from cellargrade.llm.rows import one_per_id, stored, with_fields, with_match, with_next, with_run
+from cellargrade.llm.html_lines import OUTLINE, Outline, line_text, outline_of
+from cellargrade.llm.html_pairing import neighbours, ranges_with_neighbours
+from cellargrade.llm.html_regions import main_lines, telling_lines
+from cellargrade.llm.rows import Scratch, one_per_id, stored, with_match
 from cellargrade.llm.words import chunks
 
-# Two pages are copies, and tell nothing about a template, if neither has this share to itself.
-MIN_OWN_SHARE = 0.1
-
-_OUTLINE = pa.list_(pa.struct({"hash": pa.int64(), "size": pa.int32()}))
-_DIFFERENCE = pa.struct(
-    {"closeness": pa.int32(), "own": pa.list_(pa.int32()), "other": pa.list_(pa.int32())}
+_PARSED = pa.struct({"outline": OUTLINE, "telling": pa.list_(pa.int32())})
+_DECISION = pa.struct(
+    {
+        "page_id": pa.int64(),
+        "partner_id": pa.int64(),
+        "n_lines": pa.int64(),
+        "n_shared": pa.int64(),
+        "kept": OUTLINE["spans"].type,
+    }
 )
-_EXTRACT = pa.struct({"text": pa.string(), "n_lines": pa.int64(), "n_shared": pa.int64()})
+_OUTLINES_AT_ONCE = 256
 
 
 def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     """Replace ``html`` by ``text``, its main text with one line per block.
 
     Also adds ``partner_id``, the page compared with, ``n_lines`` and ``n_shared``. The partner is
-    the nearest page before or after in the host's order of paths that has text and is no copy: the
-    one with the longer common prefix, and on a tie the one of greater id. A run of copies looks for
-    its partner as one page. A page without host or partner is judged by its markup alone. A null or
-    empty ``html`` gives an empty text. Without ``use_markup``, only shared lines go.
+    the nearest page before or after in the host's order of paths that is no mere version of it (see
+    ``html_pairing``): the one whose path has the longer common prefix, and on a tie the one of
+    greater id. A page without host or partner is judged by its markup alone, so copies keep their
+    text. A null or empty ``html`` gives an empty one. Without ``use_markup``, only shared lines go.
     """
-    pages = one_per_id(pages, "page_id", "html")
 
-    @F.arrow_udf("text string, n_lines long, n_shared long")
-    def extract(htmls: pa.Array, shared_lines: pa.Array) -> pa.Array:
-        results = []
-        for html, shared in zip(_each(htmls), shared_lines.to_pylist(), strict=True):
-            lines, shared = page_lines(html), set(shared or ())
-            text = "\n".join(_main_lines(lines, shared, use_markup))
-            results.append((text, len(lines), len(shared)))
-        return pa.array(results, _EXTRACT)
+    @F.arrow_udf("string")
+    def cut_out(htmls: pa.Array, kept: pa.Array) -> pa.Array:
+        texts = [
+            "\n".join(line_text(html, spans) for spans in lines)
+            for rows in chunks(htmls)
+            for html, lines in zip(htmls[rows].to_pylist(), kept[rows].to_pylist(), strict=True)
+        ]
+        return pa.array(texts, pa.string())
 
-    pages, match = with_match(pages, stored(_shared_with_nearest(pages)), "page_id")
-    extracted = with_fields(pages, extract("html", F.col(match).shared))
-    return extracted.withColumn("partner_id", F.col(match).partner_id).drop(match, "html")
+    def decide(one_range: pa.Table) -> pa.Table:
+        return _decisions(one_range.sort_by("key"), use_markup)
+
+    pages = one_per_id(pages, "page_id", "html")
+    with Scratch(pages.sparkSession) as scratch:
+        parsed = scratch.stored(_parsed(pages, use_markup))
+        marks = F.transform("telling", lambda line: F.col("hashes")[line])
+        ranges = ranges_with_neighbours(parsed.withColumn("marks", marks).drop("telling"))
+        decisions = stored(ranges.applyInArrow(decide, from_arrow_type(_DECISION)))
+    pages, match = with_match(pages, decisions, "page_id")
+    added = {"text": cut_out("html", F.col(match).kept)}
+    added |= {name: F.col(match)[name] for name in ("n_lines", "n_shared", "partner_id")}
+    return pages.withColumns(added).drop(match, "html")
 
 
 def common_subsequence(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
     """The positions of a longest common subsequence, in linear space by Hirschberg's method."""
+    if set(one.tolist()).isdisjoint(other.tolist()):
+        return []
     kept_one, kept_other = np.flatnonzero(np.isin(one, other)), np.flatnonzero(np.isin(other, one))
     if np.array_equal(one[kept_one], other[kept_other]):
         return list(zip(kept_one.tolist(), kept_other.tolist(), strict=True))
@@ -82,113 +99,43 @@ def _lengths(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return row
 
 
-def _shared_with_nearest(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``partner_id`` and the numbers of the ``shared`` lines."""
-
-    @F.arrow_udf("array<struct<hash: long, size: int>>")
-    def outline(htmls: pa.Array) -> pa.Array:
-        outlines = [
-            [(xxhash.xxh3_64_intdigest(line.text.encode()) >> 1, len(line.text)) for line in lines]
-            for lines in map(page_lines, _each(htmls))
-        ]
-        return pa.array(outlines, _OUTLINE)
-
-    @F.arrow_udf("closeness int, own array<int>, other array<int>")
-    def difference(
-        keys: pa.Array, ones: pa.Array, next_keys: pa.Array, others: pa.Array
-    ) -> pa.Array:
-        pairs = zip(keys.to_pylist(), next_keys.to_pylist(), strict=True)
-        sides = zip(pairs, _outlines(ones), _outlines(others), strict=True)
-        return pa.array([_difference(*side) for side in sides], _DIFFERENCE)
-
-    host, path = urls.host(F.col("url")), urls.path(F.col("url"))
-    key = F.concat_ws("\0", host, path, F.col("page_id").cast("string")).cast("binary").alias("key")
-    outlines = pages.where(host != "").select(
-        "page_id", host.alias("host"), key, outline("html").alias("lines")
-    )
-    outlines = stored(outlines).where(F.size("lines") > 0)
-    pairs = with_next(outlines, "key").where("host = next.host AND key < next.key")
-    compared = with_fields(pairs, difference("key", "lines", "next.key", "next.lines"))
-    following = F.col("next.page_id").alias("next_id")
-    links = stored(compared.select("page_id", following, "closeness", "own", "other"))
-    found = links.where("closeness IS NOT NULL").selectExpr(
-        "stack(2, page_id, next_id, own, next_id, page_id, other) AS (page_id, partner_id, shared)",
-        "closeness",
-    )
-    copies = links.where("closeness IS NULL")
-    if not copies.isEmpty():
-        members = copies.select(F.explode(F.array("page_id", "next_id")).alias("page_id"))
-        found = found.join(members.hint("merge"), "page_id", "left_anti")
-        found = found.unionByName(_shared_beyond_runs(outlines, links, difference))
-    nearest = F.max(F.struct("closeness", "partner_id", "shared")).alias("nearest")
-    return found.groupBy("page_id").agg(nearest).select("page_id", "nearest.*")
-
-
-def _shared_beyond_runs(
-    outlines: DataFrame, links: DataFrame, difference: Callable[..., Column]
-) -> DataFrame:
-    """What each page in a run of copies shares with the nearest different page on either side.
-
-    Closeness counts from the run's ``edge``, so that its members agree on the side. Each is aligned
-    by itself, as near copies number their lines differently. Likeness is not transitive, so the
-    page beyond the run can be a copy of a member, which then goes on to the run after that.
-    """
-    is_copy = F.col("next_id").isNotNull() & F.col("closeness").isNull()
-    linked = outlines.join(links.hint("merge"), "page_id", "left")
-    order = stored(linked.select("page_id", "key", "next_id", is_copy.alias("is_copy")))
-    runs = stored(with_run(order, "key", ~F.col("is_copy")))
-    nexts = runs.selectExpr("page_id AS next_id", "key AS next_key", "run AS next_run")
-    borders = runs.where("NOT is_copy").join(nexts.hint("merge"), "next_id")
-    borders = stored(
-        borders.selectExpr(
-            "stack(2, run, true, key, next_id, next_run, next_run, false, next_key, page_id, run)"
-            " AS (run, forward, edge, partner_id, beyond)"
-        )
-    )
-    members = runs.where("is_copy").selectExpr("explode(array(page_id, next_id)) AS page_id", "run")
-    trying = members.distinct().join(borders.hint("merge"), "run")
-    own = outlines.select("page_id", "lines")
-    others = outlines.selectExpr("page_id AS partner_id", "key", "lines AS other_lines")
-    found = None
-    while True:
-        pairs = trying.join(others.hint("merge"), "partner_id").join(own.hint("merge"), "page_id")
-        compared = with_fields(pairs, difference("edge", "lines", "key", "other_lines"))
-        tried = stored(compared.drop("run", "key", "lines", "other_lines", "other"))
-        shared = tried.selectExpr("page_id", "partner_id", "own AS shared", "closeness")
-        found = shared if found is None else found.union(shared)
-        missed = tried.where("closeness IS NULL")
-        if missed.isEmpty():
-            return found.where("closeness IS NOT NULL")
-        onward = missed.selectExpr("page_id", "forward", "edge", "beyond AS run")
-        trying = onward.join(borders.drop("edge").hint("merge"), ["run", "forward"])
-
-
-def _each(htmls: pa.Array) -> Iterator[str | None]:
-    return (html for rows in chunks(htmls) for html in htmls[rows].to_pylist())
-
-
-def _outlines(outlines: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each page's line hashes and line sizes."""
-    ends = np.cumsum(outlines.value_lengths().fill_null(0).to_numpy())
-    fields = (np.split(field.to_numpy(), ends)[:-1] for field in outlines.flatten().flatten())
-    return list(zip(*fields, strict=True))
-
-
-def _difference(keys: tuple[bytes, bytes], one: tuple, other: tuple) -> tuple:
-    """How close two pages' paths are and which lines of each are shared, or else nulls."""
-    pairs = common_subsequence(one[0], other[0])
-    own, others = [i for i, _ in pairs], [j for _, j in pairs]
-    smaller, larger = sorted([one[1].sum(), other[1].sum()])
-    if not smaller or one[1][own].sum() >= (1 - MIN_OWN_SHARE) * larger:
-        return None, None, None
-    return len(os.path.commonprefix([key.rpartition(b"\0")[0] for key in keys])), own, others
-
-
-def _main_lines(lines: list[Line], shared: set[int], use_markup: bool) -> list[str]:
-    """The lines that the partner lacks, corrected by what the markup says."""
-    if not use_markup:
-        return [line.text for number, line in enumerate(lines) if number not in shared]
-    own = [line for n, line in enumerate(lines) if n not in shared or line.kind == Kind.PROSE]
-    content = [line for line in own if line.kind >= Kind.PLAIN]
-    depth = max((line.depth for line in content), default=0)
-    return [line.text for line in content if line.depth == depth]
+def _parsed(pages: DataFrame, use_markup: bool) -> DataFrame:
+    """Each page's place in the order of URLs, its outline and its ``telling`` lines."""
+
+    @F.arrow_udf(from_arrow_type(_PARSED))
+    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for htmls in (batch[rows] for batch in batches for rows in chunks(batch)):
+            parsed = [
+                (page, telling_lines(page) if use_markup else range(len(page.hashes)))
+                for page in map(outline_of, htmls.to_pylist())
+            ]
+            yield pa.array(parsed, _PARSED)
+
+    page_id, host = F.col("page_id").cast("long"), urls.host(F.col("url"))
+    key = F.concat_ws("\0", host, urls.path(F.col("url")), page_id.cast("string")).cast("binary")
+    parsed = pages.select(page_id, host, key, parse("html")).toDF("page_id", "host", "key", "page")
+    return parsed.select("page_id", "host", "key", "page.outline.*", "page.telling")
+
+
+def _decisions(pages: pa.Table, use_markup: bool) -> pa.Table:
+    """For each of a sorted range's own pages, its partner and the spans of the lines it keeps."""
+    ids, borrowed = pages["page_id"].to_pylist(), pages["borrowed"].to_pylist()
+    paths = [key.rpartition(b"\0")[0] for key in pages["key"].to_pylist()]
+    hashes, nearest, decisions = pages["hashes"].to_numpy(), {}, []
+    for row, other in neighbours(pages):
+        closeness = len(os.path.commonprefix([paths[row], paths[other]]))
+        nearest[row] = max(nearest.get(row, ()), (closeness, ids[other], other))
+
+    def decision(row: int, page: Outline) -> tuple:
+        partner_id, shared, lines = None, set(), range(len(page.hashes))
+        if row in nearest:
+            _, partner_id, other = nearest[row]
+            shared = {own for own, _ in common_subsequence(hashes[row], hashes[other])}
+        kept = main_lines(page, shared) if use_markup else [n for n in lines if n not in shared]
+        return ids[row], partner_id, len(lines), len(shared), [page.spans[n] for n in kept]
+
+    for start in range(0, len(pages), _OUTLINES_AT_ONCE):
+        outlines = pages.select(Outline._fields).slice(start, _OUTLINES_AT_ONCE).to_pylist()
+        own = (entry for entry in enumerate(outlines, start) if not borrowed[entry[0]])
+        decisions.append(pa.array([decision(row, Outline(**page)) for row, page in own], _DECISION))
+    return pa.Table.from_struct_array(pa.concat_arrays(decisions))

@@ -1,11 +1,15 @@
-"""The lines of text that a page shows, each with what its markup says about it."""
+"""The lines of text that a page shows: where each lies in the HTML, and what its markup says."""
 
 import re
 from collections import Counter
 from enum import IntEnum
+from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+import pyarrow as pa
+import xxhash
+
 _UNSHOWN = frozenset(
     "head title script style noscript template svg iframe object canvas audio video select "
     "textarea button".split()
@@ -13,13 +17,13 @@ _UNSHOWN = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("p li dd dt pre blockquote td th caption figcaption".split())
-_FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
+_FURNITURE_TAGS = frozenset("nav header footer aside menu dialog".split())
 _BLOCKS = (
     _PROSE
     | _FURNITURE_TAGS
     | frozenset(
-        "html body main article section div ul ol dl table thead tbody tfoot tr figure address "
-        "details summary fieldset legend center hgroup br hr".split()
+        "html body main article section div form ul ol dl table thead tbody tfoot tr figure "
+        "address details summary fieldset legend center hgroup br hr".split()
     )
 )
 # Elements whose end tag may be left out, under the start tags that end them.
@@ -38,30 +42,61 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead footer "
-    "sidebar aside widget related recommended share sharing social newsletter subscribe signup "
-    "login cookie cookies consent gdpr notice banner popup modal copyright ad ads adv advert "
-    "adverts advertisement advertising promo sponsor sponsored comment comments reply replies "
-    "disqus".split()
+    "byline sidebar aside widget share sharing newsletter subscribe signup login cookie cookies "
+    "consent gdpr notice banner popup modal copyright ad ads adv advert adverts advertisement "
+    "advertising promo sponsor sponsored comment comments reply replies disqus".split()
+)
+# Words that mark furniture only beside no other topic: "related-posts", but not "related-work".
+_VAGUE_WORDS = frozenset("related recommended social".split())
+# Words that say where or in what shape a thing is, and so leave open what it is.
+_FILLER_WORDS = frozenset(
+    "top bottom left right main primary secondary site page post posts article articles entry "
+    "story stories user reader box bar block area section panel list item items links buttons "
+    "icons slot unit form thread container js".split()
 )
 # A name such as "has-sidebar" describes the layout around the content, not the element.
 _LAYOUT_WORDS = frozenset("has with no without open closed enabled tag category".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# How sure it is that an element is furniture: by its name alone, or by its tag or role.
-_LIKELY, _CERTAIN = 1, 2
+# Eight digits are beyond Unicode already, and thousands of them would make ``unescape`` fail.
+_NUMBERED_CHARACTER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Kind(IntEnum):
-    FURNITURE = 0  # marked as a menu, an advert, a comment or the like
-    LINKS = 1  # nothing but link text, outside the article's prose
+    FURNITURE = 0  # a menu, a footer or the like, by its tag or role
+    LINKS = 1  # nothing but link text, outside the prose of a marked region
     PLAIN = 2
-    PROSE = 3  # a paragraph, heading, list item or cell of the article
+    PROSE = 3  # a paragraph, heading, list item or cell inside <main> or <article>
+    HEADLINE = 4
+
+
+class Role(IntEnum):
+    PAGE = 0
+    MAIN = 1
+    ARTICLE = 2
+    HINTED = 3  # a form, or a name with a furniture word among others: "content-sidebar-wrap"
+    NAMED = 4  # a name that says furniture and nothing else: "left-sidebar"
+
+
+class Outline(NamedTuple):
+    """A page without its text: five lists with an entry per line, and two with one per box.
+
+    Boxes are the elements that have a ``Role``, numbered in page order from 0, the page itself. A
+    line's ``spans`` are the starts and ends, in turn, of its pieces of text in the HTML.
+    """
+
+    hashes: list[int]
+    sizes: list[int]
+    kinds: list[int]
+    spans: list[list[int]]
+    boxes: list[int]
+    roles: list[int]
+    parents: list[int]
 
 
-class Line(NamedTuple):
-    text: str
-    kind: Kind
-    # 2 inside an <article>, 1 inside only the page's main region, and 0 elsewhere.
-    depth: int
+OUTLINE = pa.struct(
+    dict.fromkeys(Outline._fields, pa.list_(pa.int32()))
+    | {"hashes": pa.list_(pa.int64()), "spans": pa.list_(pa.list_(pa.int32()))}
+)
 
 
 class _Scope(NamedTuple):
@@ -69,28 +104,41 @@ class _Scope(NamedTuple):
 
     tag: str = ""
     unshown: bool = False
-    furniture: int = 0
-    depth: int = 0
+    furniture: bool = False
+    box: int = 0
+    region: int = Role.PAGE
     prose: bool = False
+    headline: bool = False
     link: bool = False
     article_header: bool = False
 
 
-def page_lines(html: str | None) -> list[Line]:
-    """One line per block, with references decoded and white space collapsed. Any text parses."""
-    parser = _LineParser()
-    parser.feed(html or "")
+def outline_of(html: str | None) -> Outline:
+    """One line per block of the page. Any text parses, and null has no lines."""
+    parser = _LineParser(html or "")
+    # Without line feeds and references, the parser's columns and lengths are those of the source.
+    parser.feed((html or "").replace("\n", " ").replace("&", "_"))
     parser.close()
     parser.end_line()
-    return parser.lines
+    return parser.outline
+
+
+def line_text(html: str, spans: list[int]) -> str:
+    """A line cut out of its page, with references decoded and white space collapsed."""
+    pieces = (_decoded(html[a:b]) for a, b in zip(spans[::2], spans[1::2], strict=True))
+    return " ".join("".join(pieces).split())
+
+
+def _decoded(raw: str) -> str:
+    return unescape(_NUMBERED_CHARACTER.sub(r"&#\1", raw)) if "&" in raw else raw
 
 
 class _LineParser(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
-        self._open, self._open_tags = [_Scope()], Counter()
-        self._pieces, self._first, self._only_links = [], None, True
+    def __init__(self, html: str):
+        super().__init__()
+        self.outline = Outline([], [], [], [], [], [Role.PAGE], [0])
+        self._html, self._open, self._open_tags = html, [_Scope()], Counter()
+        self._spans, self._first, self._only_links = [], None, True
 
     def handle_starttag(self, tag, attrs):
         if self._open[-1].tag == "head" and tag not in _IN_HEAD:
@@ -102,7 +150,7 @@ class _LineParser(HTMLParser):
             if self._open[-1].tag in _ENDED_BY.get(tag, ()):
                 self.handle_endtag(self._open[-1].tag)
         if tag not in _VOID:
-            self._open.append(_enter(self._open[-1], tag, dict(attrs)))
+            self._open.append(self._enter(self._open[-1], tag, dict(attrs)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -115,63 +163,81 @@ class _LineParser(HTMLParser):
                 break
 
     def handle_data(self, data):
-        scope = self._open[-1]
+        scope, first, start = self._open[-1], self._first, self.getpos()[1]
         if scope.unshown:
             return
-        if not data.isspace():
-            if self._first and bool(self._first.furniture) != bool(scope.furniture):
+        if _decoded(self._html[start : start + len(data)]).strip():
+            if first and (first.furniture, first.box) != (scope.furniture, scope.box):
                 self.end_line()
             self._first = self._first or scope
             self._only_links &= scope.link
-        self._pieces.append(data)
+        self._spans += start, start + len(data)
 
     def parse_marked_section(self, i, report=1):
         """As in browsers, ``<![`` opens a comment. The base class raises on unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
     def end_line(self):
-        scope, text = self._first, " ".join("".join(self._pieces).split())
-        if text:
-            if scope.furniture or (scope.article_header and not scope.prose):
-                kind = Kind.FURNITURE
-            elif scope.depth and scope.prose:
-                kind = Kind.PROSE
-            else:
-                kind = Kind.LINKS if self._only_links else Kind.PLAIN
-            self.lines.append(Line(text, kind, scope.depth))
-        self._pieces, self._first, self._only_links = [], None, True
-
-
-def _enter(outer: _Scope, tag: str, attrs: dict[str, str | None]) -> _Scope:
-    role = attrs.get("role")
-    region = 2 if tag == "article" else int(tag == "main" or role == "main")
-    names = set() if tag in ("html", "body", "main") else _furniture_words(attrs)
-    # An article's own header holds its headline, beside a byline and the like.
-    article_header = outer.depth == 2 and (tag == "header" or names == {"header"})
-    if article_header:
-        own = 0
-    elif role in _FURNITURE_ROLES or (tag in _FURNITURE_TAGS and tag != "form"):
-        own = _CERTAIN
-    else:
-        own = _LIKELY if names or tag == "form" else 0
-    # A form or a layout box around the main region does not make furniture of it.
-    inherited = 0 if region == 1 and outer.furniture == _LIKELY else outer.furniture
-    style = (attrs.get("style") or "").replace(" ", "").lower()
-    return _Scope(
-        tag=tag,
-        unshown=outer.unshown or tag in _UNSHOWN or "hidden" in attrs or "display:none" in style,
-        furniture=max(own, inherited),
-        depth=max(outer.depth, region),
-        prose=outer.prose or tag in (_HEADINGS if outer.article_header else _PROSE),
-        link=outer.link or tag == "a",
-        article_header=outer.article_header or (article_header and tag not in _HEADINGS),
-    )
-
-
-def _furniture_words(attrs: dict[str, str | None]) -> set[str]:
-    found = set()
-    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if not words & _LAYOUT_WORDS:
-            found |= words & _FURNITURE_WORDS
-    return found
+        if scope := self._first:
+            text, outline = line_text(self._html, self._spans), self.outline
+            outline.hashes.append(xxhash.xxh3_64_intdigest(text.encode()) >> 1)
+            outline.sizes.append(len(text))
+            outline.kinds.append(_kind(scope, self._only_links))
+            outline.spans.append(self._spans)
+            outline.boxes.append(scope.box)
+        self._spans, self._first, self._only_links = [], None, True
+
+    def _enter(self, outer: _Scope, tag: str, attrs: dict[str, str | None]) -> _Scope:
+        role, box = attrs.get("role"), outer.box
+        region = Role.ARTICLE if tag == "article" else Role.MAIN if "main" in (tag, role) else 0
+        suspicion, words = _suspicion(tag, attrs, outer.region)
+        # An article's own header holds its headline and lead, beside a date and the like.
+        is_header = outer.region == Role.ARTICLE and (tag == "header" or words == {"header"})
+        for own in filter(None, (0 if is_header else suspicion, region)):
+            self.outline.roles.append(own)
+            self.outline.parents.append(box)
+            box = len(self.outline.roles) - 1
+        style = (attrs.get("style") or "").replace(" ", "").lower()
+        hidden = tag in _UNSHOWN or "hidden" in attrs or "display:none" in style
+        furniture = not is_header and (tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES)
+        return _Scope(
+            tag=tag,
+            unshown=outer.unshown or hidden,
+            furniture=outer.furniture or furniture,
+            box=box,
+            region=max(outer.region, region),
+            prose=outer.prose or tag in _PROSE,
+            headline=outer.headline or tag == "h1",
+            link=outer.link or tag == "a",
+            article_header=outer.article_header or is_header,
+        )
+
+
+def _kind(scope: _Scope, only_links: bool) -> Kind:
+    is_prose = scope.region and scope.prose
+    if scope.furniture or (scope.article_header and not scope.prose):
+        return Kind.FURNITURE
+    if only_links and not is_prose:
+        return Kind.LINKS
+    return Kind.HEADLINE if scope.headline else Kind.PROSE if is_prose else Kind.PLAIN
+
+
+def _suspicion(tag: str, attrs: dict[str, str | None], region: int) -> tuple[int, set[str]]:
+    """``Role.HINTED`` or ``Role.NAMED`` if the element may be furniture, and the words that say so.
+
+    An id is often made from a heading, as in "cookie-recipes". So it is a hint only on a ``div``
+    outside the marked regions, and on a heading it counts for nothing.
+    """
+    suspicion, found = Role.HINTED if tag == "form" else 0, set()
+    if not attrs or tag in ("html", "body", "main"):
+        return suspicion, found
+    names = [(name, True) for name in (attrs.get("class") or "").split()]
+    if tag not in _HEADINGS:
+        names.append((attrs.get("id") or "", tag == "div" and not region))
+    for name, may_hint in names:
+        words = {word.lower() for word in _NAME_WORD.findall(name)} - _FILLER_WORDS
+        if words and not words - _FURNITURE_WORDS - _VAGUE_WORDS:
+            suspicion, found = Role.NAMED, found | words
+        elif may_hint and words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS:
+            suspicion, found = max(suspicion, Role.HINTED), found | (words & _FURNITURE_WORDS)
+    return suspicion, found

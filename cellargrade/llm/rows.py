@@ -219,31 +219,21 @@ def with_next(rows: DataFrame, key: str) -> DataFrame:
     return paired.where(~F.col("borrowed")).drop("range", "borrowed")
 
 
-def with_run(rows: DataFrame, key: str, is_last: Column) -> DataFrame:
-    """Add ``run``: the least ``key`` from the row's own on for which ``is_last`` holds, or null.
+def with_range(rows: DataFrame, key: str, rows_per_range: int) -> DataFrame:
+    """Add ``range``, which numbers stretches of about so many rows in the order of ``key``.
 
-    Keys are as for ``with_next``. A run of any length is spread over the ranges that it crosses.
+    Keys are as for ``with_next``. Four per range are collected, and one per range is broadcast.
     """
-    cuts, last = _cuts(rows, key), F.when(is_last, F.col(key))
+    drawn = F.pmod(F.xxhash64(key), F.lit(max(rows_per_range // 4, 1))) == 0
+    sample = sorted(row[0] for row in rows.select(key).where(drawn).collect())
+    cuts = rows.sparkSession.sparkContext.broadcast(sample[3::4])
 
     @F.arrow_udf("int")
     def place(values: pa.Array) -> pa.Array:
         found = [bisect.bisect_right(cuts.value, value) for value in values.to_pylist()]
         return pa.array(found, pa.int32())
 
-    placed = rows.withColumn("range", place(key))
-    firsts = sorted(placed.where(is_last).groupBy("range").agg(F.min(key)).collect())
-    ends = rows.sparkSession.sparkContext.broadcast([row[1] for row in firsts])
-
-    @F.arrow_udf(rows.schema[key].dataType)
-    def later_end(values: pa.Array) -> pa.Array:
-        found = [*ends.value, None]
-        places = (bisect.bisect_left(ends.value, value) for value in values.to_pylist())
-        return pa.array([found[n] for n in places], values.type)
-
-    backwards = Window.partitionBy("range").orderBy(F.desc(key))
-    within = placed.withColumn("run", F.min(last).over(backwards))
-    return within.withColumn("run", F.coalesce("run", later_end(key))).drop("range")
+    return rows.withColumn("range", place(key))
 
 
 def _cuts(rows: DataFrame, key: str) -> Broadcast:

@@ -1,4 +1,7 @@
 import html
+import itertools
+import os
+import random
 import re
 
 import numpy as np
@@ -6,9 +9,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cellargrade.llm import queries
+from cellargrade.llm import html_pairing, queries
 from cellargrade.llm.html_extraction import common_subsequence, extract_main_text
-from cellargrade.llm.html_lines import page_lines
+from cellargrade.llm.html_lines import line_text, outline_of
 from cellargrade.llm.tables import read_table
 from tests.llm import corpus
 
@@ -23,10 +26,21 @@ MARKED = {
     '<nav>menu</nav><div class="top-ad">buy</div><p>text</p><form>find</form>': "text",
     "<div><a href=a>Home</a> <a href=b>News</a></div><p>See <a href=c>this</a></p>": "See this",
     '<form><div class="has-sidebar"><main>text</main><aside>more</aside></div></form>': "text",
-    "<p>teaser</p><article><header><h1>Title</h1><p>by me</p></header><ul><li>one<li>two</ul>"
-    '<footer>tags</footer><div id="userComments"><article><p>first!</article></div></article>': (
-        "Title\none\ntwo"
-    ),
+    "<p>teaser</p><article><header><h1>Title</h1><p class=byline>by me<p>Lead</p></header>"
+    "<ul><li>one<li>two</ul><footer>tags</footer>"
+    '<div id="userComments"><article><p>first!</article></div></article>': "Title\nLead\none\ntwo",
+    '<div class="content-sidebar-wrap"><article>story</article><div class=sidebar>ad': "story",
+    '<article>more</article><div class="content-sidebar-wrap"><article>the story': "the story",
+    '<form><div class="builder-widget"><p>the story</div><div class="x-widget">ad': "the story",
+    "<main><p>the whole story</p></main><article><h1>teaser</h1></article>": "the whole story",
+    "<article><h2>teaser</h2></article><article><p>the whole story</article>": "the whole story",
+    "<article><h1>A</h1>a longer post</article>all<article><h1>B</h1>b": "A\na longer post\nB\nb",
+    "<div>a long list of things</div><article><h1>Hi</h1></article>": "Hi",
+    '<article>the story<section id="related-work">a</section><h2 id="social-impact">b</h2>'
+    '<div id="cookie-recipes">c</div><div class="related-posts">d</div>': "the story\na\nb\nc",
+    '<article>story</article><div class="comments"><article>a long thread</article>': "story",
+    '<div class="cookie-notice">We use cookies</div>': "",
+    "a &lt\nb &nbsp;<b>&am</b>p; &#" + "9" * 5000 + "; < c": "a < b &amp; \ufffd < c",
     '<article class="comments-open"><div class="post-header"><h2>Title</h2>today</div>text': (
         "Title\ntext"
     ),
@@ -57,7 +71,8 @@ def test_the_alignment_is_a_longest_common_subsequence(one, other):
 
 @given(st.lists(st.sampled_from([*"<>/![]-&#;?\"'= x9\0", "<p", "<script>", "CDATA", "&#xD800;"])))
 def test_any_text_parses(pieces):
-    assert all(line.text.encode() for line in page_lines("".join(pieces)))
+    page = "".join(pieces)
+    assert all(line_text(page, spans).encode() for spans in outline_of(page).spans)
 
 
 def test_a_page_without_partner_is_judged_by_its_markup(spark):
@@ -102,14 +117,81 @@ def test_a_run_of_copies_is_compared_with_the_nearest_different_page(spark):
     rows.append((400, "http://a.test/400", templated(1, other)))
     articles = {1: other, 2: "Short one", 3: "Short two", 4: "Short three"}
     rows += [(n, f"http://b.test/{n}", templated(1, *menu, text)) for n, text in articles.items()]
-    # Page 7 is a copy of page 5 but not of page 6, so page 5 has to look beyond it.
+    # Page 6 only adds to page 5, which has to look beyond it.
     a, b, c = "a" * 60, "b" * 60, "c" * 70
     drifting = {5: ["x" * 800, a], 6: ["x" * 800, a, c], 7: ["x" * 800, b], 8: [other]}
     rows += [(n, f"http://c.test/{n}", templated(1, *lines)) for n, lines in drifting.items()]
     found = corpus.by_id(extract_main_text(pages(spark, rows)), "page_id")
     expected = dict.fromkeys(copies, one) | {200: f"New\n{one}", 399: "", 400: other} | articles
     assert {n: found[n].text for n in expected} == expected
-    assert [found[n].partner_id for n in (5, 6, 100, 250)] == [8, 7, 400, 400]
+    assert [found[n].partner_id for n in (5, 6, 100, 250)] == [7, 7, 400, 400]
+    assert [found[n].text for n in (5, 6)] == [a, f"{a}\n{c}"]
+
+
+def test_shared_notices_and_menus_go_however_short_the_articles_are(spark):
+    menu = "".join(f"<div>{corpus.prose(n, 20)}</div>" for n in range(10))
+    noticed = "<main><p>We use cookies to follow you around.<p>{}</main>"
+    teased = "<article><h2>Also read</h2></article><div>{}</div>"
+    counted = "<div>Ad {0}</div><main><h1>Title</h1><p>Story</p><div>{0} views</div></main>"
+    stories = ["The first story", "The second story"]
+    sites = [menu + "<div>{}</div>", noticed, teased, counted]
+    rows = [
+        (2 * site + n, f"http://{site}.test/{n}", template.format(story))
+        for site, template in enumerate(sites)
+        for n, story in enumerate(stories)
+    ]
+    found = [row.text for row in sorted(extract_main_text(pages(spark, rows)).collect())]
+    assert found == stories * 3 + [f"Title\nStory\n{story} views" for story in stories]
+
+
+def plain_partner(page, site):
+    """Walk both ways until the pages seen are no longer all versions, and take the closer path."""
+    site = sorted((other for other in site if other[2]), key=lambda p: (p[1], str(p[0])))
+    place, ends = site.index(page), []
+    for walk in (site[place:], site[place::-1]):
+        seen = set()
+        for other in walk:
+            seen.add(frozenset(other[2]))
+            if any(a - b and b - a for a, b in itertools.combinations(seen, 2)):
+                ends.append((len(os.path.commonprefix([page[1], other[1]])), other))
+                break
+    return max(ends)[1] if ends else None
+
+
+@pytest.mark.parametrize("per_range", [4, 1000])
+def test_partners_and_deletions_are_those_of_a_plain_search(spark, monkeypatch, per_range):
+    monkeypatch.setattr(html_pairing, "FEWEST_PER_RANGE", per_range)
+    draw, sites, ids = random.Random(per_range), {}, itertools.count(-50)
+    for host, size in enumerate([1, 2, 3, 5, 8, 40, 60, 150, 300]):
+        lines, restless, sites[host] = {0, 1}, draw.choice([0.03, 0.2, 1]), []
+        for path in sorted(f"/{draw.randrange(500)}" for _ in range(size)):
+            if draw.random() < restless:
+                lines = lines ^ set(draw.sample(range(6), draw.choice([1, 1, 2])))
+            sites[host].append((next(ids), path, sorted(lines)))
+    rows, expected = [], []
+    for host, site in sites.items():
+        for page_id, path, lines in site:
+            rows.append((page_id, f"http://{host}.test{path}", "".join(f"<p>{n}" for n in lines)))
+            partner = (lines and plain_partner((page_id, path, lines), site)) or (None, "", [])
+            # Lines ascend on every page, so the longest common subsequence is all that two share.
+            own = [str(n) for n in lines if n not in partner[2]]
+            expected.append((page_id, partner[0], "\n".join(own)))
+    found = extract_main_text(pages(spark, rows)).select("page_id", "partner_id", "text")
+    assert sorted(found.collect()) == expected
+
+
+def test_a_host_of_alternating_versions_takes_no_more_jobs_for_being_large(spark, monkeypatch):
+    monkeypatch.setattr(html_pairing, "FEWEST_PER_RANGE", 4)
+    context, jobs = spark.sparkContext, []
+    for size in (40, 1000):
+        texts = {n: ["Story", "Story\nUpdate"][n % 2] for n in range(size)} | {size: "Other"}
+        rows = [(n, f"http://a.test/{n:04}", templated(1, *t.split())) for n, t in texts.items()]
+        context.setLocalProperty("spark.jobGroup.id", f"alternating {size}")
+        found = extract_main_text(pages(spark, rows)).select("page_id", "text").collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"alternating {size}")))
+        assert dict(found) == texts
+    assert 0 < jobs[1] <= jobs[0]
 
 
 def test_the_example_pages_give_exactly_their_articles(spark, medium):
