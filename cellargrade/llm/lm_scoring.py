@@ -8,14 +8,13 @@ Both use interpolated absolute discounting. The target's discount is one, so tha
 nothing merely by having been counted itself. The background's is as many times larger as its text
 is. That gives it the resolution of a sample of the target's size, though every document counts.
 
-All bigram counts stay in a table. Only the most frequent are broadcast and scored in place, which
-keeps hot keys out of the shuffle that takes every other bigram to its counts.
-
-So it is with the vocabulary, of which only the frequent head is broadcast. If that leaves a tail,
-bigrams with a word outside the head are joined to the tables. Neither limit changes a score.
+A token is first charged as if its bigram had never been seen, which takes only its two words. What
+a counted bigram changes about that stays in a table. Only the most frequent are broadcast and
+looked up in place, which keeps hot keys out of the shuffle that takes every other bigram to the
+table. The vocabulary is split likewise (see ``lm_tokens``). Neither limit changes a score.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,22 +24,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellargrade.llm.exchange import BLOCKS, Exchange
-from cellargrade.llm.rows import broadcast, most_frequent, one_per_id, stored, text_bytes
+from cellargrade.llm.lm_tokens import FIRST_WORD, Bigrams, TokenisedTexts, Work
+from cellargrade.llm.ranks import with_rank
+from cellargrade.llm.rows import Scratch, broadcast, most_frequent, one_per_id, stored, text_bytes
 from cellargrade.llm.words import Words, chunked
 
 BROADCAST_WORDS = 1 << 20
 BROADCAST_BIGRAMS = 1 << 19
 
-# The tokens that are no words. One boundary token ends each text and is the context of its start.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
-# Words of the head are numbered. Any other word's token is its hash, made negative by this bit.
-_TAIL_BIT = -(1 << 63)
+_MAX_TOKENS = 1 << 31
 _BYTES_PER_WORD = 5
-_SLICES_PER_BUCKET = 8
 _MODELS = ("target", "background")
-_SIDES = ("context", "token")
+_SIDES = {"context": "shiftright(bigram, 32)", "token": "bigram & 4294967295"}
 _STATISTICS = (*_MODELS, *(f"{model}_discounted" for model in _MODELS))
-_COUNTED = np.dtype([("bigram", "<i8"), ("target", "<i8"), ("background", "<i8")])
+_PER_MODEL = np.dtype([("bigram", "<i8"), ("target", "<i8"), ("background", "<i8")])
 _USED = np.dtype([("bigram", "<i8"), ("doc_id", "<i8")])
 _LOST = np.dtype([(name, "<i8") for name in ("doc_id", "n_tokens", *_MODELS)])
 # Losses are summed as whole units, so that no score depends on the order of its terms.
@@ -50,63 +47,44 @@ _UNITS_PER_BIT = 1 << 24
 class Smoothing:
     """What the models need besides a bigram's own counts. Row 0 is the target's.
 
-    ``statistics`` has a row for each of ``_STATISTICS``, and a column for each numbered token.
+    ``statistics`` has a row for each of ``_STATISTICS``, and a column per token up to the tail.
     """
 
     def __init__(
         self, discounts: list[int], sizes: list[int], n_words: int, statistics: np.ndarray
     ):
         self.discounts = np.array(discounts)[:, None]
-        self.padded_sizes = np.array(sizes)[:, None] + self.discounts * (_FIRST_WORD + n_words)
+        self.padded_sizes = np.array(sizes)[:, None] + self.discounts * (FIRST_WORD + n_words)
         self.statistics = statistics
 
-    def losses(self, bigrams: np.ndarray, counts: dict[str, np.ndarray]) -> np.ndarray:
-        """The units that each bigram's second token costs, under both models."""
-        contexts = self.statistics.take(bigrams >> 32, axis=1)
-        tokens = self.statistics[:2].take(bigrams & 0xFFFFFFFF, axis=1)
-        return self._losses(contexts, tokens, counts)
-
-    def tail_losses(self, pairs: dict[str, np.ndarray]) -> np.ndarray:
-        """The same for pairs that bring their counts, and the statistics of their tail words."""
-        sides = []
-        for side in _SIDES:
-            brought = np.stack([pairs[f"{side}_{name}"] for name in _STATISTICS])
-            numbered = self.statistics.take(np.maximum(pairs[side], 0), axis=1)
-            sides.append(np.where(pairs[side] < 0, brought, numbered))
-        return self._losses(*sides, pairs)
-
-    def _losses(
-        self, contexts: np.ndarray, tokens: np.ndarray, counts: dict[str, np.ndarray]
-    ) -> np.ndarray:
+    def statistics_of(self, tokens: np.ndarray, brought: np.ndarray | None) -> np.ndarray:
+        """A column for each token. Those of the tail have ``brought`` theirs."""
+        found = self.statistics.take(tokens, axis=1, mode="clip")
+        if brought is not None:
+            found[:, tokens >= self.statistics.shape[1]] = brought
+        return found
+
+    def losses(self, contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray | int = 0):
+        """The units that tokens cost under both models, from their and their contexts' columns."""
         context_counts, discounted = np.split(np.maximum(contexts, 1), 2)
-        kept = np.maximum(np.stack([counts[model] for model in _MODELS]) - self.discounts, 0)
+        kept = np.maximum(counts - self.discounts, 0)
         shared = discounted * ((tokens[:2] + self.discounts) / self.padded_sizes)
         return np.round(np.log2(context_counts / (kept + shared)) * _UNITS_PER_BIT)
 
 
-@dataclass(frozen=True)
-class Tail:
-    """The statistics of the words outside the head, and the counts of the pairs that have one.
-
-    Pairs are a ``context`` and a ``token``. Those with the unknown token are among them.
-    """
-
-    words: DataFrame
-    pairs: DataFrame
-
-
 @dataclass(frozen=True)
 class LanguageModels:
-    """The target and the background model: sorted word hashes, smoothing, and tables of counts.
+    """The target and the background model.
 
-    A bigram is the token of its context in the high 32 bits, and the next token in the low ones.
-    There is no ``tail`` if ``head`` is the whole vocabulary.
+    ``head`` and ``tail`` are the vocabulary, as ``TokenisedTexts`` takes it. There is no tail if
+    the head is all of it. ``bigrams`` has each ``bigram`` with its count ``n``, and under each
+    model's name the units that it saves there against an unseen one.
     """
 
     head: np.ndarray
     smoothing: Smoothing
     bigrams: DataFrame
-    tail: Tail | None
+    tail: DataFrame | None
 
 
 def fit_models(
@@ -120,42 +98,33 @@ def fit_models(
     tokens the same probability.
     """
     spark = docs.sparkSession
-    texts = docs.select("text", F.coalesce(is_target, F.lit(False)).alias("is_target"))
-    words = texts.where("is_target").mapInArrow(_count_words, "word long, n long")
-    vocabulary = stored(words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
-    head = np.sort(most_frequent(vocabulary, "n", broadcast_words)["word"].to_numpy())
-    load_head, n_words = broadcast(spark, head), vocabulary.count()
-    has_tail = n_words > len(head)
-    exchange = Exchange.sized(spark, _COUNTED, text_bytes(docs) // _BYTES_PER_WORD)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(load_head())
-        for chunk in chunked(batches):
-            owners, bigrams = _bigrams(chunk["text"], known, has_tail)
-            in_target = chunk["is_target"].to_numpy(zero_copy_only=False)[owners]
-            yield exchange.pack(exchange.records(*_sums(bigrams, in_target, np.ones(len(owners)))))
-
-    bigrams = stored(_totals(exchange, texts.mapInArrow(count, BLOCKS)))
-    counts = bigrams.select(F.shiftright("bigram", 32).alias("context"), *_MODELS)
-    if has_tail:
-        pairs = stored(_count_tail_pairs(texts, load_head, vocabulary))
-        counts = counts.union(pairs.drop("token"))
-    in_target, in_all = sizes = [size or 0 for size in counts.select(*map(F.sum, _MODELS)).first()]
-    discounts = [1, round(in_all / in_target) if in_target else 1]
-    terms = [*_MODELS, *(F.least(m, F.lit(d)) for m, d in zip(_MODELS, discounts))]
-    per_context = counts.groupBy(F.col("context").alias("word")).agg(
-        *(F.sum(term).alias(name) for term, name in zip(terms, _STATISTICS, strict=True))
-    )
-    # A bigram that the discounts leave nothing of is as good as unseen.
-    telling, tail = f"target > 1 OR background > {discounts[1]}", None
-    if has_tail:
-        per_context = stored(per_context)
-        tail = Tail(per_context.where("word < 0"), pairs.where(telling))
-    contexts, *columns = (c.to_numpy() for c in per_context.where("word >= 0").toArrow().columns)
-    statistics = np.zeros((len(_STATISTICS), _FIRST_WORD + len(head)))
-    statistics[:, contexts] = columns
-    smoothing = Smoothing(discounts, sizes, n_words, statistics)
-    return LanguageModels(head, smoothing, bigrams.where(telling), tail)
+    texts = docs.select(is_target.eqNullSafe(True).cast("long").alias("label"), "text")
+    head, tail, n_words = _vocabulary(texts.where("label = 1"), broadcast_words)
+    exchange = Exchange.sized(spark, _PER_MODEL, text_bytes(docs) // _BYTES_PER_WORD)
+
+    def count(chunk: Bigrams) -> pa.RecordBatch:
+        sums = _sums(chunk.keys(), chunk.labels[chunk.owners], np.ones(len(chunk.owners)))
+        return exchange.pack(exchange.records(*sums))
+
+    with Scratch(spark) as scratch:
+        blocks = TokenisedTexts(texts, head, tail, scratch).map(lambda: count, BLOCKS)
+        counts = scratch.superseding(_totals(exchange, blocks))
+        in_target, in_all = sizes = [n or 0 for n in counts.select(*map(F.sum, _MODELS)).first()]
+        discounts = [1, round(in_all / in_target) if in_target else 1]
+        terms = [*_MODELS, *(F.least(m, F.lit(d)) for m, d in zip(_MODELS, discounts))]
+        per_token = counts.groupBy(F.expr(_SIDES["context"]).alias("token")).agg(
+            *(F.sum(term).alias(name) for term, name in zip(terms, _STATISTICS, strict=True))
+        )
+        if tail is not None:
+            per_token = scratch.stored(per_token)
+            tail = stored(tail.join(per_token.hint("merge"), "token"))
+        statistics = np.zeros((len(_STATISTICS), FIRST_WORD + len(head)))
+        of_head = per_token.where(F.col("token") < statistics.shape[1]).toArrow()
+        statistics[:, of_head["token"].to_numpy()] = [of_head[n].to_numpy() for n in _STATISTICS]
+        smoothing = Smoothing(discounts, sizes, n_words, statistics)
+        # A bigram that the discounts leave nothing of is as good as unseen.
+        telling = counts.where(f"target > 1 OR background > {discounts[1]}")
+        return LanguageModels(head, smoothing, stored(_savings(telling, smoothing, tail)), tail)
 
 
 def score_documents(
@@ -168,58 +137,52 @@ def score_documents(
     null or has no word has no tokens, and null losses and score. Equal texts score alike.
     """
     spark = docs.sparkSession
-    texts = one_per_id(docs).select(F.col("doc_id").cast("long"), "text")
-    frequent = most_frequent(models.bigrams, "background", broadcast_bigrams)
-    load_head, has_tail = broadcast(spark, models.head), models.tail is not None
-    load_frequent = broadcast(spark, {name: frequent[name].to_numpy() for name in _COUNTED.names})
+    texts = one_per_id(docs).select(F.col("doc_id").cast("long").alias("label"), "text")
+    frequent = most_frequent(models.bigrams, "n", broadcast_bigrams)
+    load_frequent = broadcast(spark, {name: frequent[name].to_numpy() for name in _PER_MODEL.names})
     load_smoothing = broadcast(spark, models.smoothing)
     n_records = max(text_bytes(texts) // _BYTES_PER_WORD, models.bigrams.count())
-    uses, counts, by_doc = (Exchange.sized(spark, r, n_records) for r in (_USED, _COUNTED, _LOST))
-
-    def score_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table, smoothing = pd.Index(load_head()), load_frequent(), load_smoothing()
-        index, losses = pd.Index(table["bigram"]), smoothing.losses(table["bigram"], table)
-        for chunk in chunked(batches):
-            owners, bigrams = _bigrams(chunk["text"], known, has_tail)
-            rows = index.get_indexer(bigrams)
-            owners, rows = owners[rows >= 0], rows[rows >= 0]
-            sums = [np.bincount(owners, terms, len(chunk)) for terms in (None, *losses[:, rows])]
-            yield by_doc.pack(by_doc.records(chunk["doc_id"].to_numpy(), *sums))
-
-    def send_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, index = pd.Index(load_head()), pd.Index(load_frequent()["bigram"])
-        for chunk in chunked(batches):
-            owners, bigrams = _bigrams(chunk["text"], known, has_tail)
+    uses, known, by_doc = (Exchange.sized(spark, r, n_records) for r in (_USED, _PER_MODEL, _LOST))
+
+    def score_in_place() -> Work:
+        table, smoothing = load_frequent(), load_smoothing()
+        index = pd.Index(table["bigram"])
+        savings = np.array([np.append(table[model], 0) for model in _MODELS])
+
+        def score(chunk: Bigrams) -> pa.RecordBatch:
+            tokens = smoothing.statistics_of(chunk.tokens, chunk.brought)
+            losses = smoothing.losses(np.roll(tokens, 1, axis=1), tokens)
+            losses -= savings.take(index.get_indexer(chunk.keys()), axis=1)
+            sums = [np.bincount(chunk.owners, part, len(chunk.labels)) for part in (None, *losses)]
+            return by_doc.pack(by_doc.records(chunk.labels, *sums))
+
+        return score
+
+    def send_rare() -> Work:
+        index = pd.Index(load_frequent()["bigram"])
+
+        def send(chunk: Bigrams) -> pa.RecordBatch:
+            bigrams = chunk.keys()
             rare = index.get_indexer(bigrams) < 0
-            yield uses.pack(uses.records(bigrams[rare], chunk["doc_id"].to_numpy()[owners[rare]]))
+            return uses.pack(uses.records(bigrams[rare], chunk.labels[chunk.owners[rare]]))
 
-    def send_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield counts.pack(counts.records(*(column.to_numpy() for column in batch.columns)))
+        return send
 
-    def score_rare(use_blocks: pa.Table, count_blocks: pa.Table) -> pa.Table:
-        table, smoothing, sums = counts.unpack(count_blocks), load_smoothing(), []
-        index = pd.Index(table["bigram"])
-        for used in np.array_split(uses.unpack(use_blocks), _SLICES_PER_BUCKET):
-            rows = index.get_indexer(used["bigram"])
-            seen = {model: np.append(table[model], 0)[rows] for model in _MODELS}
-            losses = smoothing.losses(used["bigram"], seen)
-            sums.append(by_doc.records(*_sums(used["doc_id"], np.ones(len(used)), *losses)))
-        return pa.table(by_doc.pack(np.concatenate(sums)))
-
-    def score_tail(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        smoothing = load_smoothing()
+    def send_savings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = {name: batch[name].to_numpy() for name in batch.schema.names}
-            sums = _sums(pairs["doc_id"], np.ones(len(batch)), *smoothing.tail_losses(pairs))
-            yield by_doc.pack(by_doc.records(*sums))
-
-    rare = uses.grouped(texts.mapInArrow(send_rare, BLOCKS))
-    rare = rare.cogroup(counts.grouped(models.bigrams.mapInArrow(send_counts, BLOCKS)))
-    parts = texts.mapInArrow(score_frequent, BLOCKS).union(rare.applyInArrow(score_rare, BLOCKS))
-    if has_tail:
-        pairs = _with_tail_counts(_tail_pairs(texts, load_head), models.tail)
-        parts = parts.union(pairs.mapInArrow(score_tail, BLOCKS))
+            yield known.pack(known.records(*(batch[name].to_numpy() for name in _PER_MODEL.names)))
+
+    def score_rare(use_blocks: pa.Table, saving_blocks: pa.Table) -> pa.Table:
+        used, table = uses.unpack(use_blocks), known.unpack(saving_blocks)
+        rows = pd.Index(table["bigram"]).get_indexer(used["bigram"])
+        ids, saved = used["doc_id"][rows >= 0], table.take(rows[rows >= 0])
+        sums = _sums(ids, np.zeros(len(ids)), *(-saved[model] for model in _MODELS))
+        return pa.table(by_doc.pack(by_doc.records(*sums)))
+
+    tokenised = TokenisedTexts(texts, models.head, models.tail, Scratch(spark))
+    rare = uses.grouped(tokenised.map(send_rare, BLOCKS))
+    rare = rare.cogroup(known.grouped(models.bigrams.drop("n").mapInArrow(send_savings, BLOCKS)))
+    parts = tokenised.map(score_in_place, BLOCKS).union(rare.applyInArrow(score_rare, BLOCKS))
     divisor = F.col("n_tokens") * _UNITS_PER_BIT
     means = [F.try_divide(model, divisor).alias(f"{model}_loss") for model in _MODELS]
     losses = _totals(by_doc, parts).select("doc_id", "n_tokens", *means)
@@ -232,65 +195,49 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "n"])
 
 
-def _pairs(texts: pa.Array, head: pd.Index, has_tail: bool) -> list[np.ndarray]:
-    """For every bigram of some texts: the text that it is in, its context and its token."""
-    words = Words(texts, fold_case=True)
-    hashes = words.hashes().view(np.int64)
-    tokens = head.get_indexer(hashes) + _FIRST_WORD
-    outside = tokens < _FIRST_WORD
-    tokens[outside] = hashes[outside] | _TAIL_BIT if has_tail else _UNKNOWN
-    filled = np.flatnonzero(words.counts)
-    tokens = np.insert(tokens, words.first[filled + 1], _BOUNDARY)
-    return [np.repeat(filled, words.counts[filled] + 1), np.roll(tokens, 1), tokens]
-
-
-def _bigrams(texts: pa.Array, head: pd.Index, has_tail: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Every bigram of two numbered tokens in some texts, and the text that it is in."""
-    owners, contexts, tokens = _pairs(texts, head, has_tail)
-    numbered = (contexts | tokens) >= 0 if has_tail else slice(None)
-    return owners[numbered], (contexts[numbered] << 32) | tokens[numbered]
-
-
-def _tail_pairs(texts: DataFrame, load_head: Callable[[], np.ndarray]) -> DataFrame:
-    """A row for each use of a pair with a word outside the head, with its text's other columns."""
-
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(load_head())
-        for chunk in chunked(batches):
-            owners, contexts, tokens = _pairs(chunk["text"], known, has_tail=True)
-            outside = (contexts | tokens) < 0
-            others = chunk.drop_columns("text").take(owners[outside])
-            columns = [*others.columns, contexts[outside], tokens[outside]]
-            yield pa.record_batch(columns, [*others.schema.names, *_SIDES])
-
-    sides = {side: F.lit(None).cast("long") for side in _SIDES}
-    return texts.mapInArrow(find, texts.drop("text").withColumns(sides).schema)
-
-
-def _resolved(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """Join ``words`` to both sides of each pair. A hash that it lacks becomes the unknown token."""
-    for side in _SIDES:
-        word = F.col(f"{side}_word")
-        named = words.toDF(*(f"{side}_{name}" for name in words.columns))
-        pairs = pairs.join(named.hint("merge"), F.col(side) == word, "left")
-        token = F.when(F.col(side) >= 0, F.col(side)).otherwise(F.coalesce(word, F.lit(_UNKNOWN)))
-        pairs = pairs.withColumn(side, token).drop(word)
-    return pairs
-
+def _vocabulary(target: DataFrame, most_in_head: int) -> tuple[np.ndarray, DataFrame | None, int]:
+    """The head and the tail of the words that the target uses twice or more, and their number."""
+    counted = target.mapInArrow(_count_words, "word long, n long")
+    with Scratch(target.sparkSession) as scratch:
+        words = scratch.stored(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+        frequent, n_words = most_frequent(words, "n", most_in_head), words.count()
+        head = np.sort(frequent["word"].to_numpy())
+        if n_words == len(head):
+            return head, None, n_words
+        if FIRST_WORD + n_words > _MAX_TOKENS:
+            raise ValueError(f"{n_words} words are more than 32-bit tokens can number")
+        rarer = words.where(F.col("n") < min(frequent["n"].to_pylist())) if len(head) else words
+        ranked, _ = with_rank(rarer.selectExpr("'' AS group", "word"), "word")
+    return head, ranked.selectExpr("word", f"rank + {FIRST_WORD + len(head)} AS token"), n_words
+
+
+def _savings(counts: DataFrame, smoothing: Smoothing, tail: DataFrame | None) -> DataFrame:
+    """The table ``LanguageModels.bigrams``. Only a bigram's sides in the tail are joined to it."""
+    load_smoothing = broadcast(counts.sparkSession, smoothing)
+    has_tail, n_head = tail is not None, smoothing.statistics.shape[1]
+    for side, token in _SIDES.items() if has_tail else ():
+        named = tail.selectExpr(f"token AS {side}", *(f"{s} AS {side}_{s}" for s in _STATISTICS))
+        outside = counts.withColumn(side, F.expr(token)).where(F.col(side) >= n_head)
+        joined = outside.join(named.hint("merge"), side).drop(side)
+        counts = counts.where(F.expr(token) < n_head).unionByName(joined, True)
+
+    def save(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        smoothing = load_smoothing()
+        for batch in batches:
+            bigrams, sides = batch["bigram"].to_numpy(), []
+            for side, tokens in zip(_SIDES, (bigrams >> 32, bigrams & 0xFFFFFFFF), strict=True):
+                names, in_tail = [f"{side}_{name}" for name in _STATISTICS], tokens >= n_head
+                brought = _matrix(batch.select(names).filter(in_tail)) if has_tail else None
+                sides.append(smoothing.statistics_of(tokens, brought))
+            seen = smoothing.losses(*sides, _matrix(batch.select(_MODELS)))
+            saved = (smoothing.losses(*sides) - seen).astype(np.int64)
+            yield pa.record_batch([bigrams, *saved, batch["background"]], [*_PER_MODEL.names, "n"])
 
-def _count_tail_pairs(
-    texts: DataFrame, load_head: Callable[[], np.ndarray], vocabulary: DataFrame
-) -> DataFrame:
-    """Both models' counts of each pair with a word outside the head."""
-    words = vocabulary.select(F.col("word").bitwiseOR(_TAIL_BIT).alias("word"))
-    pairs = _resolved(_tail_pairs(texts, load_head), words)
-    counts = F.count_if("is_target").alias("target"), F.count("*").alias("background")
-    return pairs.groupBy(*_SIDES).agg(*counts)
+    return counts.mapInArrow(save, "bigram long, target long, background long, n long")
 
 
-def _with_tail_counts(pairs: DataFrame, tail: Tail) -> DataFrame:
-    """Add each pair's counts and its tail words' statistics, with zeros where there are none."""
-    return _resolved(pairs, tail.words).join(tail.pairs.hint("merge"), [*_SIDES], "left").fillna(0)
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return np.array([column.to_numpy() for column in batch.columns])
 
 
 def _sums(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:

@@ -40,6 +40,24 @@ def plain_model(texts, vocabulary, discount):
     return probability
 
 
+def assert_plain_losses(found, scored, target, background):
+    """Compare each scored text's row with plain models, and tell the background's discount."""
+    in_target = Counter(word for text in target for word in words_of(text))
+    vocabulary = {word for word, count in in_target.items() if count > 1}
+    sizes = [sum(len(bigrams_of(text, ())) for text in own) for own in (target, background)]
+    discount = round(sizes[1] / sizes[0])
+    plain = [plain_model(target, vocabulary, 1), plain_model(background, vocabulary, discount)]
+    assert found.keys() == scored.keys()
+    for doc_id, text in scored.items():
+        row, pairs = found[doc_id], bigrams_of(text, vocabulary)
+        if pairs:
+            losses = [-fmean(math.log2(model(*pair)) for pair in pairs) for model in plain]
+            assert row[1:] == pytest.approx((len(pairs), *losses, losses[0] - losses[1]), abs=1e-7)
+        else:
+            assert row[1:] == (0, None, None, None)
+    return discount
+
+
 @pytest.mark.parametrize(("broadcast_bigrams", "huge"), [(0, False), (60, True), (10**6, False)])
 def test_losses_are_those_of_plain_models(spark, broadcast_bigrams, huge, request):
     if huge:
@@ -53,18 +71,7 @@ def test_losses_are_those_of_plain_models(spark, broadcast_bigrams, huge, reques
     found = score_documents(corpus.documents(spark, scored), models, broadcast_bigrams)
     found = corpus.by_id(found)
 
-    in_target = Counter(word for text in target for word in words_of(text))
-    vocabulary = {word for word, count in in_target.items() if count > 1}
-    sizes = [sum(len(bigrams_of(text, ())) for text in own) for own in (target, texts.values())]
-    assert round(sizes[1] / sizes[0]) == 3
-    plain = [plain_model(target, vocabulary, 1), plain_model(texts.values(), vocabulary, 3)]
-    for doc_id, text in scored.items():
-        row, pairs = found[doc_id], bigrams_of(text, vocabulary)
-        if pairs:
-            losses = [-fmean(math.log2(model(*pair)) for pair in pairs) for model in plain]
-            assert row[1:] == pytest.approx((len(pairs), *losses, losses[0] - losses[1]), abs=1e-7)
-        else:
-            assert row[1:] == (0, None, None, None)
+    assert assert_plain_losses(found, scored, target, texts.values()) == 3
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 10])
@@ -97,6 +104,9 @@ def test_held_out_good_documents_score_lower_than_bad_ones(spark, medium):
     assert sum(one < other for one in good for other in bad) / (len(good) * len(bad)) > 0.75
 
 
-def test_the_query_scores_every_document(spark, small):
-    found = queries.target_likeness(spark, small)
-    assert found.where("score IS NOT NULL").count() == read_table(spark, small, "documents").count()
+def test_the_query_scores_every_document_against_those_labelled_good(spark, small):
+    texts = dict(read_table(spark, small, "documents").select("doc_id", "text").collect())
+    labels = read_table(spark, small, "labels").collect()
+    good = [texts[label.doc_id] for label in labels if label.quality == 1]
+    found = corpus.by_id(queries.target_likeness(spark, small))
+    assert_plain_losses(found, texts, good, texts.values())
