@@ -10,6 +10,7 @@ such a shingle join the neighbourhood of the smallest of them. Equal sets enter
 smallest id.
 """
 
+import random
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
@@ -260,15 +261,49 @@ class JaccardJoin:
 
 
 def keep_one_per_group(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their group of near copies, unchanged."""
+    """The rows of ``docs`` that have the smallest id of their group of near copies, unchanged.
+
+    ``earlier`` has the ``text`` that some of the documents had before they were cut or cleaned. Two
+    documents then link if any text of one is similar to any of the other. Other ids are ignored.
+    """
     docs = one_per_id(docs)
-    groups = JaccardJoin(docs, shingle_words, threshold).components()
-    copies = stored(groups.where("doc_id != component_id").select("doc_id"))
+    if earlier is None:
+        groups = JaccardJoin(docs, shingle_words, threshold).components()
+        copies = stored(groups.where("doc_id != component_id").select("doc_id"))
+    else:
+        join = JaccardJoin(_versions(docs, earlier), shingle_words, threshold, keep=["owner"])
+        groups = stored(join.components().select("component_id", "owner"))
+        firsts = groups.groupBy("component_id").agg(F.min("owner").alias("first"))
+        links = with_totals(groups, firsts, "component_id").select("owner", "first")
+        copies = connected_components(links).select("doc_id")
     return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs["*"])
 
 
+def _versions(docs: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Present and earlier texts, each with a ``doc_id`` of its own and that of its ``owner``."""
+    present = docs.selectExpr("bigint(doc_id) AS doc_id", "bigint(doc_id) AS owner", "text")
+    earlier = earlier.selectExpr("bigint(doc_id) AS owner", "text")
+    owners = present.select("owner").join(earlier.hint("merge"), "owner", "left_semi")
+    renamed = _unused_ids(owners, present.select("doc_id")).join(earlier.hint("merge"), "owner")
+    return present.unionByName(stored(renamed))
+
+
+def _unused_ids(owners: DataFrame, taken: DataFrame, attempt: int = 0) -> DataFrame:
+    """For each distinct ``owner``, a ``doc_id`` that is not ``taken``. One attempt is usual."""
+    flipped = F.col("owner").bitwiseXOR(random.Random(attempt).getrandbits(63))
+    clashes = taken.withColumn("clashes", F.lit(True)).hint("merge")
+    tried = stored(owners.select(flipped.alias("doc_id"), "owner").join(clashes, "doc_id", "left"))
+    free, clashing = tried.where("clashes IS NULL").drop("clashes"), tried.where("clashes")
+    if clashing.isEmpty():
+        return free
+    return free.union(_unused_ids(clashing, taken.union(free.select("doc_id")), attempt + 1))
+
+
 def _block(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "leader"), F.col(count)).cast("int")
 

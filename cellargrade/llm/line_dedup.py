@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellargrade.llm.rows import one_per_id, stored, with_fields, with_match
+from cellargrade.llm.rows import one_per_id, possibly_among, stored, with_fields, with_match
 from cellargrade.llm.words import chunked
 
 _WINDOWS = pa.schema({"window": pa.binary(), "doc_id": pa.int64(), "start": pa.int32()})
@@ -61,6 +61,23 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     return with_fields(docs, keep_firsts("text", F.col(match).starts)).drop(match)
 
 
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and original ``text`` of those of ``docs`` that have lost lines.
+
+    Those are shorter than the original of their id, and begin with one of its lines. So a null or
+    unrelated text is none. Only sizes and hashes are shuffled for the documents that are whole.
+    """
+    size, first_line = F.octet_length("text"), F.xxhash64(F.substring_index("text", "\n", 1))
+    present = docs.select("doc_id", size.alias("size"), first_line.alias("first_line"))
+    sizes = originals.select("doc_id", size.alias("full_size")).hint("merge")
+    shorter = present.join(sizes, "doc_id").where("size < full_size")
+    shorter = stored(shorter.select("doc_id", "first_line").distinct())
+    texts = possibly_among(originals.select("doc_id", "text"), shorter)
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    related = texts.join(shorter.hint("merge"), "doc_id")
+    return stored(related.where(F.array_contains(lines, F.col("first_line"))).drop("first_line"))
+
+
 def _raw(texts: pa.Array) -> list[bytes | None]:
     return texts.cast(pa.large_binary()).to_pylist()
 
