@@ -3,30 +3,50 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
 but the last return the columns that they were given. Every stage's result is written as Parquet to
 the shared folder and read again by the next, so a lost executor never repeats an earlier stage.
+
+Every stage takes whole texts of any length, gives no rows for no rows, and is not disturbed by
+further columns, whatever their names.
 """
 
+import warnings
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellargrade.llm import decontamination, jaccard_join, language_id, line_dedup, queries
-from cellargrade.llm.rows import one_per_id, stored, temporary_name
+from cellargrade.llm.rows import Scratch, one_per_id, temporary_name
 from cellargrade.llm.tables import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    dictionaries: Mapping[str, bytes] | None = None,
+) -> DataFrame:
     """Drop the documents that language identification rejects, null and empty ones among them.
 
-    The languages are learned from the labelled rows of ``docs``. If there is none, nothing stays.
+    Each row is judged by its text alone, so repeated rows and those without an id stay. Unless
+    ``dictionaries`` are given, the languages are learned from the labelled rows of ``docs``. If
+    there is none, no text can be called foreign: the stage warns, and keeps all that have a letter.
     """
+    dictionaries = dictionaries or language_id.fit_dictionaries(docs)
+    if not dictionaries:
+        warnings.warn("No document has a language to learn from, so none is dropped for its own")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     row = temporary_name()
-    judged = language_id.identify_languages(
-        docs.select(F.struct("*").alias(row), "text"), language_id.fit_dictionaries(docs)
-    )
+    texts = docs.select(F.struct("*").alias(row), "text")
+    judged = language_id.identify_languages(texts, dictionaries)
     return judged.where(~F.col("rejected")).select(f"{row}.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated three-line windows, update ``n_chars``, and drop documents left empty."""
+    """Cut repeated three-line windows, update ``n_chars``, and drop documents left empty.
+
+    A text that is null or has under three lines stays as it is. Of equal texts, the smallest id
+    keeps its lines. Rows without an id go, and of rows that share one, the greatest text stays.
+    """
     row = temporary_name()
     others = F.struct("*").dropFields("text").alias(row)
     cut = line_dedup.remove_repeated_lines(one_per_id(docs).select(others, "doc_id", "text"))
@@ -39,17 +59,34 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% or more similar 5-word shingle sets."""
-    return jaccard_join.keep_one_per_group(docs, shingle_words=5, threshold=0.8)
+    """Keep the smallest id of each group linked by 80% or more similar 5-word shingle sets.
+
+    The stage before cuts from a near copy just the lines that show it to be one. So a document that
+    has lost lines is compared both as it is now and as the table ``documents`` has it.
+
+    A text that is null or has no word links with nothing, and stays. Rows without an id go, and of
+    rows that share one, the greatest text stays.
+    """
+    uncut = line_dedup.uncut_texts(docs, read_table(spark, sf_dir, "documents"))
+    return jaccard_join.keep_one_per_group(docs, shingle_words=5, threshold=0.8, earlier=uncut)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a window of a benchmark item."""
+    """Drop the documents that hold a window of a benchmark item.
+
+    Each row is judged by its text alone, so repeated rows and those without an id stay. A null or
+    empty text stays too, and a null or empty item drops nothing.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in sequences of 2,048 tokens, with a row per piece."""
+    """Place all documents in sequences of 2,048 tokens, with a row per piece.
+
+    A longer text fills several, and a null or empty one gets a row with a null bin. A null source
+    conflicts with nothing, and ties go to the smaller id. Rows without an id go, and of rows that
+    share one, the greatest text is packed.
+    """
     return queries.pack_by_source_and_text(docs)
 
 
@@ -64,7 +101,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the last one's result."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, results = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = results.superseding(stage(spark, docs, sf_dir))
     return docs
