@@ -7,7 +7,7 @@ alike, and each one's docstring says what it adds to these rules:
 - A text of any length is processed whole. A task's memory grows only with its longest text.
 - Operators that look at one row at a time return every row, whatever its id. Those that compare
   rows with each other first apply ``rows.one_per_id``: a row without an id is left out, and rows
-  that share an id count as one.
+  that share an id count as one. The manifest vouches for every row as it is.
 - Other columns never affect a result. One that is named like a result column is replaced by it.
 """
 

@@ -50,7 +50,9 @@ def fingerprint(text: Column | str) -> Column:
 def likeness(one: Column | str, other: Column | str) -> Column:
     """How much of two digests' texts is shared, from 0 to 1, whichever of them comes first.
 
-    Equal digests give 1, also if both are empty or null. Otherwise an empty one gives 0.
+    Equal digests give 1, also if both are empty or null. Otherwise an empty one gives 0. Each
+    filter meets each of the other digest, so the time grows with the product of the two lengths:
+    some milliseconds for a megabyte each. Memory stays bounded.
     """
 
     @F.arrow_udf("double")

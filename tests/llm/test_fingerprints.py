@@ -1,3 +1,4 @@
+import hashlib
 import math
 import random
 from collections import Counter
@@ -5,9 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from cellargrade.llm import fingerprints
+from cellargrade.llm import fingerprints, queries
 from cellargrade.llm.fingerprints import fingerprint, likeness, match, with_fingerprints
+from cellargrade.llm.tables import SCHEMAS, read_table, table_path
 from tests.llm import corpus
 
 
@@ -32,6 +35,42 @@ def plain_digest(text):
     return np.packbits(bits).tobytes()
 
 
+def plain_likeness(one, other):
+    """Every filter's bits counted against every filter of the other digest."""
+    if one == other or not (one and other):
+        return float(one == other)
+    chains = [[int.from_bytes(d[i : i + 256]) for i in range(0, len(d), 256)] for d in (one, other)]
+
+    def beyond_chance(own, rival):
+        size, overlap = own.bit_count(), (own & rival).bit_count()
+        density = rival.bit_count() / 2048
+        needed = min(size * density + 4 * math.sqrt(size * density * (1 - density)), size)
+        return (overlap - size * density) / (1 - density) if overlap >= needed else 0
+
+    both_ways = [(own, rivals) for owns, rivals in (chains, chains[::-1]) for own in owns]
+    found = sum(max(beyond_chance(own, rival) for rival in rivals) for own, rivals in both_ways)
+    return min(1, found / sum(own.bit_count() for own, _ in both_ways))
+
+
+def test_the_report_compares_each_text_with_its_edit_and_with_the_next(spark, small, tmp_path):
+    docs = [tuple(doc) for doc in read_table(spark, small, "documents").head(40)]
+    docs += [(-1 - n, text, None, None, None) for n, text in enumerate(corpus.ODD_TEXTS)]
+    folder = str(tmp_path)
+    spark.createDataFrame(docs, SCHEMAS["documents"]).write.parquet(table_path(folder, "documents"))
+    quarter = "length(text) div 4"
+    edit = F.expr(f"left(text, length(text) - {quarter}) || left(next.text, {quarter})")
+    neighbours = queries.fingerprinted_neighbours(spark, folder)
+    found = sorted(queries.likeness_report(neighbours.withColumn("edited", edit)).collect())
+
+    ids, texts = zip(*sorted((doc[0], doc[1] or "") for doc in docs), strict=True)
+    for row, doc_id, text, following in zip(found, ids, texts, texts[1:] + texts[:1], strict=True):
+        edited = text[: len(text) - len(text) // 4] + following[: len(text) // 4]
+        own, *others = map(plain_digest, (text, edited, following))
+        assert row[:3] == (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert row[3:5] == (own.hex().upper(), others[0].hex().upper())
+        assert row[5:] == pytest.approx([plain_likeness(own, other) for other in others])
+
+
 def test_digests_equal_the_plain_method_whatever_lies_beside_a_text(spark):
     draw = random.Random(1)
     noise = "".join(chr(draw.randrange(1, 2000)) for _ in range(600))

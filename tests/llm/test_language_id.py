@@ -1,7 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from cellargrade.llm import queries
+from cellargrade.llm import language_id, queries
 from cellargrade.llm.language_id import fit_dictionaries, identify_languages
 from cellargrade.llm.tables import read_table
 from tests.llm import corpus
@@ -36,6 +38,29 @@ def test_clear_texts_are_accepted_and_unknown_ones_rejected(spark, dictionaries)
     assert all(0 <= row.score <= 1 for row in found.values())
 
 
+def plain_verdict(text, dictionaries):
+    """The text compressed under every dictionary and under none, each time from scratch."""
+    if not any(map(str.isalpha, text or "")):
+        return "und", 0.0, True
+    data = (" " + " ".join(re.findall("[a-z\x80-\U0010ffff]+", text.lower())) + " " * 64).encode()
+    parts = [data[start : start + 4096] for start in range(0, len(data), 4096)]
+    sizes = {
+        lang: sum(len(language_id._compressor(content).compress(part)) for part in parts)
+        for lang, content in (dictionaries | {None: b""}).items()
+    }
+    best = min(sorted(dictionaries), key=sizes.get)
+    margin = max(0.0, 1 - sizes.pop(best) / min(sizes.values()))
+    return best, margin, margin < 0.02
+
+
+def test_verdicts_are_those_of_compressing_with_every_dictionary(spark, dictionaries):
+    mixed = [f"{speak('aa', n, n)}, 12 {speak('bb', n, 40 - n).upper()}!" for n in range(41)]
+    texts = [None, "", "12 ?", "x" * 5000, "語", speak("cc", 1), speak("bb", 2, 3000), *mixed]
+    found = identify_languages(corpus.documents(spark, dict(enumerate(texts))), dictionaries)
+    expected = [(n, text, *plain_verdict(text, dictionaries)) for n, text in enumerate(texts)]
+    assert sorted(found.collect()) == expected
+
+
 def test_only_texts_without_letters_or_dictionaries_are_undetermined(spark, dictionaries):
     texts = dict(enumerate([None, "", " 12 ?! 😀 ²", "語", "x"]))
     docs = corpus.documents(spark, texts)

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cellargrade.llm import (
+    byte_bpe,
     decontamination,
+    fill_in_middle,
     fingerprints,
     html_extraction,
     language_id,
     line_dedup,
     lm_scoring,
+    manifest,
     queries,
     substring_dedup,
     url_filter,
@@ -33,8 +36,10 @@ ROWS = [
 CLASHING = (
     "spans removed n_words n_removed n_lines hits n_hit item_ids lang_pred score rejected count "
     "fingerprint digest band component_id shard n_tokens cluster host path token key next range "
-    "partner_id n_shared rank draw is_target a.b"
+    "partner_id n_shared rank draw is_target a.b form n_units ids leaf root proof group item owner "
+    "label size first text_hash representative"
 ).split()
+SINGLE_BYTES = byte_bpe.Vocabulary({bytes([n]): n for n in range(256)})
 
 
 def as_pages(docs):
@@ -50,11 +55,15 @@ ROW_BY_ROW = {
     "languages": lambda d: language_id.identify_languages(d, language_id.fit_dictionaries(d)),
     "hits": lambda d: decontamination.cut_contamination(d, d.selectExpr("1 AS item_id", "text")),
     "fingerprints": fingerprints.with_fingerprints,
+    "infilling": fill_in_middle.rearrange,
+    "tokens": lambda d: byte_bpe.encode(d, SINGLE_BYTES),
+    "manifest": lambda d: manifest.build_manifest(d, ["text", "a.b"], group="lang", keep=CLASHING),
 }
 BY_ID = {
     "passages": lambda docs: substring_dedup.remove_repeated_passages(docs, min_words=10),
     "losses": lambda d: lm_scoring.score_documents(d, lm_scoring.fit_models(d, d.lang == "en")),
     "bins": queries.pack_by_source_and_text,
+    "bins without near copies": queries.pack_by_source_and_likeness,
     "urls": judge_urls,
     "components": lambda docs: JaccardJoin(docs).components(),
     "lines": line_dedup.remove_repeated_lines,

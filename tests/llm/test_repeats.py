@@ -5,6 +5,7 @@ import pytest
 from cellargrade.llm import queries, queries_sql
 from cellargrade.llm.line_dedup import remove_repeated_lines
 from cellargrade.llm.substring_dedup import longest_repeats, remove_repeated_passages
+from cellargrade.llm.tables import read_table
 from tests.compare import assert_matches_sql
 from tests.llm import corpus
 
@@ -98,3 +99,13 @@ def test_blank_lines_go_only_inside_a_removed_stretch(spark):
     texts = {1: "a\nb\nc", 2: "own\n\na\n\nb\nc\n\nend\n"}
     found = corpus.by_id(remove_repeated_lines(corpus.documents(spark, texts)))
     assert (found[1].text, found[2].text) == ("a\nb\nc", "own\n\n\nend\n")
+
+
+def test_the_line_query_equals_brute_force(spark, medium):
+    docs = read_table(spark, medium, "documents").collect()
+    split = {doc.doc_id: filled_lines(doc.text) for doc in docs}
+    found = corpus.by_id(queries.deduplicated_lines(spark, medium))
+    assert {n: filled_lines(row.text) for n, row in found.items()} == kept_items(split, 3)
+    for doc_id, row in found.items():
+        assert row.n_lines == len(split[doc_id]) == row.n_removed + len(filled_lines(row.text))
+    assert any(row.n_removed for row in found.values())

@@ -4,6 +4,7 @@ import re
 import pytest
 
 from cellargrade.llm import queries, url_filter
+from cellargrade.llm.tables import SCHEMAS, read_table, table_path
 from cellargrade.llm.url_filter import judge_urls, pattern_rules, site_rules
 from tests.llm import corpus
 
@@ -39,12 +40,12 @@ def plain_pattern(pattern):
     return re.compile(start + middle + r"\Z" * body.endswith("|"), re.DOTALL)
 
 
-def plain_verdict(url):
+def plain_verdict(url, sites=SITES, patterns=PATTERNS):
     """Every rule tried on the URL."""
     _, _, rest = (url or "").partition("://")
     host, slash, path = re.split("[?#]", rest)[0].partition("/")
     host, path = corpus.lower_ascii(host), slash + path
-    sites = [(corpus.lower_ascii(h), p or "", verdict) for h, p, verdict in SITES if h]
+    sites = [(corpus.lower_ascii(h), p or "", verdict) for h, p, verdict in sites if h]
     fitting = [
         (len(h + p), verdict == "allow", h + p, verdict)
         for h, p, verdict in sites
@@ -52,7 +53,7 @@ def plain_verdict(url):
     ]
     if fitting:
         return host, path, max(fitting)[2], None, max(fitting)[3]
-    usable = [p for p in PATTERNS if p and p.strip("|") and not p.startswith("!")]
+    usable = [p for p in patterns if p and p.strip("|") and not p.startswith("!")]
     lowered = corpus.lower_ascii(url)
     fitting = [(p[:2] == "@@", p) for p in usable if plain_pattern(p).search(lowered)]
     allows, pattern = max(fitting, default=(True, None))
@@ -93,3 +94,16 @@ def test_the_query_runs_no_python_and_reads_no_html(spark, small):
     plan = verdicts._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow|NestedLoop|Cartesian|html", plan)
     assert {row.verdict for row in verdicts.collect()} == {"allow", "block"}
+
+
+def test_the_query_equals_trying_every_production_rule(spark, small, tmp_path):
+    bare = [pattern.strip("|^").replace("*", "x") for pattern in queries.URL_PATTERNS]
+    forms = ["http://{}test/", "http://a{}", "http://a.test{}", "http://a.test/x{}y"]
+    urls = [form.format(text) for form in forms for text in bare]
+    urls += [page.url for page in read_table(spark, small, "pages").collect()]
+    pages = spark.createDataFrame([(n, url, "") for n, url in enumerate(urls)], SCHEMAS["pages"])
+    pages.write.parquet(table_path(str(tmp_path), "pages"))
+    found = sorted(queries.url_verdicts(spark, str(tmp_path)).collect())
+    expected = [plain_verdict(url, queries.SITE_RULES, queries.URL_PATTERNS) for url in urls]
+    assert [(row.host, row.path, row.rule, row.pattern, row.verdict) for row in found] == expected
+    assert {row.pattern for row in found} == {None, *queries.URL_PATTERNS}
