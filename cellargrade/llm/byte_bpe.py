@@ -30,7 +30,6 @@ MEMO_PIECE_BYTES = 1 << 26
 
 # Stands before a piece's first token, and for the prefix that a single byte does not have.
 _NO_TOKEN = -1
-_IDS_PER_STEP = 1 << 19
 # What Python takes for a remembered piece, beside its bytes and ids.
 _BYTES_PER_ENTRY = 130
 
@@ -168,59 +167,61 @@ class Encoder:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``ids`` to every row: the tokens of its whole ``text``, of which null has none.
+    """Add the ``token_ids`` of its ``text`` to every row, as ``ids``."""
+    return docs.withColumn("ids", token_ids(docs.sparkSession, "text", vocabulary))
+
+
+def token_ids(spark: SparkSession, text: Column | str, vocabulary: Vocabulary) -> Column:
+    """The tokens of a whole text, of which a null or empty one has none.
 
     Each match of ``pieces.SPLIT_PATTERN`` is encoded by itself, whatever its length. There are no
     special tokens, so their spellings are ordinary text.
     """
-    load = broadcast(docs.sparkSession, (vocabulary, character_kinds()))
+    load = broadcast(spark, (vocabulary, character_kinds()))
 
     @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary, kinds = load()
         encoder = Encoder(vocabulary)
         for texts in batches:
             yield from (encoder.lists(*split(texts[rows], kinds)) for rows in chunks(texts))
 
-    return docs.withColumn("ids", token_ids("text"))
+    return encode_texts(text)
+
 
+def to_bytes(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Column:
+    """A list of ids ``decoded``, and ``packed`` as little-endian 32-bit numbers for a data loader.
 
-def decoded(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that a list of ids stands for. Part of a text's ids need not give valid UTF-8.
+    Part of a text's ids need not decode to valid UTF-8. A null list is empty. One with a null, or
+    with an id that the vocabulary lacks, decodes to null, and a null packs as all bits set.
 
-    They are null for a null list, and for one with a null or an id that the vocabulary lacks.
+    Directly around ``token_ids``, this runs in the same Python worker.
     """
     spelled = map(vocabulary.spellings.get, range(max(vocabulary.spellings) + 1))
     table = pa.array([token and token.encode("latin-1") for token in spelled], pa.binary())
     load_table = broadcast(spark, table)
 
-    @F.arrow_udf("binary")
-    def spell(lists: pa.Array) -> pa.Array:
-        table, parts = load_table(), []
-        starts = lists.offsets.to_numpy()
-        edges = np.flatnonzero(np.diff(starts[:-1] // _IDS_PER_STEP, prepend=-1)).tolist()
-        for first, end in zip(edges, [*edges[1:], len(lists)], strict=True):
-            ids = lists.values[starts[first] : starts[end]].fill_null(-1).to_numpy()
-            tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
-            offsets, nulls = starts[first : end + 1] - starts[first], lists[first:end].is_null()
-            parts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=nulls), b""))
-        return pa.concat_arrays(parts)
+    @F.arrow_udf("decoded binary, packed binary")
+    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = load_table()
+        for lists in batches:
+            packed = _packed(lists)
+            for rows in chunks(packed):
+                fields = [_decoded(packed[rows], table), packed[rows]]
+                yield pa.StructArray.from_arrays(fields, ["decoded", "packed"])
 
-    return spell(ids)
+    return decode_ids(ids)
 
 
-def as_uint32(ids: Column | str) -> Column:
-    """A list of ids as little-endian 32-bit numbers in a row, as training loaders read them.
-
-    A null list gives no bytes, and a null id has all bits set.
-    """
+def _packed(lists: pa.ListArray) -> pa.BinaryArray:
+    sizes = 4 * lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    data = lists.flatten().fill_null(-1).to_numpy().astype("<i4", copy=False)
+    buffers = [None, pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)])), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        sizes = 4 * lists.value_lengths().fill_null(0).to_numpy()
-        offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        data = lists.flatten().fill_null(-1).to_numpy().astype("<i4", copy=False)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
 
-    return pack(ids)
+def _decoded(packed: pa.BinaryArray, table: pa.BinaryArray) -> pa.BinaryArray:
+    data, offsets = flat_bytes(packed)
+    ids = data.view("<u4")
+    tokens = table.take(pa.array(ids, mask=ids >= len(table)))
+    return pc.binary_join(pa.ListArray.from_arrays((offsets // 4).astype(np.int32), tokens), b"")

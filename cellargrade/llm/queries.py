@@ -18,7 +18,7 @@ from cellargrade.llm import (
     url_filter,
 )
 from cellargrade.llm.jaccard_join import JaccardJoin
-from cellargrade.llm.rows import one_per_id, stored, with_match, with_next
+from cellargrade.llm.rows import one_per_id, stored, with_fields, with_match, with_next
 from cellargrade.llm.tables import read_table
 from cellargrade.llm.token_counts import token_count, token_measure
 
@@ -211,11 +211,13 @@ def infilling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
     vocabulary = byte_bpe.Vocabulary.read(MULTILINGUAL_RANK_FILE)
-    return byte_bpe.encode(read_table(spark, tables_dir, "documents"), vocabulary).select(
+    ids = byte_bpe.token_ids(spark, "text", vocabulary)
+    both = byte_bpe.to_bytes(spark, ids, vocabulary)
+    return with_fields(read_table(spark, tables_dir, "documents"), both).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.as_uint32("ids"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
+        F.expr("octet_length(packed) div 4").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

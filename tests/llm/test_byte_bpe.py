@@ -64,7 +64,7 @@ def test_ids_are_the_tokenizers_own_and_decode_to_the_text(spark, ranks, vocabul
     runs = [mark * 20_001 for mark in ("a", "ab", " ", ".", "語", "0")]
     texts = [*corpus.ODD_TEXTS * 2, "<|endoftext|>", every_character, *garbled, *long, *runs]
     encoded = byte_bpe.encode(corpus.documents(spark, corpus.numbered(texts)), vocabulary)
-    rows = encoded.withColumn("back", byte_bpe.decoded(spark, "ids", vocabulary)).toArrow()
+    rows = encoded.withColumn("back", byte_bpe.to_bytes(spark, "ids", vocabulary).decoded).toArrow()
     plain = corpus.tokenizer(ranks)
     assert len(rows) == len(texts)
     for row in rows.to_pylist():
@@ -85,17 +85,17 @@ def test_the_work_on_a_piece_grows_in_proportion_to_its_length(vocabulary, monke
 def test_unknown_ids_decode_to_null_and_half_a_character_to_its_bytes(spark, ranks, vocabulary):
     lists = [None, [], [ranks[b"\xc3"]], [1, None], [-1], [len(ranks)], [ranks[b"a"]] * 2]
     rows = spark.createDataFrame(zip(lists), "ids array<int>").coalesce(1)
-    found = rows.select(byte_bpe.decoded(spark, "ids", vocabulary), byte_bpe.as_uint32("ids"))
-    spelled, packed = zip(*found.collect(), strict=True)
-    assert spelled == (None, b"", b"\xc3", None, None, None, b"aa")
+    found = rows.select(byte_bpe.to_bytes(spark, "ids", vocabulary)).collect()
+    spelled, packed = zip(*(row[0] for row in found), strict=True)
+    assert spelled == (b"", b"", b"\xc3", None, None, None, b"aa")
     assert packed[:2] == (b"", b"") and packed[3] == b"\1\0\0\0\xff\xff\xff\xff"
 
 
 def test_bytes_that_are_no_utf_8_still_come_back(spark, vocabulary):
     raw = [b"\x85a", b"a\xff\xfe b", b"\xa0\xa0x", b"cut \xf0\x9f"]
     docs = spark.createDataFrame(zip(raw), "raw binary").selectExpr("string(raw) AS text")
-    back = byte_bpe.encode(docs, vocabulary).select(byte_bpe.decoded(spark, "ids", vocabulary))
-    assert [row[0] for row in back.collect()] == raw
+    back = byte_bpe.encode(docs, vocabulary).select(byte_bpe.to_bytes(spark, "ids", vocabulary))
+    assert [row[0].decoded for row in back.collect()] == raw
 
 
 def test_a_vocabulary_needs_every_byte_and_distinct_ranks():
@@ -107,7 +107,8 @@ def test_a_vocabulary_needs_every_byte_and_distinct_ranks():
 
 def test_the_report_digests_the_tokenizers_ids_and_encodes_once(spark, medium, ranks):
     report, plain = queries.token_report(spark, medium), corpus.tokenizer(ranks)
-    assert report._jdf.queryExecution().executedPlan().toString().count("token_ids(") == 1
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("encode_texts(") == plan.count("ArrowEvalPython") == 1
     found = corpus.by_id(report)
     for doc in read_table(spark, medium, "documents").collect():
         ids = np.array(plain.encode_ordinary(doc.text), "<u4")
