@@ -23,16 +23,20 @@ SLOTS = 1 << 20
 
 # A key is two 64-bit words: so many bytes of the piece, and its length.
 _KEY_BYTES = 15
+# No piece has a letter beside a digit.
+_SEPARATOR = b"q0"
 
 
 class TokenCounter:
     """Counts the tokens of whole texts, which are cut only where the tokenizer's pattern cuts."""
 
     def __init__(self, ranks: Mapping[bytes, int], kinds: np.ndarray):
-        self._kinds, self._separator = kinds, ranks[b"\0"]
-        self._whole, self._separated = (
-            tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-            for pattern in ("(?s).+", r"[^\x00]+|\x00")
+        self._kinds, self._separator = kinds, max(ranks.values()) + 1
+        self._encoding = tiktoken.Encoding(
+            "whole pieces",
+            pat_str=r"(?s)\A.+\z",
+            mergeable_ranks=ranks,
+            special_tokens={_SEPARATOR.decode(): self._separator},
         )
         self._keys, self._counts = np.zeros((SLOTS, 2), np.uint64), np.zeros(SLOTS, np.uint8)
 
@@ -57,16 +61,11 @@ class TokenCounter:
         return np.diff(np.concatenate([[0], np.cumsum(counts)])[first])
 
     def _merged(self, pieces: pa.Array) -> np.ndarray:
-        """Each piece's tokens, by one call with zero bytes between. Pieces with one go singly."""
-        has_zero = pc.match_substring(pieces, "\0")
-        data, offsets = flat_bytes(pc.if_else(has_zero, None, pieces))
-        joined = np.insert(data, offsets[1:], 0).tobytes().decode(errors="replace")
-        tokens = np.array(self._separated.encode_ordinary(joined), np.int64)
-        counts = np.diff(np.flatnonzero(tokens == self._separator), prepend=-1) - 1
-        for place in pc.indices_nonzero(has_zero).to_pylist():
-            piece = pieces[place].as_py().decode(errors="replace")
-            counts[place] = len(self._whole.encode_ordinary(piece))
-        return counts
+        """Each piece's number of tokens, from one call with a special token after each."""
+        data, _ = flat_bytes(pc.binary_join_element_wise(pieces.cast(pa.binary()), b"", _SEPARATOR))
+        joined = data.tobytes().decode(errors="replace")
+        tokens = self._encoding.encode_to_numpy(joined, allowed_special="all")
+        return np.diff(np.flatnonzero(tokens == self._separator), prepend=-1) - 1
 
 
 def token_measure(spark: SparkSession, rank_file: str = RANK_FILE) -> Measure:
