@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellargrade.llm.rows import Scratch, broadcast
+from cellargrade.llm.rows import Scratch, broadcast, possibly_among
 from cellargrade.llm.words import Words, chunked
 
 # The tokens that are no words. One boundary token ends each text and is the context of its start.
@@ -56,8 +56,8 @@ class TokenisedTexts:
         if tail is not None:
             blocks = scratch.stored(_blocks(texts, self._load_head))
             asked = blocks.select("block", F.posexplode("outside").alias("slot", "word"))
-            answers = asked.join(tail.hint("merge"), "word").drop("word")
-            answers = answers.withColumnRenamed("block", "asker").groupBy("asker")
+            answers = possibly_among(asked, tail, "word").join(tail.hint("merge"), "word")
+            answers = answers.drop("word").withColumnRenamed("block", "asker").groupBy("asker")
             self._answered = blocks.drop("outside").groupBy("block").cogroup(answers)
 
     def map(self, start: Callable[[], Work], schema: str) -> DataFrame:
