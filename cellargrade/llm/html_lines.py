@@ -40,11 +40,14 @@ _IN_HEAD = frozenset("title base link meta style script noscript template".split
 _FURNITURE_ROLES = frozenset(
     "navigation banner contentinfo complementary search form dialog alertdialog alert menu".split()
 )
-_FURNITURE_WORDS = frozenset(
+_FOREIGN_WORDS = frozenset(
+    "byline share sharing newsletter subscribe signup login cookie cookies consent gdpr notice "
+    "banner popup modal copyright ad ads adv advert adverts advertisement advertising promo "
+    "sponsor sponsored comment comments reply replies disqus".split()
+)
+_FURNITURE_WORDS = _FOREIGN_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead footer "
-    "byline sidebar aside widget share sharing newsletter subscribe signup login cookie cookies "
-    "consent gdpr notice banner popup modal copyright ad ads adv advert adverts advertisement "
-    "advertising promo sponsor sponsored comment comments reply replies disqus".split()
+    "sidebar aside widget".split()
 )
 # Words that mark furniture only beside no other topic: "related-posts", but not "related-work".
 _VAGUE_WORDS = frozenset("related recommended social".split())
@@ -74,7 +77,8 @@ class Role(IntEnum):
     MAIN = 1
     ARTICLE = 2
     HINTED = 3  # a form, or a name with a furniture word among others: "content-sidebar-wrap"
-    NAMED = 4  # a name that says furniture and nothing else: "left-sidebar"
+    NAMED = 4  # a name for a part of the layout and nothing else: "left-sidebar"
+    FOREIGN = 5  # likewise for text that is not the author's: "user-comments"
 
 
 class Outline(NamedTuple):
@@ -190,9 +194,11 @@ class _LineParser(HTMLParser):
     def _enter(self, outer: _Scope, tag: str, attrs: dict[str, str | None]) -> _Scope:
         role, box = attrs.get("role"), outer.box
         region = Role.ARTICLE if tag == "article" else Role.MAIN if "main" in (tag, role) else 0
-        suspicion, words = _suspicion(tag, attrs, outer.region)
+        # In a listing, a class such as "comment" only colours the syntax.
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        suspicion, words = _suspicion(tag, {} if in_code else attrs, outer.region)
         # An article's own header holds its headline and lead, beside a date and the like.
-        is_header = outer.region == Role.ARTICLE and (tag == "header" or words == {"header"})
+        is_header = outer.region != Role.PAGE and (tag == "header" or words == {"header"})
         for own in filter(None, (0 if is_header else suspicion, region)):
             self.outline.roles.append(own)
             self.outline.parents.append(box)
@@ -223,7 +229,7 @@ def _kind(scope: _Scope, only_links: bool) -> Kind:
 
 
 def _suspicion(tag: str, attrs: dict[str, str | None], region: int) -> tuple[int, set[str]]:
-    """``Role.HINTED`` or ``Role.NAMED`` if the element may be furniture, and the words that say so.
+    """The element's ``Role`` if it may be furniture, or else 0, and the words that say so.
 
     An id is often made from a heading, as in "cookie-recipes". So it is a hint only on a ``div``
     outside the marked regions, and on a heading it counts for nothing.
@@ -237,7 +243,8 @@ def _suspicion(tag: str, attrs: dict[str, str | None], region: int) -> tuple[int
     for name, may_hint in names:
         words = {word.lower() for word in _NAME_WORD.findall(name)} - _FILLER_WORDS
         if words and not words - _FURNITURE_WORDS - _VAGUE_WORDS:
-            suspicion, found = Role.NAMED, found | words
+            named = Role.FOREIGN if words & _FOREIGN_WORDS else Role.NAMED
+            suspicion, found = max(suspicion, named), found | words
         elif may_hint and words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS:
             suspicion, found = max(suspicion, Role.HINTED), found | (words & _FURNITURE_WORDS)
     return suspicion, found

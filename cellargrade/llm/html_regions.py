@@ -14,7 +14,8 @@ def main_lines(page: Outline, shared: Collection[int] = ()) -> list[int]:
 
     Shared lines go, but for prose inside the chosen ``<article>``: two articles may quote the same
     paragraph. Text outside ``<main>`` goes if that holds most of the text or every headline, and
-    then likewise text outside one ``<article>``. Other articles stay if they have a headline.
+    then likewise text outside one ``<article>``. Other articles stay if they have a headline, and
+    so does a headline of ``<main>`` itself.
     """
     article, main = _enclosing(page, Role.ARTICLE), _enclosing(page, Role.MAIN)
     lines = [
@@ -30,7 +31,8 @@ def main_lines(page: Outline, shared: Collection[int] = ()) -> list[int]:
     if _leading(page, lines, weights, list(map(bool, main))):
         lines = [n for n in lines if main[n]]
     if chosen := _leading(page, lines, weights, article):
-        return [n for n in lines if article[n] in chosen]
+        above = {n for n in lines if main[n] and not article[n] and page.kinds[n] == Kind.HEADLINE}
+        return [n for n in lines if article[n] in chosen or n in above]
     return [n for n in lines if n not in shared]
 
 
@@ -45,11 +47,11 @@ def telling_lines(page: Outline) -> list[int]:
     return lines
 
 
-def _enclosing(page: Outline, role: Role) -> list[int]:
-    """For each line, the outermost box of this role around it, or 0."""
+def _enclosing(page: Outline, *roles: Role) -> list[int]:
+    """For each line, the outermost box of these roles around it, or 0."""
     found = [0] * len(page.roles)
     for box, parent in enumerate(page.parents):
-        found[box] = found[parent] or (box if page.roles[box] == role else 0)
+        found[box] = found[parent] or (box if page.roles[box] in roles else 0)
     return [found[box] for box in page.boxes]
 
 
@@ -70,10 +72,10 @@ def _without_furniture(
     """The lines outside the boxes that are furniture by their names.
 
     A box around ``<main>`` is none, and neither is a hinted one with most of the text. A named one
-    needs more, since comments can outweigh a short article: a headline, or failing that a marked
-    region, which the page does not have outside such boxes.
+    must also stand as high as the lines outside such boxes, where a headline stands above a marked
+    region. A foreign one must stand higher, since comments can outweigh a short article.
     """
-    named = _enclosing(page, Role.NAMED)
+    named = _enclosing(page, Role.NAMED, Role.FOREIGN)
     amounts, standings, outside = [0] * len(page.roles), [0] * len(page.roles), 0
     for n in lines:
         box, standing = page.boxes[n], 2 if page.kinds[n] == Kind.HEADLINE else int(marked[n])
@@ -86,9 +88,9 @@ def _without_furniture(
         amounts[parent] += amounts[box]
         standings[parent] = max(standings[parent], standings[box])
         has_main[parent] |= has_main[box]
-    gone = [False] * len(page.roles)
+    gone, needed = [False] * len(page.roles), {Role.NAMED: outside, Role.FOREIGN: outside + 1}
     for box, role in enumerate(page.roles):
-        leads = 2 * amounts[box] > amounts[0] and (role != Role.NAMED or standings[box] > outside)
+        leads = 2 * amounts[box] > amounts[0] and standings[box] >= needed.get(role, 0)
         is_content = role < Role.HINTED or has_main[box] or leads
         gone[box] = gone[page.parents[box]] or not is_content
     return [n for n in lines if not gone[page.boxes[n]]]

@@ -39,6 +39,11 @@ MARKED = {
     '<article>the story<section id="related-work">a</section><h2 id="social-impact">b</h2>'
     '<div id="cookie-recipes">c</div><div class="related-posts">d</div>': "the story\na\nb\nc",
     '<article>story</article><div class="comments"><article>a long thread</article>': "story",
+    '<div class="sidebar-left"><p>the story</p><div class="sidebar">more</div></div>': "the story",
+    '<article>story</article><div class="sidebar">a long list of things</div>': "story",
+    "<main><h1>Title</h1><article>the whole story</article>more</main>": "Title\nthe whole story",
+    "<main><header><h1>Title</h1><p>Lead</p>today</header>story</main>": "Title\nLead\nstory",
+    '<article><pre>x = 1 <span class="comment"># note</span></pre></article>': "x = 1 # note",
     '<div class="cookie-notice">We use cookies</div>': "",
     "a &lt\nb &nbsp;<b>&am</b>p; &#" + "9" * 5000 + "; < c": "a < b &amp; \ufffd < c",
     '<article class="comments-open"><div class="post-header"><h2>Title</h2>today</div>text': (
