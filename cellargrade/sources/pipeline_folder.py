@@ -3,8 +3,8 @@
 MLlib finds a pipeline's stages by the names in its one metadata file. Every save writes its stages
 under names that no other save has, and then replaces that file in a single step. A reader therefore
 gets one whole pipeline whenever it looks, and wherever a save stopped. Earlier stages stay on disk,
-and the metadata remembers them, so going back is the same single step. One writer at a time is
-expected.
+and the metadata remembers them, so going back is the same single step. In either direction, the
+stages are read back before that step is taken. One writer at a time is expected.
 """
 
 import time
@@ -12,6 +12,8 @@ import uuid
 from datetime import datetime, timezone
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReader
@@ -38,7 +40,11 @@ class Save(NamedTuple):
 def publish(
     spark: SparkSession, pipeline: PipelineModel, path: str, model_id: int | None = None
 ) -> None:
-    """Make ``pipeline`` the one that loads from the folder."""
+    """Make ``pipeline`` the one that loads from the folder.
+
+    Executors write the stages. If those do not read back, as when the folder is not shared by all
+    machines, the save fails and the earlier pipeline stays in service.
+    """
     earlier = _history(spark, path)[:REMEMBERED_SAVES]
     names = [f"{type(stage).__name__}_{uuid.uuid4().hex}" for stage in pipeline.stages]
     for stage, folder in zip(pipeline.stages, _stage_folders(path, names), strict=True):
@@ -56,13 +62,10 @@ def publish(
 
 
 def withdraw(spark: SparkSession, path: str) -> None:
-    """Make the save before the current one load again. Fails if there is none."""
+    """Make the save before the current one load again. Fails if it is absent or damaged."""
     earlier = _history(spark, path)[1:]
     if not earlier:
         raise ModelNotFoundError(f"{path} holds no earlier pipeline to go back to")
-    for folder in _stage_folders(path, earlier[0]["paramMap"]["stageUids"]):
-        if not names_in(spark, f"{folder}/metadata"):
-            raise ModelNotFoundError(f"The earlier pipeline's stage {folder} is gone")
     _switch(spark, path, earlier)
 
 
@@ -83,8 +86,22 @@ def load(spark: SparkSession, path: str) -> tuple[PipelineModel, int | None] | N
     if _metadata_file(spark, path) is None:
         return None
     metadata = DefaultParamsReader.loadMetadata(path, spark)
+    return _pipeline(spark, path, metadata), metadata.get(_MODEL_ID)
+
+
+def _pipeline(spark: SparkSession, path: str, metadata: dict) -> PipelineModel:
     _, stages = PipelineSharedReadWrite.load(metadata, spark, path)
-    return PipelineModel(stages), metadata.get(_MODEL_ID)
+    return PipelineModel(stages)
+
+
+def _require_loadable(spark: SparkSession, path: str, metadata: dict) -> None:
+    for folder in _stage_folders(path, metadata["paramMap"]["stageUids"]):
+        if _metadata_file(spark, folder) is None:
+            raise ModelNotFoundError(f"{path} stays as it was, because the stage {folder} is gone")
+    try:
+        _pipeline(spark, path, metadata)
+    except (PySparkException, Py4JJavaError) as error:
+        raise ModelNotFoundError(f"{path} stays as it was, because a stage is damaged") from error
 
 
 def _stage_folders(path: str, names: list[str]) -> list[str]:
@@ -108,5 +125,6 @@ def _history(spark: SparkSession, path: str) -> list[dict]:
 
 
 def _switch(spark: SparkSession, path: str, history: list[dict]) -> None:
+    _require_loadable(spark, path, history[0])
     file = _metadata_file(spark, path) or f"{path}/metadata/part-00000"
     write_document(spark, file, history[0] | {_EARLIER: history[1:]})

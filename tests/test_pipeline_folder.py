@@ -3,6 +3,7 @@
 import itertools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -142,6 +143,44 @@ def test_history_is_bounded_and_an_expired_save_is_not_restored(spark, tmp_path,
     assert load_model(spark, path) == NEWER
 
 
+# Damage that is made up for the tests: the part of a stage that it hits, and what it does to a file.
+DAMAGE = {
+    "settings lost": ("metadata", Path.unlink),
+    "weights lost": ("data", Path.unlink),
+    "weights cut off": ("data", lambda file: file.write_bytes(file.read_bytes()[:100])),
+}
+
+
+def spoil(stage_folder, damage):
+    part, change = DAMAGE[damage]
+    for file in list(Path(stage_folder, part).glob("part-*")):
+        change(file)
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_neither_a_save_nor_a_rollback_switches_to_damaged_stages(
+    spark, tmp_path, monkeypatch, damage
+):
+    path, save = str(tmp_path), MLWritable.save
+    for model in (OLD, NEW):
+        export_model(spark, model, path)
+    saves = pipeline_folder.saves(spark, path)
+
+    spoil(saves[1].stage_folders[1], damage)
+    with pytest.raises(ModelNotFoundError, match="stays as it was"):
+        roll_back(spark, path)
+
+    def save_badly(stage, folder):
+        save(stage, folder)
+        spoil(folder, damage)
+
+    monkeypatch.setattr(MLWritable, "save", save_badly)
+    with pytest.raises(ModelNotFoundError, match="stays as it was"):
+        export_model(spark, NEWER, path)
+    assert pipeline_folder.saves(spark, path) == saves
+    assert as_mllib_loads(path) == numbers(NEW)
+
+
 def test_a_pipeline_that_would_not_load_again_is_refused(spark, tmp_path):
     pipeline = pipeline_of(OLD)
     pipeline.stages[1].setThresholds([0.1, 0.2, 0.7])
