@@ -7,17 +7,21 @@ Lines are stored before their files are listed, and readers ignore lines of unli
 after a stop adds only the lines and files that are still absent.
 """
 
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellargrade import frames
 from cellargrade.functions.dates import in_utc
-from cellargrade.sources.documents import exists, names_in
+from cellargrade.sources.documents import existing, exists, names_in
 from cellargrade.sources.tables import SCHEMAS, read_table, table_path
 from cellargrade.workspace import checkpoint
 
 # A file up to this size is read whole and numbered in place. A larger one is read by many tasks.
 WHOLE_FILE_BYTES = 16 << 20
+# The most names of empty files that are held outside Spark at a time.
+NAMES_PER_PAGE = 100_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -33,20 +37,21 @@ def archive_landing(spark: SparkSession, landing: str, tables_dir: str) -> int:
     A drop is a folder with the Parquet table ``notes``, which has the columns of ``sample_files``,
     and with each noted file as ``files/<file_id>.csv``. So a file keeps its sender's id and name,
     whatever that name is, and may be empty. An id that is noted again is archived once. A noted
-    file that has not arrived is left for a later run. A drop without new files is not read.
+    file that has not arrived is left for a later run. A drop whose files are all archived is not
+    listed again, so a run costs little more than its new files.
     """
     n_files = 0
     for name in sorted(names_in(spark, landing)):
         notes, folder = f"{landing}/{name}/notes", f"{landing}/{name}/files"
-        if exists(spark, notes) and exists(spark, folder):
-            paths = spark.read.format("binaryFile").load(folder).inputFiles()
-            arrived = frames.small_table(spark, zip(paths), "path string")
-            arrived = arrived.select(_id_in_name(F.col("path")).alias("file_id"))
-            files = spark.read.schema(SCHEMAS["sample_files"]).parquet(notes)
-            files = files.dropDuplicates(["file_id"]).join(arrived, "file_id", "left_semi")
-            if not _unlisted(files, tables_dir).isEmpty():
-                lines = read_lines(spark, folder, _id_in_name(F.col("_metadata.file_name")))
-                n_files += _store(files, lines, tables_dir)
+        if not (exists(spark, notes) and exists(spark, folder)):
+            continue
+        noted = _unlisted(spark.read.schema(SCHEMAS["sample_files"]).parquet(notes), tables_dir)
+        if noted.isEmpty():
+            continue
+        files = _arrived(noted.dropDuplicates(["file_id"]), folder)
+        if not files.isEmpty():
+            lines = read_lines(spark, folder, _id_in_name(F.col("_metadata.file_name")))
+            n_files += _store(files, lines, tables_dir)
     return n_files
 
 
@@ -105,6 +110,22 @@ def _id_in_name(path: Column) -> Column:
     return F.regexp_extract(path, r"(?:^|/)(-?\d+)\.csv$", 1).try_cast("bigint")
 
 
+def _arrived(noted: DataFrame, folder: str) -> DataFrame:
+    """The noted files that are in the folder.
+
+    A scan finds those with content. Spark scans no file of zero bytes, so the few that remain are
+    asked for by name, which tells the empty from the late.
+    """
+    spark, file_id = noted.sparkSession, _id_in_name(F.col("path")).alias("file_id")
+    found = spark.read.format("binaryFile").load(folder).select(file_id)
+    unseen = noted.select("file_id").join(found, "file_id", "left_anti").toLocalIterator()
+    empty = existing(spark, folder, (f"{row.file_id}.csv" for row in unseen))
+    while page := list(islice(empty, NAMES_PER_PAGE)):
+        names = frames.small_table(spark, zip(page), "path string")
+        found = found.union(checkpoint(names.select(file_id).coalesce(1)))
+    return noted.join(found, "file_id", "left_semi")
+
+
 def _lines_of_large_files(spark: SparkSession, path: str, file_id: Column) -> DataFrame:
     """Lines read in splits, whose line counts tell where each one's numbering starts."""
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)

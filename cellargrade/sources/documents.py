@@ -7,6 +7,7 @@ document is expected to have one writer at a time.
 
 import json
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, path: str, names: Iterable[str]) -> Iterator[str]:
+    """Those of ``names`` that are in a folder, which is not listed and so may be of any size."""
+    file_system, location = _locate(spark, path)
+    child = spark._jvm.org.apache.hadoop.fs.Path
+    return (name for name in names if file_system.exists(child(location, name)))
+
+
 def names_in(spark: SparkSession, path: str) -> set[str]:
     """The names in a folder of few entries, without hidden ones. Empty if there is no folder."""
     file_system, location = _locate(spark, path)

@@ -192,6 +192,28 @@ def test_drops_are_archived_unchanged_and_once(spark, tmp_path, monkeypatch, who
     assert_same_rows(listed.collect(), [(n, builders.day(n)) for n in contents])
 
 
+def test_only_empty_and_late_files_are_asked_for_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "NAMES_PER_PAGE", 2)
+    asked, existing = [], archive.existing
+
+    def watched(spark, folder, names):
+        asked.append(sorted(names))
+        return existing(spark, folder, asked[-1])
+
+    monkeypatch.setattr(archive, "existing", watched)
+    landing, tables = tmp_path / "landing", str(tmp_path / "tables")
+    land(spark, landing / "drop", {1: "a", 2: "", 3: None, 4: "", 5: "b", 6: ""})
+    assert archive.archive_landing(spark, str(landing), tables) == 5
+    assert archive.archive_landing(spark, str(landing), tables) == 0
+    (landing / "drop/files/3.csv").write_text("late")
+    assert archive.archive_landing(spark, str(landing), tables) == 1
+    assert archive.archive_landing(spark, str(landing), tables) == 0
+
+    assert asked == [["2.csv", "3.csv", "4.csv", "6.csv"], ["3.csv"], []]
+    lines = archive.archived_lines(spark, tables).select("file_id", "line_text").collect()
+    assert_same_rows(lines, enumerate(["a", None, "late", None, "b", None], 1))
+
+
 def test_exported_values_read_back_bit_for_bit_under_both_readers(spark, tmp_path):
     values = [None, NAN, INF, -INF, -0.0, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, 1e23, 1e-5]
     rows = [(value,) * len(WINE.columns) for value in values] * 2
