@@ -8,11 +8,13 @@ run. The cost of a URL therefore hardly grows with the number of rules.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellargrade.frames import BROADCAST_ROWS
 from cellargrade.llm import urls
 from cellargrade.llm.rows import one_per_id, stored, with_totals
 
-# A larger index is joined by a shuffle, in which Spark splits the partitions of common tokens.
+# A larger index is joined by a shuffle, with the URLs of a common token in slices of about so many.
 BROADCAST_BYTES = 32 << 20
+URLS_PER_SLICE = 100_000
 
 # The token that every URL has. It files the rules in which no token is certain to be whole.
 _ANY = ""
@@ -85,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     tokens = F.array_union(F.split(lowered, "[^a-z0-9]+"), F.array(F.lit(_ANY)))
     by_token = parsed.select("*", F.explode(tokens).alias("token"))
 
-    candidates = by_token.join(_index(rules, by_token), "token", "left")
+    candidates = _candidates(by_token, rules)
     subject = F.when(F.col("is_site"), F.concat("host", "path")).otherwise(lowered)
     fits = F.when(F.col("regex").isNotNull(), F.regexp_like(subject, F.col("regex")))
     # The row of the universal token stays in any case, so that every page gets a verdict.
@@ -101,18 +103,47 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _index(rules: DataFrame, by_token: DataFrame) -> DataFrame:
+def _candidates(by_token: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each token of each URL beside every rule that is filed under it, or beside nulls."""
+    in_urls = by_token.groupBy("token").agg(F.count("*").alias("n_urls"))
+    filed = _index(rules, in_urls)
+    size = filed.select(F.sum(F.octet_length(F.concat("rule", "regex", "token")) + 64)).first()[0]
+    if (size or 0) <= BROADCAST_BYTES:
+        return by_token.join(F.broadcast(filed), "token", "left")
+
+    common = F.broadcast(_common_tokens(in_urls))
+    by_token, filed = (
+        side.withColumn("hash", F.xxhash64("token")).join(common, "hash", "left")
+        for side in (by_token, filed)
+    )
+    n_slices = F.coalesce("n_slices", F.lit(1))
+    by_token = by_token.withColumn("slice", F.pmod(F.xxhash64("page_id"), n_slices))
+    filed = filed.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    by_token, filed = (side.drop("hash", "n_slices") for side in (by_token, filed))
+    return by_token.join(filed.hint("merge"), ["token", "slice"], "left")
+
+
+def _common_tokens(in_urls: DataFrame) -> DataFrame:
+    """The ``hash`` and ``n_slices`` of the tokens that fill more than one slice.
+
+    Slices are made so large that fewer than ``BROADCAST_ROWS`` tokens can.
+    """
+    counts = in_urls.where(F.col("n_urls") > URLS_PER_SLICE)
+    counts = stored(counts.groupBy(F.xxhash64("token")).sum("n_urls").toDF("hash", "n_urls"))
+    total = counts.select(F.sum("n_urls")).first()[0] or 0
+    n_slices = F.ceil(F.col("n_urls") / max(URLS_PER_SLICE, total // BROADCAST_ROWS + 1))
+    return counts.select("hash", n_slices.alias("n_slices")).where("n_slices > 1")
+
+
+def _index(rules: DataFrame, in_urls: DataFrame) -> DataFrame:
     """Each rule under its rarest token: by the URLs that have it, and then by the rules."""
     tokens = F.explode(F.array_union("tokens", F.array(F.lit(_ANY)))).alias("token")
     options = stored(rules.fillna({"allows": False}).select(*_RANK, "regex", tokens))
     in_rules = options.groupBy("token").agg(F.count("*").alias("n_rules"))
-    in_urls = by_token.groupBy("token").agg(F.count("*").alias("n_urls"))
     usage = in_rules.join(in_urls, "token", "left").fillna(0)
     rarest = F.min(F.struct(F.col("token") == _ANY, "n_urls", "n_rules", "token")).token
     filed = with_totals(options, usage, "token").groupBy(*_RANK, "regex").agg(rarest.alias("token"))
-    filed = stored(filed)
-    size = filed.select(F.sum(F.octet_length(F.concat("rule", "regex", "token")) + 64)).first()[0]
-    return F.broadcast(filed) if (size or 0) <= BROADCAST_BYTES else filed.hint("merge")
+    return stored(filed)
 
 
 def _quoted(literal: Column) -> Column:

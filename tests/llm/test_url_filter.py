@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -70,6 +71,7 @@ def rules(spark):
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 def test_the_index_loses_no_rule(spark, rules, broadcast_bytes, monkeypatch):
     monkeypatch.setattr(url_filter, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(url_filter, "URLS_PER_SLICE", 40)
     draw = random.Random(1)
     parts = [
         ["http://", "HTTPS://", "ftp://"],
@@ -84,6 +86,21 @@ def test_the_index_loses_no_rule(spark, rules, broadcast_bytes, monkeypatch):
     assert found == [(n, url, *plain_verdict(url)) for n, url in enumerate(urls)]
 
 
+@pytest.mark.parametrize(("broadcast_rows", "per_slice"), [(1000, 100), (10, 401)])
+def test_a_common_token_is_spread_over_slices(spark, monkeypatch, broadcast_rows, per_slice):
+    monkeypatch.setattr(url_filter, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(url_filter, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(url_filter, "URLS_PER_SLICE", 100)
+    token = "CASE id % 3 WHEN 0 THEN 'ads' WHEN 1 THEN 'unruled' ELSE string(id) END AS token"
+    by_token = spark.range(6000).selectExpr("id AS page_id", token)
+    rules = pattern_rules(spark.createDataFrame([("||ads.",)], "pattern string"))
+    found = url_filter._candidates(by_token, rules).collect()
+    expected = [(n, None if n % 3 else "||ads.") for n in range(6000)]
+    assert sorted((row.page_id, row.rule) for row in found) == expected
+    largest = max(Counter((row.token, row.slice) for row in found).values())
+    assert 0.9 * per_slice <= largest <= 1.4 * per_slice
+
+
 def test_without_rules_everything_is_allowed(spark, rules):
     pages = spark.createDataFrame([(1, "http://a.net/"), (2, None)], "page_id long, url string")
     assert [row.verdict for row in judge_urls(pages, rules.limit(0)).collect()] == ["allow"] * 2
