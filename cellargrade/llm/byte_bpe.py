@@ -10,8 +10,9 @@ The automaton works on strings, so bytes stand in it as the Latin-1 characters o
 Nothing is shuffled. A task holds the vocabulary and two memos of bounded size.
 """
 
+import re
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import ahocorasick
 import numpy as np
@@ -40,16 +41,23 @@ class Vocabulary:
     ``halves`` has the two tokens that each token is merged from last. A longer token that no merges
     lead to is not in it, and is used only for a piece that equals it. The merges of an
     ``irregular`` token do not come in the order of their ranks.
+
+    The ``special`` tokens, such as sentinels, take the ids after the last rank, in the order given.
+    No merge leads to one.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+    def __init__(self, ranks: Mapping[bytes, int], special: Sequence[bytes] = ()):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte")
         ids = set(ranks.values())
-        if len(ids) < len(ranks) or min(ids) < 0 or max(ids) >= MAX_IDS:
+        if len(ids) < len(ranks) or min(ids) < 0 or max(ids) + len(special) >= MAX_IDS:
             raise ValueError(f"Ranks must differ, and lie between 0 and {MAX_IDS - 1}")
+        if not all(special) or len(set(special)) < len(special):
+            raise ValueError("Special tokens must differ, and none may be empty")
+        self.special = {mark: token for token, mark in enumerate(special, max(ids) + 1)}
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.spellings = {rank: token for token, rank in self.ranks.items()}
+        self.spellings |= {token: mark.decode("latin-1") for mark, token in self.special.items()}
         self.halves, self.irregular = {}, set()
         for spelling, token in self.ranks.items():
             merges = self._merges(spelling)
@@ -59,8 +67,8 @@ class Vocabulary:
                     self.irregular.add(token)
 
     @classmethod
-    def read(cls, rank_file: str) -> "Vocabulary":
-        return cls(read_ranks(rank_file))
+    def read(cls, rank_file: str, special: Sequence[bytes] = ()) -> "Vocabulary":
+        return cls(read_ranks(rank_file), special)
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether BPE makes these two tokens of their bytes: no merge across them comes in time.
@@ -166,27 +174,36 @@ class Encoder:
         return fits
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, special: Column | bool = False) -> DataFrame:
     """Add the ``token_ids`` of its ``text`` to every row, as ``ids``."""
-    return docs.withColumn("ids", token_ids(docs.sparkSession, "text", vocabulary))
+    return docs.withColumn("ids", token_ids(docs.sparkSession, "text", vocabulary, special))
 
 
-def token_ids(spark: SparkSession, text: Column | str, vocabulary: Vocabulary) -> Column:
+def token_ids(
+    spark: SparkSession, text: Column | str, vocabulary: Vocabulary, special: Column | bool = False
+) -> Column:
     """The tokens of a whole text, of which a null or empty one has none.
 
-    Each match of ``pieces.SPLIT_PATTERN`` is encoded by itself, whatever its length. There are no
-    special tokens, so their spellings are ordinary text.
+    Each match of ``pieces.SPLIT_PATTERN`` is encoded by itself, whatever its length. In the rows
+    where ``special`` is true, the spelling of a special token gives its id, and the stretches
+    between are encoded as texts of their own. Of two spellings that start together, the longer
+    wins. Where it is false or null, they are ordinary text, so that no document can forge one.
     """
     load = broadcast(spark, (vocabulary, character_kinds()))
 
     @F.arrow_udf("array<int>")
-    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         vocabulary, kinds = load()
         encoder = Encoder(vocabulary)
-        for texts in batches:
-            yield from (encoder.lists(*split(texts[rows], kinds)) for rows in chunks(texts))
+        for texts, allowed in batches:
+            for rows in chunks(texts):
+                if vocabulary.special and allowed[rows].true_count:
+                    stretches, closing = _stretches(texts[rows], allowed[rows], vocabulary.special)
+                    yield _rejoined(encoder.lists(*split(stretches, kinds)), closing)
+                else:
+                    yield encoder.lists(*split(texts[rows], kinds))
 
-    return encode_texts(text)
+    return encode_texts(text, F.lit(special))
 
 
 def to_bytes(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -213,6 +230,28 @@ def to_bytes(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) ->
     return decode_ids(ids)
 
 
+def _stretches(
+    texts: pa.Array, allowed: pa.Array, special: Mapping[bytes, int]
+) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at their special tokens, and the token after each stretch, if there is one."""
+    marks = re.compile(b"(%s)" % b"|".join(map(re.escape, sorted(special, key=len, reverse=True))))
+    spellings = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    stretches, closing = [], []
+    for spelling, is_allowed in zip(spellings, allowed.to_pylist(), strict=True):
+        parts = marks.split(spelling) if is_allowed else [spelling]
+        stretches += parts[::2]
+        closing += [*map(special.get, parts[1::2]), _NO_TOKEN]
+    return pa.array(stretches, pa.large_binary()), np.array(closing, np.int32)
+
+
+def _rejoined(stretches: pa.ListArray, closing: np.ndarray) -> pa.ListArray:
+    """The ids of each text, from those of its stretches."""
+    ends, marked = stretches.offsets.to_numpy()[1:], closing != _NO_TOKEN
+    ids = np.insert(stretches.values.to_numpy(), ends[marked], closing[marked])
+    offsets = np.concatenate([[0], (ends + np.cumsum(marked))[~marked]])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+
 def _packed(lists: pa.ListArray) -> pa.BinaryArray:
     sizes = 4 * lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
     data = lists.flatten().fill_null(-1).to_numpy().astype("<i4", copy=False)

@@ -5,10 +5,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from cellargrade.llm import byte_bpe, pieces, queries
+from cellargrade.llm import byte_bpe, fill_in_middle, pieces, queries
 from cellargrade.llm.byte_bpe import Encoder, Vocabulary
 from cellargrade.llm.tables import read_table
 from tests.llm import corpus
@@ -72,6 +74,38 @@ def test_ids_are_the_tokenizers_own_and_decode_to_the_text(spark, ranks, vocabul
         assert row["ids"] == plain.encode_ordinary(text) and row["back"] == text.encode()
 
 
+def test_sentinels_become_one_id_each_and_no_text_can_forge_one(spark, ranks):
+    vocabulary = Vocabulary(ranks, fill_in_middle.Sentinels().encoded())
+    special = {mark.decode(): token for mark, token in vocabulary.special.items()}
+    plain = tiktoken.Encoding(
+        "marked", pat_str=pieces.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
+    )
+    draw = random.Random(3)
+    garbled = ["".join(draw.choices([*BITS, *"<P>"], k=n % 30)) for n in range(300)]
+    texts = corpus.numbered([*corpus.ODD_TEXTS, *["<P>a <S>b<M>"] * 4, *garbled])
+    rearranged = fill_in_middle.rearrange(corpus.documents(spark, texts), percent=80)
+    encoded = byte_bpe.encode(rearranged, vocabulary, special=F.col("form") != "plain")
+    decoded = byte_bpe.to_bytes(spark, "ids", vocabulary).decoded.cast("string")
+    rows = encoded.withColumn("back", fill_in_middle.restored(decoded, "form")).collect()
+    assert len(rows) == len(texts) and {row.form for row in rows} == {"plain", "psm", "spm"}
+    for row in rows:
+        allowed = set() if row.form == "plain" else set(special)
+        assert row.ids == plain.encode(row.text, allowed_special=allowed, disallowed_special=())
+        assert sum(token >= len(ranks) for token in row.ids) == len(allowed)
+        assert row.back == (texts[row.doc_id] or "")
+
+
+def test_the_longer_special_token_wins_and_null_allows_none(spark):
+    single = {bytes([n]): n for n in range(256)}
+    cases = [("a..b.", True), ("...", True), (".", False), (".", None), (None, True), ("", True)]
+    docs = spark.createDataFrame(cases, "text string, special boolean").coalesce(1)
+    found = byte_bpe.encode(docs, Vocabulary(single, [b".", b".."]), docs.special).collect()
+    assert [row.ids for row in found] == [[97, 257, 98, 256], [257, 256], [46], [46], [], []]
+    for wrong in ([b""], [b".", b"."]):
+        with pytest.raises(ValueError, match="Special tokens"):
+            Vocabulary(single, wrong)
+
+
 def test_the_work_on_a_piece_grows_in_proportion_to_its_length(vocabulary, monkeypatch):
     monkeypatch.setattr(byte_bpe, "MEMO_PAIRS", 1)
     tried, compatible = [], vocabulary.compatible
