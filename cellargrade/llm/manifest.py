@@ -33,6 +33,16 @@ inline(transform(node.children, (child, place) -> struct(
         array_join(slice(node.children.digest, place + 2, size(node.children)), '') AS after
     ))) AS proof
 )))"""
+# Every node that a proof names: those that its leaf passes through, and their siblings.
+_NODES_OF_STEPS = """
+inline(flatten(transform(steps, (step, depth) -> transform(
+    regexp_extract_all(concat(step.before, repeat('-', 64), step.after), '.{64}', 0),
+    (digest, place) -> struct(
+        array_append(slice(places, 1, depth), place) AS path,
+        digest,
+        place = places[depth] AS reached
+    )
+))))"""
 
 
 def leaf_digest(*fields: Column) -> Column:
@@ -93,7 +103,7 @@ def audit(
     Returns each ``key`` of either with a ``status``: ``intact``, ``changed``, ``missing`` from the
     copy, or ``unproven`` if no entry of that key leads to the root. A row that is there more or
     less often than it was counts as changed. Null is a key like any other. A row that was taken out
-    of both goes unnoticed: only building the manifest again shows that.
+    of both has no key to report, and shows in ``missing_subtrees``.
     """
     leaf, named = leaf_digest(*map(_column, fields)).alias("leaf"), _column(key).alias("key")
     holds = folded_root("leaf", "proof").eqNullSafe(root).cast("int")
@@ -107,6 +117,29 @@ def audit(
     return per_leaf.groupBy("key").agg(status).toDF(key, "status")
 
 
+def missing_subtrees(manifest: DataFrame, root: str) -> DataFrame:
+    """The largest subtrees under ``root`` for which the manifest has no entry that holds.
+
+    Proofs name their siblings, so the entries that remain give away those that were taken out. Each
+    subtree is returned with its ``digest``, and its ``path``: the places of the children that lead
+    to it from the root. Nodes are told apart by path, so one of two equal rows is missed too. A
+    manifest that is empty, or has another root, lacks the root itself. Repeated entries, and those
+    with a null leaf or proof, have no effect.
+
+    A copy is whole if nothing is missing here and ``audit`` calls every key intact.
+    """
+    steps = F.reverse("proof")
+    places = F.transform(steps, lambda step: (F.length(step.before) / 64).cast("int"))
+    proven = manifest.where(folded_root("leaf", "proof") == root)
+    named = proven.select(steps.alias("steps"), places.alias("places")).selectExpr(_NODES_OF_STEPS)
+    one_row = manifest.sparkSession.range(1, numPartitions=1)
+    top = one_row.select(F.array().cast("array<int>"), F.lit(root), F.lit(False))
+    under_top = proven.select(F.array().cast("array<int>"), F.lit(root), F.lit(True)).limit(1)
+    nodes = named.union(top).union(under_top).groupBy("path")
+    nodes = nodes.agg(F.max("digest").alias("digest"), F.bool_or("reached").alias("reached"))
+    return nodes.where(~F.col("reached")).drop("reached")
+
+
 def _column(name: str) -> Column:
     return F.col(sql.name(name))
 
