@@ -17,7 +17,7 @@ _UNSHOWN = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("p li dd dt pre blockquote td th caption figcaption".split())
-_FURNITURE_TAGS = frozenset("nav header footer aside menu dialog".split())
+_FURNITURE_TAGS = frozenset("nav header footer aside menu dialog search".split())
 _BLOCKS = (
     _PROSE
     | _FURNITURE_TAGS
@@ -28,12 +28,19 @@ _BLOCKS = (
 )
 # Elements whose end tag may be left out, under the start tags that end them.
 _ENDED_BY = {
+    "a": {"a"},
     "li": {"li"},
     "dd": {"dd", "dt"},
     "dt": {"dd", "dt"},
     "td": {"td", "th"},
     "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+    "tbody": {"thead", "tbody", "tr", "td", "th"},
+    "tfoot": {"thead", "tbody", "tr", "td", "th"},
 }
+_OPEN_ENDED = frozenset({"p"}.union(*_ENDED_BY.values()))
+# No start tag inside one of these ends an element around it.
+_SELF_CONTAINED = (_UNSHOWN - {"svg"}) | frozenset("ul ol menu dl table".split())
 _IN_HEAD = frozenset("title base link meta style script noscript template".split())
 
 # Roles, and words in classes and ids, by which sites mark what is not their content.
@@ -43,7 +50,7 @@ _FURNITURE_ROLES = frozenset(
 _FOREIGN_WORDS = frozenset(
     "byline share sharing newsletter subscribe signup login cookie cookies consent gdpr notice "
     "banner popup modal copyright ad ads adv advert adverts advertisement advertising promo "
-    "sponsor sponsored comment comments reply replies disqus".split()
+    "sponsor sponsored comment comments commentlist reply replies disqus".split()
 )
 _FURNITURE_WORDS = _FOREIGN_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead footer "
@@ -55,8 +62,12 @@ _VAGUE_WORDS = frozenset("related recommended social".split())
 _FILLER_WORDS = frozenset(
     "top bottom left right main primary secondary site page post posts article articles entry "
     "story stories user reader box bar block area section panel list item items links buttons "
-    "icons slot unit form thread container js".split()
+    "icons slot unit form thread container wrap wrapper inner outer body js".split()
 )
+# Words that leave a foreign thing as it is, as in "comment-text", but not a "content-sidebar".
+_CONTENT_WORDS = frozenset("content text".split())
+# Classes of a post on a page without <article>, and of that post's own header.
+_POST_CLASS = re.compile(r"(?<!\S)(?:post|h?entry|article|story)(?:[-_]+header)?(?!\S)")
 # A name such as "has-sidebar" describes the layout around the content, not the element.
 _LAYOUT_WORDS = frozenset("has with no without open closed enabled tag category".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -115,6 +126,8 @@ class _Scope(NamedTuple):
     headline: bool = False
     link: bool = False
     article_header: bool = False
+    in_post: bool = False
+    open_ended: frozenset[str] = frozenset()
 
 
 def outline_of(html: str | None) -> Outline:
@@ -147,29 +160,31 @@ class _LineParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if self._open[-1].tag == "head" and tag not in _IN_HEAD:
             self.handle_endtag("head")
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and tag != "br" and "p" in self._open[-1].open_ended:
+            self.handle_endtag("p")
+        while not self._open[-1].open_ended.isdisjoint(_ENDED_BY.get(tag, ())):
+            self.handle_endtag(self._open[-1].tag)
+        if tag in _BLOCKS and not self._open[-1].unshown:
             self.end_line()
-            if tag != "br" and self._open_tags["p"]:
-                self.handle_endtag("p")
-            if self._open[-1].tag in _ENDED_BY.get(tag, ()):
-                self.handle_endtag(self._open[-1].tag)
         if tag not in _VOID:
             self._open.append(self._enter(self._open[-1], tag, dict(attrs)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
-        if tag in _BLOCKS:
-            self.end_line()
         while self._open_tags[tag]:
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
             if closed == tag:
                 break
+        if tag in _BLOCKS and not self._open[-1].unshown:
+            self.end_line()
 
     def handle_data(self, data):
         scope, first, start = self._open[-1], self._first, self.getpos()[1]
         if scope.unshown:
             return
+        if start == 0 and data.startswith("\N{BYTE ORDER MARK}"):
+            start, data = 1, data[1:]
         if _decoded(self._html[start : start + len(data)]).strip():
             if first and (first.furniture, first.box) != (scope.furniture, scope.box):
                 self.end_line()
@@ -192,33 +207,50 @@ class _LineParser(HTMLParser):
         self._spans, self._first, self._only_links = [], None, True
 
     def _enter(self, outer: _Scope, tag: str, attrs: dict[str, str | None]) -> _Scope:
-        role, box = attrs.get("role"), outer.box
-        region = Role.ARTICLE if tag == "article" else Role.MAIN if "main" in (tag, role) else 0
+        role, *_ = (attrs.get("role") or "").lower().split() or [None]
+        marks, box = (tag, role), outer.box
+        region = Role.ARTICLE if "article" in marks else Role.MAIN if "main" in marks else 0
+        names_post = tag not in ("html", "body") and _POST_CLASS.search(attrs.get("class") or "")
+        in_post = outer.in_post or bool(names_post)
         # In a listing, a class such as "comment" only colours the syntax.
         in_code = self._open_tags["pre"] or self._open_tags["code"]
         suspicion, words = _suspicion(tag, {} if in_code else attrs, outer.region)
         # An article's own header holds its headline and lead, beside a date and the like.
-        is_header = outer.region != Role.PAGE and (tag == "header" or words == {"header"})
+        is_header = bool(outer.region or in_post) and (tag == "header" or words == {"header"})
         for own in filter(None, (0 if is_header else suspicion, region)):
             self.outline.roles.append(own)
             self.outline.parents.append(box)
             box = len(self.outline.roles) - 1
-        style = (attrs.get("style") or "").replace(" ", "").lower()
-        hidden = tag in _UNSHOWN or "hidden" in attrs or "display:none" in style
-        furniture = not is_header and (tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES)
+        is_own = is_header or (tag == "footer" and outer.tag == "blockquote")
+        furniture = not is_own and (tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES)
+        open_ended = frozenset() if tag in _SELF_CONTAINED else outer.open_ended
         return _Scope(
             tag=tag,
-            unshown=outer.unshown or hidden,
+            unshown=outer.unshown or tag in _UNSHOWN or _is_hidden(attrs),
             furniture=outer.furniture or furniture,
             box=box,
             region=max(outer.region, region),
             prose=outer.prose or tag in _PROSE,
             headline=outer.headline or tag == "h1",
-            link=outer.link or tag == "a",
+            link=outer.link or (tag == "a" and not _is_anchor(attrs)),
             article_header=outer.article_header or is_header,
+            in_post=in_post,
+            open_ended=open_ended | {tag} if tag in _OPEN_ENDED else open_ended,
         )
 
 
+def _is_hidden(attrs: dict[str, str | None]) -> bool:
+    """Whether a reader never sees the element. One that is only folded away still counts."""
+    style = (attrs.get("style") or "").replace(" ", "").lower()
+    by_attribute = attrs.get("hidden", "until-found") != "until-found"
+    return by_attribute or "display:none" in style or "visibility:hidden" in style
+
+
+def _is_anchor(attrs: dict[str, str | None]) -> bool:
+    """Whether an ``<a>`` only names a place in the page."""
+    return "href" not in attrs and ("name" in attrs or "id" in attrs)
+
+
 def _kind(scope: _Scope, only_links: bool) -> Kind:
     is_prose = scope.region and scope.prose
     if scope.furniture or (scope.article_header and not scope.prose):
@@ -232,9 +264,11 @@ def _suspicion(tag: str, attrs: dict[str, str | None], region: int) -> tuple[int
     """The element's ``Role`` if it may be furniture, or else 0, and the words that say so.
 
     An id is often made from a heading, as in "cookie-recipes". So it is a hint only on a ``div``
-    outside the marked regions, and on a heading it counts for nothing.
+    outside the marked regions, and on a heading it counts for nothing. A form may be wrapped around
+    a whole page, but one inside an article is no part of it.
     """
-    suspicion, found = Role.HINTED if tag == "form" else 0, set()
+    of_form = Role.FOREIGN if region == Role.ARTICLE else Role.HINTED
+    suspicion, found = of_form if tag == "form" else 0, set()
     if not attrs or tag in ("html", "body", "main"):
         return suspicion, found
     names = [(name, True) for name in (attrs.get("class") or "").split()]
@@ -242,6 +276,8 @@ def _suspicion(tag: str, attrs: dict[str, str | None], region: int) -> tuple[int
         names.append((attrs.get("id") or "", tag == "div" and not region))
     for name, may_hint in names:
         words = {word.lower() for word in _NAME_WORD.findall(name)} - _FILLER_WORDS
+        if words - _CONTENT_WORDS <= _FOREIGN_WORDS:
+            words -= _CONTENT_WORDS
         if words and not words - _FURNITURE_WORDS - _VAGUE_WORDS:
             named = Role.FOREIGN if words & _FOREIGN_WORDS else Role.NAMED
             suspicion, found = max(suspicion, named), found | words

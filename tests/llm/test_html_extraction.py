@@ -49,6 +49,27 @@ MARKED = {
     '<article class="comments-open"><div class="post-header"><h2>Title</h2>today</div>text': (
         "Title\ntext"
     ),
+    "<a href=a>Home<a href=b>News</a><p>story</p>": "story",
+    '<a name="top"><h2><a id="one">Title</a></h2><a name="text"><p>story': "Title\nstory",
+    '<table><tr class="nav"><td>menu<tr><td>cell</table><p>the story': "cell\nthe story",
+    '<table><thead class="nav"><tr><th>menu<tbody><tr><td>cell</table>the story': "cell\nthe story",
+    '<article><ul><li class="ad"><b>buy<li>one</ul>the story': "one\nthe story",
+    '<article><ul><li class="ad">buy<ul><li>now</ul><li>one</ul>the story': "one\nthe story",
+    "<p>before<noscript><p>scripts are off</p></noscript> after": "before after",
+    "<p>before<button><div>press</div></button> after": "before after",
+    '<p>one<span style="visibility: hidden">no<p>two<p hidden="until-found">3': "one\ntwo\n3",
+    '\ufeff<!doctype html><div role="Navigation list">menu</div><search>find</search>a': "a",
+    '<div role="article"><h1>Hi</h1></div><div>a long list of things</div>': "Hi",
+    "<article><blockquote><p>quoted<footer>Someone</footer></blockquote>": "quoted\nSomeone",
+    '<body class="post"><header><h1>Site</h1></header>'
+    '<div class="post"><header><h1>Title</h1>today</header>story': "Title\nstory",
+    '<header class="entry-header"><h1>Title</h1></header><p>story': "Title\nstory",
+    "<article><h1>Hi</h1><form><p>Please leave your address</p></form>all": "Hi\nall",
+    **{
+        f'<article><h1>Hi</h1>all<div class="{name}"><p>a long thread</div>': "Hi\nall"
+        for name in ("comments-wrapper", "commentlist", "comment-body", "comment-content")
+    },
+    "<a href=a><li>" * 20_000 + "</a>unclosed": "unclosed",
     "<div>" * 20_000 + "deep": "deep",
     "<article>" + "<p>line" * 30_000: "\n".join(["line"] * 30_000),
 }
