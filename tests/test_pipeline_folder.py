@@ -143,7 +143,7 @@ def test_history_is_bounded_and_an_expired_save_is_not_restored(spark, tmp_path,
     assert load_model(spark, path) == NEWER
 
 
-# Damage that is made up for the tests: the part of a stage that it hits, and what it does to a file.
+# Damage that is made up for the tests: the part of a stage that it hits, and what it does there.
 DAMAGE = {
     "settings lost": ("metadata", Path.unlink),
     "weights lost": ("data", Path.unlink),
