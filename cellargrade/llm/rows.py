@@ -33,7 +33,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
     The table outlives any executor, so the shuffle files behind it are freed at once.
     """
-    return _written(rows, job_folder(rows.sparkSession, "llm"))
+    return stored_at(rows, job_folder(rows.sparkSession, "llm"))
 
 
 class Scratch:
@@ -44,12 +44,12 @@ class Scratch:
         self._folders = OwnFolders(spark, self._parent, "table")
 
     def stored(self, rows: DataFrame) -> DataFrame:
-        return _written(rows, f"{self._parent}/{self._folders.new()}")
+        return stored_at(rows, f"{self._parent}/{self._folders.new()}")
 
     def superseding(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, and then remove all earlier tables."""
         name = self._folders.new()
-        table = _written(rows, f"{self._parent}/{name}")
+        table = stored_at(rows, f"{self._parent}/{name}")
         self._folders.keep_only(name)
         return table
 
@@ -60,7 +60,8 @@ class Scratch:
         self._folders.keep_only()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``stored``, at a ``path`` that does not exist yet."""
     spark = rows.sparkSession
     with preferred_settings(spark, _WHILE_STORING):
         rows.write.parquet(path)

@@ -8,6 +8,7 @@ Every stage takes whole texts of any length, gives no rows for no rows, and is n
 further columns, whatever their names.
 """
 
+import uuid
 import warnings
 from collections.abc import Mapping
 
@@ -15,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellargrade.llm import decontamination, jaccard_join, language_id, line_dedup, queries
-from cellargrade.llm.rows import Scratch, one_per_id, temporary_name
+from cellargrade.llm.rows import Scratch, one_per_id, stored_at, temporary_name
 from cellargrade.llm.tables import read_table
+from cellargrade.sources.documents import read_document, write_document
 
 
 def keep_known_languages(
@@ -105,3 +107,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.superseding(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but given the same ``work_dir`` again, go on after the last finished stage.
+
+    Every stage's table stays in that folder, which all executors must reach. A stage is finished
+    once ``_progress.json`` there lists it, with its folder and its number of rows. A half-written
+    table is never read. The corpus tables must not change between runs, and a folder that was begun
+    with other tables or other stages is refused.
+    """
+    record, plan = f"{work_dir}/_progress.json", [sf_dir.rstrip("/"), *dict(STAGES)]
+    progress = read_document(spark, record) or {"plan": plan, "finished": []}
+    if progress["plan"] != plan:
+        raise FileExistsError(f"{work_dir} holds a run over other tables or with other stages")
+    finished = progress["finished"]
+    if finished:
+        docs = spark.read.parquet(f"{work_dir}/{finished[-1]['folder']}")
+    else:
+        docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[len(finished) :]:
+        folder = f"{name}-{uuid.uuid4().hex}"
+        docs = stored_at(stage(spark, docs, sf_dir), f"{work_dir}/{folder}")
+        finished.append({"stage": name, "folder": folder, "n_rows": docs.count()})
+        write_document(spark, record, progress)
+    return docs
