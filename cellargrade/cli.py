@@ -63,7 +63,7 @@ def _saves(args: argparse.Namespace) -> None:
 
 
 def _roll_back(args: argparse.Namespace) -> None:
-    model_folder.roll_back(_session(), args.pipeline)
+    model_folder.roll_back(_session(), args.pipeline, args.steps)
     _saves(args)
 
 
@@ -131,7 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     purpose, pipeline = "save a model for programs that have only MLlib", "the pipeline's folder"
     command("export", _export, purpose, model=model, pipeline=pipeline)
     command("saves", _saves, "list a pipeline's saves, newest first", pipeline=pipeline)
-    command("roll-back", _roll_back, "undo the last save of a pipeline", pipeline=pipeline)
+    back = command("roll-back", _roll_back, "undo the last saves of a pipeline", pipeline=pipeline)
+    steps, meaning = range(1, pipeline_folder.REMEMBERED_SAVES + 1), "how many; default: 1"
+    back.add_argument("--steps", type=int, default=1, choices=steps, metavar="N", help=meaning)
 
     purpose, dataset = "add delivered files to the archive", "training, validation or scoring"
     command("archive", _archive, purpose, input=files, dataset=dataset, tables=tables)

@@ -69,9 +69,12 @@ def export_model(spark: SparkSession, model: Model, path: str, layout: Layout =
     save_pipeline(spark, pipeline_of(model), path, layout, model.model_id)
 
 
-def roll_back(spark: SparkSession, path: str) -> Model:
-    """Undo the last save of a pipeline, and return the model that now loads from the folder."""
-    pipeline_folder.withdraw(spark, path)
+def roll_back(spark: SparkSession, path: str, steps: int = 1) -> Model:
+    """Undo a pipeline's last ``steps`` saves, and return the model that now loads from the folder.
+
+    The saves between never go into service, and may be damaged.
+    """
+    pipeline_folder.withdraw(spark, path, steps)
     model = load_model(spark, path)
     _refresh_plain_copy(spark, model, path)
     return model

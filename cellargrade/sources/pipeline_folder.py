@@ -61,9 +61,11 @@ def publish(
     _switch(spark, path, [metadata, *earlier])
 
 
-def withdraw(spark: SparkSession, path: str) -> None:
-    """Make the save before the current one load again. Fails if it is absent or damaged."""
-    earlier = _history(spark, path)[1:]
+def withdraw(spark: SparkSession, path: str, steps: int = 1) -> None:
+    """Make the save ``steps`` before the current one load again, unless it is absent or damaged."""
+    if steps < 1:
+        raise ValueError("A rollback undoes at least one save")
+    earlier = _history(spark, path)[steps:]
     if not earlier:
         raise ModelNotFoundError(f"{path} holds no earlier pipeline to go back to")
     _switch(spark, path, earlier)

@@ -181,6 +181,17 @@ def test_neither_a_save_nor_a_rollback_switches_to_damaged_stages(
     assert as_mllib_loads(path) == numbers(NEW)
 
 
+def test_a_rollback_of_several_steps_passes_over_a_damaged_save(spark, tmp_path):
+    path = str(tmp_path)
+    for model in (OLD, NEW, NEWER):
+        export_model(spark, model, path)
+    spoil(pipeline_folder.saves(spark, path)[1].stage_folders[1], "weights lost")
+    with pytest.raises(ValueError, match="at least one"):
+        roll_back(spark, path, -1)
+    assert [main(["roll-back", path, "--steps", steps]) for steps in "132"] == [1, 1, 0]
+    assert load_model(spark, path) == OLD and len(pipeline_folder.saves(spark, path)) == 1
+
+
 def test_a_pipeline_that_would_not_load_again_is_refused(spark, tmp_path):
     pipeline = pipeline_of(OLD)
     pipeline.stages[1].setThresholds([0.1, 0.2, 0.7])
