@@ -29,6 +29,11 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t")).isin("", "\r")
 
 
+def number_of(field: Column) -> Column:
+    """The number in one field that has lost its quotes, or null if it holds none."""
+    return F.when(field.rlike(rf"\A[ \t]*+(?:{_NUMBER})[ \t]*+\z"), field).cast("double")
+
+
 def number_fields(line: Column, delimiter: str, limit: int = -1) -> Column:
     """The line's fields as text that casts to its number, and fails to cast where it has none.
 

@@ -8,9 +8,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from cellargrade.functions import sql
+from cellargrade.functions.text import number_of
 from cellargrade.layout import DELIMITER, WINE, Layout
 from cellargrade.operators.lines import data_lines
 from cellargrade.operators.parsing import parse_by_position
@@ -28,28 +29,32 @@ class DelimitedFiles:
 
     Columns bind by position, whatever the header says. With ``check_header``, a file whose
     header differs from the layout fails the job instead. Spark's CSV reader does the parsing.
-    Unlike the archive's rules, it also takes Java's spellings of a number, such as ``1d``.
+    It also takes Java's spellings of a number, such as ``1d``, ``0x1p3`` and ``Infinity``. With
+    ``strict_numbers`` those are null, as they are in the archive.
     """
 
     path: str
     delimiter: str = DELIMITER
     layout: Layout = WINE
     check_header: bool = False
+    strict_numbers: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.load(spark.read)
 
     def load(self, reader: DataFrameReader | DataStreamReader, *extra: Column) -> DataFrame:
         """The samples from a batch or a stream reader, with any ``extra`` columns about them."""
-        headers = self.layout.headers
+        headers, kind = self.layout.headers, StringType() if self.strict_numbers else DoubleType()
         samples = reader.csv(
             self.path,
-            schema=StructType([StructField(header, DoubleType()) for header in headers]),
+            schema=StructType([StructField(header, kind) for header in headers]),
             sep=self.delimiter,
             header=True,
             enforceSchema=not self.check_header,
         )
-        named = [F.col(sql.name(h)).alias(name) for h, name in zip(headers, self.layout.columns)]
+        fields = [F.col(sql.name(header)) for header in headers]
+        values = map(number_of, fields) if self.strict_numbers else fields
+        named = [value.alias(name) for value, name in zip(values, self.layout.columns)]
         return samples.select(*named, *extra)
 
 

@@ -1,6 +1,7 @@
 """The rules for reading a delivered file. The damaged lines here are made up for the tests."""
 
 import os
+from dataclasses import replace
 from datetime import datetime, timezone
 
 import pytest
@@ -59,6 +60,20 @@ def test_lines_and_files_follow_the_same_rules(spark, tmp_path):
     assert sorted(row.a for row in scorable) == [1, 4, 5, 8, 10, 11]
 
 
+def test_strict_files_take_only_the_numbers_that_the_archive_takes(spark, tmp_path):
+    only_java = ["1d", "2.5F", "0x1p3", "Infinity", "-Infinity", "+NaN", "\f4"]
+    others = ["+7.", ".5", "1.2E+01", "1e999", " Inf", "-Inf\t", '" 3 "', "+Inf", "inf", "٣", "1e"]
+    texts = [*LINES, *(f"-1;{field};3" for field in only_java), *(f"0;{x};3" for x in others)]
+    (tmp_path / "a.csv").write_text("\n".join(["a;b.c d;y", *texts]), "utf-8", newline="")
+
+    lenient = DelimitedFiles(str(tmp_path), layout=PAIR, check_header=True)
+    strict = replace(lenient, strict_numbers=True).read(spark)
+    assert strict.dtypes == lenient.read(spark).dtypes
+    assert_same_rows(strict.collect(), parse(spark, texts, PAIR).collect())
+    misread = "a = -1 AND b_c_d IS NOT NULL"
+    assert [rows.where(misread).count() for rows in (lenient.read(spark), strict)] == [7, 0]
+
+
 def test_odd_lines_match_a_simple_scanner(spark):
     texts = [text for text in awkward_tables.odd_lines() if len(text) < 1000]
     assert_same_rows(parse(spark, texts).collect(), map(brute_force.numbers, texts))
