@@ -7,3 +7,7 @@ class EmptyInputError(ValueError):
 
 class ModelNotFoundError(FileNotFoundError):
     """A model folder or the model registry holds no model."""
+
+
+class SupersededError(FileExistsError):
+    """Another job has changed the model in service since this one decided what to do about it."""

@@ -120,11 +120,14 @@ def train(
         metrics = evaluate(predictions).first()
 
     print(f"Weighted F1 on {metrics.n_rows} validation rows: {metrics.f1}")
+    result = Training(n_train, n_validation, n_fitted, metrics.n_rows, model.n_classes, metrics.f1)
     if as_pipeline:
-        save_pipeline(spark, pipeline_of(model) if newton else pipeline, model_path, layout)
+        notes = result._asdict() | {"reg_param": reg_param, "max_iter": max_iter, "newton": newton}
+        pipeline = pipeline_of(model) if newton else pipeline
+        save_pipeline(spark, pipeline, model_path, layout, notes=notes)
     else:
         save_model(spark, model, model_path)
-    return Training(n_train, n_validation, n_fitted, metrics.n_rows, model.n_classes, metrics.f1)
+    return result
 
 
 def predict(

@@ -1,13 +1,14 @@
 """Small JSON documents on any file system that the session can reach.
 
 Models and table manifests are kept this way because one file can be replaced in a single step:
-whenever a job stops, a reader finds either the whole old document or the whole new one. Each
-document is expected to have one writer at a time.
+whenever a job stops, a reader finds either the whole old document or the whole new one. Of two
+writers that overlap, the later one wins whole. Nothing locks a document between a read and a write.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -85,14 +86,25 @@ def write_document(spark: SparkSession, path: str, document: dict) -> None:
     if file_system.hasPathCapability(location, _PUBLISHES_ON_CLOSE):
         _write(file_system, location, content)
         return
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(location.getParent(), f".{location.getName()}.draft")
-    if file_system.exists(_checksum_of(spark, location)):
-        _replace_with_checksum(spark, draft, location, content)
-        return
+    name = f".{location.getName()}.{uuid.uuid4().hex}.draft"
+    draft = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), name)
+    try:
+        if file_system.exists(_checksum_of(spark, location)):
+            _replace_with_checksum(spark, draft, location, content)
+        else:
+            _replace(spark, file_system, draft, location, content)
+    except BaseException:
+        with suppress(Exception):
+            for own in (draft, _checksum_of(spark, draft)):
+                file_system.delete(own, False)
+        raise
+
+
+def _replace(spark: SparkSession, file_system, draft, location, content: bytes) -> None:
     _write(file_system, draft, content)
     if not file_system.rename(draft, location):
         # HDFS replaces an existing file only through this call.
+        hadoop = spark._jvm.org.apache.hadoop.fs
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())

@@ -6,6 +6,7 @@ Folders written by MLlib's ``PipelineModel.save`` load too. ``save_pipeline`` an
 write those, with the same guarantee, and ``roll_back`` undoes either.
 """
 
+from collections.abc import Mapping
 from dataclasses import asdict, replace
 
 from pyspark.ml import PipelineModel
@@ -47,12 +48,13 @@ def save_pipeline(
     path: str,
     layout: Layout = WINE,
     model_id: int | None = None,
+    notes: Mapping | None = None,
 ) -> None:
     """Save a fitted pipeline for programs that have only MLlib, replacing any earlier model.
 
     The saved assembler names its inputs as the files' headers do, which is what such a program
     gets from reading those files. A pipeline that could not be loaded here again is refused before
-    anything is written.
+    anything is written. ``notes`` on how it came about are listed with the save.
     """
     check_destination(spark, path)
     model = replace(model_of(pipeline), model_id=model_id)
@@ -60,7 +62,7 @@ def save_pipeline(
     headers = dict(zip(layout.features, layout.feature_headers))
     inputs = [headers.get(name, name) for name in assembler.getInputCols()]
     renamed = PipelineModel([assembler.copy().setInputCols(inputs), classifier])
-    pipeline_folder.publish(spark, renamed, path, model_id)
+    pipeline_folder.publish(spark, renamed, path, model_id, notes)
     _refresh_plain_copy(spark, model, path)
 
 
@@ -69,12 +71,15 @@ def export_model(spark: SparkSession, model: Model, path: str, layout: Layout =
     save_pipeline(spark, pipeline_of(model), path, layout, model.model_id)
 
 
-def roll_back(spark: SparkSession, path: str, steps: int = 1) -> Model:
+def roll_back(
+    spark: SparkSession, path: str, steps: int = 1, current: pipeline_folder.Save | None = None
+) -> Model:
     """Undo a pipeline's last ``steps`` saves, and return the model that now loads from the folder.
 
-    The saves between never go into service, and may be damaged.
+    The saves between never go into service, and may be damaged. If ``current`` is given, and is no
+    longer the save in service, nothing is undone and the call fails.
     """
-    pipeline_folder.withdraw(spark, path, steps)
+    pipeline_folder.withdraw(spark, path, steps, current)
     model = load_model(spark, path)
     _refresh_plain_copy(spark, model, path)
     return model

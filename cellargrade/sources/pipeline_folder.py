@@ -4,11 +4,16 @@ MLlib finds a pipeline's stages by the names in its one metadata file. Every sav
 under names that no other save has, and then replaces that file in a single step. A reader therefore
 gets one whole pipeline whenever it looks, and wherever a save stopped. Earlier stages stay on disk,
 and the metadata remembers them, so going back is the same single step. In either direction, the
-stages are read back before that step is taken. One writer at a time is expected.
+stages are read back before that step is taken.
+
+Jobs may overlap. Each reads the metadata again just before its switch, so a save remembers one that
+overtook it, and a rollback that was overtaken fails. There is no lock: of two switches within the
+same few milliseconds, one whole pipeline wins and the other is forgotten.
 """
 
 import time
 import uuid
+from collections.abc import Mapping
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -19,14 +24,14 @@ from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import SparkSession
 
-from cellargrade.errors import ModelNotFoundError
+from cellargrade.errors import ModelNotFoundError, SupersededError
 from cellargrade.sources.documents import names_in, read_document, write_document
 
 # How many earlier saves the metadata remembers.
 REMEMBERED_SAVES = 100
 
 # Entries of the metadata that MLlib passes over.
-_MODEL_ID, _EARLIER = "modelId", "earlierSaves"
+_MODEL_ID, _NOTES, _EARLIER = "modelId", "notes", "earlierSaves"
 
 
 class Save(NamedTuple):
@@ -35,17 +40,21 @@ class Save(NamedTuple):
     model_id: int | None
     saved_at: datetime
     stage_folders: list[str]
+    notes: dict
 
 
 def publish(
-    spark: SparkSession, pipeline: PipelineModel, path: str, model_id: int | None = None
+    spark: SparkSession,
+    pipeline: PipelineModel,
+    path: str,
+    model_id: int | None = None,
+    notes: Mapping | None = None,
 ) -> None:
-    """Make ``pipeline`` the one that loads from the folder.
+    """Make ``pipeline`` the one that loads from the folder, with ``notes`` that JSON can hold.
 
     Executors write the stages. If those do not read back, as when the folder is not shared by all
     machines, the save fails and the earlier pipeline stays in service.
     """
-    earlier = _history(spark, path)[:REMEMBERED_SAVES]
     names = [f"{type(stage).__name__}_{uuid.uuid4().hex}" for stage in pipeline.stages]
     for stage, folder in zip(pipeline.stages, _stage_folders(path, names), strict=True):
         stage.save(folder)
@@ -57,30 +66,44 @@ def publish(
         "paramMap": {"stageUids": names},
         "defaultParamMap": {},
         _MODEL_ID: model_id,
+        _NOTES: dict(notes or {}),
     }
-    _switch(spark, path, [metadata, *earlier])
+    _checked_pipeline(spark, path, metadata)
+    _switch(spark, path, [metadata, *_history(spark, path)[:REMEMBERED_SAVES]])
+
 
+def withdraw(spark: SparkSession, path: str, steps: int = 1, current: Save | None = None) -> None:
+    """Make the save ``steps`` before the current one load again, unless it is absent or damaged.
 
-def withdraw(spark: SparkSession, path: str, steps: int = 1) -> None:
-    """Make the save ``steps`` before the current one load again, unless it is absent or damaged."""
+    A caller that has counted its steps from a listing passes that listing's ``current`` save.
+    """
     if steps < 1:
         raise ValueError("A rollback undoes at least one save")
-    earlier = _history(spark, path)[steps:]
-    if not earlier:
+    history = _history(spark, path)
+    if len(history) <= steps:
         raise ModelNotFoundError(f"{path} holds no earlier pipeline to go back to")
-    _switch(spark, path, earlier)
+    _checked_pipeline(spark, path, history[steps])
+    seen = _save(path, history[0])
+    if current not in (None, seen) or saves(spark, path)[0] != seen:
+        raise SupersededError(f"{path} is not rolled back, because another job has just changed it")
+    _switch(spark, path, history[steps:])
 
 
 def saves(spark: SparkSession, path: str) -> list[Save]:
     """The current save, followed by those that can be gone back to. Empty if none was finished."""
-    return [
-        Save(
-            metadata.get(_MODEL_ID),
-            datetime.fromtimestamp(metadata["timestamp"] / 1000, timezone.utc),
-            _stage_folders(path, metadata["paramMap"]["stageUids"]),
-        )
-        for metadata in _history(spark, path)
-    ]
+    return [_save(path, metadata) for metadata in _history(spark, path)]
+
+
+def load_saves(spark: SparkSession, path: str) -> list[tuple[Save, PipelineModel | None]]:
+    """Each of ``saves`` with its pipeline, or with None if a stage is gone or damaged."""
+
+    def pipeline(metadata: dict) -> PipelineModel | None:
+        try:
+            return _checked_pipeline(spark, path, metadata)
+        except ModelNotFoundError:
+            return None
+
+    return [(_save(path, metadata), pipeline(metadata)) for metadata in _history(spark, path)]
 
 
 def load(spark: SparkSession, path: str) -> tuple[PipelineModel, int | None] | None:
@@ -91,17 +114,26 @@ def load(spark: SparkSession, path: str) -> tuple[PipelineModel, int | None] | N
     return _pipeline(spark, path, metadata), metadata.get(_MODEL_ID)
 
 
+def _save(path: str, metadata: dict) -> Save:
+    return Save(
+        metadata.get(_MODEL_ID),
+        datetime.fromtimestamp(metadata["timestamp"] / 1000, timezone.utc),
+        _stage_folders(path, metadata["paramMap"]["stageUids"]),
+        metadata.get(_NOTES, {}),
+    )
+
+
 def _pipeline(spark: SparkSession, path: str, metadata: dict) -> PipelineModel:
     _, stages = PipelineSharedReadWrite.load(metadata, spark, path)
     return PipelineModel(stages)
 
 
-def _require_loadable(spark: SparkSession, path: str, metadata: dict) -> None:
+def _checked_pipeline(spark: SparkSession, path: str, metadata: dict) -> PipelineModel:
     for folder in _stage_folders(path, metadata["paramMap"]["stageUids"]):
         if _metadata_file(spark, folder) is None:
             raise ModelNotFoundError(f"{path} stays as it was, because the stage {folder} is gone")
     try:
-        _pipeline(spark, path, metadata)
+        return _pipeline(spark, path, metadata)
     except (PySparkException, Py4JJavaError) as error:
         raise ModelNotFoundError(f"{path} stays as it was, because a stage is damaged") from error
 
@@ -127,6 +159,5 @@ def _history(spark: SparkSession, path: str) -> list[dict]:
 
 
 def _switch(spark: SparkSession, path: str, history: list[dict]) -> None:
-    _require_loadable(spark, path, history[0])
     file = _metadata_file(spark, path) or f"{path}/metadata/part-00000"
     write_document(spark, file, history[0] | {_EARLIER: history[1:]})
