@@ -50,6 +50,7 @@ JOBS = {
         persistence.model_load,
         persistence.model_overwrite_reload,
         persistence.model_rollback,
+        persistence.restore_best_save,
         predictions.batch_score,
         predictions.prediction_project,
         predictions.prediction_sample,

@@ -12,7 +12,7 @@ from cellargrade.catalog import JOBS
 from cellargrade.errors import EmptyInputError
 from cellargrade.layout import DELIMITER
 from cellargrade.model import MAX_ITER, REG_PARAM
-from cellargrade.plans import jobs
+from cellargrade.plans import jobs, recovery
 from cellargrade.sources import model_folder, pipeline_folder
 from cellargrade.sources.archive import archive_files, archive_landing
 from cellargrade.sources.samples import DelimitedFiles
@@ -25,7 +25,9 @@ def _session() -> SparkSession:
 
 
 def _files(args: argparse.Namespace, path: str) -> DelimitedFiles:
-    return DelimitedFiles(path, args.delimiter, check_header=args.check_header)
+    return DelimitedFiles(
+        path, args.delimiter, check_header=args.check_header, strict_numbers=args.strict_numbers
+    )
 
 
 def _train(args: argparse.Namespace) -> None:
@@ -59,7 +61,8 @@ def _export(args: argparse.Namespace) -> None:
 def _saves(args: argparse.Namespace) -> None:
     for place, save in enumerate(pipeline_folder.saves(_session(), args.pipeline)):
         state = "earlier" if place else "current"
-        print(state, save.saved_at.isoformat(timespec="seconds"), *save.stage_folders)
+        notes = (f"{name}={value}" for name, value in save.notes.items())
+        print(state, save.saved_at.isoformat(timespec="seconds"), *save.stage_folders, *notes)
 
 
 def _roll_back(args: argparse.Namespace) -> None:
@@ -67,6 +70,26 @@ def _roll_back(args: argparse.Namespace) -> None:
     _saves(args)
 
 
+def _print_standings(standings: list[recovery.Standing]) -> None:
+    for own in standings:
+        outcome = own.problem or f"F1 {own.f1} on {own.n_rows} rows"
+        print(f"{own.steps} back", own.save.saved_at.isoformat(timespec="seconds"), outcome)
+
+
+def _compare_saves(args: argparse.Namespace) -> None:
+    standings = recovery.compare_saves(_files(args, args.input).read(_session()), args.pipeline)
+    best = recovery.best_of(standings)
+    _print_standings(standings)
+    print(f"The best save lies {best.steps} back")
+
+
+def _restore_best(args: argparse.Namespace) -> None:
+    samples = _files(args, args.input).read(_session())
+    standings, best = recovery.restore_best(samples, args.pipeline, min_gain=args.min_gain)
+    _print_standings(standings)
+    print(f"Went {best.steps} back" if best.steps else "The current save stays")
+
+
 def _archive(args: argparse.Namespace) -> None:
     print(f"Archived {archive_files(_session(), args.input, args.dataset, args.tables)} new files")
 
@@ -102,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         if reads_files:
             sub.add_argument("--delimiter", default=DELIMITER, help="default: %(default)s")
             sub.add_argument("--check-header", action="store_true", help="fail on other headers")
+            sub.add_argument("--strict-numbers", action="store_true", help="read `1d` as missing")
         return sub
 
     files, model = "a delimited file, a folder of them or a glob", "the model's folder"
@@ -135,6 +159,13 @@ def _parser() -> argparse.ArgumentParser:
     steps, meaning = range(1, pipeline_folder.REMEMBERED_SAVES + 1), "how many; default: 1"
     back.add_argument("--steps", type=int, default=1, choices=steps, metavar="N", help=meaning)
 
+    purpose = "report the F1 of each of a pipeline's saves on labelled files"
+    both = {"pipeline": pipeline, "input": files}
+    command("compare-saves", _compare_saves, purpose, reads_files=True, **both)
+    purpose, meaning = "go back to the save of best F1", "prefer a newer save within this much F1"
+    best = command("restore-best", _restore_best, purpose, reads_files=True, **both)
+    best.add_argument("--min-gain", type=float, default=0.0, help=meaning)
+
     purpose, dataset = "add delivered files to the archive", "training, validation or scoring"
     command("archive", _archive, purpose, input=files, dataset=dataset, tables=tables)
 

@@ -11,7 +11,8 @@ from cellargrade.frames import small_table
 from cellargrade.layout import WINE
 from cellargrade.model import Model
 from cellargrade.operators.scoring import predict
-from cellargrade.plans.inputs import scorable
+from cellargrade.plans.inputs import finite_validation, scorable
+from cellargrade.plans.recovery import restore_best
 from cellargrade.plans.training import standard_fit
 from cellargrade.sources import pipeline_folder, registry
 from cellargrade.sources.model_folder import (
@@ -93,3 +94,28 @@ def model_rollback(spark: SparkSession, tables_dir: str, work_dir: str | None =
     released = predicted(samples.toDF("sample_id", *WINE.feature_headers), "released")
     roll_back(spark, path)
     return predicted(released, "restored").drop(*WINE.feature_headers)
+
+
+def restore_best_save(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, releases: int = 3
+) -> DataFrame:
+    """Rank a pipeline's saves by validation F1, and put the best one back into service.
+
+    If ``<work_dir>/pipeline`` holds none yet, the registry's last ``releases`` are exported to it
+    in turn. Each save is evaluated as MLlib loads it, and ``steps`` tells how far back it lay.
+    """
+    path = f"{job_folder(spark, 'restore', work_dir)}/pipeline"
+    if not pipeline_folder.saves(spark, path):
+        for model in reversed(registry.newest_models(spark, tables_dir, releases)):
+            export_model(spark, model, path)
+    standings, _ = restore_best(finite_validation(spark, tables_dir), path)
+    current = pipeline_folder.saves(spark, path)[0]
+    rows = [
+        (own.steps, own.save.model_id, own.n_rows, own.accuracy, own.f1, own.save == current)
+        for own in standings
+    ]
+    return small_table(
+        spark,
+        rows,
+        "steps int, model_id bigint, n_rows bigint, accuracy double, f1 double, in_service boolean",
+    )

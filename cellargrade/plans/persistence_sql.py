@@ -1,6 +1,6 @@
 """The expected results of the jobs in ``persistence``, in DuckDB's SQL."""
 
-from cellargrade.plans.common_sql import SCORABLE_VALIDATION, scored
+from cellargrade.plans.common_sql import GRADED_VALIDATION, SCORABLE_VALIDATION, scored, weighted_f1
 
 REGISTERED_PARAMETERS = """
 SELECT model_id, (k - 1)::INT AS class_index, feature_names[j] AS feature,
@@ -18,3 +18,10 @@ WITH {SCORABLE_VALIDATION}, {scored()}, {scored(f"samples, {_OLDER_OF_NEWEST_TWO
 SELECT sample_id, s.model_id AS released_model_id, s.prediction AS released_prediction,
        r.model_id AS restored_model_id, r.prediction AS restored_prediction
 FROM scored s JOIN restored r USING (sample_id)"""
+
+_NEWEST_THREE = "(SELECT * FROM saved_models ORDER BY model_id DESC LIMIT 3)"
+STANDINGS_OF_LAST_RELEASES = f"""
+WITH {GRADED_VALIDATION}, {scored(f"samples, {_NEWEST_THREE}")}, {weighted_f1(key="model_id")}
+SELECT (row_number() OVER (ORDER BY key DESC) - 1)::INT AS steps, key AS model_id, n_rows, accuracy,
+       f1, row_number() OVER (ORDER BY round(f1, 9) DESC, key DESC) = 1 AS in_service
+FROM metrics"""
