@@ -56,6 +56,19 @@ _FURNITURE_WORDS = _FOREIGN_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead footer "
     "sidebar aside widget".split()
 )
+# Types of schema.org, each with the class name that says the same.
+_ITEM_TYPES = {
+    "Comment": "comment",
+    "UserComments": "comments",
+    "WPAdBlock": "ad",
+    "WPHeader": "header",
+    "WPFooter": "footer",
+    "WPSideBar": "sidebar",
+    "SiteNavigationElement": "navigation",
+    "BreadcrumbList": "breadcrumbs",
+}
+# A label for screen readers often repeats a heading, so only these say what a box is.
+_FOREIGN_LABELS = frozenset({"comments", "reader comments", "user comments", "advertisement"})
 # Words that mark furniture only beside no other topic: "related-posts", but not "related-work".
 _VAGUE_WORDS = frozenset("related recommended social".split())
 # Words that say where or in what shape a thing is, and so leave open what it is.
@@ -121,6 +134,7 @@ class _Scope(NamedTuple):
     unshown: bool = False
     furniture: bool = False
     box: int = 0
+    article: int = 0
     region: int = Role.PAGE
     prose: bool = False
     headline: bool = False
@@ -156,6 +170,7 @@ class _LineParser(HTMLParser):
         self.outline = Outline([], [], [], [], [], [Role.PAGE], [0])
         self._html, self._open, self._open_tags = html, [_Scope()], Counter()
         self._spans, self._first, self._only_links = [], None, True
+        self._with_paragraph, self._untitled = set(), set()
 
     def handle_starttag(self, tag, attrs):
         if self._open[-1].tag == "head" and tag not in _IN_HEAD:
@@ -222,6 +237,8 @@ class _LineParser(HTMLParser):
             self.outline.parents.append(box)
             box = len(self.outline.roles) - 1
         is_own = is_header or (tag == "footer" and outer.tag == "blockquote")
+        if article := box if region == Role.ARTICLE else outer.article:
+            self._watch_for_comment(outer, tag, article)
         furniture = not is_own and (tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES)
         open_ended = frozenset() if tag in _SELF_CONTAINED else outer.open_ended
         return _Scope(
@@ -229,6 +246,7 @@ class _LineParser(HTMLParser):
             unshown=outer.unshown or tag in _UNSHOWN or _is_hidden(attrs),
             furniture=outer.furniture or furniture,
             box=box,
+            article=article,
             region=max(outer.region, region),
             prose=outer.prose or tag in _PROSE,
             headline=outer.headline or tag == "h1",
@@ -238,6 +256,18 @@ class _LineParser(HTMLParser):
             open_ended=open_ended | {tag} if tag in _OPEN_ENDED else open_ended,
         )
 
+    def _watch_for_comment(self, outer: _Scope, tag: str, article: int) -> None:
+        """An article in another is a comment if it follows a paragraph, signed but not titled."""
+        if article != outer.article and outer.article in self._with_paragraph:
+            self._untitled.add(article)
+        elif tag in _HEADINGS:
+            self._untitled.discard(article)
+        elif tag == "p" and not (outer.article_header or outer.furniture):
+            self._with_paragraph.add(article)
+        elif tag in ("footer", "address") and article in self._untitled:
+            if outer.tag != "blockquote":
+                self.outline.roles[article] = Role.FOREIGN
+
 
 def _is_hidden(attrs: dict[str, str | None]) -> bool:
     """Whether a reader never sees the element. One that is only folded away still counts."""
@@ -260,6 +290,15 @@ def _kind(scope: _Scope, only_links: bool) -> Kind:
     return Kind.HEADLINE if scope.headline else Kind.PROSE if is_prose else Kind.PLAIN
 
 
+def _declared_name(tag: str, attrs: dict[str, str | None]) -> str | None:
+    """What the element tells search engines or screen readers that it is, as a class name."""
+    if "comment" in (attrs.get("itemprop"), attrs.get("role")):
+        return "comment"
+    if tag in ("div", "section") and (attrs.get("aria-label") or "").lower() in _FOREIGN_LABELS:
+        return attrs["aria-label"]
+    return _ITEM_TYPES.get((attrs.get("itemtype") or "").rpartition("/")[2])
+
+
 def _suspicion(tag: str, attrs: dict[str, str | None], region: int) -> tuple[int, set[str]]:
     """The element's ``Role`` if it may be furniture, or else 0, and the words that say so.
 
@@ -274,6 +313,8 @@ def _suspicion(tag: str, attrs: dict[str, str | None], region: int) -> tuple[int
     names = [(name, True) for name in (attrs.get("class") or "").split()]
     if tag not in _HEADINGS:
         names.append((attrs.get("id") or "", tag == "div" and not region))
+    if declared := _declared_name(tag, attrs):
+        names.append((declared, False))
     for name, may_hint in names:
         words = {word.lower() for word in _NAME_WORD.findall(name)} - _FILLER_WORDS
         if words - _CONTENT_WORDS <= _FOREIGN_WORDS:

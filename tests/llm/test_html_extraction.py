@@ -49,6 +49,15 @@ MARKED = {
     '<article class="comments-open"><div class="post-header"><h2>Title</h2>today</div>text': (
         "Title\ntext"
     ),
+    "<article><p>story<article><footer>Sam</footer><p>a long comment<article><p>a reply</article>"
+    "</article><article><p>another<address>Kim</address></article><p>end": "story\nend",
+    "<article><p>live<article><h2>Noon</h2><p>update<footer>share": "live\nNoon\nupdate",
+    "<article><header><p>Lead</header><article><p>story<footer>tags": "Lead\nstory",
+    "<article><p>a<article><blockquote>b<footer>c</footer></blockquote>": "a\nb\nc",
+    '<article>story<div itemprop="comment">a long one</div><p role="comment">another': "story",
+    '<p>the story<div itemscope itemtype="https://schema.org/WPSideBar">more': "the story",
+    '<article>story<section aria-label="Cookies">bake</section><section aria-label>on</section>'
+    '<section aria-label="Reader comments">a very long thread': "story\nbake\non",
     "<a href=a>Home<a href=b>News</a><p>story</p>": "story",
     '<a name="top"><h2><a id="one">Title</a></h2><a name="text"><p>story': "Title\nstory",
     '<table><tr class="nav"><td>menu<tr><td>cell</table><p>the story': "cell\nthe story",
